@@ -2,11 +2,13 @@
 
 An axis is a struct of `lo`, `hi`, `width` and `last_bin`, or null for a column without values.
 Dates are measured in days since 1970, so that one set of expressions bins numbers and dates.
+The expressions take an axis by the name of its column, as they use it more than once.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyglass.functions.basics import built_once
 from tallyglass.functions.values import finite
 from tallyglass.rules import DATE, ChartRules
 
@@ -30,6 +32,7 @@ def date_axis(first_day: Column, last_day: Column, rules: ChartRules) -> Column:
     return _axis(first_day, first_day, last_day, width, F.floor(span / width).try_cast("int"))
 
 
+@built_once
 def fitted_axis(rules: ChartRules) -> Column:
     """The axis for a row that has `data_type`, `min_value` and `max_value`."""
     bounds = F.col("min_value"), F.col("max_value")
@@ -37,25 +40,26 @@ def fitted_axis(rules: ChartRules) -> Column:
     return F.when(is_date, date_axis(*bounds, rules)).otherwise(number_axis(*bounds, rules))
 
 
-def bin_index(number: Column, axis: Column) -> Column:
-    """The bin of a value on the axis; null for null, NaN and the infinities.
+@built_once
+def bin_index(number: str = "number", axis: str = "axis") -> Column:
+    """The bin of a double on an axis; null for null, NaN and the infinities.
 
     Near the limits of a double the arithmetic can stray outside the axis. The index is held
     inside it, so that a histogram always counts every finite value.
     """
-    index = F.floor(F.try_divide(number - axis["lo"], axis["width"]))
-    held = F.least(F.greatest(index, F.lit(0)), axis["last_bin"]).cast("int")
-    return F.when(finite(number).isNotNull(), held)
+    index = F.floor(F.try_divide(F.col(number) - F.col(f"{axis}.lo"), f"{axis}.width"))
+    held = F.least(F.greatest(index, F.lit(0)), f"{axis}.last_bin").cast("int")
+    return F.when(finite(F.col(number)).isNotNull(), held)
 
 
-def all_bins(axis: Column) -> Column:
-    """The array of the axis's bin indexes."""
-    return F.sequence(F.lit(0), axis["last_bin"])
+def all_bins(axis: str = "axis") -> Column:
+    """The array of an axis's bin indexes."""
+    return F.sequence(F.lit(0), f"{axis}.last_bin")
 
 
-def bin_edge(index: Column, axis: Column) -> Column:
+def bin_edge(index: Column, axis: str = "axis") -> Column:
     """The lower edge of a bin."""
-    return axis["lo"] + index * axis["width"]
+    return F.col(f"{axis}.lo") + index * F.col(f"{axis}.width")
 
 
 def as_date(days: Column) -> Column:
@@ -63,17 +67,17 @@ def as_date(days: Column) -> Column:
     return F.date_from_unix_date(days.try_cast("int"))
 
 
-def bin_start(index: Column, axis: Column, type_class: str) -> Column:
+def bin_start(index: Column, type_class: str, axis: str = "axis") -> Column:
     """The lower edge of a bin as a double, or as a date for a DATE column."""
     edge = bin_edge(index, axis)
     return as_date(edge) if type_class == DATE else edge
 
 
-def bin_label(index: Column, axis: Column, type_class: Column) -> Column:
-    """The lower edge of a bin as text: yyyy-MM-dd, or plain digits with one decimal."""
-    edge = bin_edge(index, axis)
+def bin_label(index: Column) -> Column:
+    """A bin's lower edge as yyyy-MM-dd or with one decimal, by the row's `data_type` and `axis`."""
+    edge = bin_edge(index)
     day = as_date(edge).cast("string")
-    return F.when(type_class == DATE, day).otherwise(F.format_string("%.1f", edge))
+    return F.when(F.col("data_type") == DATE, day).otherwise(F.format_string("%.1f", edge))
 
 
 def _floor(number: Column) -> Column:

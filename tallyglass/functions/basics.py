@@ -1,12 +1,32 @@
 """Small building blocks for the other expressions."""
 
+import functools
 import json
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
+    """Remember the expressions that `build` makes from plain, hashable arguments.
+
+    Every node of an expression takes several calls to the JVM, which for a large one adds up to
+    more than a small job. Expressions live in that JVM, so they are kept per Spark context.
+    """
+
+    @functools.lru_cache(maxsize=256)
+    def remembered(_context: SparkContext, *args: P.args, **kwargs: P.kwargs) -> R:
+        return build(*args, **kwargs)
+
+    @functools.wraps(build)
+    def for_this_context(*args: P.args, **kwargs: P.kwargs) -> R:
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return for_this_context
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even with dots or backticks in it."""
     return "`" + name.replace("`", "``") + "`"

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyglass.functions.basics import built_once
 from tallyglass.functions.values import as_label, as_number, as_text
 from tallyglass.rules import ChartRules
 
@@ -43,8 +44,10 @@ _DECLARED_FORMS = (
 )
 
 
-def fitting_types(cell: Column) -> Column:
+@built_once
+def fitting_types(column: str) -> Column:
     """The set of types that a cell fits; null for a null cell, which fits them all."""
+    cell = F.col(column)
     # Up to nine characters are always an int, which saves most cells the exact comparison.
     exact = cell.try_cast(CELL_TYPES["decimal"])
     is_int = (F.octet_length(cell) <= 9) | exact.between(-(2**31), 2**31 - 1)
@@ -79,27 +82,26 @@ def narrowest_type(types: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(CELL_TYPES)), unused_low_bits), F.lit("string"))
 
 
-def inferred_class(type_name: Column, rules: ChartRules) -> Column:
-    """The type class of an inferred type."""
-    return _by_type(type_name, lambda data_type: F.lit(rules.type_class(data_type)))
+def inferred_class(types: Column, rules: ChartRules) -> Column:
+    """The type class of the narrowest type in a set."""
+    return _by_narrowest(types, lambda data_type: F.lit(rules.type_class(data_type)))
 
 
-def cell_text(cell: Column, type_name: Column) -> Column:
-    """A cell's value under its column's type, as text: `007` in an int column is `7`."""
-    return _by_type(type_name, lambda data_type: as_text(cell.try_cast(data_type), data_type))
+def cell_text(cell: Column, types: Column) -> Column:
+    """A cell's value under its column's narrowest type, as text: `007` as an int is `7`."""
+    return _by_narrowest(types, lambda data_type: _rewritten(cell, data_type, as_text))
 
 
-def cell_label(cell: Column, type_name: Column) -> Column:
+def cell_label(cell: Column, types: Column) -> Column:
     """Like `cell_text`, with one text for each value."""
-    return _by_type(type_name, lambda data_type: as_label(cell.try_cast(data_type), data_type))
+    return _by_narrowest(types, lambda data_type: _rewritten(cell, data_type, as_label))
 
 
-def cell_number(cell: Column, type_name: Column) -> Column:
+def cell_number(cell: Column, types: Column) -> Column:
     """Where a cell of a number or date column lies on its axis."""
-    day, real = CELL_TYPES["date"], CELL_TYPES["double"]
-    return F.when(type_name.isin("date", "timestamp"), as_number(cell.try_cast(day), day)).when(
-        ~type_name.isin("boolean", "string"), cell.try_cast(real)
-    )
+    day = as_number(cell.try_cast("date"), CELL_TYPES["date"])
+    number = F.when(includes_type(types, "double"), cell.try_cast("double"))
+    return number.when(includes_type(types, "timestamp"), day)
 
 
 def declared_value(cell: Column, data_type: T.DataType) -> Column:
@@ -120,8 +122,16 @@ def _type_set(*names: str) -> int:
     return sum(_BITS[name] for name in (*names, "string"))
 
 
-def _by_type(type_name: Column, result: Callable[[T.DataType], Column]) -> Column:
-    cases = F
-    for name, data_type in CELL_TYPES.items():
-        cases = cases.when(type_name == name, result(data_type))
-    return cases
+def _rewritten(
+    cell: Column, data_type: T.DataType, write: Callable[[Column, T.DataType], Column]
+) -> Column:
+    has_one_spelling = isinstance(data_type, (T.DateType, T.StringType))
+    return cell if has_one_spelling else write(cell.try_cast(data_type), data_type)
+
+
+def _by_narrowest(types: Column, result: Callable[[T.DataType], Column]) -> Column:
+    first, *others, last = CELL_TYPES
+    cases = F.when(includes_type(types, first), result(CELL_TYPES[first]))
+    for name in others:
+        cases = cases.when(includes_type(types, name), result(CELL_TYPES[name]))
+    return cases.otherwise(result(CELL_TYPES[last]))

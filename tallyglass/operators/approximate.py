@@ -162,5 +162,5 @@ def sampled_histogram(
     counts = count_bins(place_on_axes(drawn, fields, axes, F.lit(one_in).alias("cnt")), ["ordinal"])
     # The axes take part without counts, so that a column keeps its bins if no row is drawn.
     bins = fill_empty_bins(counts.unionByName(axes, allowMissingColumns=True), ["ordinal"])
-    edge = bin_edge(F.col("position"), F.col("axis")).alias("edge")
+    edge = bin_edge(F.col("position")).alias("edge")
     return bins.select(column_name(df), "position", edge, F.col("cnt").alias("cnt_estimate"))

@@ -1,12 +1,13 @@
 """From a tally to each column's profile and chart."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.axes import all_bins, bin_index, bin_label, fitted_axis
-from tallyglass.functions.basics import bind
+from tallyglass.functions.basics import bind, built_once
 from tallyglass.functions.values import finite, is_filled, or_empty, value_order
 from tallyglass.operators.ordering import first_rows
 from tallyglass.operators.placement import Placement
@@ -32,6 +33,9 @@ BAR_COLUMNS = ("position", "label", "cnt", "is_other")
 
 _VALUE_COLUMNS = ("label", "number", "cnt")
 
+# How a column is drawn.
+_NOTHING, _BINS, _TOP_VALUES, _ALL_VALUES = range(4)
+
 
 def graph_type(rules: ChartRules) -> Column:
     """The summary kind for a row that has `data_type`, `row_count` and `distinct_count`."""
@@ -68,54 +72,20 @@ def chart(
     Each value first learns what kind of chart its column gets, and turns into a candidate bar:
     its bin, itself or nothing. Only the leading candidates of a column then meet in one row.
     """
+    steps = _chart_steps(rules)
     described = [name for name in tally.columns if name not in _VALUE_COLUMNS]
-    number, label = F.col("number"), F.col("label")
-    bounds = {"min_value": F.min(finite(number)), "max_value": F.max(finite(number))}
-    measures = column_counts() | bounds
-
-    kind = F.col("graph_type")
-    binned = (kind == COLUMN) & (F.col("distinct_count") >= rules.bin_threshold)
-    listed = (kind != ALL_UNIQUE) & ~binned
-    by_frequency = kind == TOP4
-    axis = fitted_axis(rules)
-
     candidates = (
-        placement.annotate(tally, keys, measures)
-        .withColumns({"graph_type": graph_type(rules), "axis": axis})
-        .withColumns(
-            {
-                "bin": F.when(binned, bin_index(number, F.col("axis"))),
-                "label": F.when(listed, label),
-                "number": F.when(listed & ~by_frequency, number),
-            }
-        )
-        .drop("axis")
+        placement.annotate(tally, keys, steps.measures)
+        .withColumns({"drawing": steps.drawing, "axis": fitted_axis(rules)})
+        .select(*described, *steps.measures, "drawing", *steps.candidate, "cnt")
     )
-    order = [
-        F.when(by_frequency & is_filled(label), F.col("cnt")).desc_nulls_last(),
-        F.asc_nulls_last("bin"),
-        *value_order(label, number),
-    ]
-    leading = first_rows(
-        placement.merge_counts(candidates, ~listed), keys, order, rules.max_bars, "rank"
-    )
-
-    shown = (
-        F.when(by_frequency, is_filled(label) & (F.col("rank") < rules.top))
-        .when(listed, F.col("cnt") > 0)
-        .otherwise(F.col("bin").isNotNull())
-    )
-    entry = F.struct("rank", "bin", bar(or_empty(label), {"cnt": F.col("cnt")}).alias("bar"))
-    columns = leading.groupBy(*described, *measures, "graph_type").agg(
-        F.sort_array(F.collect_list(F.when(shown, entry))).alias("entries")
-    )
-    bars = (
-        F.when(binned, _histogram_bars(F.col("entries"), F.col("axis")))
-        .when(by_frequency, with_remainder(F.col("entries.bar"), {"cnt": F.col("row_count")}))
-        .when(listed, F.col("entries.bar"))
-    )
-    return columns.withColumn("axis", axis).select(
-        *described, "graph_type", "row_count", "distinct_count", bars.alias("bars")
+    merged = placement.merge_counts(candidates, F.col("drawing").isin(_NOTHING, _BINS))
+    return (
+        first_rows(merged, keys, steps.order, rules.max_bars, "rank")
+        .groupBy(*described, *steps.measures, "drawing")
+        .agg(steps.entries)
+        .withColumn("axis", fitted_axis(rules))
+        .select(*described, *steps.result)
     )
 
 
@@ -144,12 +114,59 @@ def with_remainder(bars: Column, totals: Mapping[str, Column]) -> Column:
     return F.concat(bars, F.array(bar(F.lit(OTHER), rest, is_other=True)))
 
 
-def _histogram_bars(entries: Column, axis: Column) -> Column:
-    def fill(counts: Column) -> Column:
-        def one_bin(index: Column) -> Column:
-            label = bin_label(index, axis, F.col("data_type"))
-            return bar(label, {"cnt": F.coalesce(counts[index], F.lit(0))})
+class _ChartSteps(NamedTuple):
+    """The expressions of `chart`, in the order in which it applies them."""
+
+    measures: dict[str, Column]
+    drawing: Column
+    candidate: list[Column]
+    order: list[Column]
+    entries: Column
+    result: list[Column | str]
 
-        return F.transform(all_bins(axis), one_bin)
 
-    return bind(F.map_from_arrays(entries["bin"], entries["bar"]["cnt"]), fill)
+@built_once
+def _chart_steps(rules: ChartRules) -> _ChartSteps:
+    number, label, cnt = F.col("number"), F.col("label"), F.col("cnt")
+    bounds = {"min_value": F.min(finite(number)), "max_value": F.max(finite(number))}
+
+    kind = graph_type(rules)
+    drawing = (
+        F.when(kind == ALL_UNIQUE, _NOTHING)
+        .when(kind == TOP4, _TOP_VALUES)
+        .when((kind == COLUMN) & (F.col("distinct_count") >= rules.bin_threshold), _BINS)
+        .otherwise(_ALL_VALUES)
+    )
+    binned, ranked, listed = (F.col("drawing") == way for way in (_BINS, _TOP_VALUES, _ALL_VALUES))
+    candidate = [
+        F.when(binned, bin_index()).alias("bin"),
+        F.when(ranked | listed, label).alias("label"),
+        F.when(listed, number).alias("number"),
+    ]
+    order = [F.when(ranked & is_filled(label), cnt).desc_nulls_last(), F.asc_nulls_last("bin")]
+
+    shown = (
+        F.when(ranked, is_filled(label) & (F.col("rank") < rules.top))
+        .when(listed, cnt > 0)
+        .otherwise(F.col("bin").isNotNull())
+    )
+    entry = F.struct("rank", "bin", bar(or_empty(label), {"cnt": cnt}).alias("bar"))
+    bars = (
+        F.when(binned, bind(F.map_from_arrays("entries.bin", "entries.bar.cnt"), _all_bins_as_bars))
+        .when(ranked, with_remainder(F.col("entries.bar"), {"cnt": F.col("row_count")}))
+        .when(listed, F.col("entries.bar"))
+    )
+    return _ChartSteps(
+        measures=column_counts() | bounds,
+        drawing=drawing,
+        candidate=candidate,
+        order=[*order, *value_order(label, number)],
+        entries=F.sort_array(F.collect_list(F.when(shown, entry))).alias("entries"),
+        result=[kind.alias("graph_type"), "row_count", "distinct_count", bars.alias("bars")],
+    )
+
+
+def _all_bins_as_bars(counts: Column) -> Column:
+    return F.transform(
+        all_bins(), lambda index: bar(bin_label(index), {"cnt": F.coalesce(counts[index], F.lit(0))})
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.basics import constant, named, quoted
+from tallyglass.functions.basics import built_once, constant, named, quoted
 from tallyglass.functions.names import clean_names, unique_names
 
 _NAMES = "array<string>"
@@ -79,8 +79,13 @@ def safe_names(
     spark: SparkSession, header: Sequence[str | None], taken: Sequence[str] = ()
 ) -> list[str]:
     """The cleaned names of a header's fields, different from each other and from `taken`."""
-    names = unique_names(F.concat(_names(taken), clean_names(_names(header))))
-    return _evaluate(spark, names)[len(taken) :]
+    given = _one_row(spark).select(_names(taken).alias("taken"), _names(header).alias("header"))
+    return given.select(_safe_names()).first()[0][len(taken) :]
+
+
+@built_once
+def _safe_names() -> Column:
+    return unique_names(F.concat("taken", clean_names(F.col("header"))))
 
 
 def _names(names: Sequence[str | None]) -> Column:
@@ -89,4 +94,9 @@ def _names(names: Sequence[str | None]) -> Column:
 
 def _evaluate(spark: SparkSession, names: Column) -> list[str]:
     """One table is named by the same expressions that name many uploads, so the two agree."""
-    return spark.range(1, numPartitions=1).select(names).first()[0]
+    return _one_row(spark).select(names).first()[0]
+
+
+def _one_row(spark: SparkSession) -> DataFrame:
+    """Spark evaluates a projection of literal rows while it plans, without a job."""
+    return spark.sql("VALUES (0)")

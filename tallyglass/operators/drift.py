@@ -9,7 +9,7 @@ from tallyglass.functions.axes import bin_label
 from tallyglass.operators.columns import Field, choose, column_name, union_all
 from tallyglass.operators.frequency import top_bars
 from tallyglass.operators.histogram import column_axes, count_bins, fill_empty_bins, place_on_axes
-from tallyglass.operators.tally import labelled_cells
+from tallyglass.operators.tally import empty_tally, labelled_cells
 from tallyglass.rules import DATE, DEFAULT_RULES, NUMBER, ChartRules
 
 _PERIOD_COUNTS = ("cnt_before", "cnt_after")
@@ -53,17 +53,21 @@ def _binned_bars(
     keys = ["ordinal", "data_type"]
     placed = place_on_axes(rows, fields, column_axes(rows, fields, rules), *weights)
     bins = fill_empty_bins(count_bins(placed, keys, _PERIOD_COUNTS), keys, _PERIOD_COUNTS)
-    label = bin_label(F.col("position"), F.col("axis"), F.col("data_type"))
+    label = bin_label(F.col("position"))
     return bins.withColumns({"label": label, "is_other": F.lit(False)})
 
 
 def _ranked_bars(
     rows: DataFrame, fields: Sequence[Field], weights: Sequence[Column], rules: ChartRules
 ) -> DataFrame:
+    declared = empty_tally(rows.sparkSession, fields, rules).select(
+        "ordinal", "label", *(F.col("cnt").alias(name) for name in _PERIOD_COUNTS)
+    )
     tally = (
         labelled_cells(rows, fields, *weights)
         .groupBy("ordinal", "label")
         .agg(*(F.sum(name).alias(name) for name in _PERIOD_COUNTS))
+        .unionByName(declared)
         .withColumn("cnt", F.col("cnt_before") + F.col("cnt_after"))
     )
     return top_bars(tally, ["ordinal"], rules.top, _PERIOD_COUNTS)

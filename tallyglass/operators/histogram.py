@@ -18,6 +18,7 @@ from tallyglass.functions.axes import (
     bin_start,
     fitted_axis,
 )
+from tallyglass.functions.basics import built_once, named
 from tallyglass.functions.values import as_number, finite
 from tallyglass.operators.columns import Field, choose, column_name, packed_group, union_all
 from tallyglass.operators.placement import Spread, split_by_size, sum_counts
@@ -106,7 +107,7 @@ def histogram_by_group(
         "group.*",
         "position",
         "axis.width",
-        bin_start(F.col("position"), F.col("axis"), _type_class(field)).alias("edge"),
+        bin_start(F.col("position"), _type_class(field)).alias("edge"),
         "cnt",
     )
 
@@ -123,18 +124,18 @@ def histogram_grid(df: DataFrame, x: str, y: str, rules: ChartRules = DEFAULT_RU
         *(number.alias(side) for side, number in numbers.items()),
         *(_axis_of(rows, field, rules).alias(f"{side}_axis") for side, field in sides.items()),
     )
-    bins = [bin_index(F.col(side), F.col(f"{side}_axis")).alias(f"{side}_bin") for side in sides]
+    bins = [bin_index(side, f"{side}_axis").alias(f"{side}_bin") for side in sides]
     square = F.struct("x_bin", "y_bin")
     grid = (
         placed.groupBy("x_axis", "y_axis", *bins)
         .count()
         .groupBy("x_axis", "y_axis")
         .agg(F.map_from_entries(F.collect_list(F.struct(square, "count"))).alias("counts"))
-        .withColumn("x_bin", F.explode(all_bins(F.col("x_axis"))))
-        .withColumn("y_bin", F.explode(all_bins(F.col("y_axis"))))
+        .withColumn("x_bin", F.explode(all_bins("x_axis")))
+        .withColumn("y_bin", F.explode(all_bins("y_axis")))
     )
     edges = {
-        f"{side}_edge": bin_start(F.col(f"{side}_bin"), F.col(f"{side}_axis"), _type_class(field))
+        f"{side}_edge": bin_start(F.col(f"{side}_bin"), _type_class(field), f"{side}_axis")
         for side, field in sides.items()
     }
     cnt = F.coalesce(F.col("counts")[square], F.lit(0)).alias("cnt")
@@ -167,7 +168,7 @@ def histogram_zoom(
         column_name(df),
         "depth",
         "position",
-        bin_edge(F.col("position"), F.col("axis")).alias("edge"),
+        bin_edge(F.col("position")).alias("edge"),
         "cnt",
         F.col("position").eqNullSafe(F.col("fullest.position")).alias("zoomed"),
     )
@@ -183,18 +184,7 @@ def measurable(df: DataFrame, columns: Sequence[str], *type_classes: str) -> lis
 
 def column_axes(df: DataFrame, fields: Sequence[Field], rules: ChartRules) -> DataFrame:
     """A row per column: `ordinal`, `data_type`, `finite_count`, its extremes and its `axis`."""
-
-    def bounds(field: Field) -> Column:
-        number = finite(as_number(field.value, field.data_type))
-        return F.struct(
-            F.lit(field.ordinal).alias("ordinal"),
-            F.lit(_type_class(field)).alias("data_type"),
-            F.count(number).alias("finite_count"),
-            (F.min(number) + 0.0).alias("min_value"),
-            (F.max(number) + 0.0).alias("max_value"),
-        )
-
-    columns = df.agg(F.array(*map(bounds, fields)).alias("columns")).select(F.inline("columns"))
+    columns = df.agg(F.array(*map(_bounds, fields)).alias("columns")).select(F.inline("columns"))
     return columns.withColumn("axis", fitted_axis(rules))
 
 
@@ -205,14 +195,7 @@ def place_on_axes(
 
     `axes` has at most one row per column.
     """
-    cells = [
-        F.struct(
-            F.lit(field.ordinal).alias("ordinal"),
-            as_number(field.value, field.data_type).alias("number"),
-        )
-        for field in fields
-    ]
-    numbers = df.select(F.inline(F.array(*cells)), *weights)
+    numbers = df.select(F.inline(F.array(*map(_numbered_cell, fields))), *weights)
     return Spread(len(fields)).attach(numbers, axes, ["ordinal"])
 
 
@@ -220,7 +203,7 @@ def count_bins(
     placed: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("cnt",)
 ) -> DataFrame:
     """Sum `counts` per key and bin of `number` on `axis`. Values in no bin have a null position."""
-    position = bin_index(F.col("number"), F.col("axis")).alias("position")
+    position = bin_index().alias("position")
     sums = (F.sum(name).alias(name) for name in counts)
     return placed.groupBy(*keys, "axis", position).agg(*sums)
 
@@ -232,6 +215,24 @@ def fill_empty_bins(
     return _unfold_bins(bins.groupBy(*keys, "axis").agg(_folded_bins(counts)), counts)
 
 
+@built_once
+def _bounds(field: Field) -> Column:
+    number = finite(as_number(field.value, field.data_type))
+    return F.struct(
+        F.lit(field.ordinal).alias("ordinal"),
+        F.lit(_type_class(field)).alias("data_type"),
+        F.count(number).alias("finite_count"),
+        (F.min(number) + 0.0).alias("min_value"),
+        (F.max(number) + 0.0).alias("max_value"),
+    )
+
+
+@built_once
+def _numbered_cell(field: Field) -> Column:
+    number = as_number(field.value, field.data_type)
+    return F.struct(F.lit(field.ordinal).alias("ordinal"), number.alias("number"))
+
+
 def _folded_bins(counts: Sequence[str]) -> Column:
     entry = F.when(F.col("position").isNotNull(), F.struct("position", F.struct(*counts)))
     return F.map_from_entries(F.collect_list(entry)).alias("bins")
@@ -240,7 +241,7 @@ def _folded_bins(counts: Sequence[str]) -> Column:
 def _unfold_bins(folded: DataFrame, counts: Sequence[str]) -> DataFrame:
     found = F.col("bins")[F.col("position")]
     return (
-        folded.withColumn("position", F.explode(all_bins(F.col("axis"))))
+        folded.withColumn("position", F.explode(all_bins()))
         .withColumns({name: F.coalesce(found[name], F.lit(0)) for name in counts})
         .drop("bins")
     )
@@ -249,18 +250,21 @@ def _unfold_bins(folded: DataFrame, counts: Sequence[str]) -> DataFrame:
 def _histogram(df: DataFrame, fields: Sequence[Field], rules: ChartRules) -> DataFrame:
     keys = ["ordinal", "data_type"]
     placed = place_on_axes(df, fields, column_axes(df, fields, rules), F.lit(1).alias("cnt"))
-    label = bin_label(F.col("position"), F.col("axis"), F.col("data_type")).alias("label")
+    label = bin_label(F.col("position")).alias("label")
     bins = fill_empty_bins(count_bins(placed, keys), keys)
     return bins.select(column_name(df), "position", label, "cnt")
 
 
 def _with_bin(df: DataFrame, field: Field, index: str, edge: str, rules: ChartRules) -> DataFrame:
-    axis = F.col("bin__axis")
+    helpers = {
+        "bin__number": as_number(field.value, field.data_type),
+        "bin__axis": _axis_of(df, field, rules),
+    }
     return (
-        df.withColumn("bin__axis", _axis_of(df, field, rules))
-        .withColumn(index, bin_index(as_number(field.value, field.data_type), axis))
-        .withColumn(edge, bin_start(F.col(index), axis, _type_class(field)))
-        .drop("bin__axis")
+        df.withColumns(helpers)
+        .withColumn(index, bin_index(*helpers))
+        .withColumn(edge, bin_start(named(index), _type_class(field), "bin__axis"))
+        .drop(*helpers)
     )
 
 
@@ -284,7 +288,7 @@ def _zoom_level(
 ) -> DataFrame:
     """A row per column: its `bins` within the range, and the `fullest` if that is to be zoomed."""
     placed = place_on_axes(df, fields, ranges).where("number BETWEEN min_value AND max_value")
-    position = bin_index(F.col("number"), F.col("axis")).alias("position")
+    position = bin_index().alias("position")
     bins = placed.groupBy("ordinal", "axis", position).agg(
         F.count("*").alias("cnt"),
         F.min("number").alias("min_value"),

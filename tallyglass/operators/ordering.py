@@ -6,37 +6,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.operators.placement import attach
+from tallyglass.settings import shuffle_partitions
 from tallyglass.workspace import materialize
 
 Order = Sequence[str | Column]
 
-RUN = "run__key"
-RUN_ROW = "run__row"
+_RANGE = "range__index"
+_ROW = "range__row"
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`, which counts from 0 along `order`, afresh for each value of `by`.
 
-    The rows are range-partitioned and sorted, and each partition is shifted by the rows before
-    it. `order` must have no ties, and the `by` columns no nulls.
+    The rows are sorted into ranges, and each range is shifted by the rows before it. The ranges
+    come from sampling, so the rows are stored before they are counted. `order` must have no
+    ties, and the `by` columns no nulls.
     """
-    marks = {RUN: F.spark_partition_id(), RUN_ROW: F.monotonically_increasing_id()}
-    return number_runs(df.orderBy(*by, *order).withColumns(marks), name, by)
-
-
-def number_runs(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows that come in runs, such as partitions or file splits, without moving them.
-
-    `RUN` orders the runs within a value of `by`, and `RUN_ROW` rises by one along each run.
-    Both depend on the partitioning, so the rows are stored before they are counted.
-    """
-    rows = materialize(df, "runs")
-    keys = [*by, RUN]
-    runs = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.min(RUN_ROW).alias("start"))
-    rows_before = F.sum("size").over(Window.partitionBy(*by).orderBy(RUN)) - F.col("size")
-    shifts = runs.select(*keys, (rows_before - F.col("start")).alias(name))
-    shifted = attach(rows, shifts, keys, lookup_rows=runs.count())
-    return shifted.withColumn(name, F.col(name) + F.col(RUN_ROW)).drop(RUN, RUN_ROW)
+    marks = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    rows = materialize(df.orderBy(*by, *order).withColumns(marks), "ranges")
+    keys = [*by, _RANGE]
+    ranges = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.min(_ROW).alias("start"))
+    # This window sees one row per range.
+    rows_before = F.sum("size").over(Window.partitionBy(*by).orderBy(_RANGE)) - F.col("size")
+    shifts = ranges.select(*keys, (rows_before - F.col("start")).alias(name))
+    shift_rows = ranges.count() if by else shuffle_partitions(df.sparkSession)
+    shifted = attach(rows, shifts, keys, lookup_rows=shift_rows)
+    return shifted.withColumn(name, F.col(name) + F.col(_ROW)).drop(_RANGE, _ROW)
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

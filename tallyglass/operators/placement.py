@@ -17,21 +17,26 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.basics import quoted
 from tallyglass.operators.columns import union_all
-from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
+from tallyglass.workspace import materialize
 
 _SALTS = 64
 
+# Gathered rows multiply after the shuffle, so their number of tasks goes by rows, not by bytes.
+_MIN_ROWS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Gathered:
     """The values of `keys` that pass the SQL `condition`, each small enough for one task."""
 
     keys: Sequence[str]
+    partitions: int
     condition: str = "true"
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows of these keys, laid out for the steps below."""
-        return rows.where(self.condition).repartition(*self.keys)
+        return rows.where(self.condition).repartition(self.partitions, *self.keys)
 
     def attach(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -72,13 +77,16 @@ class Spread:
         if self.lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
             return rows.join(F.broadcast(lookup), list(on), how)
         # The salt comes from the row's content, so a task that is run again sends it the same way.
-        salted = rows.withColumn("salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
+        hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*hashable), F.lit(_SALTS)))
         copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies, [*on, "salt"], how).drop("salt")
 
     def annotate(
         self, rows: DataFrame, on: Sequence[str], aggregates: Mapping[str, Column]
     ) -> DataFrame:
+        """The rows are read twice, for the aggregates and to receive them, so they are stored."""
+        rows = materialize(rows, "annotated")
         totals = rows.groupBy(*on).agg(*(value.alias(name) for name, value in aggregates.items()))
         return self.attach(rows, totals, on)
 
@@ -96,19 +104,24 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> list[Placement]:
     half of a partition's fair share of the rows, or too few rows to matter.
     """
     spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
     identity = _key_identity(rows, keys)
-    hot = (
-        rows.groupBy(F.expr(identity).alias("identity"))
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS.get(spark))
-        .orderBy(F.desc("count"), "identity")
-        .limit(2 * SHUFFLE_PARTITIONS.get(spark))
+    largest = (
+        rows.selectExpr(f"{identity} AS identity")
+        .rollup("identity")
+        .agg(F.expr("count(*) AS size"), F.expr("grouping(identity) = 1 AS is_total"))
+        .where(f"is_total OR size > {HOT_KEY_ROWS.get(spark)}")
+        .orderBy(["is_total", "size", "identity"], ascending=False)
+        .limit(1 + 2 * partitions)
         .collect()
     )
+    hot = largest[1:]
+    other_rows = sum(row["size"] if row["is_total"] else -row["size"] for row in largest)
+    tasks = min(partitions, other_rows // _MIN_ROWS_PER_TASK + 1)
     if not hot:
-        return [Gathered(keys)]
+        return [Gathered(keys, tasks)]
     is_hot, is_small = _membership(identity, [row["identity"] for row in hot])
-    return [Gathered(keys, is_small), Spread(len(hot), is_hot)]
+    return [Gathered(keys, tasks, is_small), Spread(len(hot), is_hot)]
 
 
 def attach(

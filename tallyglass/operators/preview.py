@@ -37,7 +37,7 @@ def preview_page(
     if (page + 1) * size > _TOP_N_ROWS:
         rows = number_rows(df, order, _INDEX)
         row_num = F.col(_INDEX) - page * size + 1
-        rows = rows.where(row_num.between(1, size))
+        rows = rows.where(row_num.between(1, size)).orderBy(_INDEX)
         return rows.select(row_num.alias("row_num"), *_display(df, columns))
     return _numbered(df.orderBy(*order).offset(page * size).limit(size), order, columns)
 

@@ -16,14 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.basics import constant, quoted
-from tallyglass.functions.cell_types import (
-    cell_label,
-    cell_number,
-    fitting_types,
-    inferred_class,
-    narrowest_type,
-)
+from tallyglass.functions.basics import built_once, constant, quoted
+from tallyglass.functions.cell_types import cell_label, cell_number, fitting_types, inferred_class
 from tallyglass.functions.values import as_label, as_number, groupable
 from tallyglass.operators.columns import Field, group_key, packed_group, union_all
 from tallyglass.operators.placement import Placement, sum_counts
@@ -45,17 +39,8 @@ def tally_table(
     the distinct ones are turned into text.
     """
     keys = [*group_key(by), "ordinal"]
-    value = F.col("value")
     parts = [
-        cells.groupBy(*keys, "value")
-        .count()
-        .select(
-            *keys,
-            F.lit(rules.type_class(data_type)).alias("data_type"),
-            as_label(value, data_type).alias("label"),
-            as_number(value, data_type).alias("number"),
-            F.col("count").alias("cnt"),
-        )
+        cells.groupBy(*keys, "value").count().select(*keys, *_described_value(data_type, rules))
         for data_type, cells in cells_by_type(df, fields, by)
     ]
     if not by:
@@ -66,23 +51,15 @@ def tally_table(
 def tally_text(
     cells: DataFrame, keys: Sequence[str], placement: Placement, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The tally of CSV text, given as `keys`, `cell` and `cnt`. It also has `inferred_type`.
+    """The tally of CSV text, given as `keys`, `cell` and `cnt`. It also has the set of `types`.
 
     Texts are counted first, so each is classified and converted once. Those that are one value
     under the column's type, such as 7 and 007, are then merged.
     """
-    cell, inferred = F.col("cell"), F.col("inferred_type")
+    shared_types, value, data_type = _typed_text(rules)
     texts = sum_counts(cells.select(*keys, "cell", "cnt"))
-    shared_types = F.bit_and(F.when(F.col("cnt") > 0, fitting_types(cell)))
     typed = placement.annotate(texts, keys, {"types": shared_types})
-    values = typed.withColumn("inferred_type", narrowest_type(F.col("types"))).select(
-        *keys,
-        "inferred_type",
-        cell_label(cell, inferred).alias("label"),
-        cell_number(cell, inferred).alias("number"),
-        "cnt",
-    )
-    return sum_counts(values).withColumn("data_type", inferred_class(inferred, rules))
+    return sum_counts(typed.select(*keys, "types", *value, "cnt")).select("*", data_type)
 
 
 def empty_tally(spark: SparkSession, fields: Sequence[Field], rules: ChartRules) -> DataFrame:
@@ -124,6 +101,28 @@ def cells_by_type(
         yield data_type, union_all(scans)
 
 
+@built_once
+def _described_value(data_type: T.DataType, rules: ChartRules) -> tuple[Column, ...]:
+    value = F.col("value")
+    return (
+        F.lit(rules.type_class(data_type)).alias("data_type"),
+        as_label(value, data_type).alias("label"),
+        as_number(value, data_type).alias("number"),
+        F.col("count").alias("cnt"),
+    )
+
+
+@built_once
+def _typed_text(rules: ChartRules) -> tuple[Column, tuple[Column, Column], Column]:
+    """The aggregate that gives `types`, and from these a cell's value and its type class."""
+    cell, types = F.col("cell"), F.col("types")
+    return (
+        F.bit_and(fitting_types("cell")),
+        (cell_label(cell, types).alias("label"), cell_number(cell, types).alias("number")),
+        inferred_class(types, rules).alias("data_type"),
+    )
+
+
 def _cells(df: DataFrame, alike: Sequence[Field], by: Sequence[str]) -> DataFrame:
     values = F.array(*(quoted(field.name) for field in alike))
     ordinals = ", ".join(str(field.ordinal) for field in alike)

@@ -71,7 +71,7 @@ class CheckedLoad:
     def all_rows(self) -> DataFrame:
         """Both tables together, with what can be converted of the quarantined cells."""
         values = (
-            declared_value(F.col("cells")[ordinal], field.dataType).alias(field.name)
+            declared_value(F.get("cells", ordinal), field.dataType).alias(field.name)
             for ordinal, field in enumerate(self.schema)
         )
         salvaged = self.quarantined.select(SOURCE_FILE, SOURCE_ROW, "problem", "bad_column", *values)
@@ -81,7 +81,7 @@ class CheckedLoad:
 def infer_types(records: DataFrame, width: int) -> list[T.DataType]:
     """The narrowest type of each cell column, judged on all of its values in one pass."""
     cells = records.select(F.posexplode(F.array(*cell_names(width))).alias("ordinal", "cell"))
-    inferred = narrowest_type(F.bit_and(fitting_types(F.col("cell"))))
+    inferred = narrowest_type(F.bit_and(fitting_types("cell")))
     names = dict(cells.groupBy("ordinal").agg(inferred).collect())
     return [CELL_TYPES[names.get(ordinal, "string")] for ordinal in range(width)]
 
@@ -161,7 +161,7 @@ def load_with_schema(
             "problem",
             "bad_column",
             "typed",
-            F.when(has_problem, F.array(*cells)).alias("cells"),
+            F.when(has_problem, F.coalesce("ragged_cells", F.array(*cells))).alias("cells"),
         ),
         "checked",
     )

@@ -1,18 +1,35 @@
-"""A table stored as numbered pages, so that a deep page costs no more than the first."""
+"""Paging through stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators.ordering import Order
-from tallyglass.operators.preview import paginate
+from tallyglass.operators.preview import paginate, preview_page
+from tallyglass.plans.csv_tables import SOURCE_FILE, SOURCE_ROW
 from tallyglass.rules import PAGE_SIZE
 from tallyglass.sources.parquet import store_table
 
 
+def stored_page(
+    spark: SparkSession, path: str, page: int = 0, size: int = PAGE_SIZE, order: Order | None = None
+) -> DataFrame:
+    """One page of any Parquet table as display text.
+
+    Without `order`, a table converted from CSV keeps the order of its source, and any other
+    the order of its files and of the rows within them.
+    """
+    table = spark.read.parquet(path)
+    source = [SOURCE_FILE, SOURCE_ROW]
+    if not set(source) <= set(table.columns):
+        places = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        table = table.withColumns(dict(zip(source, places, strict=True)))
+    return preview_page(table, order or source, page, size, table.drop(*source).columns)
+
+
 def store_pages(
     df: DataFrame, order: Order, path: str, size: int = PAGE_SIZE, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Store the rows of `paginate` and return the stored table."""
+    """Store and return the rows of `paginate`, so that a deep page costs what the first does."""
     return store_table(paginate(df, order, size), path, mode)
 
 

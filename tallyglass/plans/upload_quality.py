@@ -77,7 +77,7 @@ def type_blockers(uploads: Uploads, min_percent: int = 90) -> DataFrame:
             cells.where("cell IS NOT NULL")
             .groupBy(*COLUMN_KEYS, "cell")
             .agg(F.count("*").alias("cnt"), F.min("record_no").alias("first_record"))
-            .withColumn("types", fitting_types(F.col("cell")))
+            .withColumn("types", fitting_types("cell"))
         )
         return (
             placement.annotate(texts, COLUMN_KEYS, {"filled": F.sum("cnt"), **cells_like})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.functions.cell_types import CELL_TYPES
+from tallyglass.functions.cell_types import CELL_TYPES, narrowest_type
 from tallyglass.functions.csv_text import unquote_all
 from tallyglass.operators.placement import attach
 from tallyglass.plans.report import in_order
@@ -146,7 +146,7 @@ def _schemas(records: DataFrame, stored_rows: DataFrame) -> DataFrame:
     return (
         header_columns(records)
         .join(column_types(cells), COLUMN_KEYS, "left")
-        .fillna("string", ["inferred_type"])
+        .withColumn("inferred_type", narrowest_type(F.col("types")))
         .groupBy("job_id")
         .agg(in_order(F.struct("column_name", "inferred_type"), "ordinal").alias("columns"))
     )

@@ -29,4 +29,8 @@ BROADCAST_ROWS = Setting("spark.tallyglass.broadcastRows", 500_000)
 # A CSV file above this size is read by many tasks, even if its quoted fields span lines.
 SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 256 << 20)
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = Setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), adaptive.get(spark))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.basics import built_once
 from tallyglass.functions.csv_text import (
     fit_to_width,
     is_sound,
@@ -26,6 +27,7 @@ from tallyglass.operators.placement import Placement, Spread, attach, split_by_s
 RECORD_COLUMNS = ("job_id", "record_no", "record_text")
 
 
+@built_once
 def is_data_row() -> Column:
     text = F.col("record_text")
     return (F.col("record_no") > 0) & (text != "") & is_sound(text)
@@ -33,14 +35,9 @@ def is_data_row() -> Column:
 
 def headers(records: DataFrame) -> DataFrame:
     """One row per usable header: `job_id`, `header_text` and its number of fields, `width`."""
-    text = F.col("header_text")
-    return (
-        records.where("record_no = 0")
-        .select("job_id", without_byte_order_mark(F.col("record_text")).alias("header_text"))
-        .distinct()
-        .where((text != "") & is_sound(text))
-        .withColumn("width", F.size(split_fields(text)))
-    )
+    text, is_usable, width = _header_steps()
+    sent = records.where("record_no = 0").select("job_id", text).distinct()
+    return sent.where(is_usable).select("*", width)
 
 
 def header_columns(records: DataFrame) -> DataFrame:
@@ -49,15 +46,11 @@ def header_columns(records: DataFrame) -> DataFrame:
     `raw_name` is the field as sent, `clean_name` its identifier and `column_name` that
     identifier made unique within the upload.
     """
-    names = F.arrays_zip("raw_name", "clean_name", "column_name")
-    return (
-        headers(records)
-        .withColumn("raw_name", unquote_all(split_fields(F.col("header_text"))))
-        .withColumn("clean_name", clean_names(F.col("raw_name")))
-        .withColumn("column_name", unique_names(F.col("clean_name")))
-        .select("job_id", F.posexplode(names).alias("ordinal", "names"))
-        .select("job_id", "ordinal", "names.*")
-    )
+    named = headers(records)
+    for name, names in _naming_steps().items():
+        named = named.withColumn(name, names)
+    fields = F.posexplode(F.arrays_zip(*_naming_steps())).alias("ordinal", "names")
+    return named.select("job_id", fields).select("job_id", "ordinal", "names.*")
 
 
 def named_uploads(uploads: DataFrame, records: DataFrame) -> DataFrame:
@@ -120,6 +113,26 @@ class Uploads:
         )
 
 
+@built_once
+def _naming_steps() -> dict[str, Column]:
+    return {
+        "raw_name": unquote_all(split_fields(F.col("header_text"))),
+        "clean_name": clean_names(F.col("raw_name")),
+        "column_name": unique_names(F.col("clean_name")),
+    }
+
+
+@built_once
+def _header_steps() -> tuple[Column, Column, Column]:
+    """A header's text, whether it is usable, and its width."""
+    text = F.col("header_text")
+    return (
+        without_byte_order_mark(F.col("record_text")).alias("header_text"),
+        (text != "") & is_sound(text),
+        F.size(split_fields(text)).alias("width"),
+    )
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     is_data = F.col("record_no") > 0
     fields = rows.select("job_id", "record_no", F.posexplode("fields").alias("ordinal", "field"))

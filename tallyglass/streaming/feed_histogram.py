@@ -69,7 +69,7 @@ class HistogramJob(StreamJob):
         placed = Spread(lookup_rows=1).attach(values, bounds.withColumn("axis", axis), ["data_type"])
         kept = before.withColumn("axis", axis).drop("label")
         bins = fill_empty_bins(sum_counts(count_bins(placed, _BOUNDS).unionByName(kept)), _BOUNDS)
-        label = bin_label(F.col("position"), F.col("axis"), F.col("data_type"))
+        label = bin_label(F.col("position"))
         self._bins.replace(bins.withColumn("label", label), tag)
 
     def result(self) -> DataFrame:
