@@ -30,6 +30,10 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self._path}")
 
+    def remove(self) -> None:
+        """Remove the folder and all in it. Only for folders that this application created."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders it created."""
         self._files.deleteOnExit(self._path)

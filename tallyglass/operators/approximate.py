@@ -24,6 +24,7 @@ from tallyglass.operators.histogram import (
     place_on_axes,
 )
 from tallyglass.operators.ordering import first_rows
+from tallyglass.operators.placement import in_few_tasks
 from tallyglass.operators.tally import cells_by_type, empty_tally, labelled_cells
 from tallyglass.rules import DEFAULT_RULES, LIKELY_UNIQUE, NUMBER, ChartRules
 
@@ -50,7 +51,7 @@ def sketch_columns(
     sketch = distinct_sketch(F.xxhash64("value")).alias("sketch")
     sketches = union_all(
         cells.groupBy(*keys).agg(F.count("*").alias("row_count"), sketch)
-        for _, cells in cells_by_type(df, choose(df, columns, by), by)
+        for _, cells in cells_by_type(in_few_tasks(df), choose(df, columns, by), by)
     )
     return sketches.select(*unpacked_group(by), "ordinal", column_name(df), "row_count", "sketch")
 
@@ -97,7 +98,7 @@ def approx_top_values(
     unique column reports nothing, as no value stands out from its error. Any value is then as
     good as another, so each bucket also offers its lowest, with a count of 1.
     """
-    cells = labelled_cells(df, choose(df, columns)).where(is_filled(F.col("label")))
+    cells = labelled_cells(in_few_tasks(df), choose(df, columns)).where(is_filled(F.col("label")))
     bucket = F.pmod(F.xxhash64("label"), F.lit(max(_VALUE_BUCKETS, k))).alias("bucket")
     sketches = cells.groupBy("ordinal", bucket).agg(
         F.expr(f"approx_top_k(label, {k}, {max(_TRACKED_VALUES, k)}) AS frequent"),
@@ -132,9 +133,10 @@ def approx_equal_depth_bins(
             F.concat(F.array(F.min(number)), quantiles, F.array(F.max(number))).alias("edges"),
         )
 
-    found = df.agg(F.array(*map(edges, measurable(df, columns, NUMBER))).alias("columns"))
     return (
-        found.select(F.inline("columns"))
+        in_few_tasks(df)
+        .agg(F.array(*map(edges, measurable(df, columns, NUMBER))).alias("columns"))
+        .select(F.inline("columns"))
         .select("*", F.posexplode("edges").alias("position", "edge"))
         .select(column_name(df), "position", "finite_count", "edge")
     )

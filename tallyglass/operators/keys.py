@@ -10,6 +10,7 @@ from tallyglass.functions.basics import constant
 from tallyglass.functions.values import groupable
 from tallyglass.operators.approximate import distinct_sketch
 from tallyglass.operators.columns import choose, union_all
+from tallyglass.settings import busy_tasks
 from tallyglass.workspace import materialize
 
 # Keys and near misses lie within a percent of each other, so the guesses need a fine sketch.
@@ -33,6 +34,8 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
         *(groupable(field.value, field.data_type).alias(f"c{field.ordinal}") for field in fields)
     )
     rows = table.count()
+    # Every row is about to be repeated for many sets, so even a small table needs all cores.
+    table = table.repartition(busy_tasks(df.sparkSession))
     needed = max(1, -(-rows * min_percent // 100))
 
     undecided = set(range(1, 2 ** len(fields)))

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.basics import quoted
 from tallyglass.operators.columns import union_all
-from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
+from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS, busy_tasks, shuffle_partitions
 from tallyglass.workspace import materialize
 
 _SALTS = 64
+_TASKS_PER_CORE = 4
 
 # Gathered rows multiply after the shuffle, so their number of tasks goes by rows, not by bytes.
 _MIN_ROWS_PER_TASK = 5_000
@@ -97,21 +98,30 @@ class Spread:
 Placement = Gathered | Spread
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> list[Placement]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], size: str = "count(*)", lookup_rows: str = "1"
+) -> list[Placement]:
     """Placements that together cover every key of `rows`, found by counting the keys once.
 
     The largest keys are spread, up to two per shuffle partition. Any other key thus holds at most
     half of a partition's fair share of the rows, or too few rows to matter.
+
+    `size` and `lookup_rows` are SQL aggregates over a key's rows: how many rows it stands for,
+    and how many it has at most in a table that is attached to it.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     identity = _key_identity(rows, keys)
     largest = (
-        rows.selectExpr(f"{identity} AS identity")
-        .rollup("identity")
-        .agg(F.expr("count(*) AS size"), F.expr("grouping(identity) = 1 AS is_total"))
+        rows.selectExpr("*", f"{identity} AS key__identity")
+        .rollup("key__identity")
+        .agg(
+            F.expr(f"{size} AS size"),
+            F.expr(f"{lookup_rows} AS lookup_rows"),
+            F.expr("grouping(key__identity) = 1 AS is_total"),
+        )
         .where(f"is_total OR size > {HOT_KEY_ROWS.get(spark)}")
-        .orderBy(["is_total", "size", "identity"], ascending=False)
+        .orderBy(["is_total", "size", "key__identity"], ascending=False)
         .limit(1 + 2 * partitions)
         .collect()
     )
@@ -120,8 +130,9 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> list[Placement]:
     tasks = min(partitions, other_rows // _MIN_ROWS_PER_TASK + 1)
     if not hot:
         return [Gathered(keys, tasks)]
-    is_hot, is_small = _membership(identity, [row["identity"] for row in hot])
-    return [Gathered(keys, tasks, is_small), Spread(len(hot), is_hot)]
+    is_hot, is_small = _membership(identity, [row["key__identity"] for row in hot])
+    attached = sum(row["lookup_rows"] for row in hot)
+    return [Gathered(keys, tasks, is_small), Spread(attached, is_hot)]
 
 
 def attach(
@@ -144,6 +155,15 @@ def attach(
     )
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """The same rows in a few partitions per core, without a shuffle.
+
+    For steps in which every task sends a sketch or a page to one last task: that one then has
+    as much to merge as the cluster is large, not as the table is.
+    """
+    return df.coalesce(_TASKS_PER_CORE * busy_tasks(df.sparkSession))
+
+
 def sum_counts(rows: DataFrame) -> DataFrame:
     """One row for all that are equal apart from `cnt`, with the sum of their `cnt`."""
     others = [name for name in rows.columns if name != "cnt"]

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyglass.functions.basics import built_once
 from tallyglass.functions.values import as_text, or_empty
-from tallyglass.operators.columns import choose
+from tallyglass.operators.columns import Field, choose
 from tallyglass.operators.ordering import Order, number_rows
+from tallyglass.operators.placement import in_few_tasks
 from tallyglass.rules import PAGE_SIZE
 
 # Up to this depth a page is a top-n query, whose candidates from all tasks meet in one.
-_TOP_N_ROWS = 10_000
+_TOP_N_ROWS = 2_000
 
 _INDEX = "row__index"
 
@@ -39,7 +41,8 @@ def preview_page(
         row_num = F.col(_INDEX) - page * size + 1
         rows = rows.where(row_num.between(1, size)).orderBy(_INDEX)
         return rows.select(row_num.alias("row_num"), *_display(df, columns))
-    return _numbered(df.orderBy(*order).offset(page * size).limit(size), order, columns)
+    rows = in_few_tasks(df).orderBy(*order).offset(page * size).limit(size)
+    return _numbered(rows, order, columns)
 
 
 def paginate(
@@ -67,7 +70,7 @@ def sample_preview(
     The rows whose keys have the lowest hashes are drawn, so the choice does not depend on how
     the table is stored or partitioned.
     """
-    drawn = df.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    drawn = in_few_tasks(df).orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
     return _numbered(drawn, key, columns)
 
 
@@ -78,7 +81,9 @@ def _numbered(page: DataFrame, order: Order, columns: Sequence[str] | None) -> D
 
 
 def _display(df: DataFrame, columns: Sequence[str] | None) -> list[Column]:
-    return [
-        or_empty(as_text(field.value, field.data_type)).alias(field.name)
-        for field in choose(df, columns)
-    ]
+    return [_displayed(field) for field in choose(df, columns)]
+
+
+@built_once
+def _displayed(field: Field) -> Column:
+    return or_empty(as_text(field.value, field.data_type)).alias(field.name)

@@ -72,15 +72,15 @@ def empty_tally(spark: SparkSession, fields: Sequence[Field], rules: ChartRules)
     return spark.range(1, numPartitions=1).select(F.inline(constant(columns, f"array<{row}>")))
 
 
+@built_once
+def field_label(field: Field) -> Column:
+    """The `label` of a row's value in a column."""
+    return as_label(field.value, field.data_type).alias("label")
+
+
 def labelled_cells(df: DataFrame, fields: Sequence[Field], *carried: str | Column) -> DataFrame:
-    """A row per cell, with `carried`, `ordinal` and `label`. One pass, so it suits a stream."""
-    cells = [
-        F.struct(
-            F.lit(field.ordinal).alias("ordinal"),
-            as_label(field.value, field.data_type).alias("label"),
-        )
-        for field in fields
-    ]
+    """A row per cell, with `carried`, `ordinal` and `label`."""
+    cells = [F.struct(F.lit(field.ordinal).alias("ordinal"), field_label(field)) for field in fields]
     return df.select(*carried, F.inline(F.array(*cells)))
 
 

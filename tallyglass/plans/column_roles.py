@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.placement import sum_counts
-from tallyglass.plans.upload_profiles import COLUMN_KEYS, with_column_names
-from tallyglass.sources.uploads import Uploads
+from tallyglass.sources.uploads import COLUMN_KEYS, Uploads
 from tallyglass.workspace import materialize
 
 # The shapes of a cell. The first that matches counts, and their shares are features.
@@ -51,8 +50,7 @@ _MEASURES = {
 _NAME_FEATURES = 32
 _TREES = 24
 _TREE_DEPTH = 9
-_EXAMPLES_PER_PARTITION = 2_000
-_MAX_TRAINING_PARTITIONS = 512
+_SMALL_PARTITION = 500
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ def column_features(uploads: Uploads) -> DataFrame:
     """A row per column with its numeric features and `name_words`. Unknown features are -1."""
     statistics = uploads.map_cells(lambda cells, _: _statistics(cells))
     shares = {shape: f"try_divide({shape}, filled)" for shape in _SHAPES}
-    return with_column_names(statistics, uploads.records).selectExpr(
+    return uploads.with_column_names(statistics).selectExpr(
         *COLUMN_KEYS,
         "array_remove(split(lower(column_name), '[_0-9]+'), '') AS name_words",
         *(
@@ -91,12 +89,13 @@ def fit_roles(examples: DataFrame) -> PipelineModel | None:
     The forest draws its samples per partition. The examples are laid out by their content and
     number alone, so that the same examples give the same model on any cluster.
     """
-    examples = materialize(examples, "role-examples")
+    content = [*_SHAPES, *_MEASURES, "name_words", "column_role"]
+    examples = materialize(examples.groupBy(*content).count(), "role-examples")
     count = examples.count()
     if not count:
         return None
-    partitions = min(math.ceil(count / _EXAMPLES_PER_PARTITION), _MAX_TRAINING_PARTITIONS)
-    content = [*_SHAPES, *_MEASURES, "name_words", "column_role"]
+    # Both the number of partitions and their size grow with the root of the examples.
+    partitions = math.isqrt(count // _SMALL_PARTITION) + 1
     roles = StringIndexer(
         inputCol="column_role", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(examples)
@@ -104,7 +103,11 @@ def fit_roles(examples: DataFrame) -> PipelineModel | None:
         HashingTF(inputCol="name_words", outputCol="name", numFeatures=_NAME_FEATURES, binary=True),
         VectorAssembler(inputCols=[*_SHAPES, *_MEASURES, "name"], outputCol="features"),
         RandomForestClassifier(
-            numTrees=_TREES, maxDepth=_TREE_DEPTH, featureSubsetStrategy="onethird", seed=0
+            weightCol="count",
+            numTrees=_TREES,
+            maxDepth=_TREE_DEPTH,
+            featureSubsetStrategy="onethird",
+            seed=0,
         ),
         IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labels),
     ]
@@ -117,11 +120,12 @@ def learn_column_roles(
 ) -> LearnedRoles:
     """Predict the role of every column, learning only from uploads that are not `held_out`.
 
-    `labels` has `job_id`, `ordinal` and `column_role`. Each label is one example, so repeated and
-    conflicting labels act as votes. Labels that match no column are ignored.
+    `labels` has `job_id`, `ordinal` and `column_role`. A column is an example of each role that it
+    was given, however often. Labels that match no column are ignored.
     """
     split = uploads.select("job_id", held_out.alias("held_out"))
     columns = materialize(column_features(Uploads(records)).join(split, "job_id"), "role-features")
+    labels = labels.groupBy(*COLUMN_KEYS, "column_role").agg(F.count("*").alias("given"))
     model = fit_roles(columns.where("NOT held_out").join(labels, COLUMN_KEYS))
     if model is None:
         predicted = columns.withColumn("predicted_role", F.lit(None).cast("string"))
@@ -131,7 +135,10 @@ def learn_column_roles(
     agreement = (
         predictions.where("held_out")
         .join(labels, COLUMN_KEYS)
-        .selectExpr("count(*) AS labels", "count_if(predicted_role = column_role) AS agreed")
+        .selectExpr(
+            "coalesce(sum(given), 0) AS labels",
+            "coalesce(sum(given) FILTER (WHERE predicted_role = column_role), 0) AS agreed",
+        )
         .withColumn("agreement", F.try_divide("agreed", "labels"))
     )
     return LearnedRoles(predictions, agreement, model)

@@ -28,7 +28,7 @@ from tallyglass.rules import DEFAULT_RULES, PAGE_SIZE, ChartRules
 from tallyglass.sources.csv_files import CsvFiles, NoCsvDataError, cell_names, with_cells
 from tallyglass.sources.csv_lines import assemble_records, cut_into_blocks
 from tallyglass.sources.parquet import SKIPPED, planned_outcome, store_table
-from tallyglass.workspace import materialize
+from tallyglass.workspace import materialize, scratch_scope
 
 # Where a stored row came from. No cleaned name has two underscores in a row, so none can clash.
 SOURCE_FILE = "source__file"
@@ -102,7 +102,8 @@ def csv_to_parquet(files: CsvFiles, target: str, mode: str = "ignore") -> DataFr
     """Store `read_typed(files)` and return the stored table. A skipped write reads no CSV."""
     if planned_outcome(files.spark, target, mode) == SKIPPED:
         return files.spark.read.parquet(target)
-    return store_table(read_typed(files), target, mode)
+    with scratch_scope(files.spark):
+        return store_table(read_typed(files), target, mode)
 
 
 def profile_csv(
@@ -138,39 +139,13 @@ def load_with_schema(
     """
     for path in (target, quarantine):
         planned_outcome(files.spark, path, mode)
-    width = len(schema)
-    cells = cell_names(width)
-    misfits = (
-        F.when(F.col(cell).isNotNull() & F.col("typed")[field.name].isNull(), field.name)
-        for cell, field in zip(cells, schema, strict=True)
-    )
-    problem = (
-        F.when(F.col("field_count") < width, "short")
-        .when(F.col("field_count") > width, "long")
-        .when(F.col("bad_column").isNotNull(), "bad_value")
-    )
-    has_problem = F.col("problem").isNotNull()
-    checked = materialize(
-        files.records(width)
-        .withColumn("typed", F.struct(*declared_values(schema)))
-        .withColumn("bad_column", F.coalesce(*misfits))
-        .withColumn("problem", problem)
-        .select(
-            F.col("file").alias(SOURCE_FILE),
-            F.col("row_num").alias(SOURCE_ROW),
-            "problem",
-            "bad_column",
-            "typed",
-            F.when(has_problem, F.coalesce("ragged_cells", F.array(*cells))).alias("cells"),
-        ),
-        "checked",
-    )
-    accepted = checked.where(~has_problem).select("typed.*", SOURCE_FILE, SOURCE_ROW)
-    return CheckedLoad(
-        schema,
-        store_table(accepted, target, mode),
-        store_table(checked.where(has_problem).drop("typed"), quarantine, mode),
-    )
+    with scratch_scope(files.spark):
+        checked = materialize(_checked(files.records(len(schema)), schema), "checked")
+        accepted = checked.where("problem IS NULL").select("typed.*", SOURCE_FILE, SOURCE_ROW)
+        rejected = checked.where("problem IS NOT NULL").drop("typed")
+        return CheckedLoad(
+            schema, store_table(accepted, target, mode), store_table(rejected, quarantine, mode)
+        )
 
 
 def lines_to_parquet(
@@ -200,3 +175,24 @@ def lines_to_parquet(
     rows = with_cells(records.where("record_no > 0"), len(names), dialect)
     rows = rows.select("record_no", "first_line", "line_count", *cell_names(len(names)))
     return store_table(rows.toDF(*place, *names).sortWithinPartitions("row_num"), target, mode)
+
+
+def _checked(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each record's `typed` values and `problem`. Only one with a problem keeps its `cells`."""
+    width = len(schema)
+    cells = cell_names(width)
+    misfits = (
+        F.when(F.expr(f"{cell} IS NOT NULL AND typed.{quoted(name)} IS NULL"), name)
+        for cell, name in zip(cells, schema.names, strict=True)
+    )
+    problem = f"""CASE WHEN field_count < {width} THEN 'short'
+                       WHEN field_count > {width} THEN 'long'
+                       WHEN bad_column IS NOT NULL THEN 'bad_value' END"""
+    as_sent = F.when(F.col("problem").isNotNull(), F.coalesce("ragged_cells", F.array(*cells)))
+    return (
+        records.withColumn("typed", F.struct(*declared_values(schema)))
+        .withColumn("bad_column", F.coalesce(*misfits))
+        .withColumn("problem", F.expr(problem))
+        .withColumnsRenamed({"file": SOURCE_FILE, "row_num": SOURCE_ROW})
+        .select(SOURCE_FILE, SOURCE_ROW, "problem", "bad_column", "typed", as_sent.alias("cells"))
+    )

@@ -12,9 +12,9 @@ from tallyglass.operators.columns import union_all
 from tallyglass.operators.ordering import number_rows
 from tallyglass.operators.placement import Placement, attach, split_by_size
 from tallyglass.operators.tally import tally_text
-from tallyglass.plans.upload_profiles import COLUMN_KEYS, infer_schemas, with_column_names
+from tallyglass.plans.upload_profiles import infer_schemas
 from tallyglass.rules import DEFAULT_RULES, ChartRules
-from tallyglass.sources.uploads import Uploads, header_columns, named_uploads
+from tallyglass.sources.uploads import COLUMN_KEYS, Uploads, with_file_name
 from tallyglass.workspace import materialize
 
 UPLOAD_ORDER = ("uploaded_at", "job_id")
@@ -25,12 +25,13 @@ def schema_drift(uploads: DataFrame, records: DataFrame) -> DataFrame:
 
     Columns match by their cleaned name in lower case, wherever they stand.
     """
+    files = Uploads(records)
     column = F.struct(F.lower("column_name"), "inferred_type")
     schemas = (
-        with_column_names(infer_schemas(Uploads(records)), records)
+        files.with_column_names(infer_schemas(files))
         .groupBy("job_id")
         .agg(F.map_from_entries(F.collect_list(column)).alias("new_types"))
-        .join(uploads.where(F.col("file_name") != ""), "job_id")
+        .join(with_file_name(uploads), "job_id")
     )
     numbered = number_rows(schemas, ["file_name", *UPLOAD_ORDER], "place")
     previous = numbered.selectExpr(
@@ -62,13 +63,15 @@ def stale_tables(uploads: DataFrame, records: DataFrame) -> DataFrame:
     stored one are looked up; what was added and removed follows from the two sizes. The stored
     rows are thus never repeated per later upload.
     """
-    pairs = materialize(_with_first_of_name(named_uploads(uploads, records)), "upload-pairs")
+    files = Uploads(records)
+    named = materialize(with_file_name(uploads).join(files.headers(), "job_id"), "named-uploads")
+    pairs = materialize(_with_first_of_name(named), "upload-pairs")
 
     def count_texts(rows: DataFrame, placement: Placement) -> DataFrame:
         counts = rows.where("record_no > 0").groupBy("job_id", "record_text").count()
         return placement.attach(counts, pairs.select("job_id", "stored_job_id"), ["job_id"])
 
-    texts = materialize(Uploads(records).map_rows(count_texts), "row-texts")
+    texts = materialize(files.map_rows(count_texts), "row-texts")
     is_later = F.col("job_id") != F.col("stored_job_id")
     match = ["stored_job_id", "record_text"]
     stored = texts.where(~is_later).select(*match, F.col("count").alias("stored_count"))
@@ -106,7 +109,7 @@ def union_profile(
     upload lacks; those nulls are accounted for by arithmetic and never generated.
     """
     keys = ["file_name", "column_name"]
-    texts = materialize(_stacked_texts(uploads, records), "stacked-texts")
+    texts = materialize(_stacked_texts(uploads, Uploads(records)), "stacked-texts")
     present = union_all(
         summarize(tally_text(placement.place(texts), keys, placement, rules), keys, rules)
         for placement in split_by_size(texts, keys)
@@ -126,7 +129,6 @@ def union_profile(
 
 
 def _with_first_of_name(named: DataFrame) -> DataFrame:
-    named = materialize(named, "named-uploads")
     first = F.min(F.struct(*UPLOAD_ORDER, "header_text")).alias("first")
     return attach(named, named.groupBy("file_name").agg(first), ["file_name"]).selectExpr(
         "job_id",
@@ -136,13 +138,13 @@ def _with_first_of_name(named: DataFrame) -> DataFrame:
     )
 
 
-def _stacked_texts(uploads: DataFrame, records: DataFrame) -> DataFrame:
+def _stacked_texts(uploads: DataFrame, files: Uploads) -> DataFrame:
     """The cell texts per file name and column name, with their `cnt`.
 
     Two more sums ride along. Over a name, `rows_started` counts the cells that begin a row, and
     so the rows. Over a column, `upload_count` counts the headers that declare it.
     """
-    names = header_columns(records).join(uploads.where(F.col("file_name") != ""), "job_id")
+    names = files.columns().join(with_file_name(uploads), "job_id")
     names = names.select(*COLUMN_KEYS, "file_name", F.lower("column_name").alias("column_name"))
 
     def count_texts(cells: DataFrame, placement: Placement) -> DataFrame:
@@ -150,8 +152,7 @@ def _stacked_texts(uploads: DataFrame, records: DataFrame) -> DataFrame:
         return placement.attach(counts, names, COLUMN_KEYS)
 
     return (
-        Uploads(records)
-        .map_cells(count_texts)
+        files.map_cells(count_texts)
         .groupBy("file_name", "column_name", "cell")
         .agg(
             F.sum("cnt").alias("cnt"),

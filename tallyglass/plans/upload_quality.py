@@ -13,27 +13,24 @@ from tallyglass.functions.csv_text import (
     without_byte_order_mark,
 )
 from tallyglass.operators.columns import union_all
-from tallyglass.operators.placement import Placement, split_by_size
-from tallyglass.plans.upload_profiles import COLUMN_KEYS
+from tallyglass.operators.placement import Placement
 from tallyglass.rules import BOOLEAN, DATE, NUMBER
 from tallyglass.sources.parquet import write_table
-from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads, headers
+from tallyglass.sources.uploads import COLUMN_KEYS, RECORD_COLUMNS, Uploads
 from tallyglass.workspace import materialize
 
 # The widest inferred type of each class; a cell that fits it looks like that class.
 _WIDEST_TYPES = {NUMBER: "double", DATE: "timestamp", BOOLEAN: "boolean"}
 
 
-def audit_records(records: DataFrame, malformed: str, mode: str = "errorifexists") -> DataFrame:
+def audit_records(uploads: Uploads, malformed: str, mode: str = "errorifexists") -> DataFrame:
     """Account for every record of every upload, and keep the malformed ones for review.
 
     Returns one row per upload, which counts what was delivered, resent, lost, empty, broken,
     short or long. The last three are written to the table `malformed` with their `reason`.
     """
-    judged = materialize(
-        union_all(_judge(records, placement) for placement in split_by_size(records, ["job_id"])),
-        "audit",
-    )
+    judged = union_all(_judge(uploads, placement) for placement in uploads.placements)
+    judged = materialize(judged, "audit")
     for_review = judged.where("record_text IS NOT NULL")
     write_table(for_review.select("job_id", "record_no", "reason", "record_text"), malformed, mode)
 
@@ -88,7 +85,7 @@ def type_blockers(uploads: Uploads, min_percent: int = 90) -> DataFrame:
     return uploads.map_cells(find)
 
 
-def recover_cells(records: DataFrame) -> DataFrame:
+def recover_cells(uploads: Uploads) -> DataFrame:
     """The cells of all uploads, including those salvaged from records with broken quoting.
 
     A sound record gives the same cells as under strict reading. A broken one gives its likeliest
@@ -98,16 +95,16 @@ def recover_cells(records: DataFrame) -> DataFrame:
     text = F.col("record_text")
     cells = F.when(is_sound(text), unquote_all(split_fields(text))).otherwise(salvage_cells(text))
     widths = (
-        records.where("record_no = 0")
+        uploads.records.where("record_no = 0")
         .withColumn("record_text", without_byte_order_mark(text))
         .where(text != "")
         .select("job_id", F.size(cells).alias("width"))
         .distinct()
     )
-    data = records.where((F.col("record_no") > 0) & (text != "")).select(*RECORD_COLUMNS)
+    data = uploads.records.where((F.col("record_no") > 0) & (text != ""))
     rows = union_all(
         placement.attach(placement.place(data).distinct(), widths, ["job_id"])
-        for placement in split_by_size(records, ["job_id"])
+        for placement in uploads.placements
     )
     fitted = F.posexplode(fit_to_width(F.col("cells"), F.col("width"))).alias("ordinal", "cell")
     return rows.withColumns({"cells": cells, "recovered": ~is_sound(text)}).select(
@@ -115,7 +112,7 @@ def recover_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame, placement: Placement) -> DataFrame:
+def _judge(uploads: Uploads, placement: Placement) -> DataFrame:
     """A row per distinct record with its `copies` and `reason`. Only malformed text is kept."""
     text, fields = F.col("record_text"), F.col("fields")
     reason = (
@@ -126,13 +123,10 @@ def _judge(records: DataFrame, placement: Placement) -> DataFrame:
         .when(fields > F.col("width"), "long")
         .otherwise("sound")
     )
-    distinct = (
-        placement.place(records.select(*RECORD_COLUMNS))
-        .groupBy(*RECORD_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    )
+    records = placement.place(uploads.records)
+    distinct = records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
     return (
-        placement.attach(distinct, headers(records).select("job_id", "width"), ["job_id"], "left")
+        placement.attach(distinct, uploads.headers().select("job_id", "width"), ["job_id"], "left")
         .withColumn("fields", F.size(split_fields(text)))
         .withColumn("reason", reason)
         .withColumn("record_text", F.when(F.col("reason").isin("broken", "short", "long"), text))

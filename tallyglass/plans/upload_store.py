@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.cell_types import CELL_TYPES, narrowest_type
 from tallyglass.functions.csv_text import unquote_all
+from tallyglass.operators.ordering import in_order
 from tallyglass.operators.placement import attach
-from tallyglass.plans.report import in_order
 from tallyglass.plans.upload_history import UPLOAD_ORDER
-from tallyglass.plans.upload_profiles import COLUMN_KEYS, column_types
-from tallyglass.sources.commits import Commit, CommitLog
+from tallyglass.plans.upload_profiles import column_types
+from tallyglass.sources.commits import CommitLog
 from tallyglass.sources.parquet import SKIPPED, WRITTEN
-from tallyglass.sources.uploads import Uploads, header_columns, named_uploads, records_of
-from tallyglass.workspace import materialize
+from tallyglass.sources.uploads import (
+    COLUMN_KEYS,
+    Uploads,
+    rows_of_jobs,
+    usable_headers,
+    with_file_name,
+)
+from tallyglass.workspace import materialize, scratch_scope
 
 _ROWS = "job_id bigint, record_no bigint, cells array<string>"
 _LEDGER = """
@@ -32,16 +38,31 @@ class UploadStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._rows = CommitLog(spark, f"{path}/rows", _ROWS)
         self._ledger = CommitLog(spark, f"{path}/ledger", _LEDGER)
 
     def add_new_names(self, uploads: DataFrame, records: DataFrame) -> None:
         """Store the first upload of each name that has no table yet, and skip all others."""
-        self._load(uploads, records, replace=False)
+        with scratch_scope(self._spark):
+            self._load(uploads, records, replace=False)
 
     def replace_with_latest(self, uploads: DataFrame, records: DataFrame) -> None:
         """Store the latest upload of each name, unless the stored one is later still."""
-        self._load(uploads, records, replace=True)
+        with scratch_scope(self._spark):
+            self._load(uploads, records, replace=True)
+
+    def compact(self) -> None:
+        """Rewrite the store without the rows of replaced tables, which no reader sees any more.
+
+        All earlier commits are then history and may be archived.
+        """
+        current = self._current().select("job_id", "columns")
+        live = attach(self._visible_rows(), current.select("job_id"), ["job_id"], "left_semi")
+        commit = self._rows.add(live.sortWithinPartitions("job_id", "record_no"))
+        entries = current.withColumn("rows_commit", F.lit(commit.number))
+        seen = self._ledger.read().select("file_name", *UPLOAD_ORDER)
+        self._ledger.replace(seen.join(entries, "job_id", "left"), commit.tag)
 
     def table(self, file_name: str) -> DataFrame:
         """The table stored under a name, with its cleaned names and inferred types.
@@ -62,7 +83,7 @@ class UploadStore:
     def contents(self) -> DataFrame:
         """A row per name: its table's `job_id` and size, and the uploads seen under the name."""
         sizes = (
-            self._rows.read(self._visible_row_commits())
+            self._visible_rows()
             .groupBy("job_id")
             .agg(
                 F.count("*").alias("stored_rows"),
@@ -111,18 +132,19 @@ class UploadStore:
             "file_name", "entry.*", "upload_count"
         )
 
-    def _visible_row_commits(self) -> list[Commit]:
-        recorded = {commit.tag for commit in self._ledger.commits()}
-        return [commit for commit in self._rows.commits() if commit.tag in recorded]
+    def _visible_rows(self) -> DataFrame:
+        recorded = {commit.tag for commit in self._ledger.live_commits()}
+        return self._rows.read([rows for rows in self._rows.commits() if rows.tag in recorded])
 
     def _load(self, uploads: DataFrame, records: DataFrame, replace: bool) -> None:
-        unseen = named_uploads(uploads, records).join(self._ledger.read(), "job_id", "left_anti")
-        arrivals = materialize(unseen.select("file_name", *UPLOAD_ORDER), "arrivals")
+        unseen = with_file_name(uploads).join(self._ledger.read(), "job_id", "left_anti")
+        readable = unseen.join(usable_headers(records), "job_id", "left_semi")
+        arrivals = materialize(readable.select("file_name", *UPLOAD_ORDER), "arrivals")
         if arrivals.isEmpty():
             return
         winners = materialize(self._winners(arrivals, replace), "winners")
-        won = records_of(records, winners)
-        commit = self._rows.add(Uploads(won).map_rows(lambda rows, _: _stored_rows(rows)))
+        won = Uploads(rows_of_jobs(records, winners))
+        commit = self._rows.add(won.map_rows(lambda rows, _: _stored_rows(rows)))
         schemas = _schemas(won, self._rows.read([commit]))
         entries = schemas.withColumn("rows_commit", F.lit(commit.number))
         self._ledger.add(arrivals.join(entries, "job_id", "left"), commit.tag)
@@ -141,10 +163,10 @@ def _stored_rows(rows: DataFrame) -> DataFrame:
     return data.select("job_id", "record_no", unquote_all(F.col("fields")).alias("cells"))
 
 
-def _schemas(records: DataFrame, stored_rows: DataFrame) -> DataFrame:
+def _schemas(uploads: Uploads, stored_rows: DataFrame) -> DataFrame:
     cells = stored_rows.select("job_id", F.posexplode("cells").alias("ordinal", "cell"))
     return (
-        header_columns(records)
+        uploads.columns()
         .join(column_types(cells), COLUMN_KEYS, "left")
         .withColumn("inferred_type", narrowest_type(F.col("types")))
         .groupBy("job_id")

@@ -82,7 +82,8 @@ def upload_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to the records of each upload; the malformed ones are kept for review."""
-    return upload_quality.audit_records(_records(spark, data_dir), scratch_path(spark, "malformed"))
+    malformed = scratch_path(spark, "malformed")
+    return upload_quality.audit_records(Uploads(_records(spark, data_dir)), malformed)
 
 
 def upload_type_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def upload_type_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_recover_broken_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all uploads, with those of badly quoted records salvaged and marked."""
-    return upload_quality.recover_cells(_records(spark, data_dir))
+    return upload_quality.recover_cells(Uploads(_records(spark, data_dir)))
 
 
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,16 @@ HOT_KEY_ROWS = Setting("spark.tallyglass.hotKeyRows", 20_000)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.tallyglass.broadcastRows", 500_000)
 
-# A CSV file above this size is read by many tasks, even if its quoted fields span lines.
-SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 256 << 20)
+# A CSV file of no more bytes than this is never worth reading with several tasks.
+SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 16 << 20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = Setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1)
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), adaptive.get(spark))
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """A number of tasks that is enough to keep the cluster busy."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -5,8 +5,8 @@ Record 0 is an upload's header, which is usable unless it is absent, empty or br
 rows are the later records that are neither empty nor broken.
 """
 
-import dataclasses
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,76 +22,68 @@ from tallyglass.functions.csv_text import (
 )
 from tallyglass.functions.names import clean_names, unique_names
 from tallyglass.operators.columns import union_all
-from tallyglass.operators.placement import Placement, Spread, attach, split_by_size
+from tallyglass.operators.placement import Placement, attach, split_by_size
+from tallyglass.workspace import materialize
 
 RECORD_COLUMNS = ("job_id", "record_no", "record_text")
+COLUMN_KEYS = ["job_id", "ordinal"]
 
+Work = Callable[[DataFrame, Placement], DataFrame]
 
-@built_once
-def is_data_row() -> Column:
-    text = F.col("record_text")
-    return (F.col("record_no") > 0) & (text != "") & is_sound(text)
-
+# Jobs that lie within this many runs of this many ids are also given to the scan as ranges.
+_MAX_ID_RUNS = 32
+_IDS_PER_RUN = 4096
 
-def headers(records: DataFrame) -> DataFrame:
-    """One row per usable header: `job_id`, `header_text` and its number of fields, `width`."""
-    text, is_usable, width = _header_steps()
-    sent = records.where("record_no = 0").select("job_id", text).distinct()
-    return sent.where(is_usable).select("*", width)
 
+class Uploads:
+    """A table of records, ready for work that is done on each upload.
 
-def header_columns(records: DataFrame) -> DataFrame:
-    """One row per field of a usable header, by `job_id` and `ordinal`.
-
-    `raw_name` is the field as sent, `clean_name` its identifier and `column_name` that
-    identifier made unique within the upload.
+    Attributes:
+        records: The records as delivered.
     """
-    named = headers(records)
-    for name, names in _naming_steps().items():
-        named = named.withColumn(name, names)
-    fields = F.posexplode(F.arrays_zip(*_naming_steps())).alias("ordinal", "names")
-    return named.select("job_id", fields).select("job_id", "ordinal", "names.*")
-
-
-def named_uploads(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of `uploads` that have a `file_name` and a usable header, with that header."""
-    return uploads.where(F.col("file_name") != "").join(headers(records), "job_id")
-
-
-def records_of(records: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The records of the uploads in `jobs`, which is counted and should be a stored table."""
-    return attach(records, jobs.select("job_id"), ["job_id"], "left_semi", jobs.count())
 
+    def __init__(self, records: DataFrame):
+        self.records = records.select(*RECORD_COLUMNS)
 
-def upload_placements(records: DataFrame) -> list[Placement]:
-    """The uploads split by size. What is attached to a large one may have a row per column."""
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """A stored row per upload: `job_id`, its `delivered` records, `header_text` and `width`.
 
-    def bounded(placement: Placement) -> Placement:
-        if not isinstance(placement, Spread):
-            return placement
-        columns = headers(placement.place(records)).agg(F.sum("width")).first()[0] or 0
-        return dataclasses.replace(placement, lookup_rows=max(columns, placement.lookup_rows))
+        `width` counts the header's fields, and is null unless the header is usable.
+        """
+        uploads = self.records.selectExpr("job_id", "if(record_no = 0, record_text, NULL) AS text")
+        sizes = uploads.groupBy("job_id").agg(
+            F.count("*").alias("delivered"), F.max("text").alias("record_text")
+        )
+        return materialize(_with_header(sizes), "manifest")
 
-    return [bounded(placement) for placement in split_by_size(records, ["job_id"])]
+    @cached_property
+    def placements(self) -> list[Placement]:
+        """The uploads split by size. What is attached to one may have a row per column."""
+        return split_by_size(self.manifest, ["job_id"], "sum(delivered)", "sum(coalesce(width, 1))")
 
+    def headers(self) -> DataFrame:
+        """One row per usable header: `job_id`, `header_text` and `width`."""
+        return self.manifest.where("width IS NOT NULL").drop("delivered")
 
-class Uploads:
-    """The uploads with a usable header, ready for work that is done on each of them."""
+    def columns(self) -> DataFrame:
+        """The rows of `header_columns`."""
+        return _named_fields(self.headers())
 
-    def __init__(self, records: DataFrame):
-        self.records = records.select(*RECORD_COLUMNS)
-        self._placements = upload_placements(self.records)
+    def with_column_names(self, columns: DataFrame) -> DataFrame:
+        """Add `column_name` to a table with one row per `job_id` and `ordinal`."""
+        return self.columns().select(*COLUMN_KEYS, "column_name").join(columns, COLUMN_KEYS)
 
-    def map_rows(self, work: Callable[[DataFrame, Placement], DataFrame]) -> DataFrame:
+    def map_rows(self, work: Work) -> DataFrame:
         """The union of `work(rows, placement)` for the small uploads and for the large ones.
 
         The rows have `job_id`, `record_no`, `record_text` and `fields`, which are still quoted and
-        are padded or cut to the header. Copies are gone. The header is among them as record 0,
-        so that an upload without data rows is seen too.
+        are padded or cut to the header. Copies are gone, and so are uploads without a usable
+        header. The header is there as record 0, so that an upload without data rows is seen too.
         """
-        return union_all(work(self._rows(placement), placement) for placement in self._placements)
+        return union_all(work(self._rows(placement), placement) for placement in self.placements)
 
-    def map_cells(self, work: Callable[[DataFrame, Placement], DataFrame]) -> DataFrame:
+    def map_cells(self, work: Work) -> DataFrame:
         """Like `map_rows`, with a row per cell: `job_id`, `record_no`, `ordinal`, `cell`, `cnt`.
 
         `cnt` is 1, except for the header, which declares each column by a null with `cnt` 0.
@@ -103,16 +95,81 @@ class Uploads:
         return self.map_cells(lambda cells, _: cells.where("record_no > 0").drop("cnt"))
 
     def _rows(self, placement: Placement) -> DataFrame:
-        kept = self.records.where((F.col("record_no") == 0) | is_data_row())
-        widths = headers(self.records).select("job_id", "width")
-        rows = placement.attach(placement.place(kept).distinct(), widths, ["job_id"])
+        is_kept, fields, fitted = _row_steps()
+        rows = placement.place(self.records.where(is_kept)).distinct()
         return (
-            rows.withColumn("fields", split_fields(F.col("record_text")))
-            .withColumn("fields", fit_to_width(F.col("fields"), F.col("width")))
-            .drop("width")
+            placement.attach(rows, self.headers().select("job_id", "width"), ["job_id"])
+            .select("*", fields)
+            .select(*RECORD_COLUMNS, fitted)
         )
 
 
+def usable_headers(records: DataFrame) -> DataFrame:
+    """The rows of `Uploads.headers`, for jobs that need nothing else of the records."""
+    sent = records.where("record_no = 0").select("job_id", "record_text").distinct()
+    return _with_header(sent).where("width IS NOT NULL")
+
+
+def header_columns(records: DataFrame) -> DataFrame:
+    """One row per field of a usable header, by `job_id` and `ordinal`.
+
+    `raw_name` is the field as sent, `clean_name` its identifier and `column_name` that
+    identifier made unique within the upload.
+    """
+    return _named_fields(usable_headers(records))
+
+
+def with_file_name(uploads: DataFrame) -> DataFrame:
+    """The uploads whose `file_name` is neither null nor empty."""
+    return uploads.where("file_name != ''")
+
+
+def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The rows whose `job_id` is in `jobs`, which is read more than once and has each id once.
+
+    The jobs of one load or batch mostly have neighbouring ids. Their ranges then go to the scan
+    too, which skips the rest of a long history by its statistics.
+    """
+    runs = (
+        jobs.groupBy(F.expr(f"job_id DIV {_IDS_PER_RUN}").alias("run"))
+        .agg(F.count("*").alias("jobs"), F.min("job_id").alias("lo"), F.max("job_id").alias("hi"))
+        .take(_MAX_ID_RUNS + 1)
+    )
+    if len(runs) <= _MAX_ID_RUNS:
+        ranges = [f"job_id BETWEEN {run.lo}L AND {run.hi}L" for run in runs]
+        rows, count = rows.where(" OR ".join(ranges) or "false"), sum(run.jobs for run in runs)
+    else:
+        count = jobs.count()
+    return attach(rows, jobs.select("job_id"), ["job_id"], "left_semi", count)
+
+
+def _with_header(first_records: DataFrame) -> DataFrame:
+    text, width = _header_steps()
+    return first_records.select("*", text).select("*", width).drop("record_text")
+
+
+def _named_fields(headers: DataFrame) -> DataFrame:
+    for name, names in _naming_steps().items():
+        headers = headers.withColumn(name, names)
+    fields = F.posexplode(F.arrays_zip(*_naming_steps())).alias("ordinal", "names")
+    return headers.select("job_id", fields).select(*COLUMN_KEYS, "names.*")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    fields = rows.selectExpr("job_id", "record_no", "posexplode(fields) AS (ordinal, field)")
+    return fields.select("job_id", "record_no", "ordinal", *_cell_and_count())
+
+
+@built_once
+def _header_steps() -> tuple[Column, Column]:
+    """A header's text, and from that its width."""
+    text = F.col("header_text")
+    return (
+        without_byte_order_mark(F.col("record_text")).alias("header_text"),
+        F.when((text != "") & is_sound(text), F.size(split_fields(text))).alias("width"),
+    )
+
+
 @built_once
 def _naming_steps() -> dict[str, Column]:
     return {
@@ -123,19 +180,18 @@ def _naming_steps() -> dict[str, Column]:
 
 
 @built_once
-def _header_steps() -> tuple[Column, Column, Column]:
-    """A header's text, whether it is usable, and its width."""
-    text = F.col("header_text")
+def _row_steps() -> tuple[Column, Column, Column]:
+    """Whether a record is a header or a data row, its fields, and those fitted to the header."""
+    record_no, text = F.col("record_no"), F.col("record_text")
     return (
-        without_byte_order_mark(F.col("record_text")).alias("header_text"),
-        (text != "") & is_sound(text),
-        F.size(split_fields(text)).alias("width"),
+        (record_no == 0) | ((record_no > 0) & (text != "") & is_sound(text)),
+        split_fields(text).alias("fields"),
+        fit_to_width(F.col("fields"), F.col("width")).alias("fields"),
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+@built_once
+def _cell_and_count() -> tuple[Column, Column]:
     is_data = F.col("record_no") > 0
-    fields = rows.select("job_id", "record_no", F.posexplode("fields").alias("ordinal", "field"))
-    return fields.withColumns(
-        {"cell": F.when(is_data, unquote(F.col("field"))), "cnt": is_data.cast("bigint")}
-    ).drop("field")
+    cell = F.when(is_data, unquote(F.col("field")))
+    return cell.alias("cell"), is_data.cast("bigint").alias("cnt")

@@ -17,23 +17,17 @@ class CsvIngestJob(StreamJob):
     """
 
     def __init__(self, files: CsvFiles, schema: T.StructType, path: str):
-        super().__init__(files.spark, path)
         self._files = files
         self._schema = schema
         stored = f"{schema.toDDL()}, {SOURCE_FILE} {files.key_type()}, {SOURCE_ROW} bigint"
-        self._table = CommitLog(files.spark, f"{path}/table", stored)
+        table = CommitLog(files.spark, f"{path}/table", stored)
+        super().__init__(files.spark, path, table)
 
     def arrivals(self) -> DataFrame:
         """The stream of the watched folder, to be passed to `start` or `catch_up`."""
         return self._files.stream(len(self._schema))
 
-    def is_published(self, tag: str) -> bool:
-        return self._table.has(tag)
-
     def publish(self, batch: DataFrame, tag: str) -> None:
         source = F.col("file").alias(SOURCE_FILE), F.col("row_num").alias(SOURCE_ROW)
         rows = self._files.numbered(batch).select(*declared_values(self._schema), *source)
-        self._table.add(rows, tag)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+        self.published.add(rows, tag)

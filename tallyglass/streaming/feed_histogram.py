@@ -33,12 +33,12 @@ class HistogramJob(StreamJob):
         column: str,
         rules: ChartRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, path)
         self._key = key
         self._column = column
         self._rules = rules
         self._values = CommitLog(spark, f"{path}/values", _VALUES)
-        self._bins = CommitLog(spark, f"{path}/bins", _BINS)
+        bins = CommitLog(spark, f"{path}/bins", _BINS)
+        super().__init__(spark, path, bins)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         (field,) = measurable(stream, [self._column], NUMBER, DATE)
@@ -50,12 +50,9 @@ class HistogramJob(StreamJob):
         )
         return values.where("number IS NOT NULL").dropDuplicates(["key"]).drop("key")
 
-    def is_published(self, tag: str) -> bool:
-        return self._bins.has(tag)
-
     def publish(self, batch: DataFrame, tag: str) -> None:
         values = self._values.read([self._values.add(sum_counts(batch), tag)])
-        before = self._bins.read()
+        before = self.published.read()
         extremes = values.selectExpr("data_type", "number AS min_value", "number AS max_value")
         bounds = (
             extremes.unionByName(before.select(*_BOUNDS))
@@ -70,7 +67,7 @@ class HistogramJob(StreamJob):
         kept = before.withColumn("axis", axis).drop("label")
         bins = fill_empty_bins(sum_counts(count_bins(placed, _BOUNDS).unionByName(kept)), _BOUNDS)
         label = bin_label(F.col("position"))
-        self._bins.replace(bins.withColumn("label", label), tag)
+        self.published.replace(bins.withColumn("label", label), tag)
 
     def result(self) -> DataFrame:
-        return self._bins.read().select("position", "label", "cnt")
+        return self.published.read().select("position", "label", "cnt")

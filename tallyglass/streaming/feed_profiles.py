@@ -1,35 +1,45 @@
 """Exact profiles of a feed of typed rows.
 
 Rows with the same `key` count once. Spark's state store keeps the running count of every value
-and passes on only the values that a batch changed, so a batch costs what it brings, not what the
-feed has brought so far.
+and passes on only the values that a batch changed. Each job folds these into what it published
+before, so a batch costs what it brings, not what the feed has brought so far.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.basics import constant, named, percent
 from tallyglass.functions.values import is_filled
-from tallyglass.operators.charts import PROFILE_SCHEMA, graph_type
+from tallyglass.operators.charts import (
+    PROFILE_SCHEMA,
+    bar,
+    graph_type,
+    one_row_per_bar,
+    with_remainder,
+)
 from tallyglass.operators.columns import Field, choose, union_all
-from tallyglass.operators.frequency import top_bars
+from tallyglass.operators.ordering import first_rows, in_order
 from tallyglass.operators.placement import sum_counts
-from tallyglass.operators.tally import labelled_cells
+from tallyglass.operators.tally import field_label
 from tallyglass.rules import DEFAULT_RULES, ChartRules
 from tallyglass.sources.commits import CommitLog, KeyedTable
 from tallyglass.streaming.job import StreamJob
 from tallyglass.workspace import materialize
 
 _COLUMN = ["ordinal", "column_name", "data_type"]
+_DAILY_SCHEMA = f"event_day date, {PROFILE_SCHEMA}, late_count bigint, null_count bigint"
+_BARS_SCHEMA = """
+    column_name string, position int, label string, cnt bigint, is_other boolean, share double
+"""
 
 
 class _ValueCountJob(StreamJob):
-    """A job that folds changed value counts into what it published before.
+    """A job whose batches are changed value counts.
 
     A batch has `ordinal`, `column_name`, `data_type`, `label`, the running `cnt` and `is_new`.
-    One more row per column has `is_total` and counts all of its rows.
+    One more row per column has `is_total` and no label, and counts all rows.
     """
 
     output_mode = "update"
@@ -38,56 +48,77 @@ class _ValueCountJob(StreamJob):
         self,
         spark: SparkSession,
         path: str,
+        published: CommitLog | KeyedTable,
         key: str,
         columns: Sequence[str] | None,
         rules: ChartRules,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, published)
         self._key = key
         self._columns = columns
         self._rules = rules
         self._fields: list[Field] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._running_counts(stream, {}, {})
+        return self._running_counts(stream, groups={}, flags={})
 
     def _running_counts(
-        self, stream: DataFrame, groups: dict[str, Column], flags: dict[str, Column]
+        self, stream: DataFrame, groups: Mapping[str, Column], flags: Mapping[str, Column]
     ) -> DataFrame:
         """Count values within `groups`, and for each value the rows that have each of `flags`."""
         self._fields = choose(stream, self._columns)
-        needed = dict.fromkeys([self._key, *(field.name for field in self._fields)])
-        carried = {f"carried__{name}": value for name, value in (groups | flags).items()}
-        rows = stream.withColumns(carried).select(*map(named, needed), *carried)
-        cells = labelled_cells(
-            rows.dropDuplicates([self._key]),
-            self._fields,
-            *(F.col(f"carried__{name}").alias(name) for name in (*groups, *flags)),
+        # The null after a row's labels is the cell that counts the row itself.
+        labels = F.array(*map(field_label, self._fields), F.lit(None))
+        is_total = F.col("place") == len(self._fields)
+        rows = stream.select(
+            named(self._key).alias("key"),
+            labels.alias("labels"),
+            *(value.alias(name) for name, value in {**groups, **flags}.items()),
         )
-        # Within a stream the current time is that of the batch, and is the same if it is replayed.
         counts = (
-            cells.withColumn("batch_time", F.current_timestamp())
-            .withColumn("is_total", F.explode(F.lit([False, True])))
-            .withColumn("label", F.when(~F.col("is_total"), F.col("label")))
-            .groupBy(*groups, "ordinal", "is_total", "label")
+            rows.dropDuplicates(["key"])
+            # In a stream this is the time of the batch, and the same if the batch is replayed.
+            .withColumn("batch_time", F.current_timestamp())
+            .selectExpr("*", "posexplode(labels) AS (place, label)")
+            .groupBy(*groups, "place", "label")
             .agg(
                 F.count("*").alias("cnt"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                F.expr("min(batch_time) = max(batch_time) AS is_new"),
                 *(F.count_if(name).alias(name) for name in flags),
             )
         )
-        described = F.map_from_arrays(self._descriptions()["ordinal"], self._descriptions())
-        return counts.withColumn("column", described[F.col("ordinal")]).select(
-            *counts.columns, "column.column_name", "column.data_type"
-        )
+        own_column = F.array(F.get(self._all_columns(), "place"))
+        columns = F.when(is_total, self._all_columns()).otherwise(own_column)
+        return counts.select("*", is_total.alias("is_total"), F.inline(columns)).drop("place")
 
-    def _descriptions(self) -> Column:
+    def _all_columns(self) -> Column:
         columns = [
             dict(zip(_COLUMN, (ordinal, name, self._rules.type_class(data_type)), strict=True))
             for ordinal, name, data_type in self._fields
         ]
         return constant(columns, "array<struct<ordinal:int, column_name:string, data_type:string>>")
 
+    def _advance(
+        self, before: DataFrame, changed: DataFrame, keys: Sequence[str], **totals: str
+    ) -> DataFrame:
+        """Profiles after a batch: new values add to the distinct count, and totals only grow."""
+        totals["row_count"] = "if(is_total, cnt, 0)"
+        news = changed.selectExpr(
+            *keys,
+            *(f"{value} AS {name}" for name, value in totals.items()),
+            "if(is_new AND NOT is_total, 1L, 0L) AS distinct_count",
+        )
+        return (
+            news.unionByName(before.select(news.columns))
+            .groupBy(*keys)
+            .agg(
+                *(F.max(name).alias(name) for name in totals),
+                F.sum("distinct_count").alias("distinct_count"),
+            )
+            .fillna(0, [*totals, "distinct_count"])
+            .withColumn("graph_type", graph_type(self._rules))
+        )
+
 
 class ProfileJob(_ValueCountJob):
     """Keeps the result of `profile_columns` current."""
@@ -100,19 +131,13 @@ class ProfileJob(_ValueCountJob):
         columns: Sequence[str] | None = None,
         rules: ChartRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, path, key, columns, rules)
-        self._profile = CommitLog(spark, f"{path}/profile", PROFILE_SCHEMA)
-
-    def is_published(self, tag: str) -> bool:
-        return self._profile.has(tag)
+        profile = CommitLog(spark, f"{path}/profile", PROFILE_SCHEMA)
+        super().__init__(spark, path, profile, key, columns, rules)
 
     def publish(self, batch: DataFrame, tag: str) -> None:
-        all_columns = self.spark.range(1, numPartitions=1).select(F.inline(self._descriptions()))
-        before = self.result().unionByName(all_columns, allowMissingColumns=True)
-        self._profile.replace(_advance(before, batch, _COLUMN, {}, self._rules), tag)
-
-    def result(self) -> DataFrame:
-        return self._profile.read()
+        declared = self.spark.range(1, numPartitions=1).select(F.inline(self._all_columns()))
+        before = self.result().unionByName(declared, allowMissingColumns=True)
+        self.published.replace(self._advance(before, batch, _COLUMN), tag)
 
 
 class DailyProfileJob(_ValueCountJob):
@@ -122,8 +147,6 @@ class DailyProfileJob(_ValueCountJob):
     counts in `late_count` if it arrived more than `late_after_hours` after its event.
     """
 
-    _SCHEMA = f"event_day date, {PROFILE_SCHEMA}, late_count bigint, null_count bigint"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -135,31 +158,26 @@ class DailyProfileJob(_ValueCountJob):
         late_after_hours: int = 24,
         rules: ChartRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, path, key, columns, rules)
+        days = KeyedTable(spark, f"{path}/days", "event_day", _DAILY_SCHEMA)
+        super().__init__(spark, path, days, key, columns, rules)
         self._day = named(event_time).cast("date")
         delay = named(arrival_time) - named(event_time)
         self._is_late = delay > F.make_dt_interval(hours=F.lit(late_after_hours))
-        self._days = KeyedTable(spark, f"{path}/days", "event_day", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(self._day.isNotNull())
         return self._running_counts(dated, {"event_day": self._day}, {"late": self._is_late})
 
-    def is_published(self, tag: str) -> bool:
-        return self._days.has(tag)
-
     def publish(self, batch: DataFrame, tag: str) -> None:
         changed = materialize(batch, "changed-values")
-        before = self._days.read(changed.select("event_day").distinct())
-        totals = {
-            "late_count": F.expr("if(is_total, late, 0)"),
-            "null_count": F.expr("if(label IS NULL AND NOT is_total, cnt, 0)"),
-        }
-        after = _advance(before, changed, ["event_day", *_COLUMN], totals, self._rules)
-        self._days.upsert(after, tag)
-
-    def result(self) -> DataFrame:
-        return self._days.read()
+        days = self._advance(
+            self.published.read(changed.select("event_day").distinct()),
+            changed,
+            ["event_day", *_COLUMN],
+            late_count="if(is_total, late, 0)",
+            null_count="if(label IS NULL AND NOT is_total, cnt, 0)",
+        )
+        self.published.upsert(days, tag)
 
 
 class TopValuesJob(_ValueCountJob):
@@ -168,10 +186,6 @@ class TopValuesJob(_ValueCountJob):
     Counts only grow, so the new leaders are among the old ones and the values that changed.
     """
 
-    _SCHEMA = """
-        column_name string, position int, label string, cnt bigint, is_other boolean, share double
-    """
-
     def __init__(
         self,
         spark: SparkSession,
@@ -180,51 +194,28 @@ class TopValuesJob(_ValueCountJob):
         columns: Sequence[str],
         rules: ChartRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, path, key, columns, rules)
-        self._bars = CommitLog(spark, f"{path}/bars", self._SCHEMA)
-
-    def is_published(self, tag: str) -> bool:
-        return self._bars.has(tag)
+        bars = CommitLog(spark, f"{path}/bars", _BARS_SCHEMA)
+        super().__init__(spark, path, bars, key, columns, rules)
 
     def publish(self, batch: DataFrame, tag: str) -> None:
-        # A column's total is the row without a label, both in the batch and in what is known.
+        label, cnt = F.col("label"), F.col("cnt")
         value = ["column_name", "label", "cnt"]
-        changed = batch.where(F.col("is_total") | is_filled(F.col("label"))).select(*value)
-        leaders = self.result().where("NOT is_other").select(*value)
-        totals = sum_counts(self.result().select(*value).withColumn("label", F.lit(None)))
-        known = union_all([changed, leaders, totals]).groupBy("column_name", "label")
-        known = materialize(known.agg(F.max("cnt").alias("cnt")), "known-values")
-        # Less the known values, the total stands for all other rows, which completes a tally.
-        deducted = known.where("label IS NOT NULL").withColumns(
-            {"label": F.lit(None), "cnt": -F.col("cnt")}
-        )
-        bars = top_bars(sum_counts(known.unionByName(deducted)), ["column_name"], self._rules.top)
-        self._bars.replace(bars.withColumn("share", percent(F.col("cnt"), F.col("totals.cnt"))), tag)
-
-    def result(self) -> DataFrame:
-        return self._bars.read()
-
-
-def _advance(
-    before: DataFrame,
-    changed: DataFrame,
-    keys: Sequence[str],
-    totals: dict[str, Column],
-    rules: ChartRules,
-) -> DataFrame:
-    """Profiles after a batch: new values add to the distinct count, and totals only grow."""
-    totals = {"row_count": F.expr("if(is_total, cnt, 0)"), **totals}
-    new_values = F.expr("if(is_new AND NOT is_total, 1L, 0L)")
-    counts = [*keys, *totals, "distinct_count"]
-    return (
-        changed.withColumns({**totals, "distinct_count": new_values})
-        .select(*counts)
-        .unionByName(before.select(*counts))
-        .groupBy(*keys)
-        .agg(
-            *(F.max(name).alias(name) for name in totals),
-            F.sum("distinct_count").alias("distinct_count"),
+        before = self.result()
+        candidates = [
+            batch.where(F.col("is_total") | is_filled(label)).select(value),
+            before.where("NOT is_other").select(value),
+            sum_counts(before.select(value).withColumn("label", F.lit(None))),
+        ]
+        known = union_all(candidates).groupBy("column_name", "label").agg(F.max(cnt).alias("cnt"))
+        # No value outnumbers the total, so that ranks first and the leaders follow it.
+        ranked = first_rows(known, ["column_name"], [cnt.desc(), label], self._rules.top + 1, "rank")
+        charts = (
+            ranked.groupBy("column_name")
+            .agg(in_order(bar(label, {"cnt": cnt}), "rank").alias("ranked"))
+            .selectExpr(
+                "column_name", "ranked[0].cnt AS total", "slice(ranked, 2, size(ranked)) AS bars"
+            )
+            .withColumn("bars", with_remainder(F.col("bars"), {"cnt": F.col("total")}))
         )
-        .fillna(0, [*totals, "distinct_count"])
-        .withColumn("graph_type", graph_type(rules))
-    )
+        share = percent(cnt, F.col("total"))
+        self.published.replace(one_row_per_bar(charts).withColumn("share", share), tag)

@@ -2,11 +2,14 @@
 
 import contextlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.sources.commits import CommitLog, KeyedTable
+from tallyglass.workspace import scratch_scope
+
 # Exact results allow no watermark, so state grows with the feed and belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,58 +28,69 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, published: CommitLog | KeyedTable):
         self.spark = spark
         self.path = path
-
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        """Start or resume the job. `trigger` takes the options of `DataStreamWriter.trigger`."""
+        self.published = published
+
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger: bool | str
+    ) -> StreamingQuery:
+        """Start or resume the job. `trigger` takes the options of `DataStreamWriter.trigger`.
+
+        The first start fixes the number of `state_partitions`, by default the session's shuffle
+        partitions. Each of them is saved in every batch, so a small feed should have few.
+        """
+        session = stream.sparkSession
+        settings = {key: session.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/progress")
             .foreachBatch(self._take)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _applied(session, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the job last ran, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is passed to `publish`."""
         return stream
 
-    @abstractmethod
-    def is_published(self, tag: str) -> bool:
-        """Whether `publish` has finished for a tag."""
-
     @abstractmethod
     def publish(self, batch: DataFrame, tag: str) -> None:
-        """Bring the stored result up to date. It reads `batch` once and commits under `tag`."""
+        """Bring `published` up to date, in a last commit under `tag`. Reads `batch` only once."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The result as last published."""
+        return self.published.read()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if self.is_published(tag):
+        if self.published.has(tag):
             # Stateful operators save a batch's state only when its output is read.
             batch.write.save(format="noop", mode="append")
         else:
-            self.publish(batch, tag)
+            with scratch_scope(self.spark):
+                self.publish(batch, tag)
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session leaves open. A query keeps those it starts with."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A streaming query keeps those that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,11 +5,14 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.settings import shuffle_partitions
 from tallyglass.streaming.job import StreamJob
 from tallyglass.workspace import scratch_path
 
 WAVES = 3
 
+_ROWS_PER_STATE_PARTITION = 10_000
+
 
 def arrival_waves(df: DataFrame, arrived_at: str, count: int = WAVES) -> list[DataFrame]:
     """The rows in `count` consecutive periods of about equal size. `arrived_at` has no nulls."""
@@ -32,7 +35,8 @@ def replay(job: StreamJob, df: DataFrame, arrived_at: str, waves: int = WAVES) -
     """
     spark = df.sparkSession
     inbox = scratch_path(spark, "inbox")
+    state_partitions = min(shuffle_partitions(spark), df.count() // _ROWS_PER_STATE_PARTITION + 1)
     for wave in arrival_waves(df, arrived_at, waves):
         wave.write.mode("append").parquet(inbox)
-        job.catch_up(spark.readStream.schema(df.schema).parquet(inbox))
+        job.catch_up(spark.readStream.schema(df.schema).parquet(inbox), state_partitions)
     return job.result()

@@ -6,7 +6,7 @@ from tallyglass.operators.charts import PROFILE_SCHEMA
 from tallyglass.plans.upload_profiles import profile_uploads
 from tallyglass.rules import DEFAULT_RULES, ChartRules
 from tallyglass.sources.commits import CommitLog, KeyedTable
-from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads, records_of
+from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads, rows_of_jobs
 from tallyglass.streaming.job import StreamJob
 
 _RECORDS = "job_id bigint, record_no bigint, record_text string"
@@ -21,22 +21,17 @@ class UploadProfileJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: ChartRules = DEFAULT_RULES):
-        super().__init__(spark, path)
         self._rules = rules
         self._records = CommitLog(spark, f"{path}/records", _RECORDS)
         schema = f"job_id bigint, {PROFILE_SCHEMA}"
-        self._profiles = KeyedTable(spark, f"{path}/profiles", "job_id", schema)
+        profiles = KeyedTable(spark, f"{path}/profiles", "job_id", schema)
+        super().__init__(spark, path, profiles)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*RECORD_COLUMNS)
 
-    def is_published(self, tag: str) -> bool:
-        return self._profiles.has(tag)
-
     def publish(self, batch: DataFrame, tag: str) -> None:
-        arrived = self._records.read([self._records.add(batch, tag)])
-        touched = records_of(self._records.read(), arrived.select("job_id").distinct())
-        self._profiles.upsert(profile_uploads(Uploads(touched), self._rules), tag)
-
-    def result(self) -> DataFrame:
-        return self._profiles.read()
+        commit = self._records.add(batch.sortWithinPartitions("job_id"), tag)
+        arrived = self._records.read([commit])
+        touched = rows_of_jobs(self._records.read(), arrived.select("job_id").distinct())
+        self.published.upsert(profile_uploads(Uploads(touched), self._rules), tag)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.sources.commits import CommitLog, KeyedTable
-from tallyglass.sources.uploads import records_of
+from tallyglass.sources.uploads import rows_of_jobs
 from tallyglass.streaming.job import StreamJob
 
 # Records per bitmap word. It leaves room in a signed 64-bit integer for the arithmetic below.
@@ -26,9 +26,9 @@ class UploadProgressJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
         self._received = CommitLog(spark, f"{path}/received", _RECEIVED)
-        self._status = KeyedTable(spark, f"{path}/status", "job_id", _STATUS)
+        status = KeyedTable(spark, f"{path}/status", "job_id", _STATUS)
+        super().__init__(spark, path, status)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bit = f"pmod(record_no, {_WORD})"
@@ -40,18 +40,12 @@ class UploadProgressJob(StreamJob):
             "sent_at AS last_sent_at",
         )
 
-    def is_published(self, tag: str) -> bool:
-        return self._status.has(tag)
-
     def publish(self, batch: DataFrame, tag: str) -> None:
         arrived = self._received.read([self._received.add(_merged(batch), tag)])
         if self._received.is_fragmented():
             self._received.replace(_merged(self._received.read()))
-        touched = records_of(self._received.read(), arrived.select("job_id").distinct())
-        self._status.upsert(_status(touched), tag)
-
-    def result(self) -> DataFrame:
-        return self._status.read()
+        touched = rows_of_jobs(self._received.read(), arrived.select("job_id").distinct())
+        self.published.upsert(_status(touched), tag)
 
 
 def _merged(words: DataFrame) -> DataFrame:

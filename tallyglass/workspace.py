@@ -1,8 +1,10 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
-import functools
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from tallyglass.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_NAME = f"tallyglass-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -27,8 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses. It lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside, for work that has stored its result."""
+    path = scratch_path(spark, "scope")
+    outer = _scope.set(path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        Folder(spark, path).remove()
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -42,13 +62,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@functools.cache
-def _run_name() -> str:
-    return f"tallyglass-{uuid.uuid4().hex}"
-
-
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/{_run_name()}"
+def _run_folder(spark: SparkSession) -> str:
+    path = f"{shared_folder(spark)}/{_RUN_NAME}"
     folder = Folder(spark, path)
     if not folder.exists():
         folder.create()

@@ -4,6 +4,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tallyglass import Uploads
 from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.upload_quality import audit_records, recover_cells
 from tallyglass.plans.upload_store import UploadStore
@@ -24,7 +25,7 @@ def uploads_table(spark, *uploads):
 def test_malformed_records_are_kept_for_review(spark, tmp_path):
     # The corrupted records are made up for the test.
     records = records_table(spark, {1: ["a,b", "1,2", "1", None, "1,2,", '1,"cut', ""]})
-    audit = audit_records(records.union(records), str(tmp_path / "malformed"))
+    audit = audit_records(Uploads(records.union(records)), str(tmp_path / "malformed"))
     assert rows_of(audit) == [(1, 12, 6, 1, 2, 1, 1, 3, 1, 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "malformed")), "record_no") == [
         (1, 2, "short", "1"),
@@ -36,7 +37,7 @@ def test_malformed_records_are_kept_for_review(spark, tmp_path):
 def test_broken_headers_and_rows_are_recovered(spark):
     # The corrupted records are made up for the test.
     records = records_table(spark, {1: ['a,"b', "1,2", '"x ""y"""'], 2: [None, "no header"]})
-    assert rows_of(recover_cells(records), "record_no", "ordinal") == [
+    assert rows_of(recover_cells(Uploads(records)), "record_no", "ordinal") == [
         (1, 1, 0, "1", False),
         (1, 1, 1, "2", False),
         (1, 2, 0, 'x "y"', True),
@@ -132,3 +133,9 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
         store.replace_with_latest(load, records)
     assert rows_of(store.contents()) == [("a.csv", 2, 3, 2, 1, 1)]
     assert [row.asDict() for row in store.table("a.csv").collect()] == [{"new": "x", "b": None}]
+
+    store.compact()
+    newest_rows = str(max(tmp_path.glob("rows/*")))
+    assert rows_of(spark.read.parquet(newest_rows)) == [(2, 1, ["x", None])]
+    assert rows_of(store.contents()) == [("a.csv", 2, 3, 2, 1, 1)]
+    assert rows_of(store.table("a.csv")) == [("x", None)]
