@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 # Spark writes this marker last, so a folder that has it holds a finished table.
 SUCCESS_MARKER = "_SUCCESS"
+# The writer option that asks for the marker, also on a cluster that has turned it off.
+WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Folder:

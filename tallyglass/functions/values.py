@@ -59,12 +59,8 @@ def double_text(value: Column) -> Column:
     1.9999999999999998E23 for 2.0E23. Those take the shortest form that reads back the same.
     """
     plain = value.cast("string")
-    short, longer, full = F.format_string("%.14e", value), _rounded(value, 16), _rounded(value, 17)
-    shortest = (
-        F.when(short.cast("double") == value, short)
-        .when(longer.cast("double") == value, longer)
-        .otherwise(full)
-    )
+    forms = F.transform(F.expr("array(15, 16, 17)"), lambda digits: _scientific(value, digits))
+    shortest = F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
     suspect = ~F.abs(value).between(1e-3, 1e15) & (F.length(plain) > 18)
     tidied = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
     return F.when(suspect, tidied).otherwise(plain)
@@ -80,19 +76,19 @@ def value_order(label: Column, number: Column) -> list[Column]:
     return [number, digits, label]
 
 
-def _rounded(value: Column, digits: int) -> Column:
+def _scientific(value: Column, digits: Column) -> Column:
     """A double in scientific notation with so many digits.
 
     Java rounds whole numbers of up to 64 bits twice, which can change the last digit. They are
     rounded here from their exact value.
     """
     exact = F.abs(value).try_cast("bigint").cast("string")
-    leading = (F.rpad(exact, digits + 1, "0").cast("bigint") + 5).cast("string")
+    leading = (F.rpad(exact, digits + 1, F.lit("0")).cast("bigint") + 5).cast("string")
     mantissa = F.regexp_replace(leading, r"\A(\d)(\d+)\d", "$1.$2")
     sign = F.when(value < 0, "-").otherwise("")
     own = F.format_string("%s%se%d", sign, mantissa, F.length(exact) - 1)
     is_long = (F.abs(value) >= 2.0**53) & (F.abs(value) < 2.0**63)
-    return F.when(is_long, own).otherwise(F.format_string(f"%.{digits - 1}e", value))
+    return F.when(is_long, own).otherwise(F.printf(F.format_string("%%.%de", digits - 1), value))
 
 
 def _without_zone(value: Column, data_type: T.DataType) -> Column:

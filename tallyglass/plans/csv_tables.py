@@ -1,12 +1,13 @@
 """From CSV to typed Parquet tables and their profiles."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.basics import quoted
+from tallyglass.functions.basics import named, quoted
 from tallyglass.functions.cell_types import (
     CELL_TYPES,
     declared_value,
@@ -78,24 +79,23 @@ class CheckedLoad:
         return salvaged.unionByName(self.accepted, allowMissingColumns=True)
 
 
-def infer_types(records: DataFrame, width: int) -> list[T.DataType]:
-    """The narrowest type of each cell column, judged on all of its values in one pass."""
-    cells = records.select(F.posexplode(F.array(*cell_names(width))).alias("ordinal", "cell"))
-    inferred = narrowest_type(F.bit_and(fitting_types("cell")))
-    names = dict(cells.groupBy("ordinal").agg(inferred).collect())
-    return [CELL_TYPES[names.get(ordinal, "string")] for ordinal in range(width)]
+def with_inferred_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast text columns to the narrowest type that all their cells fit, found in one pass."""
+    cells = text.select(F.posexplode(F.array(*map(quoted, columns))).alias("place", "cell"))
+    inferred = cells.groupBy("place").agg(narrowest_type(F.bit_and(fitting_types("cell"))))
+    return text.withColumns(
+        {
+            columns[place]: named(columns[place]).cast(CELL_TYPES[type_name].simpleString())
+            for place, type_name in inferred.collect()
+        }
+    )
 
 
 def read_typed(files: CsvFiles) -> DataFrame:
     """The files as one table with inferred types and safe names, then each row's source."""
     names = safe_names(files.spark, files.header())
-    records = files.records(len(names))
-    types = infer_types(records, len(names))
-    values = (
-        f"CAST({cell} AS {data_type.simpleString()}) AS {quoted(name)}"
-        for cell, data_type, name in zip(cell_names(len(names)), types, names, strict=True)
-    )
-    return records.selectExpr(*values, f"file AS {SOURCE_FILE}", f"row_num AS {SOURCE_ROW}")
+    records = files.records(len(names)).select(*cell_names(len(names)), "file", "row_num")
+    return with_inferred_types(records.toDF(*names, SOURCE_FILE, SOURCE_ROW), names)
 
 
 def csv_to_parquet(files: CsvFiles, target: str, mode: str = "ignore") -> DataFrame:

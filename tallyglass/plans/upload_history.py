@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.charts import PROFILE_COLUMNS, graph_type, summarize
 from tallyglass.operators.columns import union_all
-from tallyglass.operators.ordering import number_rows
-from tallyglass.operators.placement import Placement, attach, split_by_size
+from tallyglass.operators.ordering import in_order, number_rows
+from tallyglass.operators.placement import Placement, attach, split_by_size, sum_counts
 from tallyglass.operators.tally import tally_text
 from tallyglass.plans.upload_profiles import infer_schemas
 from tallyglass.rules import DEFAULT_RULES, ChartRules
@@ -114,8 +114,9 @@ def union_profile(
         summarize(tally_text(placement.place(texts), keys, placement, rules), keys, rules)
         for placement in split_by_size(texts, keys)
     )
-    columns = texts.where("upload_count > 0").select(*keys, "upload_count")
-    sizes = texts.groupBy("file_name").agg(F.sum("rows_started").alias("all_rows"))
+    # Each upload has one row of nulls for each of its columns, and every row has a first cell.
+    columns = texts.where("cell IS NULL").groupBy(*keys).agg(F.count("*").alias("upload_count"))
+    sizes = texts.where("ordinal = 0").groupBy("file_name").agg(F.sum("cnt").alias("all_rows"))
     gains_null = F.expr("null_count = 0 AND row_count < all_rows").cast("int")
     return (
         attach(columns, sizes, ["file_name"])
@@ -139,24 +140,17 @@ def _with_first_of_name(named: DataFrame) -> DataFrame:
 
 
 def _stacked_texts(uploads: DataFrame, files: Uploads) -> DataFrame:
-    """The cell texts per file name and column name, with their `cnt`.
-
-    Two more sums ride along. Over a name, `rows_started` counts the cells that begin a row, and
-    so the rows. Over a column, `upload_count` counts the headers that declare it.
-    """
-    names = files.columns().join(with_file_name(uploads), "job_id")
-    names = names.select(*COLUMN_KEYS, "file_name", F.lower("column_name").alias("column_name"))
+    """Each upload's `cell` texts and their `cnt`, by `file_name`, `column_name` and `ordinal`."""
+    names = (
+        files.columns()
+        .groupBy("job_id")
+        .agg(in_order(F.lower("column_name"), "ordinal").alias("names"))
+        .join(with_file_name(uploads).select("job_id", "file_name"), "job_id")
+    )
 
     def count_texts(cells: DataFrame, placement: Placement) -> DataFrame:
-        counts = cells.groupBy(*COLUMN_KEYS, "cell").agg(F.sum("cnt").alias("cnt"))
-        return placement.attach(counts, names, COLUMN_KEYS)
+        return placement.attach(sum_counts(cells.drop("record_no")), names, ["job_id"])
 
-    return (
-        files.map_cells(count_texts)
-        .groupBy("file_name", "column_name", "cell")
-        .agg(
-            F.sum("cnt").alias("cnt"),
-            F.expr("sum(if(ordinal = 0, cnt, 0)) AS rows_started"),
-            F.expr("count_if(cell IS NULL) AS upload_count"),
-        )
+    return files.map_cells(count_texts).selectExpr(
+        "file_name", "names[ordinal] AS column_name", "ordinal", "cell", "cnt"
     )

@@ -1,10 +1,12 @@
-"""What is wrong with uploads: lost and malformed records, stray cells and broken quoting."""
+"""What is wrong with the records of uploads: lost, repeated, malformed or in another dialect."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.cell_types import fitting_types, includes_type
 from tallyglass.functions.csv_text import (
+    Dialect,
     fit_to_width,
     is_sound,
     salvage_cells,
@@ -14,13 +16,12 @@ from tallyglass.functions.csv_text import (
 )
 from tallyglass.operators.columns import union_all
 from tallyglass.operators.placement import Placement
-from tallyglass.rules import BOOLEAN, DATE, NUMBER
 from tallyglass.sources.parquet import write_table
-from tallyglass.sources.uploads import COLUMN_KEYS, RECORD_COLUMNS, Uploads
+from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads
 from tallyglass.workspace import materialize
 
-# The widest inferred type of each class; a cell that fits it looks like that class.
-_WIDEST_TYPES = {NUMBER: "double", DATE: "timestamp", BOOLEAN: "boolean"}
+# The separators in common use, most usual first.
+SEPARATORS = (",", ";", "\t", "|")
 
 
 def audit_records(uploads: Uploads, malformed: str, mode: str = "errorifexists") -> DataFrame:
@@ -52,37 +53,64 @@ def audit_records(uploads: Uploads, malformed: str, mode: str = "errorifexists")
     )
 
 
-def type_blockers(uploads: Uploads, min_percent: int = 90) -> DataFrame:
-    """The stray texts in columns where at least `min_percent` of the cells look like one class.
+def repeated_rows(uploads: Uploads) -> DataFrame:
+    """Per upload: its `data_rows`, `distinct_rows`, `header_repeats` and `first_header_repeat`.
 
-    One such cell makes the column text. Each comes with the column's `likely_type`, its `cnt`
-    and the `first_record` that holds it, so that the sender can find and fix it.
+    Both are marks of files that were pasted together. A repeated row keeps an id column from
+    being unique, and a header among the rows turns every column into text.
     """
-    if not 50 < min_percent <= 100:
-        raise ValueError("min_percent must be above 50, so that only one class can reach it")
-    fits = {name: includes_type(F.col("types"), widest) for name, widest in _WIDEST_TYPES.items()}
-    cells_like = {name: F.sum(F.when(fit, F.col("cnt"))) for name, fit in fits.items()}
-    blocked_class = F.coalesce(
-        *(
-            F.when(~fit & (F.col(name) * 100 >= F.col("filled") * min_percent), name)
-            for name, fit in fits.items()
-        )
-    )
+    headers = uploads.headers().select("job_id", "header_text")
+    is_header = without_byte_order_mark(F.col("record_text")) == F.col("header_text")
 
-    def find(cells: DataFrame, placement: Placement) -> DataFrame:
-        texts = (
-            cells.where("cell IS NOT NULL")
-            .groupBy(*COLUMN_KEYS, "cell")
-            .agg(F.count("*").alias("cnt"), F.min("record_no").alias("first_record"))
-            .withColumn("types", fitting_types("cell"))
+    def count(rows: DataFrame, placement: Placement) -> DataFrame:
+        texts = rows.groupBy("job_id", "record_text").agg(
+            F.expr("count_if(record_no > 0) AS cnt"), F.expr("min(nullif(record_no, 0)) AS first")
         )
         return (
-            placement.annotate(texts, COLUMN_KEYS, {"filled": F.sum("cnt"), **cells_like})
-            .select(*COLUMN_KEYS, "cell", blocked_class.alias("likely_type"), "cnt", "first_record")
-            .where("likely_type IS NOT NULL")
+            placement.attach(texts, headers, ["job_id"])
+            .groupBy("job_id")
+            .agg(
+                F.sum("cnt").alias("data_rows"),
+                F.count("first").alias("distinct_rows"),
+                F.sum(F.when(is_header, F.col("cnt")).otherwise(0)).alias("header_repeats"),
+                F.min(F.when(is_header, F.col("first"))).alias("first_header_repeat"),
+            )
         )
 
-    return uploads.map_cells(find)
+    return uploads.map_rows(count)
+
+
+def detect_separators(records: DataFrame, candidates: Sequence[str] = SEPARATORS) -> DataFrame:
+    """The `separator` that each upload most likely uses, its `column_count` and `matching_rows`.
+
+    Read with the wrong separator, a file is a single column of text. A candidate must split the
+    header soundly into several fields. The one under which most rows have as many wins, then
+    the one with more fields, then the earlier. An upload that no candidate splits gives no row.
+    """
+    text = F.col("record_text")
+    dialects = [Dialect(separator) for separator in candidates]
+    field_counts = (
+        F.when(
+            text.contains(dialect.separator) & is_sound(text, dialect),
+            F.size(split_fields(text, dialect)),
+        )
+        for dialect in dialects
+    )
+    without_mark = F.when(F.col("record_no") == 0, without_byte_order_mark(text)).otherwise(text)
+    best = F.max(F.struct("matching_rows", "column_count", -F.col("place"), "separator"))
+    return (
+        records.select("job_id", "record_no", without_mark.alias("record_text"))
+        .distinct()
+        .select("*", F.posexplode(F.array(*field_counts)).alias("place", "column_count"))
+        .where("column_count > 1")
+        .groupBy("job_id", "place", "column_count")
+        .agg(F.expr("count_if(record_no > 0) AS matching_rows"), F.expr("any(record_no = 0) AS own"))
+        .where("own")
+        .withColumn("separator", F.get(F.lit(list(candidates)), "place"))
+        .groupBy("job_id")
+        .agg(best.alias("best"))
+        .select("job_id", "best.separator", "best.column_count", "best.matching_rows")
+    )
 
 
 def recover_cells(uploads: Uploads) -> DataFrame:
@@ -92,14 +120,14 @@ def recover_cells(uploads: Uploads) -> DataFrame:
     cells, marked `recovered`. Headers are salvaged too, so only empty records and uploads whose
     header is absent or empty are left out.
     """
-    text = F.col("record_text")
-    cells = F.when(is_sound(text), unquote_all(split_fields(text))).otherwise(salvage_cells(text))
+    text, dialect = F.col("record_text"), uploads.dialect
+    sound = is_sound(text, dialect)
+    strict = unquote_all(split_fields(text, dialect), dialect)
+    cells = F.when(sound, strict).otherwise(salvage_cells(text, dialect))
     widths = (
-        uploads.records.where("record_no = 0")
-        .withColumn("record_text", without_byte_order_mark(text))
+        uploads.manifest.withColumnRenamed("header_text", "record_text")
         .where(text != "")
         .select("job_id", F.size(cells).alias("width"))
-        .distinct()
     )
     data = uploads.records.where((F.col("record_no") > 0) & (text != ""))
     rows = union_all(
@@ -107,7 +135,7 @@ def recover_cells(uploads: Uploads) -> DataFrame:
         for placement in uploads.placements
     )
     fitted = F.posexplode(fit_to_width(F.col("cells"), F.col("width"))).alias("ordinal", "cell")
-    return rows.withColumns({"cells": cells, "recovered": ~is_sound(text)}).select(
+    return rows.withColumns({"cells": cells, "recovered": ~sound}).select(
         "job_id", "record_no", fitted, "recovered"
     )
 
@@ -118,7 +146,7 @@ def _judge(uploads: Uploads, placement: Placement) -> DataFrame:
     reason = (
         F.when(F.col("record_no") <= 0, "header")
         .when(text == "", "empty")
-        .when(~is_sound(text), "broken")
+        .when(~is_sound(text, uploads.dialect), "broken")
         .when(fields < F.col("width"), "short")
         .when(fields > F.col("width"), "long")
         .otherwise("sound")
@@ -127,7 +155,7 @@ def _judge(uploads: Uploads, placement: Placement) -> DataFrame:
     distinct = records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         placement.attach(distinct, uploads.headers().select("job_id", "width"), ["job_id"], "left")
-        .withColumn("fields", F.size(split_fields(text)))
+        .withColumn("fields", F.size(split_fields(text, uploads.dialect)))
         .withColumn("reason", reason)
         .withColumn("record_text", F.when(F.col("reason").isin("broken", "short", "long"), text))
         .drop("fields")

@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from tallyglass.operators import preview
 from tallyglass.operators.charts import one_row_per_bar
+from tallyglass.operators.profile import chart_columns
 from tallyglass.plans import csv_tables, report
 from tallyglass.plans.csv_tables import SOURCE_FILE, SOURCE_ROW
 from tallyglass.sources.csv_files import CsvFiles, file_id_in, unpack_files
@@ -76,6 +77,13 @@ def large_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_tables.lines_to_parquet(lines, scratch_path(spark, "tickets"), TICKET_COLUMNS)
 
 
+def profile_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on the one huge ticket export: a row per column and bar of its chart."""
+    text = large_csv_to_parquet(spark, data_dir).select(TICKET_COLUMNS)
+    charts = chart_columns(csv_tables.with_inferred_types(text, TICKET_COLUMNS))
+    return one_row_per_bar(charts, keep_barless=True)
+
+
 def _grade_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     folder = scratch_path(spark, "csv")
     unpack_files(read_table(spark, data_dir, "grade_files"), folder)

@@ -52,6 +52,16 @@ _PARSED = rf"""
     ),
     data_rows AS (FROM records WHERE row_num > 0)"""
 
+# From the relations `names` and `texts` of one CSV table to its charts.
+_CHARTED = f"""
+    typed AS ({typed_columns("names", "texts", "ordinal")}),
+    cells AS ({typed_cells("texts", "typed", "ordinal")}),
+    profiles AS ({profile("typed", "cells", "ordinal")}),
+    bars AS ({chart_bars("profiles", "cells", "ordinal")})"""
+_CHART_ROWS = f"""
+    SELECT ordinal, column_name, {PROFILE_COLUMNS}, position, label, cnt, is_other
+    FROM profiles LEFT JOIN bars USING (ordinal)"""
+
 _PROFILED = f"""{_PARSED},
     header AS (SELECT 0 AS job_id, fields FROM records ORDER BY file_id, row_num LIMIT 1),
     names AS ({header_names("header")}),
@@ -61,10 +71,7 @@ _PROFILED = f"""{_PARSED},
             SELECT *, unnest(range((SELECT count(*) FROM names)))::INT AS ordinal FROM data_rows
         )
     ),
-    typed AS ({typed_columns("names", "texts", "ordinal")}),
-    cells AS ({typed_cells("texts", "typed", "ordinal")}),
-    profiles AS ({profile("typed", "cells", "ordinal")}),
-    bars AS ({chart_bars("profiles", "cells", "ordinal")}),
+    {_CHARTED},
     shown AS (
         SELECT file_id, row_num, list(coalesce(text, '') ORDER BY ordinal) AS fields
         FROM cells GROUP BY file_id, row_num
@@ -93,10 +100,7 @@ CHECKED_RESULTS = f"""
 
 TYPED_RESULTS_AS_TEXT = f"WITH {_PROFILED} SELECT {_NAMED_FIELDS} FROM shown"
 
-RESULT_CHARTS = f"""
-    WITH {_PROFILED}
-    SELECT ordinal, column_name, {PROFILE_COLUMNS}, position, label, cnt, is_other
-    FROM profiles LEFT JOIN bars USING (ordinal)"""
+RESULT_CHARTS = f"WITH {_PROFILED} {_CHART_ROWS}"
 
 REPORT_ELEMENTS = f"""
     WITH {_PROFILED},
@@ -147,3 +151,15 @@ TICKET_RECORDS = f"""
         FROM records WHERE record_text != ''
     )
     WHERE row_num > 0"""
+
+TICKET_CHARTS = f"""
+    WITH names AS (
+        SELECT unnest(range({len(TICKET_COLUMNS)}))::INT AS ordinal,
+               unnest({TICKET_COLUMNS}) AS column_name
+    ),
+    texts AS (
+        SELECT unnest(range({len(TICKET_COLUMNS)}))::INT AS ordinal,
+               unnest([{", ".join(TICKET_COLUMNS)}]) AS cell
+        FROM ({TICKET_RECORDS})
+    ),
+    {_CHARTED} {_CHART_ROWS}"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans import upload_history, upload_profiles, upload_quality
+from tallyglass.plans import upload_history, upload_profiles, upload_quality, upload_typing
 from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.upload_store import UploadStore
 from tallyglass.sources.parquet import read_table, store_by_key
@@ -88,7 +88,22 @@ def upload_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_type_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stray cells that make a number, date or boolean column read as text."""
-    return upload_quality.type_blockers(Uploads(_records(spark, data_dir)))
+    return upload_typing.type_blockers(Uploads(_records(spark, data_dir)))
+
+
+def upload_lossy_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that lose leading zeros or digits when they are read as numbers."""
+    return upload_typing.lossy_types(Uploads(_records(spark, data_dir)))
+
+
+def upload_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each upload repeat another row or the header."""
+    return upload_quality.repeated_rows(Uploads(_records(spark, data_dir)))
+
+
+def upload_separators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separator that each upload was most likely written with."""
+    return upload_quality.detect_separators(_records(spark, data_dir))
 
 
 def csv_recover_broken_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of `uploads` in DuckDB's SQL."""
 
+from tallyglass.plans.upload_quality import SEPARATORS
 from tallyglass.queries.sql_parts import (
     FIELD,
     PROFILE_COLUMNS,
@@ -143,6 +144,50 @@ TYPE_BLOCKERS = f"""
     WHERE likely_type IS NOT NULL AND look IS DISTINCT FROM likely_type
     GROUP BY ALL"""
 
+LOSSY_TYPES = f"""
+    WITH {_TYPED},
+    judged AS (
+        SELECT *, regexp_matches(cell, '^[+-]?0[0-9]') AS padded,
+               inferred_type = 'double' AND length(
+                   trim(translate(split_part(lower(cell), 'e', 1), '+-.', ''), '0')) > 15 AS overlong
+        FROM texts JOIN typed USING ({_COLUMN}) WHERE data_type = 'NUMBER'
+    )
+    SELECT {_COLUMN}, inferred_type, count(*) FILTER (padded) AS padded_cells,
+           count(*) FILTER (overlong) AS overlong_cells, min(record_no) AS first_record
+    FROM judged WHERE padded OR overlong GROUP BY ALL"""
+
+REPEATED_ROWS = f"""
+    WITH {_PARSED}
+    SELECT job_id, count(record_no) AS data_rows, count(DISTINCT record_text) AS distinct_rows,
+           count(repeat_no) AS header_repeats, min(repeat_no) AS first_header_repeat
+    FROM (
+        SELECT *, if(record_text IN (header_text, chr(65279) || header_text), record_no, NULL)
+                  AS repeat_no
+        FROM headers LEFT JOIN data_rows USING (job_id)
+    )
+    GROUP BY job_id"""
+
+
+def _split_by(place: int, separator: str) -> str:
+    """Each record's number of fields under a separator, which swaps places with the comma."""
+    return f"""
+        SELECT job_id, record_no, {place} AS place, '{separator}' AS separator,
+               len({fields_of("swapped")})::INT AS column_count
+        FROM (SELECT *, translate(record_text, ',{separator}', '{separator},') AS swapped FROM records)
+        WHERE regexp_full_match(swapped, '(?s){FIELD}(,{FIELD})*')"""
+
+
+LIKELY_SEPARATORS = f"""
+    WITH {_PARSED},
+    splits AS ({" UNION ALL ".join(_split_by(*candidate) for candidate in enumerate(SEPARATORS))})
+    SELECT job_id, separator, column_count, count(later.record_no) AS matching_rows
+    FROM (FROM splits WHERE record_no = 0 AND column_count > 1)
+    LEFT JOIN (FROM splits WHERE record_no > 0) AS later
+        USING (job_id, place, separator, column_count)
+    GROUP BY job_id, place, separator, column_count
+    QUALIFY row_number() OVER (
+        PARTITION BY job_id ORDER BY matching_rows DESC, column_count DESC, place) = 1"""
+
 SCHEMA_CHANGES = f"""
     WITH {_TYPED},
     pairs AS (

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.filesystem import SUCCESS_MARKER, Folder
+from tallyglass.filesystem import SUCCESS_MARKER, WITH_MARKER, Folder
 
 # What to do if the target already holds a table: refuse, skip the write or replace the table.
 WRITE_MODES = ("errorifexists", "ignore", "overwrite")
@@ -39,14 +39,13 @@ def planned_outcome(spark: SparkSession, path: str, mode: str) -> str:
     if mode not in WRITE_MODES:
         raise ValueError(f"the write mode must be one of {WRITE_MODES}, not {mode!r}")
     target = Folder(spark, path)
-    finished = target.holds(SUCCESS_MARKER)
-    if not finished and all(name.startswith(_LEFT_BY_A_WRITE) for name in target.names()):
-        return WRITTEN
-    if mode == "overwrite":
-        return REPLACED
-    if mode == "ignore" and finished:
-        return SKIPPED
-    raise TableExistsError(f"{path} already holds {'a table' if finished else 'other files'}")
+    if not target.holds(SUCCESS_MARKER):
+        if all(name.startswith(_LEFT_BY_A_WRITE) for name in target.names()):
+            return WRITTEN
+        raise TableExistsError(f"{path} holds other files than a table's, which no mode replaces")
+    if mode == "errorifexists":
+        raise TableExistsError(f"{path} already holds a table")
+    return REPLACED if mode == "overwrite" else SKIPPED
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -59,13 +58,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
         TableExistsError: The mode does not allow for what is at `path`. Nothing was changed.
     """
     outcome = planned_outcome(df.sparkSession, path, mode)
+    writer = df.write.options(**WITH_MARKER)
     if outcome == REPLACED:
-        df.write.mode("overwrite").parquet(path)
+        writer.mode("overwrite").parquet(path)
     elif outcome == WRITTEN:
         target = Folder(df.sparkSession, path)
         if target.names():
             target.set_aside(f"{_UNFINISHED}{uuid.uuid4().hex}")
-        df.write.mode("append").parquet(path)
+        writer.mode("append").parquet(path)
     return outcome
 
 

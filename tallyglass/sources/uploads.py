@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.basics import built_once
 from tallyglass.functions.csv_text import (
+    DEFAULT_DIALECT,
+    Dialect,
     fit_to_width,
     is_sound,
     split_fields,
@@ -40,10 +42,12 @@ class Uploads:
 
     Attributes:
         records: The records as delivered.
+        dialect: How all of them are written.
     """
 
-    def __init__(self, records: DataFrame):
+    def __init__(self, records: DataFrame, dialect: Dialect = DEFAULT_DIALECT):
         self.records = records.select(*RECORD_COLUMNS)
+        self.dialect = dialect
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -55,7 +59,7 @@ class Uploads:
         sizes = uploads.groupBy("job_id").agg(
             F.count("*").alias("delivered"), F.max("text").alias("record_text")
         )
-        return materialize(_with_header(sizes), "manifest")
+        return materialize(_with_header(sizes, self.dialect), "manifest")
 
     @cached_property
     def placements(self) -> list[Placement]:
@@ -68,7 +72,7 @@ class Uploads:
 
     def columns(self) -> DataFrame:
         """The rows of `header_columns`."""
-        return _named_fields(self.headers())
+        return _named_fields(self.headers(), self.dialect)
 
     def with_column_names(self, columns: DataFrame) -> DataFrame:
         """Add `column_name` to a table with one row per `job_id` and `ordinal`."""
@@ -88,14 +92,14 @@ class Uploads:
 
         `cnt` is 1, except for the header, which declares each column by a null with `cnt` 0.
         """
-        return self.map_rows(lambda rows, placement: work(_cells(rows), placement))
+        return self.map_rows(lambda rows, placement: work(_cells(rows, self.dialect), placement))
 
     def cells(self) -> DataFrame:
         """The `cell` of every data row and header column, by `job_id`, `record_no`, `ordinal`."""
         return self.map_cells(lambda cells, _: cells.where("record_no > 0").drop("cnt"))
 
     def _rows(self, placement: Placement) -> DataFrame:
-        is_kept, fields, fitted = _row_steps()
+        is_kept, fields, fitted = _row_steps(self.dialect)
         rows = placement.place(self.records.where(is_kept)).distinct()
         return (
             placement.attach(rows, self.headers().select("job_id", "width"), ["job_id"])
@@ -104,19 +108,19 @@ class Uploads:
         )
 
 
-def usable_headers(records: DataFrame) -> DataFrame:
+def usable_headers(records: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """The rows of `Uploads.headers`, for jobs that need nothing else of the records."""
     sent = records.where("record_no = 0").select("job_id", "record_text").distinct()
-    return _with_header(sent).where("width IS NOT NULL")
+    return _with_header(sent, dialect).where("width IS NOT NULL")
 
 
-def header_columns(records: DataFrame) -> DataFrame:
+def header_columns(records: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """One row per field of a usable header, by `job_id` and `ordinal`.
 
     `raw_name` is the field as sent, `clean_name` its identifier and `column_name` that
     identifier made unique within the upload.
     """
-    return _named_fields(usable_headers(records))
+    return _named_fields(usable_headers(records, dialect), dialect)
 
 
 def with_file_name(uploads: DataFrame) -> DataFrame:
@@ -143,55 +147,56 @@ def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     return attach(rows, jobs.select("job_id"), ["job_id"], "left_semi", count)
 
 
-def _with_header(first_records: DataFrame) -> DataFrame:
-    text, width = _header_steps()
+def _with_header(first_records: DataFrame, dialect: Dialect) -> DataFrame:
+    text, width = _header_steps(dialect)
     return first_records.select("*", text).select("*", width).drop("record_text")
 
 
-def _named_fields(headers: DataFrame) -> DataFrame:
-    for name, names in _naming_steps().items():
+def _named_fields(headers: DataFrame, dialect: Dialect) -> DataFrame:
+    for name, names in _naming_steps(dialect).items():
         headers = headers.withColumn(name, names)
-    fields = F.posexplode(F.arrays_zip(*_naming_steps())).alias("ordinal", "names")
+    fields = F.posexplode(F.arrays_zip(*_naming_steps(dialect))).alias("ordinal", "names")
     return headers.select("job_id", fields).select(*COLUMN_KEYS, "names.*")
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, dialect: Dialect) -> DataFrame:
     fields = rows.selectExpr("job_id", "record_no", "posexplode(fields) AS (ordinal, field)")
-    return fields.select("job_id", "record_no", "ordinal", *_cell_and_count())
+    return fields.select("job_id", "record_no", "ordinal", *_cell_and_count(dialect))
 
 
 @built_once
-def _header_steps() -> tuple[Column, Column]:
+def _header_steps(dialect: Dialect) -> tuple[Column, Column]:
     """A header's text, and from that its width."""
     text = F.col("header_text")
+    is_usable = (text != "") & is_sound(text, dialect)
     return (
         without_byte_order_mark(F.col("record_text")).alias("header_text"),
-        F.when((text != "") & is_sound(text), F.size(split_fields(text))).alias("width"),
+        F.when(is_usable, F.size(split_fields(text, dialect))).alias("width"),
     )
 
 
 @built_once
-def _naming_steps() -> dict[str, Column]:
+def _naming_steps(dialect: Dialect) -> dict[str, Column]:
     return {
-        "raw_name": unquote_all(split_fields(F.col("header_text"))),
+        "raw_name": unquote_all(split_fields(F.col("header_text"), dialect), dialect),
         "clean_name": clean_names(F.col("raw_name")),
         "column_name": unique_names(F.col("clean_name")),
     }
 
 
 @built_once
-def _row_steps() -> tuple[Column, Column, Column]:
+def _row_steps(dialect: Dialect) -> tuple[Column, Column, Column]:
     """Whether a record is a header or a data row, its fields, and those fitted to the header."""
     record_no, text = F.col("record_no"), F.col("record_text")
     return (
-        (record_no == 0) | ((record_no > 0) & (text != "") & is_sound(text)),
-        split_fields(text).alias("fields"),
+        (record_no == 0) | ((record_no > 0) & (text != "") & is_sound(text, dialect)),
+        split_fields(text, dialect).alias("fields"),
         fit_to_width(F.col("fields"), F.col("width")).alias("fields"),
     )
 
 
 @built_once
-def _cell_and_count() -> tuple[Column, Column]:
+def _cell_and_count(dialect: Dialect) -> tuple[Column, Column]:
     is_data = F.col("record_no") > 0
-    cell = F.when(is_data, unquote(F.col("field")))
+    cell = F.when(is_data, unquote(F.col("field"), dialect))
     return cell.alias("cell"), is_data.cast("bigint").alias("cnt")

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.settings import busy_tasks
 from tallyglass.sources.commits import CommitLog, KeyedTable
 from tallyglass.workspace import scratch_scope
 
@@ -17,6 +18,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -56,7 +58,9 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the job last ran, then stop."""
-        self.start(stream, state_partitions, availableNow=True).awaitTermination()
+        # By default, a backlog of files is looked up with a task for each of them.
+        with _applied(stream.sparkSession, {_LISTING_TASKS: str(busy_tasks(self.spark))}):
+            self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is passed to `publish`."""

@@ -22,6 +22,7 @@ EXACT_QUERIES = {
     csv_files.profile_csv_report: csv_files_sql.REPORT_ELEMENTS,
     csv_files.csv_to_parquet: csv_files_sql.TYPED_RESULTS_AS_TEXT,
     csv_files.large_csv_to_parquet: csv_files_sql.TICKET_RECORDS,
+    csv_files.profile_large_csv: csv_files_sql.TICKET_CHARTS,
     csv_files.csv_scan: csv_files_sql.RESULT_RECORDS,
     csv_files.csv_load_with_schema: csv_files_sql.CHECKED_RESULTS,
     uploads.upload_cells: uploads_sql.UPLOAD_CELLS,
@@ -36,6 +37,9 @@ EXACT_QUERIES = {
     uploads.upload_store_replace: uploads_sql.LATEST_TABLES,
     uploads.upload_record_audit: uploads_sql.RECORD_AUDIT,
     uploads.upload_type_blockers: uploads_sql.TYPE_BLOCKERS,
+    uploads.upload_lossy_types: uploads_sql.LOSSY_TYPES,
+    uploads.upload_repeated_rows: uploads_sql.REPEATED_ROWS,
+    uploads.upload_separators: uploads_sql.LIKELY_SEPARATORS,
     uploads.upload_schema_drift: uploads_sql.SCHEMA_CHANGES,
     uploads.upload_stale_tables: uploads_sql.STALE_TABLES,
     uploads.upload_union_profile: uploads_sql.PROFILES_BY_FILE_NAME,

@@ -24,7 +24,7 @@ def test_what_a_stopped_write_left_is_no_table_and_is_not_removed(spark, tmp_pat
     assert {path.name for path in tmp_path.glob("_unfinished-*/part-*")} == left_behind
 
 
-@pytest.mark.parametrize("mode", ["errorifexists", "ignore"])
+@pytest.mark.parametrize("mode", ["errorifexists", "ignore", "overwrite"])
 def test_a_folder_of_other_files_is_never_written_into(spark, tmp_path, mode):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(TableExistsError, match="other files"):
