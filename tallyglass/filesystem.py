@@ -12,7 +12,8 @@ class Folder:
     """A path on the Hadoop file system that serves it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,11 @@ class Folder:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined on the JVM's side, as reading a Java array takes a call for every element.
+        listed = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def create(self) -> None:
         if not self._files.mkdirs(self._path):

@@ -3,13 +3,17 @@
 import functools
 import json
 from collections.abc import Callable
+from typing import ParamSpec, TypeVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+P = ParamSpec("P")
+R = TypeVar("R")
 
-def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
+
+def built_once(build: Callable[P, R]) -> Callable[P, R]:
     """Remember the expressions that `build` makes from plain, hashable arguments.
 
     Every node of an expression takes several calls to the JVM, which for a large one adds up to
@@ -22,7 +26,7 @@ def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
 
     @functools.wraps(build)
     def for_this_context(*args: P.args, **kwargs: P.kwargs) -> R:
-        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+        return remembered(SparkContext._active_spark_context, *args, **kwargs)
 
     return for_this_context
 

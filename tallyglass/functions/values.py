@@ -79,8 +79,8 @@ def value_order(label: Column, number: Column) -> list[Column]:
 def _scientific(value: Column, digits: Column) -> Column:
     """A double in scientific notation with so many digits.
 
-    Java rounds whole numbers of up to 64 bits twice, which can change the last digit. They are
-    rounded here from their exact value.
+    In Java's formatting, whole numbers of up to 64 bits are rounded twice, which can change the
+    last digit. Here they are rounded once, from their exact value.
     """
     exact = F.abs(value).try_cast("bigint").cast("string")
     leading = (F.rpad(exact, digits + 1, F.lit("0")).cast("bigint") + 5).cast("string")

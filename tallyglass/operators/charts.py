@@ -167,6 +167,7 @@ def _chart_steps(rules: ChartRules) -> _ChartSteps:
 
 
 def _all_bins_as_bars(counts: Column) -> Column:
-    return F.transform(
-        all_bins(), lambda index: bar(bin_label(index), {"cnt": F.coalesce(counts[index], F.lit(0))})
-    )
+    def one_bin(index: Column) -> Column:
+        return bar(bin_label(index), {"cnt": F.coalesce(counts[index], F.lit(0))})
+
+    return F.transform(all_bins(), one_bin)

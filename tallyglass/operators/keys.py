@@ -1,6 +1,5 @@
 """The smallest sets of columns that nearly identify a row."""
 
-import itertools
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from tallyglass.workspace import materialize
 _SKETCH_BITS = 16
 # With more groups than this in a task, Spark sorts its rows before it sketches them.
 _SETS_PER_SKETCH_PASS = 127
+_MIN_ROWS_PER_TASK = 5_000
 
 
 def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99) -> DataFrame:
@@ -35,7 +35,7 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
     )
     rows = table.count()
     # Every row is about to be repeated for many sets, so even a small table needs all cores.
-    table = table.repartition(busy_tasks(df.sparkSession))
+    table = table.repartition(min(busy_tasks(df.sparkSession), rows // _MIN_ROWS_PER_TASK + 1))
     needed = max(1, -(-rows * min_percent // 100))
 
     undecided = set(range(1, 2 ** len(fields)))
@@ -80,12 +80,13 @@ def _likely_keys(table: DataFrame, sets: Collection[int], needed: int) -> set[in
     )
     combined = " ^ ".join(f"coalesce({name}, 0)" for name in names)
     estimate = F.hll_sketch_estimate(distinct_sketch(F.col("hashed"), _SKETCH_BITS))
+    ordered = sorted(sets)
     estimates = union_all(
-        _projections(hashes, some)
+        _projections(hashes, ordered[start : start + _SETS_PER_SKETCH_PASS])
         .selectExpr("members", f"{combined} AS hashed")
         .groupBy("members")
         .agg(estimate.alias("estimate"))
-        for some in itertools.batched(sorted(sets), _SETS_PER_SKETCH_PASS)
+        for start in range(0, len(ordered), _SETS_PER_SKETCH_PASS)
     )
     return {row["members"] for row in estimates.where(F.col("estimate") >= needed).collect()}
 

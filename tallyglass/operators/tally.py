@@ -80,7 +80,9 @@ def field_label(field: Field) -> Column:
 
 def labelled_cells(df: DataFrame, fields: Sequence[Field], *carried: str | Column) -> DataFrame:
     """A row per cell, with `carried`, `ordinal` and `label`."""
-    cells = [F.struct(F.lit(field.ordinal).alias("ordinal"), field_label(field)) for field in fields]
+    cells = [
+        F.struct(F.lit(field.ordinal).alias("ordinal"), field_label(field)) for field in fields
+    ]
     return df.select(*carried, F.inline(F.array(*cells)))
 
 

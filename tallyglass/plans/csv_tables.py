@@ -75,7 +75,8 @@ class CheckedLoad:
             declared_value(F.get("cells", ordinal), field.dataType).alias(field.name)
             for ordinal, field in enumerate(self.schema)
         )
-        salvaged = self.quarantined.select(SOURCE_FILE, SOURCE_ROW, "problem", "bad_column", *values)
+        findings = [SOURCE_FILE, SOURCE_ROW, "problem", "bad_column"]
+        salvaged = self.quarantined.select(*findings, *values)
         return salvaged.unionByName(self.accepted, allowMissingColumns=True)
 
 

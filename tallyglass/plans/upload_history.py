@@ -14,7 +14,7 @@ from tallyglass.operators.placement import Placement, attach, split_by_size, sum
 from tallyglass.operators.tally import tally_text
 from tallyglass.plans.upload_profiles import infer_schemas
 from tallyglass.rules import DEFAULT_RULES, ChartRules
-from tallyglass.sources.uploads import COLUMN_KEYS, Uploads, with_file_name
+from tallyglass.sources.uploads import Uploads, with_file_name
 from tallyglass.workspace import materialize
 
 UPLOAD_ORDER = ("uploaded_at", "job_id")

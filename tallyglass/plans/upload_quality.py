@@ -104,8 +104,11 @@ def detect_separators(records: DataFrame, candidates: Sequence[str] = SEPARATORS
         .select("*", F.posexplode(F.array(*field_counts)).alias("place", "column_count"))
         .where("column_count > 1")
         .groupBy("job_id", "place", "column_count")
-        .agg(F.expr("count_if(record_no > 0) AS matching_rows"), F.expr("any(record_no = 0) AS own"))
-        .where("own")
+        .agg(
+            F.expr("count_if(record_no > 0) AS matching_rows"),
+            F.expr("any(record_no = 0) AS fits_header"),
+        )
+        .where("fits_header")
         .withColumn("separator", F.get(F.lit(list(candidates)), "place"))
         .groupBy("job_id")
         .agg(best.alias("best"))

@@ -52,7 +52,8 @@ def csv_load_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result files as one Parquet table with inferred types, shown as text."""
-    stored = csv_tables.csv_to_parquet(_grade_files(spark, data_dir), scratch_path(spark, "results"))
+    target = scratch_path(spark, "results")
+    stored = csv_tables.csv_to_parquet(_grade_files(spark, data_dir), target)
     shown = preview.stringify_rows(stored, stored.columns[: len(GRADE_SCHEMA)])
     return shown.toDF(*GRADE_SCHEMA.names)
 

@@ -328,4 +328,5 @@ def header_names(headers: str) -> str:
             FROM chosen
             JOIN cleaned ON cleaned.job_id = chosen.job_id AND cleaned.ordinal = chosen.ordinal + 1
         )
-        SELECT cleaned.*, names[-1] AS column_name FROM cleaned JOIN chosen USING (job_id, ordinal)"""
+        SELECT cleaned.*, names[-1] AS column_name
+        FROM cleaned JOIN chosen USING (job_id, ordinal)"""

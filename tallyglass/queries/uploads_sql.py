@@ -149,7 +149,8 @@ LOSSY_TYPES = f"""
     judged AS (
         SELECT *, regexp_matches(cell, '^[+-]?0[0-9]') AS padded,
                inferred_type = 'double' AND length(
-                   trim(translate(split_part(lower(cell), 'e', 1), '+-.', ''), '0')) > 15 AS overlong
+                   trim(translate(split_part(lower(cell), 'e', 1), '+-.', ''), '0')
+               ) > 15 AS overlong
         FROM texts JOIN typed USING ({_COLUMN}) WHERE data_type = 'NUMBER'
     )
     SELECT {_COLUMN}, inferred_type, count(*) FILTER (padded) AS padded_cells,
@@ -173,7 +174,9 @@ def _split_by(place: int, separator: str) -> str:
     return f"""
         SELECT job_id, record_no, {place} AS place, '{separator}' AS separator,
                len({fields_of("swapped")})::INT AS column_count
-        FROM (SELECT *, translate(record_text, ',{separator}', '{separator},') AS swapped FROM records)
+        FROM (
+            SELECT *, translate(record_text, ',{separator}', '{separator},') AS swapped FROM records
+        )
         WHERE regexp_full_match(swapped, '(?s){FIELD}(,{FIELD})*')"""
 
 

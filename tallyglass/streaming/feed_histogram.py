@@ -10,11 +10,14 @@ from tallyglass.operators.histogram import count_bins, fill_empty_bins, measurab
 from tallyglass.operators.placement import Spread, sum_counts
 from tallyglass.rules import DATE, DEFAULT_RULES, NUMBER, ChartRules
 from tallyglass.sources.commits import CommitLog
+from tallyglass.streaming.copies import without_copies
 from tallyglass.streaming.job import StreamJob
 
 _BOUNDS = ["data_type", "min_value", "max_value"]
 _VALUES = "data_type string, number double, cnt bigint"
-_BINS = "data_type string, min_value double, max_value double, position int, label string, cnt bigint"
+_BINS = """
+    data_type string, min_value double, max_value double, position int, label string, cnt bigint
+"""
 
 
 class HistogramJob(StreamJob):
@@ -48,7 +51,7 @@ class HistogramJob(StreamJob):
             finite(as_number(field.value, field.data_type)).alias("number"),
             F.lit(1).alias("cnt"),
         )
-        return values.where("number IS NOT NULL").dropDuplicates(["key"]).drop("key")
+        return without_copies(values.where("number IS NOT NULL"), "key").drop("key")
 
     def publish(self, batch: DataFrame, tag: str) -> None:
         values = self._values.read([self._values.add(sum_counts(batch), tag)])
@@ -63,7 +66,8 @@ class HistogramJob(StreamJob):
             values, before = self._values.read(), before.limit(0)
 
         axis = fitted_axis(self._rules)
-        placed = Spread(lookup_rows=1).attach(values, bounds.withColumn("axis", axis), ["data_type"])
+        axes = bounds.withColumn("axis", axis)
+        placed = Spread(lookup_rows=1).attach(values, axes, ["data_type"])
         kept = before.withColumn("axis", axis).drop("label")
         bins = fill_empty_bins(sum_counts(count_bins(placed, _BOUNDS).unionByName(kept)), _BOUNDS)
         label = bin_label(F.col("position"))

@@ -25,6 +25,7 @@ from tallyglass.operators.placement import sum_counts
 from tallyglass.operators.tally import field_label
 from tallyglass.rules import DEFAULT_RULES, ChartRules
 from tallyglass.sources.commits import CommitLog, KeyedTable
+from tallyglass.streaming.copies import without_copies
 from tallyglass.streaming.job import StreamJob
 from tallyglass.workspace import materialize
 
@@ -76,7 +77,7 @@ class _ValueCountJob(StreamJob):
             *(value.alias(name) for name, value in {**groups, **flags}.items()),
         )
         counts = (
-            rows.dropDuplicates(["key"])
+            without_copies(rows, "key")
             # In a stream this is the time of the batch, and the same if the batch is replayed.
             .withColumn("batch_time", F.current_timestamp())
             .selectExpr("*", "posexplode(labels) AS (place, label)")
@@ -208,9 +209,9 @@ class TopValuesJob(_ValueCountJob):
         ]
         known = union_all(candidates).groupBy("column_name", "label").agg(F.max(cnt).alias("cnt"))
         # No value outnumbers the total, so that ranks first and the leaders follow it.
-        ranked = first_rows(known, ["column_name"], [cnt.desc(), label], self._rules.top + 1, "rank")
         charts = (
-            ranked.groupBy("column_name")
+            first_rows(known, ["column_name"], [cnt.desc(), label], self._rules.top + 1, "rank")
+            .groupBy("column_name")
             .agg(in_order(bar(label, {"cnt": cnt}), "rank").alias("ranked"))
             .selectExpr(
                 "column_name", "ranked[0].cnt AS total", "slice(ranked, 2, size(ranked)) AS bars"

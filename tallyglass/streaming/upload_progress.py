@@ -10,7 +10,9 @@ from tallyglass.streaming.job import StreamJob
 # Records per bitmap word. It leaves room in a signed 64-bit integer for the arithmetic below.
 _WORD = 62
 
-_RECEIVED = "job_id bigint, word bigint, bits bigint, last_record bigint, last_sent_at timestamp_ntz"
+_RECEIVED = """
+    job_id bigint, word bigint, bits bigint, last_record bigint, last_sent_at timestamp_ntz
+"""
 _STATUS = """
     job_id bigint, record_count bigint, last_record bigint, last_sent_at timestamp_ntz,
     first_missing bigint, gapless boolean
@@ -62,12 +64,13 @@ def _status(words: DataFrame) -> DataFrame:
         "array(named_struct('word', word, 'bits', bits),"
         " named_struct('word', word + 1, 'bits', 0L), named_struct('word', 0L, 'bits', 0L))"
     )
-    candidates = _merged(words.select("job_id", "last_record", "last_sent_at", F.inline(neighbours)))
+    candidates = words.select("job_id", "last_record", "last_sent_at", F.inline(neighbours))
     leading_run = F.expr("bit_count(bits & ~(bits + 1))")
     has_gap = (F.col("word") >= 0) & (leading_run < _WORD)
     first_gap = F.min(F.when(has_gap, F.col("word") * _WORD + leading_run))
     return (
-        candidates.groupBy("job_id")
+        _merged(candidates)
+        .groupBy("job_id")
         .agg(
             F.sum(F.bit_count("bits")).alias("record_count"),
             F.max("last_record").alias("last_record"),

@@ -76,8 +76,8 @@ def test_random_cells_survive_a_file(spark, tmp_path, dialect, split):
     rng = random.Random(5)
     pieces = ["a", "word", " ", ",", "|", '"', "\\", "\n", "\r\n", "é", "#"]
     records = [
-        ["".join(rng.choices(pieces, k=rng.randint(0, 5))) or None for _ in range(rng.randint(1, 5))]
-        for _ in range(30_000)
+        ["".join(rng.choices(pieces, k=rng.randint(0, 5))) or None for _ in range(width)]
+        for width in rng.choices(range(1, 6), k=30_000)
     ]
     records[1000] = ["a field longer than several splits\n" * 6000, None]
     lines = (write_record(cells, dialect.separator, dialect.escape) for cells in [["h"], *records])
@@ -95,8 +95,9 @@ def test_random_cells_survive_a_file(spark, tmp_path, dialect, split):
 
 
 def test_the_header_comes_from_the_first_file_that_has_one(spark, tmp_path):
-    texts = {"a.csv": "", "b.csv": "\ufeff", "c.csv": "\r\n\n", "d [*] %.csv": '\ufeff"x,1",\r\n1,2'}
-    files = CsvFiles(spark, folder_of(tmp_path, texts | {"e.csv": "y,z\n3,4\n"}))
+    texts = {"a.csv": "", "b.csv": "\ufeff", "c.csv": "\r\n\n"}
+    texts |= {"d [*] %.csv": '\ufeff"x,1",\r\n1,2', "e.csv": "y,z\n3,4\n"}
+    files = CsvFiles(spark, folder_of(tmp_path, texts))
     assert files.header() == ["x,1", None]
     assert [row[1:] for row in rows_of(files.scan(["p", "q"]), "file")] == [
         (1, "1", "2"),
@@ -148,8 +149,8 @@ def test_records_that_do_not_fit_are_quarantined_as_sent(spark, tmp_path):
 
 def test_files_can_be_unpacked_where_no_folder_is_mounted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Folder, "mount_point", lambda _: None)
-    texts = table(spark, "file_id bigint, csv_text string", [(-1, "h\na"), (2, ""), (10, "h\r\nb\r\n")])
-    unpack_files(texts, str(tmp_path))
+    texts = [(-1, "h\na"), (2, ""), (10, "h\r\nb\r\n")]
+    unpack_files(table(spark, "file_id bigint, csv_text string", texts), str(tmp_path))
     found = CsvFiles(spark, str(tmp_path), file_key=file_id_in).scan(["x"])
     assert rows_of(found, "file") == [(-1, 1, "a"), (10, 1, "b")]
 

@@ -96,7 +96,8 @@ def test_estimated_top_values_are_close(spark, tables):
 def test_top_values_are_found_among_more_values_than_a_sketch_tracks(spark, frequent):
     values = [f"value {number}" for number in range(150_000)] + list(Counter(frequent).elements())
     random.Random(8).shuffle(values)
-    assert_about_the_top(by_column(tg.approx_top_values(column(spark, "string", values)))["x"], values)
+    found = by_column(tg.approx_top_values(column(spark, "string", values)))
+    assert_about_the_top(found["x"], values)
 
 
 def test_equal_depth_edges_split_the_values_evenly(spark, tables):

@@ -53,7 +53,8 @@ def test_rows_are_numbered_within_groups_that_span_ranges(crowded):
     df = table(crowded, "key string, value int", rows)
     expected = [(key, value, sizes[key] - 1 + value) for key, value in rows]
     wanted = ["key", "value", "place"]
-    assert_same_rows(number_rows(df, ["value"], "place", ["key"]).select(wanted).collect(), expected)
+    everything = number_rows(df, ["value"], "place", ["key"]).select(wanted)
+    assert_same_rows(everything.collect(), expected)
     for count in (2, 1200):
         leading = first_rows(df, ["key"], ["value"], count, "place").select(wanted)
         assert_same_rows(leading.collect(), [row for row in expected if row[2] < count])

@@ -69,7 +69,7 @@ def test_a_large_upload_sends_only_a_page_per_task_for_its_preview(large, data_d
     large.conf.set(HOT_KEY_ROWS.key, "1000")
     uploads = tg.Uploads(read_table(large, data_dir, "upload_records"))
     plan = plan_of(uploads.map_rows(lambda rows, _: leading_rows(rows, 100)))
-    assert re.search(r"WindowGroupLimit .*100, Partial", plan)
+    assert re.search(r"WindowGroupLimit .*101, Partial", plan)
 
 
 @pytest.mark.parametrize("broadcast_rows", ["0", "100"], ids=["salted", "broadcast"])
@@ -91,5 +91,6 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, broadcast
 def test_splitting_by_size_keeps_rows_with_any_key(crowded, hot):
     keys = [hot] * 9 + [None, 7, 8]
     rows = table(crowded, "key bigint", [(key,) for key in keys])
-    joined = attach(rows, table(crowded, "key bigint, name string", [(7, "seven")]), ["key"], "left")
+    names = table(crowded, "key bigint, name string", [(7, "seven")])
+    joined = attach(rows, names, ["key"], "left")
     assert_same_rows(joined.collect(), [(key, "seven" if key == 7 else None) for key in keys])

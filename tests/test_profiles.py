@@ -134,10 +134,10 @@ def test_near_keys_are_exact_however_wrong_the_guess(spark, monkeypatch, guess_a
     rows = [[rng.choice([None, *range(size)]) for size in (2, 9, 30, 150)] for _ in range(200)]
     subsets = [one for size in range(1, 5) for one in itertools.combinations(range(4), size)]
     distinct = {one: len({tuple(row[place] for place in one) for row in rows}) for one in subsets}
-    keys = [one for one in subsets if distinct[one] >= 190]
+    keys = {one: count for one, count in distinct.items() if count >= 190}
     expected = [
-        (",".join("abcd"[place] for place in key), len(key), 200, distinct[key], distinct[key] == 200)
-        for key in keys
+        (",".join("abcd"[place] for place in key), len(key), 200, count, count == 200)
+        for key, count in keys.items()
         if not any(set(other) < set(key) for other in keys)
     ]
     found = tg.near_key_search(table(spark, "a int, b int, c int, d int", rows), "abcd", 95)

@@ -54,11 +54,15 @@ def feed(job, inbox, schema, batches):
     [
         (ProfileJob, None, tg.profile_columns),
         (TopValuesJob, ["town"], lambda rows: tg.top_k_share(rows, ["town"])),
-        (HistogramJob, "amount", lambda df: tg.numeric_histogram(df, ["amount"]).drop("column_name")),
+        (
+            HistogramJob,
+            "amount",
+            lambda rows: tg.numeric_histogram(rows, ["amount"]).drop("column_name"),
+        ),
     ],
     ids=["profile", "top values", "histogram"],
 )
-def test_a_feed_summary_is_current_after_every_batch(spark, tmp_path, job_class, argument, in_batch):
+def test_a_summary_is_current_after_every_batch(spark, tmp_path, job_class, argument, in_batch):
     job = job_class(spark, str(tmp_path / "job"), "id", argument)
     for so_far in feed(job, tmp_path / "inbox", FEED, FEED_BATCHES):
         assert_same_rows(job.result().collect(), in_batch(so_far).collect())

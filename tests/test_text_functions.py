@@ -1,6 +1,6 @@
 import random
 import struct
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -154,7 +154,7 @@ def test_display_text_ignores_the_session_time_zone(crowded):
     typed = table(
         crowded,
         "local timestamp_ntz, instant timestamp, fee decimal(5,2), tags array<string>, none int",
-        [(moment, moment.replace(tzinfo=UTC), Decimal("-12.50"), ["a", None], None)],
+        [(moment, moment.replace(tzinfo=timezone.utc), Decimal("-12.50"), ["a", None], None)],
     )
     text = "2024-03-10 02:30:00.12"
     assert rows_of(stringify_rows(typed)) == [(text, text, "-12.50", "[a, null]", "")]
