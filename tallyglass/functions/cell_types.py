@@ -62,11 +62,17 @@ def fitting_types(column: str) -> Column:
         .when(F.octet_length(cell) == 10, _type_set("date", "timestamp"))
         .otherwise(_type_set("timestamp"))
     )
-    return (
+    figures = (
         F.when(_has_form(cell, _WHOLE), whole)
         .when(_has_form(cell, _REAL), _type_set("double"))
         .when(_has_form(cell, _MOMENT), moment)
-        .when(_has_form(cell, _TRUTH), _type_set("boolean"))
+        .otherwise(_type_set())
+    )
+    # Signs, the point and the digits sort from "+" to "9", so most words meet no pattern at all.
+    return (
+        F.when((cell >= "+") & (cell < ":"), figures)
+        .when(cell.isin("NaN", "Inf", "Infinity"), _type_set("double"))
+        .when(F.octet_length(cell).isin(4, 5) & _has_form(cell, _TRUTH), _type_set("boolean"))
         .when(cell.isNotNull(), _type_set())
     )
 

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 BACKSLASH = "\\"
 QUOTE = '"'
 
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\.?)*+'
-_QUOTED = f'"{_INSIDE_QUOTES}"'
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -23,26 +20,35 @@ class Dialect:
 
     Attributes:
         separator: The character between fields.
-        escape: What stands before a quote inside a quoted field. With a backslash, quotes matter
-            only in a field that starts with one. With a second quote, every quote opens or closes.
+        escape: What stands before a quote inside a quoted field: a backslash or another quote.
+        quotes_anywhere: Whether every quote opens or closes a quoted stretch. Otherwise quotes
+            matter only in a field that starts with one. It needs doubled quotes.
     """
 
     separator: str = ","
     escape: str = BACKSLASH
+    quotes_anywhere: bool = False
 
     def __post_init__(self):
         if len(self.separator) != 1 or self.separator in '"\\\r\n':
             raise ValueError(f"{self.separator!r} cannot separate fields")
         if self.escape not in (BACKSLASH, QUOTE):
             raise ValueError("the escape must be a backslash or a double quote")
+        if self.quotes_anywhere and self.escape != QUOTE:
+            raise ValueError("quotes can count anywhere only if they are escaped by doubling")
 
     @property
     def separator_pattern(self) -> str:
         return self.separator if self.separator.isalnum() else BACKSLASH + self.separator
 
+    @property
+    def open_quote_pattern(self) -> str:
+        """An opening quote and all that follows it, short of the closing one."""
+        return '"(?:[^"]++|"")*+' if self.escape == QUOTE else r'"(?:[^"\\]++|\\.?)*+'
+
 
 DEFAULT_DIALECT = Dialect()
-DOUBLED_QUOTES = Dialect(escape=QUOTE)
+PAIRED_QUOTES = Dialect(escape=QUOTE, quotes_anywhere=True)
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -52,10 +58,7 @@ def without_byte_order_mark(text: Column) -> Column:
 def is_sound(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     """Whether every field of a record is either bare or wholly in quotes."""
     separator = dialect.separator_pattern
-    if dialect.escape == QUOTE:
-        field = rf'(?:(?:"[^"]*+")++|[^"{separator}\r\n]*+)'
-    else:
-        field = rf'(?:{_QUOTED}|(?!")[^{separator}\r\n]*+)'
+    field = rf'(?:{dialect.open_quote_pattern}"|(?!")[^{separator}\r\n]*+)'
     all_bare = ~(record.contains(QUOTE) | record.contains("\n") | record.contains("\r"))
     return all_bare | record.rlike(rf"(?s)\A{field}(?:{separator}{field})*+\z")
 
@@ -88,12 +91,12 @@ def fit_to_width(fields: Column, width: Column) -> Column:
 
 def ends_in_quotes(line: Column, dialect: Dialect) -> tuple[Column, Column]:
     """Whether a line ends inside quotes: if it starts outside them, and if it starts inside."""
-    if dialect.escape == QUOTE:
+    if dialect.quotes_anywhere:
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
         odd = quotes % 2 == 1
         return odd, ~odd
     closed_fields = f"(?:{_field_pattern(dialect)}{dialect.separator_pattern})*+"
-    left_open = rf'(?s)\A{closed_fields}"{_INSIDE_QUOTES}\z'
+    left_open = rf"(?s)\A{closed_fields}{dialect.open_quote_pattern}\z"
     has_quote = line.contains(QUOTE)
     return (
         has_quote & line.rlike(left_open),
@@ -127,9 +130,9 @@ def salvage_cells(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
 
 def _field_pattern(dialect: Dialect) -> str:
     separator = dialect.separator_pattern
-    if dialect.escape == QUOTE:
+    if dialect.quotes_anywhere:
         return f'(?:[^"{separator}]++|"[^"]*+"?)*+'
-    return f'(?:{_QUOTED}|(?!"))[^{separator}]*+'
+    return f'(?:{dialect.open_quote_pattern}"|(?!"))[^{separator}]*+'
 
 
 def _match_fields(record: Column, field: str, dialect: Dialect) -> Column:

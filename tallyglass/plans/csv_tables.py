@@ -15,7 +15,7 @@ from tallyglass.functions.cell_types import (
     narrowest_type,
 )
 from tallyglass.functions.csv_text import (
-    DOUBLED_QUOTES,
+    PAIRED_QUOTES,
     Dialect,
     split_fields,
     unquote_all,
@@ -153,7 +153,7 @@ def lines_to_parquet(
     lines: DataFrame,
     target: str,
     names: list[str] | None = None,
-    dialect: Dialect = DOUBLED_QUOTES,
+    dialect: Dialect = PAIRED_QUOTES,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Store one huge CSV file, given as `line_no` and `line_text`, and return the stored table.

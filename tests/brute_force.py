@@ -35,7 +35,7 @@ def write_record(cells: list[str | None], separator: str = ",", escape: str = "\
     def write(cell: str | None) -> str:
         if cell is None:
             return '""' if len(cells) == 1 else ""
-        if not any(special in cell for special in (separator, '"', "\r", "\n")):
+        if cell[0] != '"' and not any(special in cell for special in (separator, "\r", "\n")):
             return cell
         inner = cell.replace("\\", "\\\\") if escape == "\\" else cell
         return '"' + inner.replace('"', escape + '"') + '"'

@@ -1,5 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,7 +10,7 @@ from tallyglass.plans.catalog import ProfileCatalog
 from tallyglass.plans.incremental import IncrementalProfile
 from tallyglass.sources import commits
 from tallyglass.sources.commits import CommitLog, KeyedTable
-from tallyglass.workspace import SHARED_FOLDER_SETTING, shared_folder
+from tallyglass.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import column, table
 
@@ -106,3 +108,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({SHARED_FOLDER_SETTING: "hdfs:/shared/"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster({}))
+
+
+def test_scratch_tables_go_when_their_scope_ends(spark):
+    def stored_at(df):
+        return Path(urlparse(df.inputFiles()[0]).path)
+
+    lasting = stored_at(materialize(spark.range(3), "lasting"))
+    with scratch_scope(spark):
+        passing = stored_at(materialize(spark.range(3), "passing"))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)

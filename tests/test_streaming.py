@@ -128,3 +128,18 @@ def test_each_csv_file_is_stored_once_across_a_crash(spark, tmp_path):
         job.catch_up(job.arrivals())
     stored = job.result().orderBy("source__file", "source__row").drop("source__file")
     assert rows_of(stored) == [(1, 1), (None, 2), (3, 1)]
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    spark.range(90_000).selectExpr("least(id, 99) AS id").write.parquet(str(tmp_path / "inbox"))
+    job = HistogramJob(spark, str(tmp_path / "job"), "id", "id")
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "inbox"))
+    settings = spark.conf.getAll
+
+    query = job.start(stream, state_partitions=2, availableNow=True)
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+    assert sum(row.cnt for row in job.result().collect()) == 100
+    assert spark.conf.getAll == settings

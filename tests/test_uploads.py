@@ -4,12 +4,19 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tallyglass import Uploads
+from tallyglass import Dialect, Uploads
 from tallyglass.plans.job_results import JobResults
-from tallyglass.plans.upload_quality import audit_records, recover_cells
+from tallyglass.plans.upload_profiles import upload_previews
+from tallyglass.plans.upload_quality import (
+    audit_records,
+    detect_separators,
+    recover_cells,
+    repeated_rows,
+)
 from tallyglass.plans.upload_store import UploadStore
 from tallyglass.queries.uploads import csv_recover_broken_quotes
 from tallyglass.sources.commits import CommitLog
+from tallyglass.sources.uploads import rows_of_jobs
 from tests.brute_force import parse_record
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import write_tables
@@ -139,3 +146,34 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
     assert rows_of(spark.read.parquet(newest_rows)) == [(2, 1, ["x", None])]
     assert rows_of(store.contents()) == [("a.csv", 2, 3, 2, 1, 1)]
     assert rows_of(store.table("a.csv")) == [("x", None)]
+
+
+def test_an_upload_can_be_read_with_the_separator_that_was_detected(spark):
+    files = {1: ['"a,b";n', "x,y;01", '"z;";2'], 2: ["a\tb", "1\t2"], 3: ["a,b"], 4: ["one", "x,y"]}
+    records = records_table(spark, files)
+    assert rows_of(detect_separators(records), "job_id") == [
+        (1, ";", 2, 2),
+        (2, "\t", 2, 1),
+        (3, ",", 2, 0),
+    ]
+    preview = upload_previews(Uploads(records.where("job_id = 1"), Dialect(";")))
+    assert [row[-1] for row in rows_of(preview, "row_num", "ordinal")] == ["x,y", "1", "z;", "2"]
+
+
+def test_doubled_quotes_are_read_in_their_dialect(spark):
+    uploads = Uploads(records_table(spark, {1: ["a", '"say ""hi"" \\"']}), Dialect(escape='"'))
+    for cells in (uploads.cells(), upload_previews(uploads)):
+        assert rows_of(cells) == [(1, 1, 0, 'say "hi" \\')]
+
+
+def test_pasted_files_show_as_repeated_rows_and_headers(spark):
+    records = records_table(spark, {1: ["a,b", "1,2", "\ufeffa,b", "1,2", "a,b"], 2: ["a"]})
+    found = repeated_rows(Uploads(records))
+    assert rows_of(found, "job_id") == [(1, 4, 3, 2, 2), (2, 0, 0, 0, None)]
+
+
+@pytest.mark.parametrize("step", [1, 10**6], ids=["neighbouring ids", "scattered ids"])
+def test_only_the_rows_of_the_given_jobs_are_read(spark, step):
+    rows = spark.range(-100, 100).selectExpr(f"id * {step} AS job_id")
+    jobs = spark.range(-100, 100, 2).selectExpr(f"id * {step} AS job_id")
+    assert_same_rows(rows_of_jobs(rows, jobs).collect(), jobs.collect())
