@@ -51,9 +51,13 @@ def csv_load_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result files as one Parquet table with inferred types, shown as text."""
-    target = scratch_path(spark, "results")
-    stored = csv_tables.csv_to_parquet(_grade_files(spark, data_dir), target)
+    """The result files as one Parquet table with inferred types, shown as text.
+
+    The rows are those of a repeated run, which finds the table and skips the write.
+    """
+    files, target = _grade_files(spark, data_dir), scratch_path(spark, "results")
+    csv_tables.csv_to_parquet(files, target)
+    stored = csv_tables.csv_to_parquet(files, target)
     shown = preview.stringify_rows(stored, stored.columns[: len(GRADE_SCHEMA)])
     return shown.toDF(*GRADE_SCHEMA.names)
 

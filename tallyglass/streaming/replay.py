@@ -35,8 +35,11 @@ def replay(job: StreamJob, df: DataFrame, arrived_at: str, waves: int = WAVES) -
     """
     spark = df.sparkSession
     inbox = scratch_path(spark, "inbox")
-    state_partitions = min(shuffle_partitions(spark), df.count() // _ROWS_PER_STATE_PARTITION + 1)
+    rows = df.count()
+    state_partitions = min(shuffle_partitions(spark), rows // _ROWS_PER_STATE_PARTITION + 1)
+    # A small file is read by one task, so each wave gets about a file per partition.
+    rows_per_file = max(rows // state_partitions, _ROWS_PER_STATE_PARTITION) // waves
     for wave in arrival_waves(df, arrived_at, waves):
-        wave.write.mode("append").parquet(inbox)
+        wave.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
         job.catch_up(spark.readStream.schema(df.schema).parquet(inbox), state_partitions)
     return job.result()

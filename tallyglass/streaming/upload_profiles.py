@@ -1,37 +1,169 @@
-"""The profiler as a standing job over uploads whose records are still arriving."""
+"""The profiler as a standing job over uploads whose records are still arriving.
 
-from pyspark.sql import DataFrame, SparkSession
+A late cell can change a column's type, and with it which earlier cells are equal: 7 and 007 are
+one integer but two texts. Each cell is therefore counted under every *reading* that its column
+may end up with, and the type only selects which count is shown. Spark's state store tells
+whether a value is new, so no upload is ever read again, however large it has grown.
+"""
 
-from tallyglass.operators.charts import PROFILE_SCHEMA
-from tallyglass.plans.upload_profiles import profile_uploads
-from tallyglass.rules import DEFAULT_RULES, ChartRules
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.basics import built_once
+from tallyglass.functions.cell_types import (
+    CELL_TYPES,
+    fitting_types,
+    includes_type,
+    inferred_class,
+)
+from tallyglass.functions.csv_text import is_sound, split_fields, unquote
+from tallyglass.functions.values import as_label
+from tallyglass.operators.charts import PROFILE_SCHEMA, graph_type
+from tallyglass.rules import DEFAULT_RULES, STRING, ChartRules
 from tallyglass.sources.commits import CommitLog, KeyedTable
-from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads, rows_of_jobs
+from tallyglass.sources.uploads import COLUMN_KEYS, header_columns, rows_of_jobs
 from tallyglass.streaming.job import StreamJob
 
-_RECORDS = "job_id bigint, record_no bigint, record_text string"
+# A cell as written, as a whole number, and as a double, timestamp or boolean.
+_READINGS = ("as_text", "as_whole", "as_widest")
+
+# What is known of an upload as a whole is kept as the values of three more columns.
+_HEADER, _RECORD_NUMBERS, _FIELD_COUNTS = -1, -2, -3
+
+_COUNTS = """
+    job_id bigint, ordinal int, as_text bigint, as_whole bigint, as_widest bigint,
+    types int, has_null boolean, fewest_fields int, header_text string
+"""
 
 
 class UploadProfileJob(StreamJob):
     """Keeps the result of `profile_uploads` current.
 
-    A late header decides how earlier rows are cut, and a late cell can change a column's type
-    and with it which earlier cells are equal. So the records are kept, and each batch profiles
-    the uploads that it touched again.
+    All state is sets of values, so a record that comes twice changes nothing.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, rules: ChartRules = DEFAULT_RULES):
-        self._rules = rules
-        self._records = CommitLog(spark, f"{path}/records", _RECORDS)
         schema = f"job_id bigint, {PROFILE_SCHEMA}"
-        profiles = KeyedTable(spark, f"{path}/profiles", "job_id", schema)
-        super().__init__(spark, path, profiles)
+        super().__init__(spark, path, KeyedTable(spark, f"{path}/profiles", "job_id", schema))
+        self._counts = CommitLog(spark, f"{path}/counts", _COUNTS)
+        self._rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RECORD_COLUMNS)
+        """The values in a batch, each with the readings under which it is new to its column."""
+        is_new = (
+            F.expr(f"min(if(value = {name}, batch_time, NULL)) = max(batch_time) AS {name}")
+            for name in _READINGS
+        )
+        return (
+            _read_cells(stream)
+            .withColumn("batch_time", F.current_timestamp())
+            .withColumn("value", F.explode(_different_readings()))
+            .groupBy(*COLUMN_KEYS, "value")
+            .agg(*is_new)
+        )
 
     def publish(self, batch: DataFrame, tag: str) -> None:
-        commit = self._records.add(batch.sortWithinPartitions("job_id"), tag)
-        arrived = self._records.read([commit])
-        touched = rows_of_jobs(self._records.read(), arrived.select("job_id").distinct())
-        self.published.upsert(profile_uploads(Uploads(touched), self._rules), tag)
+        added = self._counts.read([self._counts.add(_merged(batch.select(*_as_counts())), tag)])
+        if self._counts.is_fragmented():
+            self._counts.replace(_merged(self._counts.read()).sortWithinPartitions("job_id"))
+        touched = rows_of_jobs(self._counts.read(), added.select("job_id").distinct())
+        self.published.upsert(_profiles(touched, self._rules), tag)
+
+
+def _read_cells(records: DataFrame) -> DataFrame:
+    """The readings of every field, whether or not the header, which may come later, has it."""
+    text = F.col("record_text")
+    rows = records.where((F.col("record_no") > 0) & (text != "") & is_sound(text))
+    rows = rows.withColumn("fields", split_fields(text))
+    cells = (
+        rows.selectExpr("job_id", "posexplode(fields) AS (ordinal, field)")
+        .withColumn("as_text", unquote(F.col("field")))
+        .withColumn("types", fitting_types("as_text"))
+        .select(*COLUMN_KEYS, "as_text", *_typed_readings())
+    )
+    row_facts = rows.selectExpr(
+        "job_id",
+        f"""stack(2, {_RECORD_NUMBERS}, string(record_no), {_FIELD_COUNTS}, string(size(fields)))
+            AS (ordinal, as_text)""",
+    )
+    headers = records.where("record_no = 0").selectExpr(
+        "job_id", f"{_HEADER} AS ordinal", "record_text AS as_text"
+    )
+    return cells.unionByName(row_facts.unionByName(headers), allowMissingColumns=True)
+
+
+@built_once
+def _typed_readings() -> tuple[Column, Column]:
+    cell, types = F.col("as_text"), F.col("types")
+
+    def reading(name: str) -> Column:
+        return as_label(cell.try_cast(CELL_TYPES[name]), CELL_TYPES[name])
+
+    def first_fitting(*names: str) -> Column:
+        return F.coalesce(*(F.when(includes_type(types, name), reading(name)) for name in names))
+
+    widest = first_fitting("double", "timestamp", "boolean")
+    # Without these endings most readings equal the text, and share its row in the state.
+    widest = F.regexp_replace(widest, r"(\.0| 00:00:00)\z", "")
+    return first_fitting("bigint", "decimal").alias("as_whole"), widest.alias("as_widest")
+
+
+def _different_readings() -> Column:
+    """An array of a cell's readings. It holds null only for a null cell."""
+    return F.expr(
+        """if(coalesce(as_whole, as_text) <=> as_text AND coalesce(as_widest, as_text) <=> as_text,
+              array(as_text), array(as_text, coalesce(as_whole, as_text), as_widest))"""
+    )
+
+
+@built_once
+def _as_counts() -> tuple[Column | str, ...]:
+    """What one value of a batch adds to its column's counts."""
+    return (
+        *COLUMN_KEYS,
+        *(F.expr(f"if({name}, 1L, 0L) AS {name}") for name in _READINGS),
+        F.when(F.col("as_text"), fitting_types("value")).alias("types"),
+        F.expr("value IS NULL AS has_null"),
+        F.expr(f"int(if(ordinal = {_FIELD_COUNTS}, value, NULL)) AS fewest_fields"),
+        F.expr(f"if(ordinal = {_HEADER}, value, NULL) AS header_text"),
+    )
+
+
+def _merged(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*COLUMN_KEYS, "header_text").agg(
+        *(F.sum(name).alias(name) for name in _READINGS),
+        F.bit_and("types").alias("types"),
+        F.bool_or("has_null").alias("has_null"),
+        F.min("fewest_fields").alias("fewest_fields"),
+    )
+
+
+def _profiles(counts: DataFrame, rules: ChartRules) -> DataFrame:
+    """The profiles of the uploads in `counts` whose header has come and is usable."""
+    headers = counts.where(f"ordinal = {_HEADER}").selectExpr(
+        "job_id", "0 AS record_no", "header_text AS record_text"
+    )
+    sizes = (
+        counts.where("ordinal < 0")
+        .groupBy("job_id")
+        .agg(
+            F.expr(f"sum(if(ordinal = {_RECORD_NUMBERS}, as_text, 0)) AS row_count"),
+            F.min("fewest_fields").alias("padded_from"),
+        )
+    )
+    types = F.col("types")
+    values = (
+        F.when(includes_type(types, "decimal"), F.col("as_whole"))
+        .when(inferred_class(types, DEFAULT_RULES) != STRING, F.col("as_widest"))
+        .otherwise(F.coalesce("as_text", F.lit(0)))
+    )
+    nulls = F.expr("if(has_null OR ordinal >= padded_from, 1, 0)")
+    return (
+        header_columns(headers)
+        .join(sizes, "job_id")
+        .join(_merged(counts), COLUMN_KEYS, "left")
+        .withColumns({"data_type": inferred_class(types, rules), "distinct_count": values + nulls})
+        .withColumn("graph_type", graph_type(rules))
+    )
