@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.csv_text import BACKSLASH, QUOTE, Dialect
 from tallyglass.operators.approximate import approx_profile_columns
 from tallyglass.operators.profile import chart_columns
-from tallyglass.plans.csv_tables import csv_to_parquet, profile_csv
+from tallyglass.plans.csv_tables import SOURCE_FILE, SOURCE_ROW, csv_to_parquet, profile_csv
 from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.pages import stored_page
 from tallyglass.plans.report import as_json
@@ -91,7 +91,8 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the profile and chart of each column of a Parquet table."""
     profile = approx_profile_columns if args.approximate else chart_columns
-    _print(profile(spark.read.parquet(args.table), args.columns, _rules(args)).orderBy("ordinal"))
+    table = spark.read.parquet(args.table).drop(SOURCE_FILE, SOURCE_ROW)
+    _print(profile(table, args.columns, _rules(args)).orderBy("ordinal"))
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -21,7 +21,7 @@ def clean_names(header: Column) -> Column:
             copies = F.size(folded) - F.size(F.array_remove(folded, folded[place]))
             name = F.when(copies > 1, F.concat(field, suffix)).otherwise(field)
             name = F.regexp_replace(name, r"[^\p{L}\p{Nd}]+", "_")
-            name = F.regexp_replace(F.rtrim(name, F.lit("_")), r"\A(?=\p{Nd})", "_")
+            name = F.regexp_replace(F.regexp_replace(name, r"_\z", ""), r"\A(?=\p{Nd})", "_")
             return F.coalesce(F.regexp_substr(name, F.lit(".+")), F.concat(F.lit("_c"), suffix))
 
         return F.transform(header, clean)

@@ -32,6 +32,8 @@ def choose(df: DataFrame, columns: Sequence[str] | None, by: Sequence[str] = ())
         field.name: Field(ordinal, field.name, field.dataType)
         for ordinal, field in enumerate(df.schema)
     }
+    if len(fields) < len(df.schema):
+        raise ValueError("the table has columns of the same name; dedupe_columns renames them")
     names = [name for name in fields if name not in by] if columns is None else columns
     if unknown := [name for name in (*names, *by) if name not in fields]:
         raise ValueError(f"the table has no columns named {unknown}")

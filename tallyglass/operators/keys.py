@@ -27,7 +27,8 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
     need counting. Sketches, which shuffle no rows, guess where the border runs. Exact counts
     then settle it, and are repeated on what a wrong guess leaves open. The result is exact.
 
-    Sets are bit masks over `columns`; only one number per set is ever collected.
+    Sets are bit masks over `columns`; only one number per set is ever collected. The sketching
+    doubles with every column, so the search suits up to about a dozen.
     """
     fields = choose(df, columns)
     table = df.select(
@@ -110,9 +111,15 @@ def _within(inner: int, outer: int) -> bool:
     return inner & outer == inner
 
 
-def _smallest(sets: set[int]) -> set[int]:
-    return {one for one in sets if not any(one != other and _within(other, one) for other in sets)}
+def _smallest(sets: Collection[int]) -> set[int]:
+    """The sets that contain no other."""
+    kept = set()
+    for members in sorted(sets):
+        if not any(_within(smaller, members) for smaller in kept):
+            kept.add(members)
+    return kept
 
 
-def _largest(sets: set[int]) -> set[int]:
-    return {one for one in sets if not any(one != other and _within(one, other) for other in sets)}
+def _largest(sets: Collection[int]) -> set[int]:
+    """The sets that no other contains, which are those with the smallest complements."""
+    return {~complement for complement in _smallest([~members for members in sets])}

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.charts import PROFILE_SCHEMA, graph_type
+from tallyglass.operators.charts import PROFILE_SCHEMA, chart, graph_type
 from tallyglass.operators.columns import choose, column_name, union_all
+from tallyglass.operators.placement import Spread, sum_counts
 from tallyglass.operators.tally import tally_table
 from tallyglass.rules import DEFAULT_RULES, ChartRules
 from tallyglass.sources.commits import Commit, CommitLog
 
 _COLUMN = ("ordinal", "column_name", "data_type")
-_STATE = "ordinal int, column_name string, data_type string, label string, cnt bigint"
+_STATE = """
+    ordinal int, column_name string, data_type string, label string, number double, cnt bigint
+"""
 _TAG_PREFIX = "load-"
 
 
@@ -46,6 +49,11 @@ class IncrementalProfile:
         """The profile after each load, by `load_no`."""
         return self._profiles.read()
 
+    def charts(self) -> DataFrame:
+        """The result of `chart_columns` for all rows so far, from the stored tallies alone."""
+        columns = Spread(lookup_rows=self.current().count())
+        return chart(sum_counts(self._tallies.read()), ["ordinal"], columns, self._rules)
+
     def _profile_after(self, load: Commit, earlier: Sequence[Commit]) -> DataFrame:
         value = F.struct(*_COLUMN, "label").alias("value")
         tally = self._tallies.read([load])

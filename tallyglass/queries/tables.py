@@ -28,7 +28,8 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
                 outcome = write_table(rows, target, mode)
             except TableExistsError:
                 outcome = "refused"
-            found = spark.read.parquet(target).select(
+            stored = spark.read.schema(signups.schema).parquet(target)
+            found = stored.select(
                 F.lit(mode).alias("write_mode"),
                 F.lit(attempt).alias("attempt"),
                 F.lit(outcome).alias("outcome"),

@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.axes import as_date
 from tallyglass.functions.basics import constant, named, percent
-from tallyglass.functions.values import is_filled
+from tallyglass.functions.values import as_number, is_filled
 from tallyglass.operators.charts import (
     PROFILE_SCHEMA,
     bar,
@@ -161,13 +162,16 @@ class DailyProfileJob(_ValueCountJob):
     ):
         days = KeyedTable(spark, f"{path}/days", "event_day", _DAILY_SCHEMA)
         super().__init__(spark, path, days, key, columns, rules)
-        self._day = named(event_time).cast("date")
-        delay = named(arrival_time) - named(event_time)
-        self._is_late = delay > F.make_dt_interval(hours=F.lit(late_after_hours))
+        self._times = [event_time, arrival_time]
+        self._late_after_hours = late_after_hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(self._day.isNotNull())
-        return self._running_counts(dated, {"event_day": self._day}, {"late": self._is_late})
+        event, arrival = choose(stream, self._times)
+        day = as_date(as_number(event.value, event.data_type))
+        allowed = F.make_dt_interval(hours=F.lit(self._late_after_hours))
+        is_late = arrival.value - event.value > allowed
+        dated = stream.where(event.value.isNotNull())
+        return self._running_counts(dated, {"event_day": day}, {"late": is_late})
 
     def publish(self, batch: DataFrame, tag: str) -> None:
         changed = materialize(batch, "changed-values")

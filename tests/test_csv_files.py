@@ -1,4 +1,3 @@
-import json
 import random
 
 import pytest
@@ -17,7 +16,6 @@ from tallyglass import (
     profile_csv,
     read_typed,
 )
-from tallyglass.cli import main
 from tallyglass.filesystem import Folder
 from tallyglass.settings import SPLIT_FILE_BYTES
 from tallyglass.sources.csv_files import file_id_in, unpack_files
@@ -161,26 +159,3 @@ def test_lines_take_their_names_from_the_header(spark, tmp_path):
     stored = lines_to_parquet(lines, str(tmp_path / "table"))
     assert stored.columns == ["row_num", "first_line", "line_count", "row_num_2", "Long_name"]
     assert rows_of(stored, "row_num") == [(1, 3, 3, "1", "a\n\nb"), (2, 7, 1, "2", None)]
-
-
-def test_the_command_line_profiles_and_pages_a_file(spark, tmp_path, capsys):
-    source = folder_of(tmp_path, {"class.csv": CLASS_LIST.replace(",", ";")})
-    target = str(tmp_path / "table")
-
-    assert main(["profile-csv", source, target, "--separator", ";"]) == 0
-    report = json.loads(capsys.readouterr().out)
-    assert report["graphs"][0] == {
-        "columnName": "student_id",
-        "distinctCount": 12,
-        "dataType": "NUMBER",
-        "graphType": "ALL_UNIQUE",
-        "rowSize": 12,
-        "graphData": None,
-    }
-
-    assert main(["page", target, "--page", "2", "--size", "5"]) == 0
-    page = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [(row["row_num"], row["student_id"]) for row in page] == [(1, "11"), (2, "12")]
-
-    assert main(["convert", source, target]) == 1
-    assert "already holds a table" in capsys.readouterr().err

@@ -74,6 +74,8 @@ def test_unknown_and_unsuitable_columns_are_refused(spark):
     df = column(spark, "string", ["a"])
     with pytest.raises(ValueError, match="no columns named"):
         tg.profile_columns(df, ["y"])
+    with pytest.raises(ValueError, match="same name"):
+        tg.profile_columns(df.select("x", "x"))
     with pytest.raises(TypeError, match="NUMBER"):
         tg.numeric_histogram(df, ["x"])
 

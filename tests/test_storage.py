@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyglass import TableExistsError, profile_columns, query_table, write_table
+from tallyglass import TableExistsError, chart_columns, profile_columns, query_table, write_table
 from tallyglass.plans.catalog import ProfileCatalog
 from tallyglass.plans.incremental import IncrementalProfile
 from tallyglass.sources import commits
@@ -97,6 +97,7 @@ def test_a_load_counts_once_wherever_it_stopped(spark, tmp_path, monkeypatch):
         restarted.merge(load_no, column(spark, "string", values))
     whole = column(spark, "string", [value for values in loads for value in values])
     assert_same_rows(restarted.current().collect(), profile_columns(whole).collect())
+    assert_same_rows(restarted.charts().collect(), chart_columns(whole).collect())
     assert [row[-1] for row in rows_of(restarted.history(), "load_no")] == [2, 4, 4, 5]
 
 
