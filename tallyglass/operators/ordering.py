@@ -1,11 +1,12 @@
-"""Row numbers and leading rows, without sorting a whole table or group in one task."""
+"""Row numbers, leading rows and ranges, without sorting a whole table or group in one task."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.operators.placement import attach
+from tallyglass.operators.placement import attach, in_few_tasks
 from tallyglass.settings import shuffle_partitions
 from tallyglass.workspace import materialize
 
@@ -52,3 +53,17 @@ def first_rows(df: DataFrame, by: Sequence[str], order: Order, count: int, name:
 def in_order(value: Column, order: str) -> Column:
     """The aggregate that lists `value` by the unique column `order`. For bounded groups only."""
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+
+
+def consecutive_parts(df: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """The rows in `count` ranges of a column without nulls, about equally full and in order."""
+    if count < 2:
+        return [df] * count
+    value = F.col(column)
+    quantiles = F.percentile_approx(value, [part / count for part in range(1, count)], 50 * count)
+    found = in_few_tasks(df).agg(quantiles.cast("array<string>")).first()[0]
+    if found is None:
+        return [df] * count
+    cuts = [F.lit(cut).cast(df.schema[column].dataType) for cut in found]
+    middle = [(value > start) & (value <= end) for start, end in itertools.pairwise(cuts)]
+    return [df.where(part) for part in (value <= cuts[0], *middle, value > cuts[-1])]

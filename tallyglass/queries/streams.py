@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.plans.csv_tables import SOURCE_FILE
 from tallyglass.queries.csv_files import GRADE_SCHEMA
 from tallyglass.queries.frequencies import SIGNUP_TEXTS
@@ -12,7 +13,7 @@ from tallyglass.streaming.csv_ingest import CsvIngestJob
 from tallyglass.streaming.feed_histogram import HistogramJob
 from tallyglass.streaming.feed_profiles import DailyProfileJob, ProfileJob, TopValuesJob
 from tallyglass.streaming.job import StreamJob
-from tallyglass.streaming.replay import arrival_waves, replay
+from tallyglass.streaming.replay import WAVES, replay
 from tallyglass.streaming.upload_profiles import UploadProfileJob
 from tallyglass.streaming.upload_progress import UploadProgressJob
 from tallyglass.workspace import scratch_path
@@ -22,7 +23,7 @@ def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a typed table holds of each result file, after the files arrived in a watched folder."""
     inbox = CsvFiles(spark, scratch_path(spark, "inbox"), file_key=file_id_in)
     job = CsvIngestJob(inbox, GRADE_SCHEMA, scratch_path(spark, "ingest"))
-    for wave in arrival_waves(read_table(spark, data_dir, "grade_files"), "arrived_at"):
+    for wave in consecutive_parts(read_table(spark, data_dir, "grade_files"), "arrived_at", WAVES):
         unpack_files(wave, inbox.path)
         job.catch_up(job.arrivals())
     filled_cells = sum(F.count(name) for name in GRADE_SCHEMA.names)

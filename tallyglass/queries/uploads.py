@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.plans import upload_history, upload_profiles, upload_quality, upload_typing
 from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.upload_store import UploadStore
 from tallyglass.sources.parquet import read_table, store_by_key
 from tallyglass.sources.uploads import Uploads, header_columns
-from tallyglass.streaming.replay import arrival_waves
 from tallyglass.workspace import scratch_path
 
 
@@ -55,7 +55,7 @@ def upload_job_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every job, after a run that stopped halfway and a restart."""
     uploads, records = _uploads(spark, data_dir), _records(spark, data_dir)
     path = scratch_path(spark, "job-results")
-    earlier, _ = arrival_waves(uploads, "uploaded_at", 2)
+    earlier, _ = consecutive_parts(uploads, "uploaded_at", 2)
     JobResults(spark, path).run_pending(earlier, records)
     restarted = JobResults(spark, path)
     restarted.run_pending(uploads, records)

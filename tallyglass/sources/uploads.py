@@ -134,16 +134,12 @@ def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     The jobs of one load or batch mostly have neighbouring ids. Their ranges then go to the scan
     too, which skips the rest of a long history by its statistics.
     """
-    runs = (
-        jobs.groupBy(F.expr(f"job_id DIV {_IDS_PER_RUN}").alias("run"))
-        .agg(F.count("*").alias("jobs"), F.min("job_id").alias("lo"), F.max("job_id").alias("hi"))
-        .take(_MAX_ID_RUNS + 1)
-    )
-    if len(runs) <= _MAX_ID_RUNS:
-        ranges = [f"job_id BETWEEN {run.lo}L AND {run.hi}L" for run in runs]
-        rows, count = rows.where(" OR ".join(ranges) or "false"), sum(run.jobs for run in runs)
-    else:
-        count = jobs.count()
+    extent = [F.count("*").alias("jobs"), F.min("job_id").alias("lo"), F.max("job_id").alias("hi")]
+    runs = jobs.groupBy(F.expr(f"job_id DIV {_IDS_PER_RUN}")).agg(*extent).take(_MAX_ID_RUNS + 1)
+    if len(runs) > _MAX_ID_RUNS:
+        runs = [jobs.agg(*extent).first()]
+    ranges = " OR ".join(f"job_id BETWEEN {run.lo}L AND {run.hi}L" for run in runs)
+    rows, count = rows.where(ranges or "false"), sum(run.jobs for run in runs)
     return attach(rows, jobs.select("job_id"), ["job_id"], "left_semi", count)
 
 

@@ -54,7 +54,7 @@ class HistogramJob(StreamJob):
         return without_copies(values.where("number IS NOT NULL"), "key").drop("key")
 
     def publish(self, batch: DataFrame, tag: str) -> None:
-        values = self._values.read([self._values.add(sum_counts(batch), tag)])
+        values = self.keep(self._values, sum_counts(batch), tag)
         before = self.published.read()
         extremes = values.selectExpr("data_type", "number AS min_value", "number AS max_value")
         bounds = (

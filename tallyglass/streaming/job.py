@@ -76,16 +76,26 @@ class StreamJob(ABC):
         """The result as last published."""
         return self.published.read()
 
+    def keep(self, log: CommitLog, from_batch: DataFrame, tag: str) -> DataFrame:
+        """Add what `publish` derived from its batch to a log, and return it as stored."""
+        if log.has(tag):
+            _drain(from_batch)
+        return log.read([log.add(from_batch, tag)])
+
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if self.published.has(tag):
-            # Stateful operators save a batch's state only when its output is read.
-            batch.write.save(format="noop", mode="append")
+            _drain(batch)
         else:
             with scratch_scope(self.spark):
                 self.publish(batch, tag)
 
 
+def _drain(replayed: DataFrame) -> None:
+    """Stateful operators save a batch's state only when its output is read."""
+    replayed.write.save(format="noop", mode="append")
+
+
 @contextlib.contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment. A streaming query keeps those that it starts with."""

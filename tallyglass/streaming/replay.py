@@ -1,10 +1,8 @@
 """Replaying stored rows into a standing job in their order of arrival, as for a backfill."""
 
-import itertools
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.settings import shuffle_partitions
 from tallyglass.streaming.job import StreamJob
 from tallyglass.workspace import scratch_path
@@ -14,22 +12,8 @@ WAVES = 3
 _ROWS_PER_STATE_PARTITION = 10_000
 
 
-def arrival_waves(df: DataFrame, arrived_at: str, count: int = WAVES) -> list[DataFrame]:
-    """The rows in `count` consecutive periods of about equal size. `arrived_at` has no nulls."""
-    if count < 2:
-        raise ValueError("at least two waves are needed")
-    time = F.col(arrived_at)
-    quantiles = F.percentile_approx(time, [wave / count for wave in range(1, count)], 100)
-    found = df.agg(quantiles.cast("array<string>")).first()[0]
-    if found is None:
-        return [df] * count
-    cuts = [F.lit(cut).cast(df.schema[arrived_at].dataType) for cut in found]
-    middle = [(time > start) & (time <= end) for start, end in itertools.pairwise(cuts)]
-    return [df.where(period) for period in (time <= cuts[0], *middle, time > cuts[-1])]
-
-
 def replay(job: StreamJob, df: DataFrame, arrived_at: str, waves: int = WAVES) -> DataFrame:
-    """Feed `df` to a job wave by wave, and return the job's final result.
+    """Feed `df` to a job in waves by `arrived_at`, and return the job's final result.
 
     The job stops after each wave, and resumes from its saved progress for the next.
     """
@@ -39,7 +23,7 @@ def replay(job: StreamJob, df: DataFrame, arrived_at: str, waves: int = WAVES) -
     state_partitions = min(shuffle_partitions(spark), rows // _ROWS_PER_STATE_PARTITION + 1)
     # A small file is read by one task, so each wave gets about a file per partition.
     rows_per_file = max(rows // state_partitions, _ROWS_PER_STATE_PARTITION) // waves
-    for wave in arrival_waves(df, arrived_at, waves):
+    for wave in consecutive_parts(df, arrived_at, waves):
         wave.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
         job.catch_up(spark.readStream.schema(df.schema).parquet(inbox), state_partitions)
     return job.result()

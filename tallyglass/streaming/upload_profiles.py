@@ -65,7 +65,7 @@ class UploadProfileJob(StreamJob):
         )
 
     def publish(self, batch: DataFrame, tag: str) -> None:
-        added = self._counts.read([self._counts.add(_merged(batch.select(*_as_counts())), tag)])
+        added = self.keep(self._counts, _merged(batch.select(*_as_counts())), tag)
         if self._counts.is_fragmented():
             self._counts.replace(_merged(self._counts.read()).sortWithinPartitions("job_id"))
         touched = rows_of_jobs(self._counts.read(), added.select("job_id").distinct())

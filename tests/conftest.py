@@ -16,6 +16,12 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests run many small plans, each too briefly to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # On a local disk, the default way of saving a stream's progress starts many processes.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -159,3 +159,11 @@ def test_lines_take_their_names_from_the_header(spark, tmp_path):
     stored = lines_to_parquet(lines, str(tmp_path / "table"))
     assert stored.columns == ["row_num", "first_line", "line_count", "row_num_2", "Long_name"]
     assert rows_of(stored, "row_num") == [(1, 3, 3, "1", "a\n\nb"), (2, 7, 1, "2", None)]
+
+
+def test_a_record_may_span_most_of_the_lines(spark, tmp_path):
+    text = """CASE id WHEN 0 THEN 'h' WHEN 1 THEN '"opens' WHEN 200000 THEN 'closes"'
+              ELSE repeat('x', 40) END"""
+    lines = spark.range(200_002).selectExpr("id AS line_no", f"{text} AS line_text")
+    stored = lines_to_parquet(lines, str(tmp_path / "table"), ["h"])
+    assert rows_of(stored.drop("h"), "row_num") == [(1, 1, 200_000), (2, 200_001, 1)]

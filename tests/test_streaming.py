@@ -3,8 +3,10 @@
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 import tallyglass as tg
 from tallyglass.plans.upload_profiles import profile_uploads
@@ -27,6 +29,11 @@ RECORDS = "job_id bigint, record_no bigint, sent_at timestamp_ntz, record_text s
 NOON = datetime(2024, 3, 9, 12)
 
 
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    monkeypatch.setattr("tallyglass.sources.commits.COMPACT_AFTER", 1)
+
+
 def forget_last_commit(job):
     """Make it look as if the job had stopped after publishing, but before saving its progress."""
     saved = Path(job.path, "progress", "commits")
@@ -36,16 +43,27 @@ def forget_last_commit(job):
             path.unlink()
 
 
+def stop_before_publishing(job, stream):
+    """Let the job take its next batch, and fail just before its last commit."""
+    with (
+        patch.object(job.published, "replace", create=True, side_effect=InterruptedError),
+        patch.object(job.published, "upsert", create=True, side_effect=InterruptedError),
+        pytest.raises(StreamingQueryException, match="InterruptedError"),
+    ):
+        job.catch_up(stream)
+
+
 def feed(job, inbox, schema, batches):
-    """Yield the distinct rows so far after each batch. The second batch is delivered twice."""
+    """Yield the distinct rows so far after each batch. The job crashes twice in the second."""
     spark = job.spark
     for number, rows in enumerate(batches):
         table(spark, schema, rows).coalesce(1).write.mode("append").parquet(str(inbox))
         stream = spark.readStream.schema(schema).parquet(str(inbox))
-        job.catch_up(stream)
         if number == 1:
-            forget_last_commit(job)
+            stop_before_publishing(job, stream)
             job.catch_up(stream)
+            forget_last_commit(job)
+        job.catch_up(stream)
         yield spark.read.parquet(str(inbox)).distinct()
 
 

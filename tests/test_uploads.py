@@ -15,7 +15,7 @@ from tallyglass.plans.upload_quality import (
 )
 from tallyglass.plans.upload_store import UploadStore
 from tallyglass.queries.uploads import csv_recover_broken_quotes
-from tallyglass.sources.commits import CommitLog
+from tallyglass.sources.commits import CommitLog, KeyedTable
 from tallyglass.sources.uploads import rows_of_jobs
 from tests.brute_force import parse_record
 from tests.comparing import assert_same_rows, rows_of
@@ -98,6 +98,24 @@ def test_every_job_gets_one_result_and_is_not_run_again(spark, tmp_path):
     assert restarted.result(9) is None
 
 
+def test_a_stopped_run_keeps_the_parts_that_it_finished(spark, tmp_path, monkeypatch):
+    uploads = uploads_table(spark, *((job_id, "a.csv", 1) for job_id in range(4)))
+    records = records_table(spark, {job_id: ["n", "1"] for job_id in range(4)})
+    results = JobResults(spark, str(tmp_path))
+    upsert = KeyedTable.upsert
+
+    def stop_after_one_part(keyed, rows):
+        upsert(keyed, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_after_one_part)
+        results.run_pending(uploads, records, jobs_per_commit=2)
+
+    assert rows_of(results.overview().select("job_id"), "job_id") == [(0,), (1,)]
+    assert results.run_pending(uploads, records) == 2
+
+
 def test_the_first_table_under_a_name_stays_untouched(spark, tmp_path):
     name = "../../escape=[*].csv"
     records = records_table(spark, {1: ["n,a b", "07,x", "8"], 2: ["other", "1"]})
