@@ -1,9 +1,9 @@
 """Row numbers, leading rows and ranges, without sorting a whole table or group in one task."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyglass.operators.placement import attach, in_few_tasks
@@ -14,6 +14,8 @@ Order = Sequence[str | Column]
 
 _RANGE = "range__index"
 _ROW = "range__row"
+_GROUP = "range__group"
+_SHIFT = "range__shift"
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -21,18 +23,42 @@ def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ())
 
     The rows are sorted into ranges, and each range is shifted by the rows before it. The ranges
     come from sampling, so the rows are stored before they are counted. `order` must have no
-    ties, and the `by` columns no nulls.
+    ties. Null is a value of `by` like any other.
     """
     marks = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
     rows = materialize(df.orderBy(*by, *order).withColumns(marks), "ranges")
-    keys = [*by, _RANGE]
+    # Inside a struct, nulls equal each other in a join.
+    rows = rows.withColumn(_GROUP, F.struct(*by, F.lit(0)))
+    keys = [_GROUP, _RANGE] if by else [_RANGE]
     ranges = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.min(_ROW).alias("start"))
     # This window sees one row per range.
-    rows_before = F.sum("size").over(Window.partitionBy(*by).orderBy(_RANGE)) - F.col("size")
+    rows_before = F.sum("size").over(Window.partitionBy(*keys[:-1]).orderBy(_RANGE)) - F.col("size")
     shifts = ranges.select(*keys, (rows_before - F.col("start")).alias(name))
     shift_rows = ranges.count() if by else shuffle_partitions(df.sparkSession)
     shifted = attach(rows, shifts, keys, lookup_rows=shift_rows)
-    return shifted.withColumn(name, F.col(name) + F.col(_ROW)).drop(_RANGE, _ROW)
+    return shifted.withColumn(name, F.col(name) + F.col(_ROW)).drop(_GROUP, _RANGE, _ROW)
+
+
+def totals_before(df: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add under each new name the sum of its amount over all earlier rows along `order`.
+
+    Rows are summed within sorted ranges, as in `number_rows`. Amounts must not be null.
+    """
+    marks = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    rows = materialize(df.orderBy(*order).withColumns({**amounts, **marks}), "ranges")
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+
+    ranges = rows.groupBy(_RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    # This window sees one row per range.
+    shift = F.struct(*(before(name, Window.orderBy(_RANGE)).alias(name) for name in amounts))
+    shifts = ranges.select(_RANGE, shift.alias(_SHIFT))
+    in_range = Window.partitionBy(_RANGE).orderBy(_ROW)
+    summed = rows.withColumns({name: before(name, in_range) for name in amounts})
+    shifted = attach(summed, shifts, [_RANGE], lookup_rows=shuffle_partitions(df.sparkSession))
+    totals = {name: F.col(name) + F.col(_SHIFT)[name] for name in amounts}
+    return shifted.withColumns(totals).drop(_RANGE, _ROW, _SHIFT)
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.basics import quoted
 from tallyglass.operators.columns import union_all
-from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS, busy_tasks, shuffle_partitions
+from tallyglass.operators.sizes import fits_broadcast
+from tallyglass.settings import HOT_KEY_ROWS, busy_tasks, shuffle_partitions
 from tallyglass.workspace import materialize
 
 _SALTS = 64
@@ -62,7 +63,7 @@ class Spread:
     """The keys that pass the SQL `condition`, with the same steps as `Gathered`.
 
     `lookup_rows` is an upper bound on the rows of any table attached to these keys. Within the
-    broadcast limit such a table is broadcast; beyond it the join is salted.
+    broadcast limits such a table is broadcast; beyond them the join is salted.
     """
 
     lookup_rows: int
@@ -75,7 +76,7 @@ class Spread:
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         lookup = lookup.where(self.condition)
-        if self.lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
+        if fits_broadcast(lookup, self.lookup_rows):
             return rows.join(F.broadcast(lookup), list(on), how)
         # The salt comes from the row's content, so a task that is run again sends it the same way.
         hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
@@ -144,11 +145,11 @@ def attach(
 ) -> DataFrame:
     """Join rows to a table with one row per key, without sending a hot key to a single task.
 
-    If the caller knows `lookup_rows` and it is within the broadcast limit, the rows do not move.
+    If the caller knows `lookup_rows` and the table fits a broadcast, the rows do not move.
     Otherwise only the lookup rows of the hot keys are broadcast and the rest are shuffled.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
-        return Spread(lookup_rows).attach(rows, lookup, on, how)
+    if lookup_rows is not None and fits_broadcast(lookup, lookup_rows):
+        return rows.join(F.broadcast(lookup), list(on), how)
     return union_all(
         placement.attach(rows.where(placement.condition), lookup, on, how)
         for placement in split_by_size(rows, on)

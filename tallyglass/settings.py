@@ -26,6 +26,9 @@ HOT_KEY_ROWS = Setting("spark.tallyglass.hotKeyRows", 20_000)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.tallyglass.broadcastRows", 500_000)
 
+# The most bytes that its rows may take in memory.
+BROADCAST_BYTES = Setting("spark.tallyglass.broadcastBytes", 32 << 20)
+
 # A CSV file of no more bytes than this is never worth reading with several tasks.
 SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 16 << 20)
 
