@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Spark writes this marker last, so a folder that has it holds a finished table.
@@ -12,6 +14,8 @@ class Folder:
     """A path on the Hadoop file system that serves it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
         self._jvm = spark._jvm
         self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
@@ -45,15 +49,25 @@ class Folder:
         """Have the folder removed when the application ends. Only for folders it created."""
         self._files.deleteOnExit(self._path)
 
-    def set_aside(self, subfolder: str) -> None:
-        """Move everything in the folder into a new subfolder of it."""
-        names = self.names()
-        target = self._make_path(self._path, subfolder)
-        self._files.mkdirs(target)
-        for name in names:
-            source = self._make_path(self._path, name)
-            if not self._files.rename(source, self._make_path(target, name)):
-                raise OSError(f"cannot move {source} into {target}")
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder the path of `target`, which must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self._path} to {target._path}")
+
+    def sibling(self, purpose: str) -> "Folder":
+        """A new hidden path beside the folder, which Spark's readers pass over."""
+        path = self._files.makeQualified(self._path)
+        name = f"_{path.getName()}.{purpose}-{uuid.uuid4().hex}"
+        return Folder(self._spark, self._make_path(path.getParent(), name).toString())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._make_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def mount_point(self) -> str | None:
         """The operating system's path of the folder, or None if it is not a mounted one."""

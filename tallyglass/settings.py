@@ -4,6 +4,8 @@ Each is read from the session when a job is planned, so `--conf` or `spark.conf.
 None of them changes a result.
 """
 
+import contextlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,8 +31,8 @@ BROADCAST_ROWS = Setting("spark.tallyglass.broadcastRows", 500_000)
 # The most bytes that its rows may take in memory.
 BROADCAST_BYTES = Setting("spark.tallyglass.broadcastBytes", 32 << 20)
 
-# A CSV file of no more bytes than this is never worth reading with several tasks.
-SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 16 << 20)
+# A CSV file of up to so many bytes is read as one text, and a larger one by several tasks.
+SPLIT_FILE_BYTES = Setting("spark.tallyglass.splitFileBytes", 8 << 20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,3 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def busy_tasks(spark: SparkSession) -> int:
     """A number of tasks that is enough to keep the cluster busy."""
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+@contextlib.contextmanager
+def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for a moment."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,7 +1,5 @@
 """Parquet tables: opening, querying and writing them."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.filesystem import SUCCESS_MARKER, WITH_MARKER, Folder
@@ -13,8 +11,11 @@ WRITTEN = "written"
 SKIPPED = "skipped"
 REPLACED = "replaced"
 
-_UNFINISHED = "_unfinished-"
-_LEFT_BY_A_WRITE = ("_temporary", "part-", ".spark-staging", _UNFINISHED)
+# A write is under way, or was stopped, while its target holds this library's mark or Spark's.
+_WRITING = "_writing"
+_UNFINISHED_MARKS = {_WRITING, "_temporary"}
+_DATA_FILE = "part-"
+_HIDDEN = ("_", ".")
 
 
 class TableExistsError(FileExistsError):
@@ -38,11 +39,14 @@ def planned_outcome(spark: SparkSession, path: str, mode: str) -> str:
     """What `write_table` would do, so that a job can skip or fail before it reads anything."""
     if mode not in WRITE_MODES:
         raise ValueError(f"the write mode must be one of {WRITE_MODES}, not {mode!r}")
-    target = Folder(spark, path)
-    if not target.holds(SUCCESS_MARKER):
-        if all(name.startswith(_LEFT_BY_A_WRITE) for name in target.names()):
+    names = Folder(spark, path).names()
+    if SUCCESS_MARKER not in names:
+        if not all(name.startswith((_DATA_FILE, *_HIDDEN)) for name in names):
+            raise TableExistsError(
+                f"{path} holds other files than a table's; no mode replaces them"
+            )
+        if _UNFINISHED_MARKS.intersection(names) or all(name.startswith(_HIDDEN) for name in names):
             return WRITTEN
-        raise TableExistsError(f"{path} holds other files than a table's, which no mode replaces")
     if mode == "errorifexists":
         raise TableExistsError(f"{path} already holds a table")
     return REPLACED if mode == "overwrite" else SKIPPED
@@ -52,20 +56,23 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write `df` as unpartitioned Parquet. Returns `written`, `skipped` or `replaced`.
 
     What a stopped write left behind is no table, unlike under Spark's own modes, which would
-    skip for ever. It is kept in a hidden subfolder, and the table is written afresh.
+    skip for ever. A table is replaced only once its successor is complete. Nothing is deleted:
+    what was at `path` stays in a hidden folder beside it, `_<name>.replaced-<id>`.
 
     Raises:
         TableExistsError: The mode does not allow for what is at `path`. Nothing was changed.
     """
     outcome = planned_outcome(df.sparkSession, path, mode)
-    writer = df.write.options(**WITH_MARKER)
-    if outcome == REPLACED:
-        writer.mode("overwrite").parquet(path)
-    elif outcome == WRITTEN:
-        target = Folder(df.sparkSession, path)
-        if target.names():
-            target.set_aside(f"{_UNFINISHED}{uuid.uuid4().hex}")
-        writer.mode("append").parquet(path)
+    if outcome == SKIPPED:
+        return outcome
+    target = Folder(df.sparkSession, path)
+    if outcome == WRITTEN and not _UNFINISHED_MARKS.intersection(target.names()):
+        _write_marked(df, path)
+        return outcome
+    staged = target.sibling("staged")
+    _write_marked(df, staged.path)
+    target.move_to(target.sibling(REPLACED))
+    staged.move_to(target)
     return outcome
 
 
@@ -80,3 +87,10 @@ def store_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def store_by_key(df: DataFrame, path: str, key: str, mode: str = "errorifexists") -> DataFrame:
     """Like `store_table`, with each file sorted by `key`, so that a lookup reads few pages."""
     return store_table(df.sortWithinPartitions(key), path, mode)
+
+
+def _write_marked(df: DataFrame, path: str) -> None:
+    mark = Folder(df.sparkSession, f"{path}/{_WRITING}")
+    mark.create()
+    df.write.options(**WITH_MARKER).mode("append").parquet(path)
+    mark.remove()
