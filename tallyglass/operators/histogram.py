@@ -193,10 +193,10 @@ def place_on_axes(
 ) -> DataFrame:
     """A row per cell, with `ordinal`, `number`, its row's `weights` and its column's axis.
 
-    `axes` has at most one row per column.
+    `axes` has at most one row per column, with a few numbers and the name of a type class.
     """
     numbers = df.select(F.inline(F.array(*map(_numbered_cell, fields))), *weights)
-    return Spread(len(fields)).attach(numbers, axes, ["ordinal"])
+    return Spread(len(fields), row_bytes=256).attach(numbers, axes, ["ordinal"])
 
 
 def count_bins(

@@ -63,11 +63,17 @@ class Spread:
     """The keys that pass the SQL `condition`, with the same steps as `Gathered`.
 
     `lookup_rows` is an upper bound on the rows of any table attached to these keys. Within the
-    broadcast limits such a table is broadcast; beyond them the join is salted.
+    broadcast limits such a table is broadcast; beyond them the join is salted. Rows of varying
+    width are measured, unless `row_bytes` bounds them.
+
+    `stages_rows` can be turned off for rows that come straight from storage or from one shuffle,
+    which Spark then reads twice without computing it again.
     """
 
     lookup_rows: int
     condition: str = "true"
+    stages_rows: bool = True
+    row_bytes: int | None = None
 
     def place(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.condition)
@@ -76,7 +82,7 @@ class Spread:
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         lookup = lookup.where(self.condition)
-        if fits_broadcast(lookup, self.lookup_rows):
+        if fits_broadcast(lookup, self.lookup_rows, self.row_bytes):
             return rows.join(F.broadcast(lookup), list(on), how)
         # The salt comes from the row's content, so a task that is run again sends it the same way.
         hashable = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
@@ -87,8 +93,8 @@ class Spread:
     def annotate(
         self, rows: DataFrame, on: Sequence[str], aggregates: Mapping[str, Column]
     ) -> DataFrame:
-        """The rows are read twice, for the aggregates and to receive them, so they are stored."""
-        rows = materialize(rows, "annotated")
+        """The rows are read twice, for the aggregates and to receive them."""
+        rows = materialize(rows, "annotated") if self.stages_rows else rows
         totals = rows.groupBy(*on).agg(*(value.alias(name) for name, value in aggregates.items()))
         return self.attach(rows, totals, on)
 

@@ -12,20 +12,22 @@ _SLOT_BYTES = 8
 _VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
-def fits_broadcast(df: DataFrame, most_rows: int | None = None) -> bool:
+def fits_broadcast(
+    df: DataFrame, most_rows: int | None = None, row_bytes: int | None = None
+) -> bool:
     """Whether a table is within the broadcast limits, in rows and in bytes.
 
-    A known bound on the rows settles it for rows of a fixed width. Anything else is measured,
-    which computes the table once.
+    A known bound on the rows settles it if they have a fixed width, or at most `row_bytes`.
+    Anything else is measured, which computes the table once.
     """
     spark = df.sparkSession
     if most_rows is not None and most_rows > BROADCAST_ROWS.get(spark):
         return False
-    width = _fixed_bytes(df.schema)
+    width = row_bytes or _fixed_bytes(df.schema)
     if most_rows is not None and width is not None:
         return most_rows * width <= BROADCAST_BYTES.get(spark)
-    row_bytes = sum((_bytes(named(field.name), field.dataType) for field in df.schema), _SLOT_BYTES)
-    rows, total = df.agg(F.count("*"), F.sum(row_bytes)).first()
+    measured = sum((_bytes(named(field.name), field.dataType) for field in df.schema), _SLOT_BYTES)
+    rows, total = df.agg(F.count("*"), F.sum(measured)).first()
     return rows <= BROADCAST_ROWS.get(spark) and (total or 0) <= BROADCAST_BYTES.get(spark)
 
 

@@ -1,18 +1,15 @@
 """The exact profile of a growing table, kept up without reading earlier loads again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.charts import PROFILE_SCHEMA, chart, graph_type
-from tallyglass.operators.columns import choose, column_name, union_all
+from tallyglass.operators.charts import PROFILE_SCHEMA, chart, summarize
+from tallyglass.operators.columns import choose, column_name
 from tallyglass.operators.placement import Spread, sum_counts
 from tallyglass.operators.tally import tally_table
 from tallyglass.rules import DEFAULT_RULES, ChartRules
 from tallyglass.sources.commits import Commit, CommitLog
 
-_COLUMN = ("ordinal", "column_name", "data_type")
 _STATE = """
     ordinal int, column_name string, data_type string, label string, number double, cnt bigint
 """
@@ -20,63 +17,49 @@ _TAG_PREFIX = "load-"
 
 
 class IncrementalProfile:
-    """Stores the tally of each load, and after each load the profile of all rows so far.
+    """Keeps one tally of all rows so far, and the profile that it gave after each load.
 
-    A load adds its rows to the previous profile, and those of its values that no earlier tally
-    has. The state is only appended to. All loads must have the same columns.
+    A load is tallied and merged into the stored tally. All loads must have the same columns.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: ChartRules = DEFAULT_RULES):
-        self._tallies = CommitLog(spark, f"{path}/tallies", _STATE)
+        self._tally = CommitLog(spark, f"{path}/tally", _STATE)
         self._profiles = CommitLog(spark, f"{path}/profiles", f"load_no int, {PROFILE_SCHEMA}")
         self._rules = rules
 
     def merge(self, load_no: int, rows: DataFrame) -> None:
         """Merge a load. Repeating a `load_no`, whether it finished or not, counts it once."""
-        tally = tally_table(rows, choose(rows, None), rules=self._rules)
-        self._tallies.add(tally.select("*", column_name(rows)), f"{_TAG_PREFIX}{load_no}")
-        loads = self._tallies.commits()
-        published = {commit.tag for commit in self._profiles.commits()}
-        for place, load in enumerate(loads):
-            if load.tag not in published:
-                self._profiles.add(self._profile_after(load, loads[:place]), load.tag)
+        self._publish()
+        own = tally_table(rows, choose(rows, None), rules=self._rules)
+        merged = sum_counts(own.select("*", column_name(rows)).unionByName(self._tally.read()))
+        self._tally.replace(merged, f"{_TAG_PREFIX}{load_no}")
+        self._publish()
 
     def current(self) -> DataFrame:
         """The profile after the latest load."""
-        return self._profiles.read(self._profiles.commits()[-1:]).drop("load_no")
+        latest = map(_load_no, self._tally.live_commits())
+        return self.history().where(F.col("load_no").isin(*latest)).drop("load_no")
 
     def history(self) -> DataFrame:
         """The profile after each load, by `load_no`."""
         return self._profiles.read()
 
     def charts(self) -> DataFrame:
-        """The result of `chart_columns` for all rows so far, from the stored tallies alone."""
-        columns = Spread(lookup_rows=self.current().count())
-        return chart(sum_counts(self._tallies.read()), ["ordinal"], columns, self._rules)
+        """The result of `chart_columns` for all rows so far, from the stored tally alone."""
+        columns = Spread(self.current().count(), stages_rows=False)
+        return chart(self._tally.read(), ["ordinal"], columns, self._rules)
+
+    def _publish(self) -> None:
+        """Store the profile of the tally as it is, unless that has been done."""
+        for load in self._tally.live_commits():
+            if not self._profiles.has(load.tag):
+                self._profiles.add(self._profile_after(load), load.tag)
+                self._profiles.merge_recent()
+
+    def _profile_after(self, load: Commit) -> DataFrame:
+        profile = summarize(self._tally.read([load]), ["ordinal", "column_name"], self._rules)
+        return profile.withColumn("load_no", F.lit(_load_no(load)))
+
 
-    def _profile_after(self, load: Commit, earlier: Sequence[Commit]) -> DataFrame:
-        value = F.struct(*_COLUMN, "label").alias("value")
-        tally = self._tallies.read([load])
-        # With the load on the right, Spark broadcasts a small one and leaves the state in place.
-        seen_before = (
-            self._tallies.read(earlier)
-            .where("cnt > 0")
-            .select(value)
-            .join(tally.where("cnt > 0").select(value), "value", "left_semi")
-            .distinct()
-        )
-        changes = [
-            self.current().select(*_COLUMN, "row_count", "distinct_count"),
-            tally.selectExpr(*_COLUMN, "cnt AS row_count", "least(cnt, 1) AS distinct_count"),
-            seen_before.select("value.*").selectExpr(
-                *_COLUMN, "0 AS row_count", "-1 AS distinct_count"
-            ),
-        ]
-        sums = (F.sum(name).alias(name) for name in ("row_count", "distinct_count"))
-        load_no = F.lit(int(load.tag.removeprefix(_TAG_PREFIX)))
-        return (
-            union_all(changes)
-            .groupBy(*_COLUMN)
-            .agg(*sums)
-            .withColumns({"load_no": load_no, "graph_type": graph_type(self._rules)})
-        )
+def _load_no(load: Commit) -> int:
+    return int(load.tag.removeprefix(_TAG_PREFIX))

@@ -7,7 +7,7 @@ from tallyglass.functions.axes import bin_label, fitted_axis
 from tallyglass.functions.basics import named
 from tallyglass.functions.values import as_number, finite
 from tallyglass.operators.histogram import count_bins, fill_empty_bins, measurable
-from tallyglass.operators.placement import Spread, sum_counts
+from tallyglass.operators.placement import sum_counts
 from tallyglass.rules import DATE, DEFAULT_RULES, NUMBER, ChartRules
 from tallyglass.sources.commits import CommitLog
 from tallyglass.streaming.copies import without_copies
@@ -23,9 +23,9 @@ _BINS = """
 class HistogramJob(StreamJob):
     """Keeps the histogram of a number or date column current. Rows with one `key` count once.
 
-    The value counts of every batch are stored. A batch that stays within the known extremes is
-    added to the published bins. Only one that widens the range, which grows ever rarer, has all
-    stored counts binned again.
+    The value counts of the batches are stored, and merged from time to time. A batch is added to
+    the published bins. Only one that moves their edges, which grows ever rarer, has all stored
+    counts binned again.
     """
 
     def __init__(
@@ -62,16 +62,18 @@ class HistogramJob(StreamJob):
             .groupBy("data_type")
             .agg(F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
         )
-        if bounds.first() != before.select(*_BOUNDS).first():
+        axis, edges = fitted_axis(self._rules), ["axis.lo", "axis.width"]
+        axes = bounds.withColumn("axis", axis)
+        if axes.select(edges).first() != before.withColumn("axis", axis).select(edges).first():
             values, before = self._values.read(), before.limit(0)
 
-        axis = fitted_axis(self._rules)
-        axes = bounds.withColumn("axis", axis)
-        placed = Spread(lookup_rows=1).attach(values, axes, ["data_type"])
-        kept = before.withColumn("axis", axis).drop("label")
+        # There is one axis at most.
+        placed = values.join(F.broadcast(axes), "data_type")
+        kept = before.select("data_type", "position", "cnt").join(F.broadcast(axes), "data_type")
         bins = fill_empty_bins(sum_counts(count_bins(placed, _BOUNDS).unionByName(kept)), _BOUNDS)
         label = bin_label(F.col("position"))
         self.published.replace(bins.withColumn("label", label), tag)
+        self._values.merge_recent(sum_counts)
 
     def result(self) -> DataFrame:
         return self.published.read().select("position", "label", "cnt")

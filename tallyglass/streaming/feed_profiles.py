@@ -45,6 +45,7 @@ class _ValueCountJob(StreamJob):
     """
 
     output_mode = "update"
+    needs_rising_time = True
 
     def __init__(
         self,

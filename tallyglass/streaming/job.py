@@ -1,13 +1,14 @@
 """What all standing jobs share: saved progress, and publishing each batch exactly once."""
 
-import contextlib
+import json
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.settings import busy_tasks
+from tallyglass.filesystem import Folder
+from tallyglass.settings import applied, busy_tasks
 from tallyglass.sources.commits import CommitLog, KeyedTable
 from tallyglass.workspace import scratch_scope
 
@@ -23,6 +24,10 @@ _STATE_DEFAULTS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class ClockError(RuntimeError):
+    """A batch would not be later than the one before it, and the job depends on that."""
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its published result under one `path`.
 
@@ -31,6 +36,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the job tells new values from known ones by the time of the batch that brought them.
+    needs_rising_time = False
 
     def __init__(self, spark: SparkSession, path: str, published: CommitLog | KeyedTable):
         self.spark = spark
@@ -44,7 +51,14 @@ class StreamJob(ABC):
 
         The first start fixes the number of `state_partitions`, by default the session's shuffle
         partitions. Each of them is saved in every batch, so a small feed should have few.
+
+        Raises:
+            ClockError: This machine's clock is behind the last batch. Start again once it is not.
         """
+        if self.needs_rising_time:
+            begun = [int(name) for name in self._offsets().names() if name.isdigit()]
+            if begun and self._batch_millis(max(begun)) >= time.time() * 1000:
+                raise ClockError(f"the clock is behind the last batch of {self.path}")
         session = stream.sparkSession
         settings = {key: session.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if state_partitions is not None:
@@ -55,13 +69,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/progress")
             .foreachBatch(self._take)
         )
-        with _applied(session, settings):
+        # A streaming query keeps the settings that it starts with.
+        with applied(session, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the job last ran, then stop."""
         # By default, a backlog of files is looked up with a task for each of them.
-        with _applied(stream.sparkSession, {_LISTING_TASKS: str(busy_tasks(self.spark))}):
+        with applied(stream.sparkSession, {_LISTING_TASKS: str(busy_tasks(self.spark))}):
             self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,6 +98,10 @@ class StreamJob(ABC):
         return log.read([log.add(from_batch, tag)])
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if self.needs_rising_time and batch_id:
+            if self._batch_millis(batch_id) <= self._batch_millis(batch_id - 1):
+                entry = f"{self._offsets().path}/{batch_id}"
+                raise ClockError(f"the clock went back; to plan the batch anew, set {entry} aside")
         tag = f"batch-{batch_id}"
         if self.published.has(tag):
             _drain(batch)
@@ -90,23 +109,15 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.publish(batch, tag)
 
+    def _offsets(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/progress/offsets")
+
+    def _batch_millis(self, batch_id: int) -> int:
+        """The time that Spark fixed for a batch, from the second line of its entry."""
+        entry = self._offsets().read_text(str(batch_id))
+        return json.loads(entry.splitlines()[1])["batchTimestampMs"]
+
 
 def _drain(replayed: DataFrame) -> None:
     """Stateful operators save a batch's state only when its output is read."""
     replayed.write.save(format="noop", mode="append")
-
-
-@contextlib.contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A streaming query keeps those that it starts with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

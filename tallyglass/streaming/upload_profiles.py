@@ -43,6 +43,7 @@ class UploadProfileJob(StreamJob):
     """
 
     output_mode = "update"
+    needs_rising_time = True
 
     def __init__(self, spark: SparkSession, path: str, rules: ChartRules = DEFAULT_RULES):
         schema = f"job_id bigint, {PROFILE_SCHEMA}"

@@ -15,15 +15,45 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import column, table
 
 
-def test_what_a_stopped_write_left_is_no_table_and_is_not_removed(spark, tmp_path):
-    write_table(column(spark, "int", [1]), str(tmp_path))
-    (tmp_path / "_SUCCESS").unlink()
-    left_behind = {path.name for path in tmp_path.glob("part-*")}
+def failing_rows(spark):
+    return spark.range(1).selectExpr("int(raise_error('stopped midway')) AS x")
 
-    assert write_table(column(spark, "int", [2]), str(tmp_path), "ignore") == "written"
 
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [(2,)]
-    assert {path.name for path in tmp_path.glob("_unfinished-*/part-*")} == left_behind
+@pytest.mark.parametrize("mark", ["_writing", "_temporary"])
+def test_what_a_stopped_write_left_is_no_table_and_is_not_removed(spark, tmp_path, mark):
+    target = tmp_path / "table"
+    write_table(column(spark, "int", [1]), str(target))
+    (target / "_SUCCESS").unlink()
+    (target / mark).mkdir()
+    left_behind = {path.name for path in target.glob("part-*")}
+
+    assert write_table(column(spark, "int", [2]), str(target), "ignore") == "written"
+
+    assert rows_of(spark.read.parquet(str(target))) == [(2,)]
+    assert {path.name for path in tmp_path.glob("_table.replaced-*/part-*")} == left_behind
+
+
+def test_a_failed_write_leaves_what_was_there_before(spark, tmp_path):
+    target = str(tmp_path / "table")
+    with pytest.raises(Exception, match="stopped midway"):
+        write_table(failing_rows(spark), target)
+    assert write_table(column(spark, "int", [1]), target) == "written"
+    with pytest.raises(Exception, match="stopped midway"):
+        write_table(failing_rows(spark), target, "overwrite")
+    assert rows_of(spark.read.parquet(target)) == [(1,)]
+
+    write_table(spark.read.parquet(target).selectExpr("x + 1 AS x"), target, "overwrite")
+    assert rows_of(spark.read.parquet(target)) == [(2,)]
+
+
+def test_a_finished_table_needs_no_marker(spark, tmp_path):
+    target = str(tmp_path / "table")
+    writer = column(spark, "int", [1]).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+    with pytest.raises(TableExistsError):
+        write_table(column(spark, "int", [2]), target)
+    assert write_table(column(spark, "int", [2]), target, "ignore") == "skipped"
+    assert rows_of(spark.read.parquet(target)) == [(1,)]
 
 
 @pytest.mark.parametrize("mode", ["errorifexists", "ignore", "overwrite"])
@@ -51,7 +81,7 @@ def test_commits_count_once_and_only_when_finished(spark, tmp_path):
     log.add(column(spark, "int", [1]), "first")
     log.add(column(spark, "int", [99]), "first")
     with pytest.raises(Exception, match="stopped midway"):
-        log.add(spark.range(1).selectExpr("int(raise_error('stopped midway')) AS x"), "second")
+        log.add(failing_rows(spark), "second")
     assert not log.has("second")
     log.add(column(spark, "int", [2]), "second")
     assert rows_of(CommitLog(spark, str(tmp_path), "x int").read(), "x") == [(1,), (2,)]
@@ -59,6 +89,18 @@ def test_commits_count_once_and_only_when_finished(spark, tmp_path):
         log.add(column(spark, "int", [3]), "../outside")
 
 
+@pytest.mark.parametrize("replace", [False, True], ids=["additions", "snapshots"])
+def test_a_long_history_keeps_few_folders_and_all_its_tags(spark, tmp_path, monkeypatch, replace):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+    log = CommitLog(spark, str(tmp_path), "x int")
+    for batch in range(12):
+        (log.replace if replace else log.add)(column(spark, "int", [batch]), f"batch-{batch}")
+        log.merge_recent()
+        assert len(log.live_commits()) <= 2 and len(list(tmp_path.iterdir())) <= 7
+    log.add(column(spark, "int", [99]), "batch-0")
+    assert [x for (x,) in rows_of(log.read(), "x")] == ([11] if replace else list(range(12)))
+
+
 def test_an_upsert_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
     schema = "key string, value int"

@@ -13,6 +13,7 @@ from tallyglass.plans.upload_profiles import profile_uploads
 from tallyglass.streaming.csv_ingest import CsvIngestJob
 from tallyglass.streaming.feed_histogram import HistogramJob
 from tallyglass.streaming.feed_profiles import DailyProfileJob, ProfileJob, TopValuesJob
+from tallyglass.streaming.job import ClockError
 from tallyglass.streaming.upload_profiles import UploadProfileJob
 from tallyglass.streaming.upload_progress import UploadProgressJob
 from tests.comparing import assert_same_rows, rows_of
@@ -161,3 +162,37 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert state.customMetrics["numDroppedDuplicateRows"] < 100
     assert sum(row.cnt for row in job.result().collect()) == 100
     assert spark.conf.getAll == settings
+
+
+def test_a_new_extreme_within_the_same_bins_reads_no_earlier_values(spark, tmp_path):
+    job = HistogramJob(spark, str(tmp_path / "job"), "id", "amount")
+    inbox = str(tmp_path / "inbox")
+    rereads = []
+    for rows in ([(1, "a", 2.0), (2, "a", 5.0)], [(3, "a", 9.0)]):
+        table(spark, FEED, rows).write.mode("append").parquet(inbox)
+        with patch.object(job._values, "read", wraps=job._values.read) as read:
+            job.catch_up(spark.readStream.schema(FEED).parquet(inbox))
+        rereads.append(sum(not call.args for call in read.call_args_list))
+    assert rereads == [1, 0]
+    assert rows_of(job.result().where("cnt > 0"), "position") == [
+        (n, f"{n}.0", 1) for n in (2, 5, 9)
+    ]
+
+
+def test_a_batch_that_is_not_later_than_the_last_is_refused(spark, tmp_path):
+    job = ProfileJob(spark, str(tmp_path / "job"), "id")
+    inbox = str(tmp_path / "inbox")
+    table(spark, FEED, FEED_BATCHES[0]).write.parquet(inbox)
+    stream = spark.readStream.schema(FEED).parquet(inbox)
+    job.catch_up(stream)
+    published = job.result().collect()
+    table(spark, FEED, FEED_BATCHES[1]).write.mode("append").parquet(inbox)
+
+    with patch.object(job, "_batch_millis", return_value=2**62), pytest.raises(ClockError):
+        job.catch_up(stream)
+    with (
+        patch.object(job, "_batch_millis", return_value=0),
+        pytest.raises(StreamingQueryException, match="ClockError"),
+    ):
+        job.catch_up(stream)
+    assert_same_rows(job.result().collect(), published)
