@@ -1,17 +1,30 @@
-"""Fields of CSV records that are rows of a table.
+"""The one grammar by which all CSV text is cut into records and fields.
 
-`from_csv` needs one schema for all rows and hides broken quoting. Here every record has its own
-number of fields, and a broken one can be told from a sound one. The patterns are possessive, so
-they need neither backtracking nor stack, however long a record is.
+Spark's CSV reader needs one schema for all rows, hides broken quoting and cannot split a file whose
+fields span lines. Here every record has its own number of fields, and any text has one defined
+reading. The patterns are possessive, so they need neither backtracking nor stack, however long a
+record is.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyglass.functions.basics import built_once
+
 BACKSLASH = "\\"
 QUOTE = '"'
+EITHER_ESCAPE = BACKSLASH + QUOTE
+
+# What may end a line, as patterns.
+LINE_FEED = r"\n"
+LINE_FEED_OR_CRLF = r"\r?\n"
+ANY_LINE_END = r"[\r\n]"
+
+# The separators in common use, most usual first, and what they are called.
+SEPARATOR_NAMES = {",": "comma", ";": "semicolon", "\t": "tab", "|": "bar"}
 
 
 @dataclass(frozen=True)
@@ -20,35 +33,61 @@ class Dialect:
 
     Attributes:
         separator: The character between fields.
-        escape: What stands before a quote inside a quoted field: a backslash or another quote.
+        escape: What stands before a quote inside a quoted field: a backslash, another quote, or
+            with `EITHER_ESCAPE` any of the two.
         quotes_anywhere: Whether every quote opens or closes a quoted stretch. Otherwise quotes
             matter only in a field that starts with one. It needs doubled quotes.
+        line_end: What ends a record outside quotes: `LINE_FEED`, `LINE_FEED_OR_CRLF`, or
+            `ANY_LINE_END`, where a carriage return does so on its own too.
     """
 
     separator: str = ","
     escape: str = BACKSLASH
     quotes_anywhere: bool = False
+    line_end: str = LINE_FEED_OR_CRLF
 
     def __post_init__(self):
         if len(self.separator) != 1 or self.separator in '"\\\r\n':
             raise ValueError(f"{self.separator!r} cannot separate fields")
-        if self.escape not in (BACKSLASH, QUOTE):
-            raise ValueError("the escape must be a backslash or a double quote")
+        if self.escape not in (BACKSLASH, QUOTE, EITHER_ESCAPE):
+            raise ValueError("the escape must be a backslash, a double quote or both")
         if self.quotes_anywhere and self.escape != QUOTE:
             raise ValueError("quotes can count anywhere only if they are escaped by doubling")
+        if self.line_end not in (LINE_FEED, LINE_FEED_OR_CRLF, ANY_LINE_END):
+            raise ValueError(f"{self.line_end!r} is none of the known line ends")
 
     @property
     def separator_pattern(self) -> str:
         return self.separator if self.separator.isalnum() else BACKSLASH + self.separator
 
     @property
-    def open_quote_pattern(self) -> str:
-        """An opening quote and all that follows it, short of the closing one."""
-        return '"(?:[^"]++|"")*+' if self.escape == QUOTE else r'"(?:[^"\\]++|\\.?)*+'
+    def quoted_pattern(self) -> str:
+        """All that follows an opening quote, short of the closing one."""
+        if self.escape == QUOTE:
+            return '(?:[^"]++|"")*+'
+        return r'(?:[^"\\]++|\\.?|"")*+' if QUOTE in self.escape else r'(?:[^"\\]++|\\.?)*+'
+
+    def applied(self, expression: Callable[["Dialect"], Column]) -> Column:
+        return expression(self)
+
+
+@dataclass(frozen=True)
+class DialectPerRow:
+    """Several dialects, of which the column `separator` names the one that a row is written in."""
+
+    dialects: tuple[Dialect, ...]
+
+    def applied(self, expression: Callable[[Dialect], Column]) -> Column:
+        """A branch per dialect, so that each of them has constant patterns."""
+        first, *others = self.dialects
+        chosen = F.when(F.col("separator") == first.separator, expression(first))
+        for dialect in others:
+            chosen = chosen.when(F.col("separator") == dialect.separator, expression(dialect))
+        return chosen
 
 
 DEFAULT_DIALECT = Dialect()
-PAIRED_QUOTES = Dialect(escape=QUOTE, quotes_anywhere=True)
+PAIRED_QUOTES = Dialect(escape=QUOTE, quotes_anywhere=True, line_end=LINE_FEED)
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -58,50 +97,89 @@ def without_byte_order_mark(text: Column) -> Column:
 def is_sound(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     """Whether every field of a record is either bare or wholly in quotes."""
     separator = dialect.separator_pattern
-    field = rf'(?:{dialect.open_quote_pattern}"|(?!")[^{separator}\r\n]*+)'
+    field = rf'(?:"{dialect.quoted_pattern}"|(?!")[^{separator}\r\n]*+)'
     all_bare = ~(record.contains(QUOTE) | record.contains("\n") | record.contains("\r"))
     return all_bare | record.rlike(rf"(?s)\A{field}(?:{separator}{field})*+\z")
 
 
+def split_records(text: Column, dialect: Dialect) -> Column:
+    """The array of the records in a text, without line ends and empty lines.
+
+    A quote that never closes takes the rest of the text.
+    """
+    return F.regexp_extract_all(text, F.lit(_record_pattern(dialect)), 0)
+
+
 def split_fields(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     """The array of a record's fields, still in their quotes."""
-    quote_aware = _match_fields(record, _field_pattern(dialect), dialect)
+    quote_aware = _match_fields(record, _field_pattern(dialect, ends_with_line=False), dialect)
     plain = F.split(record, dialect.separator_pattern)
     return F.when(record.contains(QUOTE), quote_aware).otherwise(plain)
 
 
 def unquote(field: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
-    """The text of a field. An empty field is null, quoted or not."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    escaped = '"(")' if dialect.escape == QUOTE else r'\\(["\\])'
-    in_quotes = field.startswith(QUOTE) & field.endswith(QUOTE) & (field != QUOTE)
-    text = F.when(in_quotes, F.regexp_replace(inner, escaped, "$1")).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    """The text of a field. An empty field is null, quoted or not.
+
+    A field that goes on after its closing quote stays as it is written.
+    """
+    if dialect.quotes_anywhere:
+        inner, empty = F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), ["", '""']
+    else:
+        inner = F.regexp_extract(field, rf'(?s)\A"({dialect.quoted_pattern})"?\z', 1)
+        empty = ["", '"', '""']
+    escapes = {BACKSLASH: r'\\(["\\])', QUOTE: '"(")', EITHER_ESCAPE: r'[\\"](["\\])'}
+    unescaped = F.regexp_replace(inner, escapes[dialect.escape], "$1")
+    text = F.when(field.startswith(QUOTE) & (inner != ""), unescaped).otherwise(field)
+    return F.when(~field.isin(empty), text)
 
 
 def unquote_all(fields: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     return F.transform(fields, lambda field: unquote(field, dialect))
 
 
+@built_once
+def record_cells(dialect: Dialect | DialectPerRow) -> Column:
+    """The array of the cells in the column `record_text`."""
+    return dialect.applied(lambda own: unquote_all(split_fields(F.col("record_text"), own), own))
+
+
+def as_record(cells: Column) -> Column:
+    """An array of cells as a sound record of the default dialect, which is never empty."""
+
+    def written(cell: Column) -> Column:
+        in_quotes = F.concat(F.lit(QUOTE), F.regexp_replace(cell, r'["\\]', r"\\$0"), F.lit(QUOTE))
+        return F.when(cell.rlike(r'[",\r\n\ufeff]'), in_quotes).otherwise(cell)
+
+    joined = F.array_join(F.transform(cells, written), ",", "")
+    return F.regexp_replace(joined, r"\A\z", '""')
+
+
 def fit_to_width(fields: Column, width: Column) -> Column:
     """An array of fields padded with nulls, or cut, to `width`."""
     padded = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width))
     return F.when(F.size(fields) == width, fields).otherwise(F.slice(padded, 1, width))
 
 
-def ends_in_quotes(line: Column, dialect: Dialect) -> tuple[Column, Column]:
-    """Whether a line ends inside quotes: if it starts outside them, and if it starts inside."""
+def ends_in_quotes(line: Column, starts_inside: bool, dialect: Dialect) -> Column:
+    """Whether the text between two line feeds ends inside quotes, given how it starts."""
     if dialect.quotes_anywhere:
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
-        odd = quotes % 2 == 1
-        return odd, ~odd
-    closed_fields = f"(?:{_field_pattern(dialect)}{dialect.separator_pattern})*+"
-    left_open = rf"(?s)\A{closed_fields}{dialect.open_quote_pattern}\z"
-    has_quote = line.contains(QUOTE)
-    return (
-        has_quote & line.rlike(left_open),
-        ~has_quote | F.concat(F.lit(QUOTE), line).rlike(left_open),
-    )
+        return quotes % 2 != int(starts_inside)
+    field_end = f"(?:{dialect.separator_pattern}|{dialect.line_end})"
+    closed_fields = f"(?:{_field_pattern(dialect)}{field_end})*+"
+    left_open = rf'(?s)\A{closed_fields}"{dialect.quoted_pattern}\z'
+    if starts_inside:
+        return ~line.contains(QUOTE) | F.concat(F.lit(QUOTE), line).rlike(left_open)
+    return line.contains(QUOTE) & line.rlike(left_open)
+
+
+def records_begun(line: Column, starts_inside: bool, dialect: Dialect) -> Column:
+    """How many records begin in the text between two line feeds, given how it starts."""
+    if dialect.line_end == ANY_LINE_END:
+        text = F.concat(F.lit(QUOTE), line) if starts_inside else line
+        return F.regexp_count(text, F.lit(_record_pattern(dialect))) - int(starts_inside)
+    empty = ["", "\r"] if dialect.line_end == LINE_FEED_OR_CRLF else [""]
+    return F.lit(0) if starts_inside else (~line.isin(empty)).cast("int")
 
 
 def salvage_cells(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
@@ -128,11 +206,17 @@ def salvage_cells(record: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     return F.transform(fields, text)
 
 
-def _field_pattern(dialect: Dialect) -> str:
-    separator = dialect.separator_pattern
+def _record_pattern(dialect: Dialect) -> str:
+    field = _field_pattern(dialect)
+    return rf"(?s)(?!{dialect.line_end}|\z){field}(?:{dialect.separator_pattern}{field})*+"
+
+
+def _field_pattern(dialect: Dialect, ends_with_line: bool = True) -> str:
+    stops = dialect.separator_pattern + QUOTE * dialect.quotes_anywhere
+    bare = rf"[^{stops}\r\n]++|(?!{dialect.line_end})\r" if ends_with_line else f"[^{stops}]++"
     if dialect.quotes_anywhere:
-        return f'(?:[^"{separator}]++|"[^"]*+"?)*+'
-    return f'(?:{dialect.open_quote_pattern}"|(?!"))[^{separator}]*+'
+        return f'(?:{bare}|"[^"]*+"?)*+'
+    return f'(?:"{dialect.quoted_pattern}"?+)?+(?:{bare})*+'
 
 
 def _match_fields(record: Column, field: str, dialect: Dialect) -> Column:

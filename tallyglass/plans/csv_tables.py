@@ -26,9 +26,10 @@ from tallyglass.operators.preview import preview_page
 from tallyglass.operators.profile import chart_columns
 from tallyglass.plans.report import table_report
 from tallyglass.rules import DEFAULT_RULES, PAGE_SIZE, ChartRules
-from tallyglass.sources.csv_files import CsvFiles, NoCsvDataError, cell_names, with_cells
+from tallyglass.sources.csv_files import CsvFiles, cell_names, with_cells
 from tallyglass.sources.csv_lines import assemble_records, cut_into_blocks
 from tallyglass.sources.parquet import SKIPPED, planned_outcome, store_table
+from tallyglass.sources.text_files import NoCsvDataError
 from tallyglass.workspace import materialize, scratch_scope
 
 # Where a stored row came from. No cleaned name has two underscores in a row, so none can clash.
@@ -54,7 +55,9 @@ class CsvProfile:
 
     def preview(self, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
         """A page of display text, in the order of the files and of the rows within them."""
-        return preview_page(self.stored, [SOURCE_FILE, SOURCE_ROW], page, size, self.table.columns)
+        # No row can be earlier in the table than it is in its own file.
+        early = self.stored.where(F.col(SOURCE_ROW) <= (page + 1) * size)
+        return preview_page(early, [SOURCE_FILE, SOURCE_ROW], page, size, self.table.columns)
 
     def report(self) -> DataFrame:
         """One row with the lists `graphs` and `data`."""
@@ -93,10 +96,14 @@ def with_inferred_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_typed(files: CsvFiles) -> DataFrame:
-    """The files as one table with inferred types and safe names, then each row's source."""
+    """The files as one table with inferred types and safe names, then each row's source.
+
+    Inference reads the cells once before they are cast, so they are staged and parsed only once.
+    """
     names = safe_names(files.spark, files.header())
     records = files.records(len(names)).select(*cell_names(len(names)), "file", "row_num")
-    return with_inferred_types(records.toDF(*names, SOURCE_FILE, SOURCE_ROW), names)
+    cells = materialize(records, "cells").toDF(*names, SOURCE_FILE, SOURCE_ROW)
+    return with_inferred_types(cells, names)
 
 
 def csv_to_parquet(files: CsvFiles, target: str, mode: str = "ignore") -> DataFrame:
@@ -165,7 +172,8 @@ def lines_to_parquet(
     if planned_outcome(spark, target, mode) == SKIPPED:
         return spark.read.parquet(target)
     place = ["row_num", "first_line", "line_count"]
-    records = assemble_records(cut_into_blocks(lines), dialect)
+    blocks, block_count = cut_into_blocks(lines)
+    records = assemble_records(blocks, dialect, block_count)
     if names is None:
         records = materialize(records, "records")
         fields = split_fields(without_byte_order_mark(F.col("record_text")), dialect)

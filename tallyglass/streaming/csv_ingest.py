@@ -1,5 +1,7 @@
 """Appending CSV files to a typed Parquet table as they arrive."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,13 +9,18 @@ from pyspark.sql import types as T
 from tallyglass.plans.csv_tables import SOURCE_FILE, SOURCE_ROW, declared_values
 from tallyglass.sources.commits import CommitLog
 from tallyglass.sources.csv_files import CsvFiles
+from tallyglass.sources.text_files import literal_path
 from tallyglass.streaming.job import StreamJob
 
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+
 
 class CsvIngestJob(StreamJob):
     """Watches a folder and stores each file's records once, under a declared schema.
 
     Every record is kept, with its file and row number. A cell that does not fit becomes null.
+    The stream only tells which files are new. They are read as in a batch job, so they give the
+    same rows, and a large one is spread over many tasks.
     """
 
     def __init__(self, files: CsvFiles, schema: T.StructType, path: str):
@@ -25,9 +32,16 @@ class CsvIngestJob(StreamJob):
 
     def arrivals(self) -> DataFrame:
         """The stream of the watched folder, to be passed to `start` or `catch_up`."""
-        return self._files.stream(len(self._schema))
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        return reader.load(self._files.path, "binaryFile", _FILE_ENTRY).select("path")
 
     def publish(self, batch: DataFrame, tag: str) -> None:
+        # Spark holds this list already, as it planned the batch from it.
+        paths = [literal_path(row["path"]) for row in batch.collect()]
+        if not paths:
+            return
+        files = dataclasses.replace(self._files, spark=batch.sparkSession, path=paths)
         source = F.col("file").alias(SOURCE_FILE), F.col("row_num").alias(SOURCE_ROW)
-        rows = self._files.numbered(batch).select(*declared_values(self._schema), *source)
+        rows = files.records(len(self._schema)).select(*declared_values(self._schema), *source)
         self.published.add(rows, tag)
+        self.published.merge_recent()

@@ -31,6 +31,43 @@ def parse_record(text: str) -> list[str | None] | None:
         at += 1
 
 
+def parse_file(text: str, separator: str = ",", lone_return: bool = True) -> list[list[str | None]]:
+    """The records of any text, whose quotes may be doubled or escaped, stray or unclosed."""
+    text = text.removeprefix("\ufeff")
+    line_ends = ("\n", "\r") if lone_return else ("\n", "\r\n")
+    records, cells, at = [], [], 0
+    while at < len(text) or cells:
+        if not cells and text.startswith(line_ends, at):
+            at += 1
+            continue
+        start, inner = at, ""
+        if text.startswith('"', at):
+            at += 1
+            while at < len(text) and (text[at] != '"' or text.startswith('""', at)):
+                at += text.startswith(('""', '\\"', "\\\\"), at)
+                inner += text[at]
+                at += 1
+            at += 1
+        after_quotes = at
+        while at < len(text) and not text.startswith((separator, *line_ends), at):
+            at += 1
+        cells.append((inner if at == after_quotes else text[start:at]) or None)
+        if text.startswith(separator, at):
+            at += 1
+        else:
+            records.append(cells)
+            cells = []
+    return records
+
+
+def likely_separator(text: str) -> str:
+    def merit(separator: str) -> tuple[int, int]:
+        widths = [len(cells) for cells in parse_file(text, separator)]
+        return (widths.count(widths[0]), widths[0]) if widths and widths[0] > 1 else (0, 0)
+
+    return max(",;\t|", key=merit)
+
+
 def write_record(cells: list[str | None], separator: str = ",", escape: str = "\\") -> str:
     def write(cell: str | None) -> str:
         if cell is None:

@@ -1,6 +1,7 @@
 """Sessions with other settings, and tables built from a few rows."""
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ CROWDED = {
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
+    # This lets a test name a shared folder of its own.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
@@ -51,3 +54,9 @@ def records_table(spark: SparkSession, files: Mapping[int, list[str | None]]) ->
         if text is not None
     ]
     return table(spark, "job_id bigint, record_no bigint, record_text string", rows)
+
+
+def uploads_table(spark: SparkSession, *uploads: tuple[int, str, int]) -> DataFrame:
+    """Uploads given as job, file name and day of January."""
+    rows = [(job_id, name, datetime(2024, 1, day)) for job_id, name, day in uploads]
+    return table(spark, "job_id bigint, file_name string, uploaded_at timestamp_ntz", rows)
