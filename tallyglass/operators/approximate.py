@@ -6,16 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.axes import bin_edge
-from tallyglass.functions.values import as_number, finite, is_filled
+from tallyglass.functions.values import as_number, finite, groupable, is_filled
 from tallyglass.operators.charts import graph_type
-from tallyglass.operators.columns import (
-    Field,
-    choose,
-    column_name,
-    group_key,
-    union_all,
-    unpacked_group,
-)
+from tallyglass.operators.columns import Field, choose, column_name, packed_group, unpacked_group
 from tallyglass.operators.histogram import (
     column_axes,
     count_bins,
@@ -25,12 +18,16 @@ from tallyglass.operators.histogram import (
 )
 from tallyglass.operators.ordering import first_rows
 from tallyglass.operators.placement import in_few_tasks
-from tallyglass.operators.tally import cells_by_type, empty_tally, labelled_cells
+from tallyglass.operators.tally import empty_tally, labelled_cells
 from tallyglass.rules import DEFAULT_RULES, LIKELY_UNIQUE, NUMBER, ChartRules
+from tallyglass.settings import applied
+from tallyglass.sources.parquet import store_table
 
 # HyperLogLog with 2^14 registers: at most 16 KB, a standard error of 0.8%, and exact for a few.
 _SKETCH_BITS = 14
 _LIKELY_UNIQUE_PERCENT = 95
+_TASK_SKETCH_BYTES = 128 << 20
+_HASHED_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 # A frequent-items sketch of this size is off by less than 0.05% of the rows it has seen.
 _TRACKED_VALUES = 6000
@@ -47,13 +44,31 @@ def sketch_columns(
 
     Sketches can be stored, and later combined over any set of groups with `combine_sketches`.
     """
-    keys = [*group_key(by), "ordinal"]
-    sketch = distinct_sketch(F.xxhash64("value")).alias("sketch")
-    sketches = union_all(
-        cells.groupBy(*keys).agg(F.count("*").alias("row_count"), sketch)
-        for _, cells in cells_by_type(in_few_tasks(df), choose(df, columns, by), by)
+    sketches = (
+        F.struct(
+            F.lit(field.ordinal).alias("ordinal"),
+            distinct_sketch(F.xxhash64(groupable(field.value, field.data_type))).alias("sketch"),
+        )
+        for field in choose(df, columns, by)
     )
-    return sketches.select(*unpacked_group(by), "ordinal", column_name(df), "row_count", "sketch")
+    # Without groups, the sketches of all tasks meet in one.
+    groups = df.groupBy(*packed_group(by)) if by else in_few_tasks(df)
+    summaries = groups.agg(F.count("*").alias("row_count"), F.array(*sketches).alias("sketches"))
+    rows = summaries.where("row_count > 0").select("*", F.inline("sketches"))
+    return rows.select(*unpacked_group(by), "ordinal", column_name(df), "row_count", "sketch")
+
+
+def store_sketches(
+    df: DataFrame, path: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Write `sketch_columns` as a table and return it.
+
+    Left to itself, Spark sorts a task's rows once it has met 128 groups. The size of a sketch is
+    known, so here a task keeps as many groups as fit a fixed amount of memory.
+    """
+    group_bytes = len(choose(df, columns, by)) << _SKETCH_BITS
+    with applied(df.sparkSession, {_HASHED_GROUPS: str(_TASK_SKETCH_BYTES // group_bytes + 1)}):
+        return store_table(sketch_columns(df, columns, by), path)
 
 
 def distinct_sketch(hashed: Column, bits: int = _SKETCH_BITS) -> Column:

@@ -1,6 +1,6 @@
 """The smallest sets of columns that nearly identify a row."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,14 @@ from tallyglass.functions.basics import constant
 from tallyglass.functions.values import groupable
 from tallyglass.operators.approximate import distinct_sketch
 from tallyglass.operators.columns import choose, union_all
-from tallyglass.settings import busy_tasks
 from tallyglass.workspace import materialize
 
 # Keys and near misses lie within a percent of each other, so the guesses need a fine sketch.
 _SKETCH_BITS = 16
 # With more groups than this in a task, Spark sorts its rows before it sketches them.
 _SETS_PER_SKETCH_PASS = 127
-_MIN_ROWS_PER_TASK = 5_000
+# The combinations of a set fall into so many slices, by their hash.
+_SLICES = 256
 
 
 def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99) -> DataFrame:
@@ -27,6 +27,9 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
     need counting. Sketches, which shuffle no rows, guess where the border runs. Exact counts
     then settle it, and are repeated on what a wrong guess leaves open. The result is exact.
 
+    The repeats among some of a set's combinations put an exact upper bound on its count. So to
+    rule out a likely non-key, only as many are counted as should hold too many repeats.
+
     Sets are bit masks over `columns`; only one number per set is ever collected. The sketching
     doubles with every column, so the search suits up to about a dozen.
     """
@@ -35,24 +38,30 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
         *(groupable(field.value, field.data_type).alias(f"c{field.ordinal}") for field in fields)
     )
     rows = table.count()
-    # Every row is about to be repeated for many sets, so even a small table needs all cores.
-    table = table.repartition(min(busy_tasks(df.sparkSession), rows // _MIN_ROWS_PER_TASK + 1))
     needed = max(1, -(-rows * min_percent // 100))
 
     undecided = set(range(1, 2 ** len(fields)))
-    likely_keys = _likely_keys(table, undecided, needed)
+    estimates = _estimates(table, undecided)
+    likely_keys = {members for members, estimate in estimates.items() if estimate >= needed}
+    slices = {
+        members: min(2 * _SLICES * (rows - needed + 1) // (rows - estimate) + 1, _SLICES)
+        for members, estimate in estimates.items()
+        if estimate < min(needed, rows)
+    }
     keys, counted = set(), []
     while undecided:
         border = _smallest(undecided & likely_keys) | _largest(undecided - likely_keys)
-        counted.append(materialize(_exact_counts(table, border), "key-counts"))
-        passed = counted[-1].where(F.col("distinct_count") >= needed)
-        found = {row["members"] for row in passed.collect()}
+        tried = {members: slices.pop(members, _SLICES) for members in border}
+        bounds = materialize(_upper_bounds(table, tried, rows), "key-counts")
+        standing = {row["members"] for row in bounds.collect() if row["distinct_count"] >= needed}
+        found = {members for members in standing if tried[members] == _SLICES}
+        counted.append(bounds.where(F.col("members").isin(sorted(found))))
         keys |= found
         undecided = {
             members
             for members in undecided
             if not any(_within(key, members) for key in found)
-            and not any(_within(members, non_key) for non_key in border - found)
+            and not any(_within(members, non_key) for non_key in border - standing)
         }
 
     members = F.col("members")
@@ -73,7 +82,7 @@ def near_key_search(df: DataFrame, columns: Sequence[str], min_percent: int = 99
     )
 
 
-def _likely_keys(table: DataFrame, sets: Collection[int], needed: int) -> set[int]:
+def _estimates(table: DataFrame, sets: Collection[int]) -> dict[int, int]:
     """Each cell is hashed once; the hash of a set is the XOR of its members' hashes."""
     names = table.columns
     hashes = table.selectExpr(
@@ -89,12 +98,20 @@ def _likely_keys(table: DataFrame, sets: Collection[int], needed: int) -> set[in
         .agg(estimate.alias("estimate"))
         for start in range(0, len(ordered), _SETS_PER_SKETCH_PASS)
     )
-    return {row["members"] for row in estimates.where(F.col("estimate") >= needed).collect()}
-
-
-def _exact_counts(table: DataFrame, sets: Collection[int]) -> DataFrame:
-    combinations = _projections(table, sets).distinct()
-    return combinations.groupBy("members").agg(F.count("*").alias("distinct_count"))
+    return dict(estimates.collect())
+
+
+def _upper_bounds(table: DataFrame, slices: Mapping[int, int], rows: int) -> DataFrame:
+    """Per set, the rows less the repeats in so many slices. Over all slices, that is its count."""
+    sets = sorted(slices)
+    numbers = constant([slices[members] for members in sets], "array<int>")
+    limits = F.map_from_arrays(constant(sets, "array<int>"), numbers)
+    in_slices = F.pmod(F.xxhash64(*table.columns), F.lit(_SLICES)) < limits[F.col("members")]
+    repeats = _projections(table, sets).where(in_slices).groupBy("members", *table.columns).count()
+    # A set whose slices are empty has shown no repeats.
+    declared = table.sparkSession.range(1).select(F.explode(F.map_keys(limits)), F.lit(1))
+    counts = repeats.select("members", "count").union(declared).groupBy("members")
+    return counts.agg((rows - F.sum(F.col("count") - 1)).alias("distinct_count"))
 
 
 def _projections(table: DataFrame, sets: Collection[int]) -> DataFrame:

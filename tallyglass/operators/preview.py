@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.basics import built_once
+from tallyglass.functions.basics import built_once, named
 from tallyglass.functions.values import as_text, or_empty
 from tallyglass.operators.columns import Field, choose
 from tallyglass.operators.ordering import Order, number_rows
-from tallyglass.operators.placement import in_few_tasks
+from tallyglass.operators.placement import attach, in_few_tasks
 from tallyglass.rules import PAGE_SIZE
+from tallyglass.workspace import scratch_path, scratch_scope
 
 # Up to this depth a page is a top-n query, whose candidates from all tasks meet in one.
 _TOP_N_ROWS = 2_000
 
 _INDEX = "row__index"
+_KEY = "row__key"
 
 
 def stringify_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -25,24 +27,24 @@ def stringify_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def preview_page(
     df: DataFrame,
-    order: Order,
+    order: Sequence[str],
     page: int = 0,
     size: int = PAGE_SIZE,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One page of display text, with `row_num` from 1. Pages count from 0.
 
-    `order` must have no ties, or pages could overlap.
+    The columns of `order` must have no ties, or pages could overlap. For a deep page only they
+    are sorted, and the page's rows are then read by their range.
     """
     if page < 0 or size < 1:
         raise ValueError("the page must be at least 0 and its size at least 1")
+    keys = [named(name) for name in order]
     if (page + 1) * size > _TOP_N_ROWS:
-        rows = number_rows(df, order, _INDEX)
-        row_num = F.col(_INDEX) - page * size + 1
-        rows = rows.where(row_num.between(1, size)).orderBy(_INDEX)
-        return rows.select(row_num.alias("row_num"), *_display(df, columns))
-    rows = in_few_tasks(df).orderBy(*order).offset(page * size).limit(size)
-    return _numbered(rows, order, columns)
+        rows = _rows_at(df, keys, page * size, size).orderBy(*keys).limit(size)
+    else:
+        rows = in_few_tasks(df).orderBy(*keys).offset(page * size).limit(size)
+    return _numbered(rows, keys, columns)
 
 
 def paginate(
@@ -74,6 +76,20 @@ def sample_preview(
     return _numbered(drawn, key, columns)
 
 
+def _rows_at(df: DataFrame, keys: Sequence[Column], start: int, count: int) -> DataFrame:
+    """The `count` rows that follow the first `start` in the order of `keys`."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "page-keys")
+    with scratch_scope(spark):
+        numbered = number_rows(df.select(*keys), keys, _INDEX)
+        numbered.where(F.col(_INDEX).between(start, start + count - 1)).write.parquet(path)
+    wanted, leading = spark.read.schema(numbered.schema).parquet(path), keys[0]
+    bounds = (wanted.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
+    near = df.where(leading.isNull() | leading.between(*bounds))
+    # Inside a struct, nulls equal each other in a join.
+    key = F.struct(*keys).alias(_KEY)
+    return attach(near.select("*", key), wanted.select(key), [_KEY], "left_semi", count).drop(_KEY)
+
+
 def _numbered(page: DataFrame, order: Order, columns: Sequence[str] | None) -> DataFrame:
     """Number the rows of one page; the window sees no others."""
     row_num = F.row_number().over(Window.orderBy(*order)).cast("bigint")

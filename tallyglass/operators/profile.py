@@ -58,7 +58,8 @@ def chart_columns(
 ) -> DataFrame:
     """The rows of `profile_columns`, each with the array `bars` of the chart that suits it."""
     fields = choose(df, columns)
-    charts = chart(tally_table(df, fields, rules=rules), ["ordinal"], Spread(len(fields)), rules)
+    by_column = Spread(len(fields), stages_rows=False)
+    charts = chart(tally_table(df, fields, rules=rules), ["ordinal"], by_column, rules)
     return charts.select("ordinal", column_name(df), *PROFILE_COLUMNS, "bars")
 
 
@@ -95,9 +96,11 @@ def near_unique_repeats(
     They are all that keeps such a column from serving as a key.
     """
     fields = choose(df, columns)
-    values = Spread(len(fields)).annotate(tally_table(df, fields), ["ordinal"], column_counts())
-    nearly_unique = F.col("distinct_count") * 100 >= F.col("row_count") * min_percent
-    return values.where(nearly_unique & (F.col("cnt") > 1)).select(
+    tally = tally_table(df, fields)
+    counts = tally.groupBy("ordinal").agg(*(n.alias(name) for name, n in column_counts().items()))
+    nearly_unique = counts.where(F.col("distinct_count") * 100 >= F.col("row_count") * min_percent)
+    repeats = Spread(len(fields)).attach(tally.where("cnt > 1"), nearly_unique, ["ordinal"])
+    return repeats.select(
         column_name(df),
         or_empty(F.col("label")).alias("label"),
         F.col("label").isNull().alias("is_null"),

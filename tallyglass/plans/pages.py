@@ -1,5 +1,7 @@
 """Paging through stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from tallyglass.sources.parquet import store_table
 
 
 def stored_page(
-    spark: SparkSession, path: str, page: int = 0, size: int = PAGE_SIZE, order: Order | None = None
+    spark: SparkSession,
+    path: str,
+    page: int = 0,
+    size: int = PAGE_SIZE,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """One page of any Parquet table as display text.
 

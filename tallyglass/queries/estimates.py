@@ -1,18 +1,14 @@
 """Approximate and sampled profiles, and learned column roles."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators import approximate, preview
 from tallyglass.plans import column_roles
 from tallyglass.queries.histograms import GRADE_MEASURES
-from tallyglass.sources.parquet import read_table, store_table
+from tallyglass.sources.parquet import read_table, write_table
 from tallyglass.workspace import scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the grades, with estimated distinct counts."""
@@ -22,12 +18,12 @@ def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts of the sign-ups per month and for all time, from stored daily sketches."""
     signups = read_table(spark, data_dir, "signups")
-    sketches = approximate.sketch_columns(
+    daily = approximate.store_sketches(
         signups.withColumn("day", F.col("received_at").cast("date")),
+        scratch_path(spark, "daily-sketches"),
         ["signup_id", "email", "town", "birth_date"],
         by=["day"],
     )
-    daily = store_table(sketches, scratch_path(spark, "daily-sketches"))
     periods = F.array(F.date_format("day", "yyyy-MM"), F.lit("all"))
     return approximate.combine_sketches(
         daily.withColumn("period", F.explode(periods)), ["period", "column_name"]
@@ -60,10 +56,11 @@ def sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.withColumn("result_id", F.col("result_id").cast("bigint"))
 
 
-def learn_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_column_roles(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """The role of every uploaded column, learned from the labels of uploads before May.
 
-    The agreement with the labels of the later uploads is logged.
+    The agreement with the labels of the later uploads is stored as a table of one row: at
+    `report`, or else as `role-agreement-<id>` in the shared folder.
     """
     learned = column_roles.learn_column_roles(
         read_table(spark, data_dir, "uploads"),
@@ -71,6 +68,5 @@ def learn_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "column_labels"),
         held_out=F.col("uploaded_at") >= "2024-05-01",
     )
-    score = learned.agreement.first()
-    log.info("column roles agree with %d of %d held-out labels", score["agreed"], score["labels"])
+    write_table(learned.agreement, report or scratch_path(spark, "role-agreement"))
     return learned.predictions

@@ -142,14 +142,20 @@ def test_a_sample_page_is_even_and_repeatable(spark, tables):
     ]
 
 
-def test_every_column_gets_a_role_that_was_learned(spark, tables):
-    roles = estimates.learn_column_roles(spark, tables)
+def test_every_column_gets_a_role_that_was_learned(spark, tables, tmp_path):
+    roles = estimates.learn_column_roles(spark, tables, report=str(tmp_path / "agreement"))
     sql = f"""SELECT job_id, ordinal, uploaded_at >= '2024-05-01'
               FROM ({INFERRED_TYPES}) JOIN uploads USING (job_id)"""
     assert_same_rows(roles.drop("predicted_role").collect(), run_sql(tables, sql)[1])
     known = set(load(tables, "column_labels")["column_role"])
     assert {row.predicted_role for row in roles.collect()} <= known
 
+    held_out = {row[:2]: row.predicted_role for row in roles.where("held_out").collect()}
+    labels = zip(*load(tables, "column_labels").values(), strict=True)
+    hits = [held_out[label[:2]] == label[2] for label in labels if label[:2] in held_out]
+    stored = spark.read.parquet(str(tmp_path / "agreement"))
+    assert rows_of(stored.select("labels", "agreed")) == [(len(hits), sum(hits))]
+
 
 def test_roles_agree_with_held_out_labels_that_they_never_saw(spark, data_dir):
     uploads, records, labels = (

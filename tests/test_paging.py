@@ -28,6 +28,12 @@ def test_a_deep_page_is_found_by_range(crowded):
     assert rows_of(page) == numbered(range(20_000, 20_030))
 
 
+def test_a_deep_page_may_span_null_and_repeated_leading_keys(spark):
+    rows = spark.range(2100).selectExpr("if(id < 2002, NULL, id DIV 3) AS coarse", "id")
+    page = preview_page(rows, ["coarse", "id"], page=400, size=5, columns=["id"])
+    assert rows_of(page) == numbered(range(2000, 2005))
+
+
 @pytest.mark.parametrize(("page", "size"), [(-1, 10), (0, 0)])
 def test_impossible_pages_are_refused(spark, page, size):
     with pytest.raises(ValueError):
@@ -48,7 +54,7 @@ def test_a_parquet_table_pages_in_its_stored_order(spark, tmp_path):
 
 
 def test_rows_are_numbered_within_groups_that_span_ranges(crowded):
-    sizes = {"hot": 1500, "few": 2, "one": 1}
+    sizes = {"hot": 1500, "few": 2, "one": 1, None: 3}
     rows = [(key, -value) for key, size in sizes.items() for value in range(size)]
     df = table(crowded, "key string, value int", rows)
     expected = [(key, value, sizes[key] - 1 + value) for key, value in rows]

@@ -5,12 +5,15 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import tallyglass as tg
 from tallyglass.operators.placement import Gathered, Spread, attach, split_by_size
+from tallyglass.operators.sizes import fits_broadcast
+from tallyglass.plans.csv_tables import CsvProfile
 from tallyglass.plans.upload_profiles import chart_uploads, leading_rows
-from tallyglass.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from tallyglass.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
 from tallyglass.sources.parquet import read_table
 from tests.comparing import assert_same_rows
 from tests.sessions import CROWDED, session_with, table
@@ -34,6 +37,56 @@ def large(spark):
     return session_with(spark, settings)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that are written as Parquet during the test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return tables
+
+
+@pytest.mark.parametrize("job", [tg.chart_columns, tg.near_unique_repeats])
+def test_charts_and_repeats_scan_once_and_store_nothing(large, data_dir, written, job):
+    plan = plan_of(job(read_table(large, data_dir, "grades"), ["result_id", "score", "club"]))
+    assert plan.count("FileScan") == 3 and not written
+
+
+def test_a_deep_page_sorts_only_its_order_columns(large, data_dir, written):
+    grades = read_table(large, data_dir, "grades")
+    plan = plan_of(tg.preview_page(grades, ["result_id"], page=30))
+    assert {
+        name for table in written for name in table.columns
+    } & {*grades.columns} == {"result_id"}
+    assert re.search(r"DataFilters: \[.*result_id#\d+L >= \w*Subquery", plan)
+    assert not re.search("Exchange (hash|range)", plan)
+
+
+def test_the_preview_of_a_csv_table_reads_only_early_rows(large, tmp_path):
+    large.range(9).selectExpr("id", "0 AS source__file", "id AS source__row").write.parquet(
+        str(tmp_path / "table")
+    )
+    profile = CsvProfile(large.read.parquet(str(tmp_path / "table")))
+    assert "LessThanOrEqual(source__row,200)" in plan_of(profile.preview(page=1))
+
+
+def test_the_key_search_shuffles_no_whole_rows(large, data_dir, written):
+    tg.near_key_search(read_table(large, data_dir, "grades"), ["student_id", "score", "subject"])
+    assert written and not any("RoundRobin" in plan_of(table) for table in written)
+
+
+def test_a_broadcast_must_fit_in_bytes_too(spark):
+    session = session_with(spark, {BROADCAST_BYTES.key: "1000"})
+    assert fits_broadcast(session.range(10), 10) and not fits_broadcast(session.range(10), 100)
+    for size, fits in ((5, True), (500, False)):
+        wide = session.range(10).selectExpr(f"array(struct(repeat('x', {size})))")
+        assert fits_broadcast(wide, 10) == fits
+
+
 def test_a_profile_reads_each_column_once_and_stays_in_the_jvm(large, data_dir):
     answers = read_table(large, data_dir, "survey_answers").drop("device")
     plan = plan_of(tg.profile_columns(answers))
