@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyglass.functions.basics import bind
 from tallyglass.rules import CALENDAR_TYPES
 
 _GROUPABLE_TYPES = (T.NumericType, T.BooleanType, *CALENDAR_TYPES)
@@ -59,7 +60,10 @@ def double_text(value: Column) -> Column:
     1.9999999999999998E23 for 2.0E23. Those take the shortest form that reads back the same.
     """
     plain = value.cast("string")
-    forms = F.transform(F.expr("array(15, 16, 17)"), lambda digits: _scientific(value, digits))
+    rounded = F.transform(F.expr("array(15, 16, 17)"), lambda digits: _scientific(value, digits))
+    # Above a power of two the doubles lie twice as far apart, so a form that is rounded up may
+    # identify it although the nearest one does not.
+    forms = bind(rounded, lambda own: F.array(own[0], own[1], _one_further(own[1]), own[2]))
     shortest = F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
     suspect = ~F.abs(value).between(1e-3, 1e15) & (F.length(plain) > 18)
     tidied = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
@@ -91,6 +95,14 @@ def _scientific(value: Column, digits: Column) -> Column:
     return F.when(is_long, own).otherwise(F.printf(F.format_string("%%.%de", digits - 1), value))
 
 
+def _one_further(form: Column) -> Column:
+    """A number in scientific notation, one unit of its last digit further from zero."""
+    digits = F.translate(F.substring_index(form, "e", 1), "-.", "").try_cast("bigint") + 1
+    mantissa = F.regexp_replace(digits.cast("string"), r"\A\d", "$0.")
+    sign = F.when(form.startswith("-"), "-").otherwise("")
+    return F.concat(sign, mantissa, F.lit("e"), F.substring_index(form, "e", -1))
+
+
 def _without_zone(value: Column, data_type: T.DataType) -> Column:
     """An instant as the time it is in UTC. Other values pass through."""
     if not isinstance(data_type, T.TimestampType):

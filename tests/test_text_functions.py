@@ -131,6 +131,7 @@ def test_declared_types_accept_only_their_own_form(spark, data_type, fitting, va
 def test_doubles_are_written_in_their_fewest_digits(spark):
     rng = random.Random(3)
     values = [7.0, -0.0, 1e7, 1e-3, 5e-4, 2e23, 1e23, 2.82879384806159e17, 2.0**63]
+    values += [sign * 2.0**exponent for exponent in range(-1022, 1024) for sign in (1, -1)]
     values += [float(f"{rng.randrange(10**6)}e{rng.randint(-30, 30)}") for _ in range(10_000)]
     values += [float(rng.randrange(10 ** rng.randint(14, 24))) for _ in range(10_000)]
     values += [rng.random() * 10 ** rng.randint(-5, 15) for _ in range(10_000)]
