@@ -41,6 +41,7 @@ from tallyglass.operators.profile import (
     profile_distributions,
     row_count,
 )
+from tallyglass.operators.references import find_references
 from tallyglass.plans.csv_tables import (
     csv_to_parquet,
     lines_to_parquet,
@@ -48,10 +49,14 @@ from tallyglass.plans.csv_tables import (
     profile_csv,
     read_typed,
 )
+from tallyglass.plans.file_profiles import profile_folder
+from tallyglass.plans.header_check import compare_headers
 from tallyglass.rules import ChartRules
 from tallyglass.session import build_session
-from tallyglass.sources.csv_files import CsvFiles, NoCsvDataError
+from tallyglass.sources.csv_files import CsvFiles
 from tallyglass.sources.parquet import TableExistsError, query_table, write_table
+from tallyglass.sources.raw_files import RawFiles
+from tallyglass.sources.text_files import NoCsvDataError
 from tallyglass.sources.uploads import Uploads
 
 __all__ = [
@@ -59,6 +64,7 @@ __all__ = [
     "CsvFiles",
     "Dialect",
     "NoCsvDataError",
+    "RawFiles",
     "TableExistsError",
     "Uploads",
     "approx_equal_depth_bins",
@@ -68,6 +74,7 @@ __all__ = [
     "chart_columns",
     "column_completeness",
     "combine_sketches",
+    "compare_headers",
     "csv_to_parquet",
     "date_bin",
     "date_histogram",
@@ -76,6 +83,7 @@ __all__ = [
     "distinct_count",
     "distribution_drift",
     "filter_non_blank",
+    "find_references",
     "histogram_by_group",
     "histogram_grid",
     "histogram_zoom",
@@ -93,6 +101,7 @@ __all__ = [
     "profile_columns",
     "profile_csv",
     "profile_distributions",
+    "profile_folder",
     "query_table",
     "read_typed",
     "row_count",

@@ -7,17 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.functions.csv_text import BACKSLASH, QUOTE, Dialect
+from tallyglass.functions.csv_text import (
+    ANY_LINE_END,
+    EITHER_ESCAPE,
+    LINE_FEED_OR_CRLF,
+    QUOTE,
+    Dialect,
+)
 from tallyglass.operators.approximate import approx_profile_columns
 from tallyglass.operators.profile import chart_columns
 from tallyglass.plans.csv_tables import SOURCE_FILE, SOURCE_ROW, csv_to_parquet, profile_csv
+from tallyglass.plans.file_profiles import profile_folder
+from tallyglass.plans.header_check import compare_headers
 from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.pages import stored_page
 from tallyglass.plans.report import as_json
 from tallyglass.rules import PAGE_SIZE, ChartRules
 from tallyglass.session import build_session
-from tallyglass.sources.csv_files import CsvFiles, NoCsvDataError
+from tallyglass.sources.csv_files import CsvFiles
 from tallyglass.sources.parquet import WRITE_MODES, TableExistsError
+from tallyglass.sources.text_files import NoCsvDataError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -36,12 +45,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument("source", help="a CSV file or a folder of them")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("source", help="a CSV file or a folder of them")
+    files.add_argument("--separator", default=",")
+    files.add_argument("--doubled-quotes", action="store_true", help="backslashes escape nothing")
+    files.add_argument("--any-line-end", action="store_true", help="a lone CR ends a line too")
+
+    csv = argparse.ArgumentParser(add_help=False, parents=[files])
     csv.add_argument("target", help="where to store the Parquet table")
     csv.add_argument("--mode", choices=WRITE_MODES, default="errorifexists")
-    csv.add_argument("--separator", default=",")
-    csv.add_argument("--doubled-quotes", action="store_true", help='quotes are escaped as ""')
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument(
@@ -55,6 +67,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("profile-csv", _profile_csv, csv, rules)
     command("convert", _convert, csv)
+    command("check-headers", _check_headers, files)
+
+    profile_files = command("profile-files", _profile_files, rules)
+    profile_files.add_argument("source", help="a folder of CSV files of any shape")
+    profile_files.add_argument("target", help="where to store their tables and results")
 
     profile = command("profile", _profile, rules)
     profile.add_argument("table", help="a Parquet table")
@@ -88,6 +105,17 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     print(csv_to_parquet(_files(spark, args), args.target, args.mode).schema.json())
 
 
+def _check_headers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the CSV files whose header differs from that of the first."""
+    _print(compare_headers(_files(spark, args).headers(), "file").where("status != 'same'"))
+
+
+def _profile_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store and profile each CSV file as a table of its own, and print how many succeeded."""
+    results = profile_folder(spark, args.source, args.target, rules=_rules(args)).results()
+    _print(results.selectExpr("count(*) AS files", "count_if(success) AS succeeded"))
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the profile and chart of each column of a Parquet table."""
     profile = approx_profile_columns if args.approximate else chart_columns
@@ -112,8 +140,9 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> CsvFiles:
-    dialect = Dialect(args.separator, QUOTE if args.doubled_quotes else BACKSLASH)
-    return CsvFiles(spark, args.source, dialect)
+    escape = QUOTE if args.doubled_quotes else EITHER_ESCAPE
+    line_end = ANY_LINE_END if args.any_line_end else LINE_FEED_OR_CRLF
+    return CsvFiles(spark, args.source, Dialect(args.separator, escape, line_end=line_end))
 
 
 def _rules(args: argparse.Namespace) -> ChartRules:

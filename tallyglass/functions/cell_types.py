@@ -88,6 +88,11 @@ def narrowest_type(types: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(CELL_TYPES)), unused_low_bits), F.lit("string"))
 
 
+def types_named(name: Column) -> Column:
+    """A set whose narrowest type is the one with this name."""
+    return F.create_map(*(F.lit(part) for pair in _BITS.items() for part in pair))[name]
+
+
 def inferred_class(types: Column, rules: ChartRules) -> Column:
     """The type class of the narrowest type in a set."""
     return _by_narrowest(types, lambda data_type: F.lit(rules.type_class(data_type)))

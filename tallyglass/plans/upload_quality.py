@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.csv_text import (
+    SEPARATOR_NAMES,
     Dialect,
+    DialectPerRow,
     fit_to_width,
     is_sound,
     salvage_cells,
@@ -15,13 +17,12 @@ from tallyglass.functions.csv_text import (
     without_byte_order_mark,
 )
 from tallyglass.operators.columns import union_all
-from tallyglass.operators.placement import Placement
+from tallyglass.operators.placement import Placement, attach
 from tallyglass.sources.parquet import write_table
-from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads
+from tallyglass.sources.uploads import RECORD_COLUMNS, Uploads, standard_records
 from tallyglass.workspace import materialize
 
-# The separators in common use, most usual first.
-SEPARATORS = (",", ";", "\t", "|")
+SEPARATORS = tuple(SEPARATOR_NAMES)
 
 
 def audit_records(uploads: Uploads, malformed: str, mode: str = "errorifexists") -> DataFrame:
@@ -57,23 +58,34 @@ def repeated_rows(uploads: Uploads) -> DataFrame:
     """Per upload: its `data_rows`, `distinct_rows`, `header_repeats` and `first_header_repeat`.
 
     Both are marks of files that were pasted together. A repeated row keeps an id column from
-    being unique, and a header among the rows turns every column into text.
+    being unique, and a header among the rows turns every column into text. Rows are equal if
+    their cells are, padded or cut to the header, however they are quoted. A pasted header may
+    still have its byte order mark.
     """
-    headers = uploads.headers().select("job_id", "header_text")
-    is_header = without_byte_order_mark(F.col("record_text")) == F.col("header_text")
+    dialect, text = uploads.dialect, F.col("record_text")
+    header = unquote_all(split_fields(F.col("header_text"), dialect), dialect)
+    headers = uploads.headers().select("job_id", header.alias("header"))
+    unmarked = fit_to_width(split_fields(without_byte_order_mark(text), dialect), F.size("fields"))
+    as_header = F.when(text != without_byte_order_mark(text), unquote_all(unmarked, dialect))
+    is_repeat = (F.col("record_no") > 0) & (F.coalesce(as_header, "cells") == F.col("header"))
 
     def count(rows: DataFrame, placement: Placement) -> DataFrame:
-        texts = rows.groupBy("job_id", "record_text").agg(
-            F.expr("count_if(record_no > 0) AS cnt"), F.expr("min(nullif(record_no, 0)) AS first")
-        )
         return (
-            placement.attach(texts, headers, ["job_id"])
+            placement.attach(rows, headers, ["job_id"])
+            .withColumn("cells", unquote_all(F.col("fields"), dialect))
+            .withColumn("repeat_no", F.when(is_repeat, F.col("record_no")))
+            .groupBy("job_id", "cells")
+            .agg(
+                F.expr("count_if(record_no > 0) AS cnt"),
+                F.count("repeat_no").alias("repeats"),
+                F.min("repeat_no").alias("repeat_no"),
+            )
             .groupBy("job_id")
             .agg(
                 F.sum("cnt").alias("data_rows"),
-                F.count("first").alias("distinct_rows"),
-                F.sum(F.when(is_header, F.col("cnt")).otherwise(0)).alias("header_repeats"),
-                F.min(F.when(is_header, F.col("first"))).alias("first_header_repeat"),
+                F.expr("count_if(cnt > 0) AS distinct_rows"),
+                F.sum("repeats").alias("header_repeats"),
+                F.min("repeat_no").alias("first_header_repeat"),
             )
         )
 
@@ -116,6 +128,19 @@ def detect_separators(records: DataFrame, candidates: Sequence[str] = SEPARATORS
     )
 
 
+def in_own_separators(records: DataFrame, candidates: Sequence[str] = SEPARATORS) -> DataFrame:
+    """The `standard_records` of all uploads, each read under the separator that was detected.
+
+    An upload that no candidate splits is read under the first.
+    """
+    found = detect_separators(records, candidates).select("job_id", "separator")
+    found = materialize(found, "separators")
+    labelled = attach(records, found, ["job_id"], "left", found.count())
+    dialects = DialectPerRow(tuple(map(Dialect, candidates)))
+    rewritten = standard_records(labelled.fillna(candidates[0], ["separator"]), dialects)
+    return rewritten.drop("separator")
+
+
 def recover_cells(uploads: Uploads) -> DataFrame:
     """The cells of all uploads, including those salvaged from records with broken quoting.
 

@@ -1,14 +1,17 @@
 """A Parquet store that holds one table per uploaded file name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.cell_types import CELL_TYPES, narrowest_type
+from tallyglass.functions.cell_types import cell_text, narrowest_type, types_named
 from tallyglass.functions.csv_text import unquote_all
-from tallyglass.operators.ordering import in_order
-from tallyglass.operators.placement import attach
+from tallyglass.functions.values import or_empty
+from tallyglass.operators.ordering import in_order, number_rows
+from tallyglass.operators.placement import Gathered, Placement, attach
+from tallyglass.plans.cell_tables import cell_page, typed_table
 from tallyglass.plans.upload_history import UPLOAD_ORDER
 from tallyglass.plans.upload_profiles import column_types
+from tallyglass.rules import PAGE_SIZE
 from tallyglass.sources.commits import CommitLog
 from tallyglass.sources.parquet import SKIPPED, WRITTEN
 from tallyglass.sources.uploads import (
@@ -20,7 +23,7 @@ from tallyglass.sources.uploads import (
 )
 from tallyglass.workspace import materialize, scratch_scope
 
-_ROWS = "job_id bigint, record_no bigint, cells array<string>"
+_ROWS = "job_id bigint, row_num bigint, cells array<string>"
 _LEDGER = """
     job_id bigint, file_name string, uploaded_at timestamp_ntz,
     rows_commit bigint, columns array<struct<column_name: string, inferred_type: string>>
@@ -59,7 +62,7 @@ class UploadStore:
         """
         current = self._current().select("job_id", "columns")
         live = attach(self._visible_rows(), current.select("job_id"), ["job_id"], "left_semi")
-        commit = self._rows.add(live.sortWithinPartitions("job_id", "record_no"))
+        commit = self._rows.add(live.sortWithinPartitions("job_id", "row_num"))
         entries = current.withColumn("rows_commit", F.lit(commit.number))
         seen = self._ledger.read().select("file_name", *UPLOAD_ORDER)
         self._ledger.replace(seen.join(entries, "job_id", "left"), commit.tag)
@@ -70,15 +73,30 @@ class UploadStore:
         Raises:
             KeyError: Nothing is stored under the name.
         """
-        entry = self._current().where(F.col("file_name") == file_name).first()
-        if entry is None:
-            raise KeyError(file_name)
-        commits = [commit for commit in self._rows.commits() if commit.number == entry.rows_commit]
-        values = (
-            F.col("cells")[ordinal].cast(CELL_TYPES[inferred_type]).alias(name)
-            for ordinal, (name, inferred_type) in enumerate(entry.columns)
+        return typed_table(*self._stored_under(file_name))
+
+    def page(self, file_name: str, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
+        """One page of that table as display text, in the order of the uploaded file.
+
+        Rows are stored with their numbers, so any page costs what the first does.
+        """
+        return cell_page(*self._stored_under(file_name), page, size)
+
+    def all_pages(self, size: int = PAGE_SIZE) -> DataFrame:
+        """Every cell of every table as display text, by `page` and by `row_num` on the page."""
+        tables = materialize(self._current().select("job_id", "file_name", "columns"), "tables")
+        rows = attach(self._visible_rows(), tables, ["job_id"], lookup_rows=tables.count())
+        pairs = F.posexplode(F.arrays_zip("cells", "columns")).alias("ordinal", "pair")
+        cells = rows.select("file_name", "job_id", "row_num", pairs)
+        return cells.withColumn("types", types_named(F.col("pair.columns.inferred_type"))).select(
+            "file_name",
+            "job_id",
+            F.expr(f"(row_num - 1) DIV {size} AS page"),
+            F.expr(f"(row_num - 1) % {size} + 1 AS row_num"),
+            "ordinal",
+            "pair.columns.column_name",
+            or_empty(cell_text(F.col("pair.cells"), F.col("types"))).alias("cell"),
         )
-        return self._rows.read(commits).where(F.col("job_id") == entry.job_id).select(*values)
 
     def contents(self) -> DataFrame:
         """A row per name: its table's `job_id` and size, and the uploads seen under the name."""
@@ -124,6 +142,13 @@ class UploadStore:
             "job_id", "file_name", action.alias("action"), stored, "stored_columns", "stored_rows"
         )
 
+    def _stored_under(self, file_name: str) -> tuple[DataFrame, list[Row]]:
+        entry = self._current().where(F.col("file_name") == file_name).first()
+        if entry is None:
+            raise KeyError(file_name)
+        commits = [commit for commit in self._rows.commits() if commit.number == entry.rows_commit]
+        return self._rows.read(commits).where(F.col("job_id") == entry.job_id), entry.columns
+
     def _current(self) -> DataFrame:
         """Per name, the ledger entry whose rows were stored last."""
         entry = F.max_by(F.struct(*UPLOAD_ORDER, "rows_commit", "columns"), "rows_commit")
@@ -144,7 +169,7 @@ class UploadStore:
             return
         winners = materialize(self._winners(arrivals, replace), "winners")
         won = Uploads(rows_of_jobs(records, winners))
-        commit = self._rows.add(won.map_rows(lambda rows, _: _stored_rows(rows)))
+        commit = self._rows.add(won.map_rows(_stored_rows))
         schemas = _schemas(won, self._rows.read([commit]))
         entries = schemas.withColumn("rows_commit", F.lit(commit.number))
         self._ledger.add(arrivals.join(entries, "job_id", "left"), commit.tag)
@@ -157,10 +182,15 @@ class UploadStore:
         return best.join(held, "file_name", "left").where(wins).select("new.job_id")
 
 
-def _stored_rows(rows: DataFrame) -> DataFrame:
-    """Sorted, so that Parquet's statistics lead a lookup to the pages of one upload."""
-    data = rows.where("record_no > 0").sortWithinPartitions("job_id", "record_no")
-    return data.select("job_id", "record_no", unquote_all(F.col("fields")).alias("cells"))
+def _stored_rows(rows: DataFrame, placement: Placement) -> DataFrame:
+    """Numbered without gaps, and sorted, so that Parquet's statistics lead a lookup to its page."""
+    cells = rows.select("job_id", "record_no", unquote_all(F.col("fields")).alias("cells"))
+    if isinstance(placement, Gathered):
+        place = F.row_number().over(Window.partitionBy("job_id").orderBy("record_no")) - 1
+        numbered = cells.withColumn("row_num", place.cast("bigint"))
+    else:
+        numbered = number_rows(cells, ["record_no"], "row_num", by=["job_id"])
+    return numbered.where("row_num > 0").sortWithinPartitions("job_id", "record_no")
 
 
 def _schemas(uploads: Uploads, stored_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators import keys, profile
+from tallyglass.operators import keys, profile, references
 from tallyglass.operators.charts import one_row_per_bar
 from tallyglass.operators.columns import union_all
 from tallyglass.plans.catalog import ProfileCatalog
@@ -14,6 +14,7 @@ from tallyglass.workspace import scratch_path
 
 COUNTED_TABLES = ["grades", "signups", "upload_records", "lineitem", "events"]
 CATALOGUED_TABLES = ["customer", "supplier", "part", "orders", "lineitem", "events", "documents"]
+LINKED_TABLES = ["region", "nation", *CATALOGUED_TABLES]
 KEY_CANDIDATES = [
     "student_id",
     "school_id",
@@ -77,6 +78,12 @@ def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.entries()
 
 
+def catalog_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nine tables join: the columns with 90% of their values in a key of another table."""
+    tables = {name: read_table(spark, data_dir, name) for name in LINKED_TABLES}
+    return references.find_references(tables)
+
+
 def profile_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the sign-ups after each of three loads of two months."""
     signups = read_table(spark, data_dir, "signups")

@@ -9,7 +9,7 @@ from tallyglass.plans.job_results import JobResults
 from tallyglass.plans.upload_store import UploadStore
 from tallyglass.sources.parquet import read_table, store_by_key
 from tallyglass.sources.uploads import Uploads, header_columns
-from tallyglass.workspace import scratch_path
+from tallyglass.workspace import materialize, scratch_path
 
 
 def upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,13 @@ def upload_store_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.outcomes(uploads)
 
 
+def upload_store_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of the first table under each name, in the order of its file, as display text."""
+    store = UploadStore(spark, scratch_path(spark, "upload-store"))
+    store.add_new_names(_uploads(spark, data_dir), _records(spark, data_dir))
+    return store.all_pages()
+
+
 def upload_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of a store where the latest upload wins, after two quarterly loads."""
     uploads, records = _uploads(spark, data_dir), _records(spark, data_dir)
@@ -106,6 +113,12 @@ def upload_separators(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_quality.detect_separators(_records(spark, data_dir))
 
 
+def profile_uploads_by_separator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every upload by its real columns, under the separator that it uses."""
+    records = upload_quality.in_own_separators(_records(spark, data_dir))
+    return upload_profiles.profile_uploads(Uploads(materialize(records, "records")))
+
+
 def csv_recover_broken_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all uploads, with those of badly quoted records salvaged and marked."""
     return upload_quality.recover_cells(Uploads(_records(spark, data_dir)))

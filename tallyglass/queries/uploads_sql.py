@@ -158,16 +158,39 @@ LOSSY_TYPES = f"""
     FROM judged WHERE padded OR overlong GROUP BY ALL"""
 
 REPEATED_ROWS = f"""
-    WITH {_PARSED}
-    SELECT job_id, count(record_no) AS data_rows, count(DISTINCT record_text) AS distinct_rows,
+    WITH {_PARSED},
+    unmarked AS (
+        SELECT *, if(starts_with(record_text, chr(65279)), record_text[2:], record_text) AS rest
+        FROM data_rows
+    ),
+    parsed AS (
+        SELECT job_id, record_no, list_resize(fields, width) AS cells,
+               list_resize({fields_of("rest")}, width) AS as_header
+        FROM unmarked
+    )
+    SELECT job_id, count(record_no) AS data_rows, count(DISTINCT cells) AS distinct_rows,
            count(repeat_no) AS header_repeats, min(repeat_no) AS first_header_repeat
     FROM (
-        SELECT *, if(record_text IN (header_text, chr(65279) || header_text), record_no, NULL)
-                  AS repeat_no
-        FROM headers LEFT JOIN data_rows USING (job_id)
+        SELECT *, if(as_header IS NOT DISTINCT FROM fields, record_no, NULL) AS repeat_no
+        FROM headers LEFT JOIN parsed USING (job_id)
     )
     GROUP BY job_id"""
 
+STORED_PAGES = f"""
+    WITH {_PROFILED},
+    kept AS (
+        SELECT file_name, job_id FROM named
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at, job_id) = 1
+    ),
+    placed AS (
+        SELECT {_COLUMN}, text,
+               dense_rank() OVER (PARTITION BY job_id ORDER BY record_no) - 1 AS at_row
+        FROM cells
+    )
+    SELECT file_name, job_id, at_row // 100 AS page, at_row % 100 + 1 AS row_num, ordinal,
+           column_name, coalesce(text, '') AS cell
+    FROM kept JOIN placed USING (job_id) JOIN names USING ({_COLUMN})"""
+
 
 def _split_by(place: int, separator: str) -> str:
     """Each record's number of fields under a separator, which swaps places with the comma."""

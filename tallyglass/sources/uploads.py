@@ -15,8 +15,11 @@ from tallyglass.functions.basics import built_once
 from tallyglass.functions.csv_text import (
     DEFAULT_DIALECT,
     Dialect,
+    DialectPerRow,
+    as_record,
     fit_to_width,
     is_sound,
+    record_cells,
     split_fields,
     unquote,
     unquote_all,
@@ -108,6 +111,19 @@ class Uploads:
         )
 
 
+def standard_records(records: DataFrame, dialect: Dialect | DialectPerRow) -> DataFrame:
+    """The same cells in the default dialect, without the records that are empty or broken.
+
+    This is a projection, for tables and streams alike. It lets every job on uploads, including
+    the stores and the standing jobs, take records that are written in any dialect.
+    """
+    text = F.col("record_text")
+    unmarked = F.when(F.col("record_no") == 0, without_byte_order_mark(text)).otherwise(text)
+    is_readable = (text != "") & dialect.applied(lambda own: is_sound(text, own))
+    readable = records.withColumn("record_text", unmarked).where(is_readable)
+    return readable.withColumn("record_text", as_record(record_cells(dialect)))
+
+
 def usable_headers(records: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """The rows of `Uploads.headers`, for jobs that need nothing else of the records."""
     sent = records.where("record_no = 0").select("job_id", "record_text").distinct()

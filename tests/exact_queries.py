@@ -35,6 +35,7 @@ EXACT_QUERIES = {
     uploads.upload_job_results: uploads_sql.JOB_OUTCOMES,
     uploads.upload_store_keep_first: uploads_sql.FIRST_TABLES_KEPT,
     uploads.upload_store_replace: uploads_sql.LATEST_TABLES,
+    uploads.upload_store_pages: uploads_sql.STORED_PAGES,
     uploads.upload_record_audit: uploads_sql.RECORD_AUDIT,
     uploads.upload_type_blockers: uploads_sql.TYPE_BLOCKERS,
     uploads.upload_lossy_types: uploads_sql.LOSSY_TYPES,

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 NAN, INF = float("nan"), float("inf")
 
 TABLES = """uploads upload_records column_labels grade_files export_lines grades signups
-    survey_answers customer supplier part orders lineitem events documents""".split()
+    survey_answers upload_files region nation customer supplier part orders lineitem
+    events documents""".split()
 
 _TEXTS = ["", " ", "  ", "\t", "\u00a0", "Other", "Other", "a", "A", "a ", "é", "e\u0301"]
 _TEXTS += ["two\nlines", 'say "hi"', "\uff5e", "😀", "null", "x" * 3000]
@@ -136,6 +137,16 @@ def _grade_files(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _upload_files(rng: random.Random) -> list[tuple]:
+    pieces = ["a", "B", "b", "7", ",", ";", ";", "\t", "|", '"', '""', "\\", "\n", "\r", "\r\n"]
+    texts = ["", "\ufeff", "\r\n\r", "only;a header", '""', "one\rcolumn\r", 'a|b\n1|"never\n']
+    texts += ["".join(rng.choices(pieces, k=size)) for size in (*range(1, 60, 3), 900)]
+    for separator, line_end in zip(",;\t|", ["\n", "\r", "\r\n", "\n\n"], strict=True):
+        texts.append(line_end.join(_upload(rng, None)).replace(",", separator))
+    folders = ["inbox", "inbox", "Inbox", "", None]
+    return [(place * 2 - 5, rng.choice(folders), "a.csv", text) for place, text in enumerate(texts)]
+
+
 def _export_lines(rng: random.Random) -> list[tuple]:
     fields = ["", '""', "plain", "back\\", '"a,""b"""', 'in"si,d"e', '"\n\n"', '"x" y', "cr\r"]
     fields.append('"' + "\nT9,2024-01-01,looks like,a record,1" * 40 + '"')
@@ -153,6 +164,7 @@ _BUILDERS = {
     "uploads": _uploads,
     "upload_records": _upload_records,
     "grade_files": _grade_files,
+    "upload_files": _upload_files,
     "export_lines": _export_lines,
     "column_labels": _column_labels,
 }

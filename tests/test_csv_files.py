@@ -9,6 +9,7 @@ from tallyglass import (
     Dialect,
     NoCsvDataError,
     TableExistsError,
+    compare_headers,
     csv_to_parquet,
     lines_to_parquet,
     load_with_schema,
@@ -17,10 +18,13 @@ from tallyglass import (
     read_typed,
 )
 from tallyglass.filesystem import Folder
+from tallyglass.functions.csv_text import ANY_LINE_END, EITHER_ESCAPE, LINE_FEED_OR_CRLF
 from tallyglass.settings import SPLIT_FILE_BYTES
 from tallyglass.sources.csv_files import file_id_in, unpack_files
-from tests.brute_force import write_record
-from tests.comparing import rows_of
+from tallyglass.streaming.csv_ingest import CsvIngestJob
+from tallyglass.workspace import SHARED_FOLDER_SETTING
+from tests.brute_force import parse_file, write_record
+from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import session_with, table
 
 CLASS_LIST = """student_id,school,passed,level,score,club
@@ -92,6 +96,58 @@ def test_random_cells_survive_a_file(spark, tmp_path, dialect, split):
     ]
 
 
+@pytest.mark.parametrize("line_end", [LINE_FEED_OR_CRLF, ANY_LINE_END], ids=["crlf", "any"])
+@pytest.mark.parametrize("way", ["whole", "split", "streamed"])
+def test_any_text_gives_the_same_rows_however_it_is_read(spark, tmp_path, way, line_end):
+    # The corrupted text is made up for the test.
+    rng = random.Random(11)
+    pieces = ["a", "é", ",", ",", '"', '""', "\\", '\\"', "\n", "\n", "\r", "\r\n", "\ufeff"]
+    sizes = [*range(1, 30), 400, 3000]
+    texts = {f"file_id={size} [*].csv": "".join(rng.choices(pieces, k=size)) for size in sizes}
+    settings = {SPLIT_FILE_BYTES.key: "9", "spark.sql.files.maxPartitionBytes": "700"}
+    session = session_with(spark, {} if way == "whole" else settings)
+    dialect = Dialect(escape=EITHER_ESCAPE, line_end=line_end)
+    files = CsvFiles(session, folder_of(tmp_path, texts), dialect, file_id_in)
+
+    found = files.scan(["p", "q"]).select("p", "q", "file", "row_num")
+    if way == "streamed":
+        job = CsvIngestJob(files, T.StructType.fromDDL("p string, q string"), str(tmp_path / "job"))
+        job.catch_up(job.arrivals())
+        found = job.result()
+
+    expected = [
+        (*(cells + [None])[:2], size, row_num)
+        for size, text in zip(sizes, texts.values(), strict=True)
+        for row_num, cells in enumerate(parse_file(text, lone_return=line_end == ANY_LINE_END))
+        if row_num
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("split_bytes", ["1", "1000"], ids=["split", "whole"])
+def test_quoted_returns_and_doubled_quotes_survive_without_a_copy(spark, tmp_path, split_bytes):
+    text = 'a,b,c\n1,"say ""hi""",3\n2,y,"x\r"\n"\r",kept,3\n'
+    shared = tmp_path / "shared"
+    settings = {SPLIT_FILE_BYTES.key: split_bytes, SHARED_FOLDER_SETTING: str(shared)}
+    files = CsvFiles(session_with(spark, settings), folder_of(tmp_path, {"a.csv": text}))
+    assert rows_of(files.scan(files.header()).drop("file"), "row_num") == [
+        (1, "1", 'say "hi"', "3"),
+        (2, "2", "y", "x\r"),
+        (3, "\r", "kept", "3"),
+    ]
+    assert not shared.exists()
+
+
+def test_files_with_another_header_are_reported(spark, tmp_path):
+    texts = {"file_id=1": "id,name\n1,a", "file_id=2": "Name,ID\r\nb,2", "file_id=3": "id,x,y"}
+    files = CsvFiles(spark, folder_of(tmp_path, texts), file_key=file_id_in)
+    assert rows_of(compare_headers(files.headers(), "file"), "file") == [
+        (1, 1, "same", 0, 0, 0),
+        (2, 1, "reordered", 0, 0, 2),
+        (3, 1, "different", 1, 2, 0),
+    ]
+
+
 def test_the_header_comes_from_the_first_file_that_has_one(spark, tmp_path):
     texts = {"a.csv": "", "b.csv": "\ufeff", "c.csv": "\r\n\n"}
     texts |= {"d [*] %.csv": '\ufeff"x,1",\r\n1,2', "e.csv": "y,z\n3,4\n"}
@@ -153,6 +209,13 @@ def test_files_can_be_unpacked_where_no_folder_is_mounted(spark, tmp_path, monke
     assert rows_of(found, "file") == [(-1, 1, "a"), (10, 1, "b")]
 
 
+def test_files_are_not_unpacked_into_a_folder_that_is_not_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "mount_point", lambda _: str(tmp_path))
+    texts = table(spark, "file_id bigint, csv_text string", [(1, "h")])
+    with pytest.raises(Exception, match="not shared"):
+        unpack_files(texts, str(tmp_path / "seen by the application only"))
+
+
 def test_lines_take_their_names_from_the_header(spark, tmp_path):
     texts = ["", 'row num,"Long', 'name"', '1,"a', "", 'b"', "", "2"]
     lines = table(spark, "line_no bigint, line_text string", list(enumerate(texts)))

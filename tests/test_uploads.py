@@ -1,15 +1,15 @@
 import json
-from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyglass import Dialect, Uploads
 from tallyglass.plans.job_results import JobResults
-from tallyglass.plans.upload_profiles import upload_previews
+from tallyglass.plans.upload_profiles import profile_uploads, upload_previews
 from tallyglass.plans.upload_quality import (
     audit_records,
     detect_separators,
+    in_own_separators,
     recover_cells,
     repeated_rows,
 )
@@ -20,13 +20,7 @@ from tallyglass.sources.uploads import rows_of_jobs
 from tests.brute_force import parse_record
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import write_tables
-from tests.sessions import records_table, table
-
-
-def uploads_table(spark, *uploads):
-    """Uploads given as job, file name and day of January."""
-    rows = [(job_id, name, datetime(2024, 1, day)) for job_id, name, day in uploads]
-    return table(spark, "job_id bigint, file_name string, uploaded_at timestamp_ntz", rows)
+from tests.sessions import records_table, uploads_table
 
 
 def test_malformed_records_are_kept_for_review(spark, tmp_path):
@@ -190,6 +184,37 @@ def test_pasted_files_show_as_repeated_rows_and_headers(spark):
     assert rows_of(found, "job_id") == [(1, 4, 3, 2, 2), (2, 0, 0, 0, None)]
 
 
+def test_rows_repeat_by_their_cells_and_not_by_their_text(spark):
+    records = records_table(spark, {1: ["a,b", "1,x", '1,"x"', "1,x,", '"a","b"', "1", "1,"]})
+    assert rows_of(repeated_rows(Uploads(records))) == [(1, 6, 3, 1, 4)]
+
+
+def test_each_upload_is_profiled_under_its_own_separator(spark):
+    # The corrupted record is made up for the test.
+    files = {
+        1: ["\ufeffprice;n", "1,5;07", '"2;5";7', 'x;"cut'], 2: ["a,b", "1,"], 3: ["one", '""']
+    }
+    profiles = profile_uploads(Uploads(in_own_separators(records_table(spark, files))))
+    assert rows_of(profiles, "job_id", "ordinal") == [
+        (1, 0, "price", "STRING", "ALL_UNIQUE", 2, 2),
+        (1, 1, "n", "NUMBER", "ALL_SAME", 2, 1),
+        (2, 0, "a", "NUMBER", "ALL_UNIQUE", 1, 1),
+        (2, 1, "b", "STRING", "ALL_UNIQUE", 1, 1),
+        (3, 0, "one", "STRING", "ALL_UNIQUE", 1, 1),
+    ]
+
+
+def test_a_stored_upload_pages_in_the_order_of_its_file(crowded, tmp_path):
+    records = records_table(crowded, {1: ["n,row num", "09,c", None, "", "8", "8", "07,a"]})
+    store = UploadStore(crowded, str(tmp_path))
+    store.add_new_names(uploads_table(crowded, (1, "a.csv", 1)), records.union(records))
+    assert [rows_of(store.page("a.csv", page, size=3)) for page in range(3)] == [
+        [(1, "9", "c"), (2, "8", ""), (3, "8", "")],
+        [(1, "7", "a")],
+        [],
+    ]
+
+
 @pytest.mark.parametrize("step", [1, 10**6], ids=["neighbouring ids", "scattered ids"])
 def test_only_the_rows_of_the_given_jobs_are_read(spark, step):
     rows = spark.range(-100, 100).selectExpr(f"id * {step} AS job_id")
