@@ -40,6 +40,6 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, points_down)")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points_down").alias("down"))
+    ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, down)")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("down").alias("down"))
     return nodes.where("down = 1 AND degree > 1").isEmpty()

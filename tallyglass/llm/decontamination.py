@@ -144,7 +144,8 @@ def _index(
         widths = np.array([2 ** (64 - count) for count in bits], dtype=np.uint64)
         own = np.flatnonzero(sets.partitions == partition)
         own = own[np.argsort(sets.hashes[own])]
-        index.append(_ItemPartition(sets.hashes[own], sets.leads[own], items[own], collisions, widths))
+        entries = sets.hashes[own], sets.leads[own], items[own]
+        index.append(_ItemPartition(*entries, collisions, widths))
     return index
 
 
@@ -160,7 +161,9 @@ def _candidates(docs: DataFrame, index: list[_ItemPartition], width: int) -> Dat
     return with_fields(docs, of_text(search, "items array<long>")).where("size(items) > 0")
 
 
-def _verified(candidates: DataFrame, block: DataFrame, threshold: Threshold, width: int) -> DataFrame:
+def _verified(
+    candidates: DataFrame, block: DataFrame, threshold: Threshold, width: int
+) -> DataFrame:
     wanted = block.select("item", "item_id", shingles(F.col("text"), width).alias("wanted"))
     held = candidates.select("doc_id", "items", shingles(F.col("text"), width).alias("held"))
     # A block is bounded by its bytes, and its shingles by `width` times as many.

@@ -93,7 +93,9 @@ class LineIndex:
             oldest, latest = newest[0], newest[-1]
             if oldest.level != latest.level:
                 return
-            self._write(self._merged(newest), oldest.first_batch, latest.last_batch, oldest.level + 1)
+            self._write(
+                self._merged(newest), oldest.first_batch, latest.last_batch, oldest.level + 1
+            )
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:

@@ -31,9 +31,10 @@ _WORD_WIDTHS = (1, 2)
 _SHAPE_WIDTHS = (1, 2)
 
 # In a shape, one byte stands for all capitals, one for all digits and one for all other letters.
+_KINDS = {"A": string.ascii_uppercase, "0": string.digits, "a": string.ascii_lowercase}
 _BYTE_CLASSES = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
-    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
+    "".join(_KINDS.values()).encode() + bytes(range(128, 256)),
+    "".join(kind * len(members) for kind, members in _KINDS.items()).encode() + b"a" * 128,
 )
 
 _FOLDS = 3
@@ -143,7 +144,8 @@ def _out_of_fold_margins(examples: list[Example], targets: np.ndarray, cost: flo
         rest = folds != fold
         learned = list(itertools.compress(examples, rest))
         weights, bias = fit_hinge_loss(learned, targets[rest], _CELLS, cost)
-        margins[~rest] = [weights[cells] @ values + bias for cells, values in examples[fold::_FOLDS]]
+        unseen = examples[fold::_FOLDS]
+        margins[~rest] = [weights[cells] @ values + bias for cells, values in unseen]
     return margins
 
 
@@ -157,7 +159,8 @@ def _collect_sample(sample: DataFrame, most_cells: int) -> tuple[list[np.ndarray
 
     cells = of_text(cell_lists, "cells array<int>").cells
     rows = store(sample.select(lot().alias("lot"), "label", cells.alias("cells")), "sample")
-    sizes = rows.groupBy("lot").agg(F.sum(F.size("cells") + 1).alias("size")).toArrow().sort_by("lot")
+    size = F.sum(F.size("cells") + 1).alias("size")
+    sizes = rows.groupBy("lot").agg(size).toArrow().sort_by("lot")
     fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= most_cells]
     if not len(fitting):
         return [], np.empty(0, dtype=np.int32)
@@ -188,11 +191,8 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     classes = np.frombuffer(words.data.translate(_BYTE_CLASSES), np.uint8)
     first, last = classes[words.starts].astype(np.int64), classes[words.ends - 1].astype(np.int64)
     size = np.minimum((words.ends - words.starts) // 4, 5)
-    return mix((first << 24 | last << 16 | size << 8 | changes(hashes) | _opens_text(words)).view(np.uint64))
-
-
-def _opens_text(words: Words) -> np.ndarray:
-    return changes(owners_of(words.bounds))
+    is_new = changes(hashes) | changes(owners_of(words.bounds))
+    return mix((first << 24 | last << 16 | size << 8 | is_new).view(np.uint64))
 
 
 def _log_count_ratios(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:

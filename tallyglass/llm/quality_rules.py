@@ -162,7 +162,9 @@ def _grow(table: Table, bad: np.ndarray) -> Rule:
     return tuple(rule)
 
 
-def _best_splits(measure: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, Condition]]:
+def _best_splits(
+    measure: str, values: np.ndarray, bad: np.ndarray
+) -> list[tuple[float, Condition]]:
     """The best threshold to stay under and the best to exceed, each with its gain."""
     order = np.argsort(values)
     values = values[order]
@@ -227,6 +229,7 @@ def _statistics(texts: pa.Array) -> Columns:
     uncounted = bytes_per_text(continues_a_character | byte_flags(words.data, WHITE_SPACE))
     contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     lines = [[line for line in content.split(b"\n") if line.strip()] for content in contents]
+    of_kind = {name: byte_flags(words.data, kind) for name, kind in _COUNTED_BYTES.items()}
     return {
         "n_words": np.diff(words.bounds),
         "word_chars": np.diff(words.byte_bounds) - uncounted,
@@ -234,5 +237,5 @@ def _statistics(texts: pa.Array) -> Columns:
         "n_repeat_words": words_per_text(in_repeat),
         "n_word_lines": [len(own) for own in lines],
         "n_distinct_words": words_per_text(is_new),
-        **{name: bytes_per_text(byte_flags(words.data, kind)) for name, kind in _COUNTED_BYTES.items()},
+        **{name: bytes_per_text(flags) for name, flags in of_kind.items()},
     }

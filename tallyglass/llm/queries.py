@@ -38,9 +38,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
         F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
     )
-    return assign_shards(rows, SHARDS, group="digest").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assign_shards(rows, SHARDS, group="digest")
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +124,5 @@ def _fold(number: int, of: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

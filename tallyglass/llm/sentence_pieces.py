@@ -8,7 +8,7 @@ import functools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +18,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import list_array
+from tallyglass.llm.arrays import changes, list_array
 from tallyglass.llm.tasks import Columns, of_text, with_fields
-from tallyglass.llm.viterbi import Lattice, MergeScorer, UnigramScorer
+from tallyglass.llm.viterbi import Cutter, MergeScorer, UnigramScorer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -29,12 +29,14 @@ _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_LONGEST_REMEMBERED = 48
-_REMEMBERED = 1 << 18
+
+# A worker remembers the cuts of so many words of up to so many characters.
+_REMEMBERED_WORDS = 1 << 17
+_SHORT_WORD = 48
 
 
 class _Codec:
-    """A model's tables, and what one task remembers of the words that it has cut."""
+    """A model's tables, and what one worker remembers of the words that it has cut."""
 
     def __init__(self, serialized: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
@@ -56,48 +58,27 @@ class _Codec:
         self._surfaces = pa.array(surfaces)
 
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
-        self._scorer = UnigramScorer(scores) if _is_unigram(model) else MergeScorer(scores)
+        scorer = UnigramScorer(scores) if _is_unigram(model) else MergeScorer(scores)
         self._words_stay_apart = all(_WORD.fullmatch(piece) for piece in scores)
-        self._known_word = functools.lru_cache(_REMEMBERED)(self._cut_word)
-        self._known_step = functools.lru_cache(_REMEMBERED)(self._step)
+        self._cutter = Cutter(scorer, self._pack)
+        self._known_word = functools.lru_cache(_REMEMBERED_WORDS)(self._cutter.word)
 
     def encode(self, text: str) -> np.ndarray:
         text = self._normalize(text)
         words = _WORD.findall(text) if self._words_stay_apart else [text]
-        known, stream = self._known_word, self._cut_stream
-        packed = [known(word) if len(word) <= _LONGEST_REMEMBERED else stream(word) for word in words]
+        known, stream = self._known_word, self._cutter.stream
+        packed = [known(word) if len(word) <= _SHORT_WORD else stream(word) for word in words]
         ids = np.frombuffer(b"".join(packed), np.int32)
         # Several unknown characters in a row are one unknown piece.
-        return np.delete(ids, np.flatnonzero((ids[1:] == self._unknown) & (ids[:-1] == self._unknown)))
+        return ids[(ids != self._unknown) | changes(ids)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         numbers = ids.values.fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self._surfaces)), numbers, self._unknown)
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._surfaces.take(numbers)), b"")
-        texts = (data.decode(errors="replace") for data in joined.to_pylist())
+        spelled = pa.ListArray.from_arrays(ids.offsets, self._surfaces.take(numbers))
+        texts = (data.decode(errors="replace") for data in pc.binary_join(spelled, b"").to_pylist())
         return [text.removeprefix(self._added_space) for text in texts]
 
-    def _cut_stream(self, text: str) -> bytes:
-        lattice, packed, start = Lattice(self._scorer), [], 0
-        while start < len(text):
-            # While paths refuse to meet, they are compared ever less often, which keeps this linear.
-            end = start + max(self._scorer.longest, len(lattice.pending))
-            packed.append(self._pack(lattice.feed(text[start:end])))
-            start = end
-        return b"".join(packed) + self._pack(lattice.finish())
-
-    def _cut_word(self, word: str) -> bytes:
-        """The same search. Its state follows from the pending text, so its steps can be looked up."""
-        packed, pending = b"", ""
-        for character in word:
-            committed, pending = self._known_step(pending + character)
-            packed += committed
-        return packed + (self._cut_stream(word) if pending == word else self._known_word(pending))
-
-    def _step(self, text: str) -> tuple[bytes, str]:
-        lattice = Lattice(self._scorer)
-        return self._pack(lattice.feed(text)), lattice.pending
-
     def _pack(self, pieces: list[str]) -> bytes:
         ids = array("i")
         for piece in pieces:
@@ -116,7 +97,8 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        self._serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        self._serialized = file.read_bytes()
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's `token_ids`, `n_tokens`, and whether it makes the `round_trip`.
@@ -124,11 +106,12 @@ class PieceModel:
         A null or empty text has no ids. The names of control pieces are ordinary text. A text
         fails the round trip if the model normalises it, or if it holds U+2581, the space mark.
         """
+        codec_here = self._sent_to_workers(docs)
 
         def encode_texts(chunk: pa.Array) -> Columns:
-            texts = chunk.fill_null("").to_pylist()
-            ids = list_array([self._codec.encode(text) for text in texts], np.int32)
-            same = [text == back for text, back in zip(texts, self._codec.decode(ids), strict=True)]
+            codec, texts = codec_here(), chunk.fill_null("").to_pylist()
+            ids = list_array([codec.encode(text) for text in texts], np.int32)
+            same = [text == back for text, back in zip(texts, codec.decode(ids), strict=True)]
             return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": same}
 
         fields = "token_ids array<int>, n_tokens long, round_trip boolean"
@@ -140,16 +123,24 @@ class PieceModel:
         A null list is an empty text. Control ids spell nothing, null and foreign ids the unknown
         piece, and bytes that form no character U+FFFD.
         """
+        codec_here = self._sent_to_workers(encoded)
 
         def decode_lists(ids: pa.Array) -> pa.Array:
-            return pa.array(self._codec.decode(ids), pa.string())
+            return pa.array(codec_here().decode(ids), pa.string())
 
         ids = F.coalesce(F.col("token_ids").try_cast("array<int>"), F.array())
         return encoded.withColumn("text", F.arrow_udf(decode_lists, "string")(ids))
 
-    @functools.cached_property
-    def _codec(self) -> _Codec:
-        return _Codec(self._serialized)
+    def _sent_to_workers(self, df: DataFrame) -> Callable[[], _Codec]:
+        """A worker keeps its copy of a broadcast between tasks, and with it what it has learned."""
+        shared = df.sparkSession.sparkContext.broadcast({"model": self._serialized})
+
+        def codec_here() -> _Codec:
+            if "codec" not in shared.value:
+                shared.value["codec"] = _Codec(shared.value["model"])
+            return shared.value["codec"]
+
+        return codec_here
 
 
 def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:

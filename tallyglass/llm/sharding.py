@@ -40,7 +40,7 @@ class _Outline:
         """Learn the last group that starts in every `step` bytes of the given stretches."""
         start = F.col("start")
         within = _any([start.between(low, high) for low, high in stretches])
-        cells = self._groups.where(within & (F.col("size") > 0)).groupBy(F.expr(f"start div {step}"))
+        cells = self._groups.where(within).where("size > 0").groupBy(F.expr(f"start div {step}"))
         lasts = cells.agg(F.max(start).alias("low"), F.max(start + F.col("size")).alias("high"))
         found = lasts.select("low", "high").collect()
         self._group_starts.update(low for low, _ in found)
@@ -129,8 +129,8 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a folder `shard=<n>` per shard. Its files, in name order, hold the slots in order."""
     tasks = shuffle_partitions(assigned.sparkSession)
-    ordered = assigned.repartitionByRange(tasks, "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ranged = assigned.repartitionByRange(tasks, "shard", "slot")
+    ranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _shard_starts(groups: DataFrame, shards: int, detail: int) -> list[int]:

@@ -14,7 +14,7 @@ from tallyglass.llm.tables import annotate, identified, store
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """`doc_id, start, end`: the longest runs of bytes in strings of `min_bytes` that start earlier too.
+    """`doc_id, start, end`: the spans that strings of `min_bytes` cover if they start earlier too.
 
     Texts are UTF-8, and no string crosses documents. Earlier means in a smaller `doc_id`, or at a
     smaller offset of the same text, where the two may overlap. Null, empty and shorter texts have
@@ -41,16 +41,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     def between_spans(data: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
-            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+            return F.substring(data, start + 1, end - start).cast("string")
 
-        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-        return F.zip_with(starts, F.array_append(spans["start"], F.length(data).cast("long")), piece)
+        starts, ends = (spans[edge].cast("array<int>") for edge in ("start", "end"))
+        return F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.length(data)), piece)
 
     pieces = bind(text_bytes(), between_spans)
+    exact = F.array_join(pieces, "").cast("binary")
     readable = F.array_join(F.transform(pieces, F.make_valid_utf8), "")
     result = {
         "text": F.when(spans.isNull(), F.col("text")).otherwise(readable),
-        "kept_bytes": F.when(spans.isNull(), text_bytes()).otherwise(F.array_join(pieces, "").cast("binary")),
+        "kept_bytes": F.when(spans.isNull(), text_bytes()).otherwise(exact),
         "removed_spans": F.coalesce(spans, F.array()),
     }
     return annotate(docs, found).withColumns(result)
@@ -68,4 +69,5 @@ def _in_documents(runs: DataFrame, slices: DataFrame, length: int) -> DataFrame:
         return pa.table({"doc_id": places["doc_id"].take(rows), "start": starts, "end": ends})
 
     places = slices.select(block_of("position"), "position", "doc_id", "start").groupBy("block")
-    return places.cogroup(runs.select(block_of("start"), "*").groupBy("block")).applyInArrow(locate, SPANS)
+    by_block = runs.select(block_of("start"), "*").groupBy("block")
+    return places.cogroup(by_block).applyInArrow(locate, SPANS)

@@ -25,7 +25,7 @@ def double_ranks(runs: DataFrame, length: int, goal: int) -> DataFrame:
         if runs.isEmpty():
             break
         pairs = store(_pair_up(runs, offset), "rank-pairs")
-        # If both halves first occur equally far back, they do so side by side, and so does the whole.
+        # If both halves first occur equally far back, so does the whole.
         settled = pairs.where("first = second").selectExpr("start", "size", "first AS shift")
         runs = store(settled.unionByName(_rerank(pairs.where("first != second"))), "ranks")
     return runs
@@ -46,8 +46,8 @@ def _pair_up(runs: DataFrame, offset: int) -> DataFrame:
         cuts = distinct(np.concatenate([starts, ends, starts - offset, ends - offset]))
         cuts = cuts[changes(shift_at(cuts)) | changes(shift_at(cuts + offset))]
         first, second = shift_at(cuts[:-1]), shift_at(cuts[:-1] + offset)
-        pairs = pa.table({"start": cuts[:-1], "size": np.diff(cuts), "first": first, "second": second})
-        return pairs.filter(first + second > 0)
+        pairs = {"start": cuts[:-1], "size": np.diff(cuts), "first": first, "second": second}
+        return pa.table(pairs).filter(first + second > 0)
 
     return runs.select("*", block_of("start")).groupBy("block").applyInArrow(overlay, _PAIRS)
 
@@ -59,7 +59,7 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     64 at a time: a run is a bit `mask` in each `cell` of ranks that it touches.
     """
     ranked = pairs.selectExpr("*", "start - first AS low", "start - first + size - 1 AS high")
-    cells = ranked.withColumn("cell", F.explode(F.expr("sequence(low >> 6, high >> 6)"))).selectExpr(
+    cells = ranked.selectExpr("*", "explode(sequence(low >> 6, high >> 6)) AS cell").selectExpr(
         "first - second AS gap",
         "cell",
         "(-1L << int(greatest(low - 64 * cell, 0))) "
@@ -75,10 +75,15 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         "gap", "cell", "origin", "mask & ~coalesce(taken, 0) AS leads"
     )
     # A pair with a half that is new is new itself.
-    followers = cells.where("first > 0 AND second > 0").join(leaders.where("leads != 0"), ["gap", "cell"])
-    followed = followers.withColumn("mask", F.expr("mask & leads")).where("origin < first AND mask != 0")
+    followed = (
+        cells.where("first > 0 AND second > 0")
+        .join(leaders.where("leads != 0"), ["gap", "cell"])
+        .withColumn("mask", F.expr("mask & leads"))
+        .where("origin < first AND mask != 0")
+    )
     edges = F.arrays_zip(
-        _set_bits("mask & ~(mask << 1)").alias("low"), _set_bits("mask & ~(mask >>> 1)").alias("high")
+        _set_bits("mask & ~(mask << 1)").alias("low"),
+        _set_bits("mask & ~(mask >>> 1)").alias("high"),
     )
     return followed.select("*", F.inline(edges)).selectExpr(
         "64 * cell + low + first AS start", "high - low + 1L AS size", "first - origin AS shift"

@@ -39,12 +39,13 @@ def block_of(position: str) -> Column:
 
 
 def lay_out(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """The spans as slices `doc_id, start, size, position, text`, one position apart from the next."""
+    """The spans as slices `doc_id, start, size, position, text`, with a gap after each."""
     cuts = slices_of(F.col("start"), F.col("end"), _SLICE_STRIDE, length)
     slices = store(spans.select("doc_id", F.inline(cuts)), "suspects")
     summed = totals_before(slices, ["doc_id", "start"], {"total": F.col("size") + 1})
     position = F.expr(f"total + (total div {_BLOCK_FILL}) * {_BLOCK_FILL} AS position")
-    listed = summed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", position)).alias("slices"))
+    own_slices = F.collect_list(F.struct("start", "size", position)).alias("slices")
+    listed = summed.groupBy("doc_id").agg(own_slices)
     return cut_slices(annotate(docs, store(listed, "slice-lists"), "inner"), F.col("slices"))
 
 

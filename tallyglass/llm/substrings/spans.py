@@ -15,8 +15,9 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
-    marked = spans.withColumn("opening", opening).withColumn("start", F.max("opening").over(in_order))
-    return marked.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+    marked = spans.withColumn("opening", opening)
+    grouped = marked.withColumn("start", F.max("opening").over(in_order))
+    return grouped.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
 def slices_of(start: Column, end: Column, stride: int, length: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.basics import named
 from tallyglass.operators.placement import attach
 from tallyglass.operators.sizes import fits_broadcast
+from tallyglass.settings import applied
 from tallyglass.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,13 +16,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` into the shared folder, and free the shuffle files that it took at once."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with applied(df.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(df, purpose)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -37,7 +33,8 @@ def annotate(
     The documents stay where they are if the findings fit a broadcast, and are shuffled once if not.
     """
     docs = docs.drop(*(name for name in findings.columns if name not in on))
-    joined = docs.join(F.broadcast(findings) if fits_broadcast(findings) else findings, list(on), how)
+    sent = F.broadcast(findings) if fits_broadcast(findings) else findings
+    joined = docs.join(sent, list(on), how)
     added = joined.columns[len(docs.columns) :]
     return joined.select(*map(named, [*docs.columns, *added]))
 

@@ -90,7 +90,8 @@ def parcel_rows(
     firsts, sizes = stretches(changes(addresses[order]))
     members = (order[first : first + size] for first, size in zip(firsts, sizes, strict=True))
     parcels = pa.array([pack(*contents(indexes)) for indexes in members], pa.binary())
-    return pa.record_batch({"address": addresses[order[firsts]].astype(np.int64), "parcel": parcels})
+    served = addresses[order[firsts]].astype(np.int64)
+    return pa.record_batch({"address": served, "parcel": parcels})
 
 
 def address_count(df: DataFrame, total: int, per_address: int) -> int:

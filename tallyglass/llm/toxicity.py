@@ -88,7 +88,7 @@ class LanguageModels:
         return self.own_pairs[pairs] + self.pair_rests[histories] * alone
 
     def measure(self, docs: DataFrame) -> DataFrame:
-        """Add `ordinary_log_likelihood` and `toxic_log_likelihood`, per word and 0 without words."""
+        """Add `ordinary_log_likelihood` and `toxic_log_likelihood`, per word; 0 without any."""
         names = [f"{name}_log_likelihood" for name in _CLASSES]
 
         def per_word(texts: pa.Array) -> Columns:
@@ -169,7 +169,8 @@ def count_pairs(docs: DataFrame, labels: DataFrame) -> DataFrame:
     members = store(members.drop("text"), "families")
     shares = members.groupBy("family", "label").agg((1 / F.count("*")).alias("weight"))
     weighted = look_up(members, store(shares, "shares"), ["family", "label"])
-    weights = store(weighted.groupBy("doc_id", "label").agg(F.min("weight").alias("weight")), "weights")
+    by_document = weighted.groupBy("doc_id", "label").agg(F.min("weight").alias("weight"))
+    weights = store(by_document, "weights")
 
     texts = with_fields(labelled_texts(docs, weights), of_text(pair_sets, "pairs array<long>"))
     occurrences = texts.select(F.explode("pairs").alias("pair"), "label", "weight")
@@ -182,29 +183,38 @@ def count_pairs(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def estimate_models(counts: DataFrame, smoothing: Smoothing) -> LanguageModels:
     """The two models for the result of `count_pairs`."""
     counts = store(counts, "pairs")
-    history, word = F.shiftright("pair", _WORD_BITS), F.col("pair").bitwiseAND(_WORD_MASK)
+    word = F.col("pair").bitwiseAND(_WORD_MASK).alias("key")
     seen = (F.sum(F.least(name, F.lit(1.0))).alias(name) for name in _CLASSES)
-    contexts = store(counts.groupBy(word.alias("key")).agg(*seen), "contexts")
-
-    context_totals = _totals(contexts)
-    telling_words = _telling(contexts, context_totals, smoothing)
-    own_words = telling_words.select("key", *(F.col(name) / context_totals[name] for name in _CLASSES))
-
-    telling = store(_telling(counts, _totals(counts), smoothing).withColumn("history", history), "telling")
-    used = store(telling.select("history").distinct(), "histories")
-    after = look_up(counts.withColumn("history", history), used, ["history"]).groupBy("history")
-    history_totals = after.agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
-    shares = (F.expr(f"{name} / greatest(all_{name}, 1) AS {name}") for name in _CLASSES)
-    own_pairs = store(telling.join(history_totals, "history").select("history", "pair", *shares), "own")
-    rests = own_pairs.groupBy(F.col("history").alias("key")).agg(*(1 - F.sum(name) for name in _CLASSES))
+    contexts = store(counts.groupBy(word).agg(*seen), "contexts")
     return LanguageModels(
-        _Table.collect(own_pairs.select(F.col("pair").alias("key"), *_CLASSES), 0.0),
-        _Table.collect(rests, 1.0),
-        _Table.collect(own_words, 0.0),
+        *_own_pairs(counts, smoothing),
+        _own_words(contexts, smoothing),
         _shared_words(contexts, smoothing),
     )
 
 
+def _own_pairs(counts: DataFrame, smoothing: Smoothing) -> tuple[_Table, _Table]:
+    """The probabilities that pairs have of their own, and what they leave for each first word."""
+    counts = counts.withColumn("history", F.shiftright("pair", _WORD_BITS))
+    telling = store(_telling(counts, _totals(counts), smoothing), "telling")
+    histories = store(telling.select("history").distinct(), "histories")
+    sums = (F.sum(name).alias(f"all_{name}") for name in _CLASSES)
+    totals = look_up(counts, histories, ["history"]).groupBy("history").agg(*sums)
+    shares = (f"{name} / greatest(all_{name}, 1) AS {name}" for name in _CLASSES)
+    own = store(telling.join(totals, "history").selectExpr("history", "pair", *shares), "own-pairs")
+    rests = (1 - F.sum(name) for name in _CLASSES)
+    return (
+        _Table.collect(own.selectExpr("pair AS key", *_CLASSES), 0.0),
+        _Table.collect(own.groupBy(F.col("history").alias("key")).agg(*rests), 1.0),
+    )
+
+
+def _own_words(contexts: DataFrame, smoothing: Smoothing) -> _Table:
+    totals = _totals(contexts)
+    shares = (F.col(name) / totals[name] for name in _CLASSES)
+    return _Table.collect(_telling(contexts, totals, smoothing).select("key", *shares), 0.0)
+
+
 def _shared_words(contexts: DataFrame, smoothing: Smoothing) -> _Table:
     """What is left after the listed words is split among the rarer ones and one unknown word."""
     pooled = F.col("ordinary") + F.col("toxic")
@@ -231,8 +241,8 @@ def _telling(counts: DataFrame, totals: dict[str, float], smoothing: Smoothing)
         is_common = F.col(name) >= max(smoothing.min_share * totals[name], 3)
         return is_common & (F.col(name) > pooled * chance + margin)
 
-    discounted = {name: F.greatest(F.col(name) - smoothing.discount, F.lit(0.0)) for name in _CLASSES}
-    return counts.where(is_typical(*_CLASSES) | is_typical(*_CLASSES[::-1])).withColumns(discounted)
+    lessened = {name: F.greatest(F.col(name) - smoothing.discount, F.lit(0.0)) for name in _CLASSES}
+    return counts.where(is_typical(*_CLASSES) | is_typical(*_CLASSES[::-1])).withColumns(lessened)
 
 
 def _evidence() -> Column:

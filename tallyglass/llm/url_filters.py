@@ -19,7 +19,8 @@ from tallyglass.llm.tables import look_up, store
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME = r"(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
+_URL = rf"^\s*(?:{_SCHEME})?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 _MICROS_PER_DAY = 86_400 * 10**6
 _FOR_EVER = 2**63 - 1
@@ -84,19 +85,20 @@ def _intervals(entries: DataFrame, period_days: int) -> DataFrame:
         F.coalesce(expiry, F.lit(_FOR_EVER)).alias("expiry"),
     )
     strongest = F.max(F.struct("strength", "expiry"))
+    action = F.element_at(actions, strongest["strength"]).alias("action")
     changes = (
         dated.where("valid_from IS NOT NULL AND strength > 0")
         .groupBy("pattern", "valid_from")
-        .agg(F.element_at(actions, strongest["strength"]).alias("action"), strongest["expiry"].alias("expiry"))
+        .agg(action, strongest["expiry"].alias("expiry"))
         .withColumn("period", _period(F.col("valid_from"), period_days))
     )
     # A pattern's history is ordered period by period, and then one row per period.
     opening = F.lead(F.min("valid_from")).over(Window.partitionBy("pattern").orderBy("period"))
     sequels = changes.groupBy("pattern", "period").agg(opening.alias("sequel"))
-    following = F.lead("valid_from").over(Window.partitionBy("pattern", "period").orderBy("valid_from"))
+    in_period = Window.partitionBy("pattern", "period").orderBy("valid_from")
     return (
         changes.join(sequels, ["pattern", "period"])
-        .withColumn("replaced_at", F.coalesce(following, "sequel"))
+        .withColumn("replaced_at", F.coalesce(F.lead("valid_from").over(in_period), "sequel"))
         .withColumn("valid_to", F.least("replaced_at", "expiry"))
     )
 
@@ -117,7 +119,8 @@ def _verdicts(captures: DataFrame, filed: DataFrame, period_days: int) -> DataFr
     covering = _covering_patterns(F.col(_CAPTURE)["url"], most_labels or 1, most_segments or 0)
     probes = captures.select(_CAPTURE, F.explode(covering).alias("pattern"))
 
-    calendars = store(filed.groupBy("pattern").agg(F.collect_set("period").alias("periods")), "periods")
+    periods = F.collect_set("period").alias("periods")
+    calendars = store(filed.groupBy("pattern").agg(periods), "calendars")
     passed = F.filter("periods", lambda period: period <= _period(time, period_days))
     dated = look_up(probes, calendars, ["pattern"]).withColumn("period", F.array_max(passed))
     met = look_up(dated.drop("periods"), filed, ["pattern", "period"])

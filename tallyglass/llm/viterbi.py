@@ -8,9 +8,10 @@ before is final. It is emitted and forgotten.
 
 import functools
 import itertools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 _REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_STEPS = 400_000
 
 # How much less likely than the rarest piece SentencePiece takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
@@ -46,10 +47,10 @@ class MergeScorer(UnigramScorer):
         return 0.0 if self._merged(previous + piece) == sizes else None
 
     def _merge(self, text: str) -> tuple[int, ...]:
-        parts = list(text)
+        parts, scores = list(text), self.scores
         while True:
             joined = enumerate(left + right for left, right in itertools.pairwise(parts))
-            merges = [(-self.scores[piece], at, piece) for at, piece in joined if piece in self.scores]
+            merges = [(-scores[piece], at, piece) for at, piece in joined if piece in scores]
             if not merges:
                 return tuple(map(len, parts))
             _, at, piece = min(merges)
@@ -59,12 +60,20 @@ class MergeScorer(UnigramScorer):
 class Lattice:
     """The search over the characters that are not yet committed, which are `pending`."""
 
+    __slots__ = ("_scorer", "pending", "_last_pieces", "_totals")
+
     def __init__(self, scorer: UnigramScorer):
         self._scorer = scorer
         self.pending = ""
         self._last_pieces = [""]
         self._totals = [0.0]
 
+    def copy(self) -> "Lattice":
+        twin = Lattice(self._scorer)
+        twin.pending = self.pending
+        twin._last_pieces, twin._totals = self._last_pieces[:], self._totals[:]
+        return twin
+
     def feed(self, text: str) -> list[str]:
         """Take in more characters, and return the pieces that no further ones can change."""
         self.pending += text
@@ -102,3 +111,55 @@ class Lattice:
         self.pending = self.pending[boundary:]
         del self._last_pieces[:boundary], self._totals[:boundary]
         return pieces[::-1]
+
+
+class _Window:
+    """A state of the search, what it gives if the text ends, and the steps known to leave it."""
+
+    __slots__ = ("lattice", "ending", "steps")
+
+    def __init__(self, lattice: Lattice, ending: bytes):
+        self.lattice = lattice
+        self.ending = ending
+        self.steps: dict[str, tuple[bytes, _Window]] = {}
+
+
+class Cutter:
+    """Runs the search over texts. Pieces come out as the bytes that `pack` makes of them."""
+
+    def __init__(self, scorer: UnigramScorer, pack: Callable[[list[str]], bytes]):
+        self._scorer = scorer
+        self._pack = pack
+        self._forget()
+
+    def stream(self, text: str) -> bytes:
+        """Cut a text of any length."""
+        lattice, packed, start = Lattice(self._scorer), [], 0
+        while start < len(text):
+            # While paths refuse to meet, they are compared ever less often, to stay linear.
+            end = start + max(self._scorer.longest, len(lattice.pending))
+            packed.append(self._pack(lattice.feed(text[start:end])))
+            start = end
+        return b"".join(packed) + self._pack(lattice.finish())
+
+    def word(self, text: str) -> bytes:
+        """Cut a short text. The pending characters determine the state, so steps are reused."""
+        if self._steps > _REMEMBERED_STEPS:
+            self._forget()
+        packed, window = b"", self._windows[""]
+        for character in text:
+            committed, window = window.steps.get(character) or self._step(window, character)
+            packed += committed
+        return packed + window.ending
+
+    def _step(self, window: _Window, character: str) -> tuple[bytes, _Window]:
+        lattice = window.lattice.copy()
+        committed = self._pack(lattice.feed(character))
+        if lattice.pending not in self._windows:
+            self._windows[lattice.pending] = _Window(lattice, self._pack(lattice.copy().finish()))
+        window.steps[character] = committed, self._windows[lattice.pending]
+        self._steps += 1
+        return window.steps[character]
+
+    def _forget(self) -> None:
+        self._windows, self._steps = {"": _Window(Lattice(self._scorer), b"")}, 0

@@ -21,7 +21,8 @@ _LEADING_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], dtype=np.u
 
 def byte_flags(data: bytes, characters: str) -> np.ndarray:
     """True for each byte that is one of these ASCII characters."""
-    return np.frombuffer(data.translate(bytes(chr(code) in characters for code in range(256))), bool)
+    flags = bytes(chr(code) in characters for code in range(256))
+    return np.frombuffer(data.translate(flags), bool)
 
 
 class Words:
