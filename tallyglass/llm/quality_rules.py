@@ -190,14 +190,13 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(rule: Rule, table: Table, bad: np.ndarray) -> Rule:
-    """The shortest most precise beginning of the rule; nothing if none is mostly right."""
+    """The shortest beginning of the rule that saves the most errors; nothing if none saves any."""
 
-    def precision(length: int) -> float:
-        covered = _covered(rule[:length], table)
-        return (bad[covered].sum() + 1) / (covered.sum() + 2)
+    def errors_saved(length: int) -> int:
+        covered = _covered(rule[:length], table) if length else np.zeros_like(bad)
+        return int(2 * bad[covered].sum() - covered.sum())
 
-    best = max(range(1, len(rule) + 1), key=precision, default=0)
-    return rule[:best] if best and precision(best) > 0.5 else ()
+    return rule[: max(range(len(rule) + 1), key=errors_saved)]
 
 
 def _covered(rule: Sequence[Condition], table: Table) -> np.ndarray:
