@@ -41,7 +41,7 @@ def awkward_texts():
     ]
     mixed = ("".join(rng.choices(pieces, k=rng.randrange(120))) for _ in range(300))
     runs = (character * size for character in " -a=" for size in (2, 15, 16, 17, 33, 500))
-    return [*ODD_TEXTS, *mixed, *runs, Path(__file__).read_text(), prose(rng, 20_000)]
+    return [*ODD_TEXTS, *mixed, *runs, random.__doc__, prose(rng, 20_000)]
 
 
 def test_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, model_file):
