@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyglass.functions.basics import built_once, named
 from tallyglass.functions.values import as_text, or_empty
@@ -16,6 +17,9 @@ from tallyglass.workspace import scratch_path, scratch_scope
 # Up to this depth a page is a top-n query, whose candidates from all tasks meet in one.
 _TOP_N_ROWS = 2_000
 
+# The bounds of a page go to the scan as text, which these types survive in any time zone.
+_EXACT_AS_TEXT = (T.NumericType, T.StringType, T.DateType, T.TimestampNTZType)
+
 _INDEX = "row__index"
 _KEY = "row__key"
 
@@ -82,12 +86,15 @@ def _rows_at(df: DataFrame, keys: Sequence[Column], start: int, count: int) -> D
     with scratch_scope(spark):
         numbered = number_rows(df.select(*keys), keys, _INDEX)
         numbered.where(F.col(_INDEX).between(start, start + count - 1)).write.parquet(path)
-    wanted, leading = spark.read.schema(numbered.schema).parquet(path), keys[0]
-    bounds = (wanted.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
-    near = df.where(leading.isNull() | leading.between(*bounds))
+    wanted = spark.read.schema(numbered.schema).parquet(path)
+    leading, leading_type = keys[0], df.select(keys[0]).schema[0].dataType
+    if isinstance(leading_type, _EXACT_AS_TEXT):
+        extremes = wanted.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        low, high = (F.lit(text).cast(leading_type) for text in extremes)
+        df = df.where(leading.isNull() | leading.between(low, high))
     # Inside a struct, nulls equal each other in a join.
     key = F.struct(*keys).alias(_KEY)
-    return attach(near.select("*", key), wanted.select(key), [_KEY], "left_semi", count).drop(_KEY)
+    return attach(df.select("*", key), wanted.select(key), [_KEY], "left_semi", count).drop(_KEY)
 
 
 def _numbered(page: DataFrame, order: Order, columns: Sequence[str] | None) -> DataFrame:

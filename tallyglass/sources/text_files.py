@@ -89,7 +89,7 @@ class TextFiles:
         """`file` and `path` of every file, even of those without a byte, which scans skip."""
         jvm = self.spark._jvm
         # The listing is in the application's JVM already, and becomes a table without leaving it.
-        listed = jvm.java.util.Arrays.asList(self._whole_texts._jdf.inputFiles())
+        listed = jvm.scala.Predef.genericWrapArray(self._whole_texts._jdf.inputFiles()).toSeq()
         strings = jvm.org.apache.spark.sql.Encoders.STRING()
         table = self.spark._jsparkSession.createDataset(listed, strings).toDF()
         paths = DataFrame(table, self.spark)

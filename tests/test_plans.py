@@ -62,7 +62,7 @@ def test_a_deep_page_sorts_only_its_order_columns(large, data_dir, written):
     assert {
         name for table in written for name in table.columns
     } & {*grades.columns} == {"result_id"}
-    assert re.search(r"DataFilters: \[.*result_id#\d+L >= \w*Subquery", plan)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(result_id,", plan)
     assert not re.search("Exchange (hash|range)", plan)
 
 
