@@ -1,10 +1,10 @@
 """Drop lines that many documents share, using an index that grows batch by batch.
 
 The index is a few runs: tables of line hashes, bucketed and sorted alike. A new batch is brought
-into that layout and merged against each run with an anti-join, so the runs are read in place and
-never shuffled. The lines that come through are new, and belong to the batch's documents. The batch
-then becomes a run of level 0, with its counts for all its lines. Whenever a level has filled up,
-its runs are merged into one of the next level, which keeps their number logarithmic.
+into that layout and merged against each run with an anti-join, which reads the runs in place,
+without a shuffle. The lines that come through are new, and belong to the batch's documents. The
+batch then becomes a run of level 0, with its counts for all its lines. Whenever a level has filled
+up, its runs are merged into one of the next level, which keeps their number logarithmic.
 """
 
 import contextlib
@@ -20,7 +20,6 @@ from tallyglass.filesystem import SUCCESS_MARKER, WITH_MARKER, Folder
 from tallyglass.functions.basics import bind
 from tallyglass.llm.tables import annotate, identified, look_up, store
 from tallyglass.llm.words import WHITE_SPACE, lower_ascii
-from tallyglass.operators.columns import union_all
 from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.settings import shuffle_partitions
 from tallyglass.workspace import scratch_path
@@ -98,9 +97,9 @@ class LineIndex:
             )
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        if not runs:
-            return self._spark.createDataFrame([], _RUN_SCHEMA)
-        by_line = self._bucketed(union_all(map(self._read, runs))).groupBy("line_hash")
+        # Not a union of bucketed scans: Spark 4.1 takes that for bucketed too, and adds up wrongly.
+        rows = self._spark.read.schema(_RUN_SCHEMA).parquet(*(run.path for run in runs))
+        by_line = self._bucketed(rows).groupBy("line_hash")
         return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
