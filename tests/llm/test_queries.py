@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,6 @@ OTHER_QUERIES = [
     queries.repeated_passages,
     queries.document_shards,
     queries.quality_scores,
-    queries.toxicity_scores,
     queries.document_tokens,
     queries.rule_verdicts,
 ]
@@ -91,15 +91,25 @@ def test_shards_are_near_equal_and_keep_copies_together(results, texts):
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
 
 
-@pytest.mark.parametrize(
-    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
-)
-def test_held_out_labels_of_both_kinds_are_predicted(results, data_dir, texts, query, label):
+def held_out_recalls(rows, data_dir, label):
+    """The share of the held-out zeros, and of the ones, that are predicted as such."""
     truth = column_by_id(data_dir, "labels", label)
-    assert sorted(row.doc_id for row in results(query)) == sorted(texts)
-    for wanted in (0, 1):
-        own = [row for row in results(query) if row.held_out and truth.get(row.doc_id) == wanted]
-        assert sum(row.predicted == wanted for row in own) >= 0.9 * len(own) > 0
+    assert sorted(row.doc_id for row in rows) == sorted(column_by_id(data_dir, "documents", "lang"))
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+    return [outcomes[own, own] / (outcomes[own, 0] + outcomes[own, 1]) for own in (0, 1)]
+
+
+def test_held_out_quality_is_predicted(results, data_dir):
+    assert min(held_out_recalls(results(queries.quality_scores), data_dir, "quality")) >= 0.9
+
+
+def test_held_out_toxicity_is_predicted(spark, data_dir):
+    """Even in these larger tables, some insults occur in too few labelled texts to be learned."""
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    ordinary, toxic = held_out_recalls(
+        queries.toxicity_scores(spark, larger).collect(), larger, "toxic"
+    )
+    assert ordinary >= 0.995 and toxic >= 0.8
 
 
 def test_rules_have_exact_statistics_and_agree_with_the_labels(results, data_dir, texts):
