@@ -164,10 +164,11 @@ def _candidates(docs: DataFrame, index: list[_ItemPartition], width: int) -> Dat
 def _verified(
     candidates: DataFrame, block: DataFrame, threshold: Threshold, width: int
 ) -> DataFrame:
-    wanted = block.select("item", "item_id", shingles(F.col("text"), width).alias("wanted"))
-    held = candidates.select("doc_id", "items", shingles(F.col("text"), width).alias("held"))
-    # A block is bounded by its bytes, and its shingles by `width` times as many.
-    pairs = held.withColumn("item", F.explode("items")).join(F.broadcast(wanted), "item")
+    own_shingles = shingles(F.col("text"), width)
+    held = candidates.select("doc_id", "items", own_shingles.alias("held"))
+    # A block is bounded by its bytes.
+    met = held.withColumn("item", F.explode("items")).join(F.broadcast(block), "item")
+    pairs = met.withColumn("wanted", own_shingles)
     shared, size = F.col("shared_shingles"), F.col("item_shingles")
     counted = pairs.select(
         "doc_id",

@@ -31,8 +31,12 @@ def lot() -> Column:
 
 
 def drawn(rows: DataFrame, count: int) -> DataFrame:
-    """The `count` rows with the lowest lots."""
-    return rows.orderBy(lot(), "doc_id").limit(count)
+    """The `count` rows of a stored table with the lowest lots.
+
+    Lots are spread evenly, so only a range that holds twice as many rows needs to be sorted.
+    """
+    reach = min((2 * count + 100) * 2**64 // max(rows.count(), 1), 2**64 - 1)
+    return rows.where(lot() <= reach - 2**63).orderBy(lot(), "doc_id").limit(count)
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ def train_quality_model(
     The log-count ratios are counted over all of them. The hinge-loss model is fitted on a random
     sample of at most `sample_rows` whole texts with at most `sample_cells` indicators in all.
     Null and contradicting labels are ignored. Unless both labels occur, all texts score alike:
-    one half without any labels. A repeated row counts as often as it occurs.
+    one half without any labels. A repeated row is counted as often as it occurs, and sampled once.
     """
     labels = binary_labels(labels, label)
 
@@ -157,8 +157,8 @@ def _collect_sample(sample: DataFrame, most_cells: int) -> tuple[list[np.ndarray
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
         return {"cells": pa.ListArray.from_arrays(bounds, cells.astype(np.int32))}
 
-    cells = of_text(cell_lists, "cells array<int>").cells
-    rows = store(sample.select(lot().alias("lot"), "label", cells.alias("cells")), "sample")
+    cells = of_text(cell_lists, "cells array<int>").cells.alias("cells")
+    rows = store(sample.select(lot().alias("lot"), "label", cells).distinct(), "sample")
     size = F.sum(F.size("cells") + 1).alias("size")
     sizes = rows.groupBy("lot").agg(size).toArrow().sort_by("lot")
     fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= most_cells]

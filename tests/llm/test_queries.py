@@ -155,10 +155,10 @@ def test_stages_pass_on_odd_rows_and_clashing_columns(spark, tmp_path, count):
     ids = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "long " * 300_000)]
     rows = [(*row, None, "a", "b", "c", "d") for row in ids[:count]]
     extra = "n_chars long, score string, n_lines string, component_id string, `row` string"
-    docs = table(spark, f"doc_id long, text string, {extra}", rows)
 
     def apply(stage):
-        return stage(spark, docs, str(tmp_path)).collect()
+        docs = table(spark.newSession(), f"doc_id long, text string, {extra}", rows)
+        return stage(docs.sparkSession, docs, str(tmp_path)).collect()
 
     with ThreadPoolExecutor() as pool:
         *filtered, encoded = pool.map(apply, (stage for _, stage in corpus_pipeline.STAGES))
