@@ -25,6 +25,7 @@ _FILES_PER_TASK = 256
 # Large files are cut into no more blocks than this, besides two for each split of their scan.
 _MOST_BLOCKS = 1 << 15
 _FEWEST_SPLIT_BYTES = 4 << 20
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 _OPENING_LINES = 100
 
@@ -135,6 +136,9 @@ class TextFiles:
 
     def _lines_of_large_files(self) -> tuple[DataFrame, int]:
         """The lines as `assemble_records` takes them, and a bound on their blocks."""
+        # The lines are scanned twice, and must be split alike even if executors come or go between.
+        if self.spark.conf.get(_FEWEST_SPLITS, None) is None:
+            self.spark.conf.set(_FEWEST_SPLITS, self.spark.sparkContext.defaultParallelism)
         large_bytes = self._sizes["large_bytes"]
         lines = self._lines.where(F.col(_SIZE) > self._split_bytes).select(
             self._file(),
