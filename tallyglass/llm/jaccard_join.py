@@ -28,6 +28,7 @@ from tallyglass.llm.tasks import Columns, count_cells, of_text, with_fields
 from tallyglass.llm.token_groups import LINKS, Group, link_groups
 from tallyglass.llm.words import shingle_sets
 from tallyglass.operators.ordering import first_rows, totals_before
+from tallyglass.settings import applied
 
 _SKETCH_BITS = 22
 
@@ -58,15 +59,18 @@ def similarity_classes(
     summaries = store(_summaries(texts, threshold, shingle_words), "summaries")
     documents, sets = _distinct_sets(summaries)
 
-    prefixes = annotate(summaries, sets.select("doc_id", "digest"), "left_semi", ["doc_id", "digest"])
+    leading = sets.drop("copies")
+    prefixes = annotate(summaries, leading, "left_semi", on=leading.columns)
     members = _grouped(_sharing_documents(prefixes), group_size)
-    groups = _groups(texts, members.join(sets, "doc_id"), shingle_words)
-    links = store(_links(_group_pairs(members), groups, threshold), "links")
+    pairs = _group_pairs(members)
+    paired = pairs.selectExpr("explode(array(left, right)) AS group").distinct()
+    groups = _groups(texts, members.join(paired, "group").join(sets, "doc_id"), shingle_words)
+    links = _links(pairs, groups, threshold)
 
     components = connected_components(links.selectExpr("doc_id AS a", "root AS b"))
     degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     linked = sets.join(degrees, "doc_id", "left").where("copies > 1 OR n_links > 0")
-    classes = linked.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+    classes = linked.join(components, F.expr("doc_id = node"), "left").selectExpr(
         "digest",
         "coalesce(component, doc_id) AS component_id",
         "coalesce(n_links, 0) + copies - 1 AS n_links",
@@ -128,7 +132,8 @@ def _sharing_documents(prefixes: DataFrame) -> DataFrame:
     """The documents that could have a partner, with their `shared` prefix tokens, rarest first."""
     entries = prefixes.select("doc_id", F.explode("prefix").alias("token"))
     counted = entries.groupBy("token").agg(F.count("*").alias("holders"))
-    found = look_up(entries, store(counted.where("holders > 1"), "shared-tokens"), ["token"])
+    # Both sides are stored, which leaves Spark free to split the join of a much held token.
+    found = entries.join(store(counted.where("holders > 1"), "shared-tokens"), "token")
     shared = F.array_distinct(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"])
     by_document = found.groupBy("doc_id").agg(shared.alias("shared"))
     needs = prefixes.select("doc_id", "n_shingles", "min_shared").distinct()
@@ -141,41 +146,50 @@ def _grouped(sharing: DataFrame, group_size: int) -> DataFrame:
     load = F.greatest("n_shingles", F.lit(_TOKENS_PER_MEMBER))
     placed = totals_before(keyed, ["anchor", "n_shingles", "doc_id"], {"offset": load})
     part = F.expr(f"offset div {group_size * _TOKENS_PER_MEMBER} AS part")
-    return store(placed.withColumn("group", F.struct("anchor", part)).drop("anchor", "offset"), "members")
+    return store(placed.withColumn("group", F.struct("anchor", part)), "members")
 
 
 def _group_pairs(members: DataFrame) -> DataFrame:
-    """The pairs of groups, `left` up to `right`, that hold enough of each other's rarest tokens."""
-    matrix = members.select(F.explode("shared").alias("token"), F.col("group").alias("asked"))
+    """The stored pairs of groups, `left` up to `right`, that hold enough of each other's tokens."""
+    entries = members.select(F.explode("shared").alias("token"), F.col("group").alias("asked"))
+    matrix = entries.groupBy("token", "asked").agg(F.count("*").alias("holders"))
     # A partner lacks at most `size - min_shared` of the shared tokens, so it has `hits` of these.
     hits = F.least("min_shared", F.lit(_MIN_HITS))
     rarest = F.slice("shared", 1, F.size("shared") - F.col("min_shared") + hits)
     probes = members.select(F.explode(rarest).alias("token"), "group", hits.alias("hits"))
-    met = probes.groupBy("token", "group").agg(F.min("hits").alias("hits")).join(matrix.distinct(), "token")
-    asking = met.groupBy("group", "asked").agg((F.count("*") >= F.min("hits")).alias("enough"))
+    asking = (
+        probes.groupBy("token", "group")
+        .agg(F.min("hits").alias("hits"))
+        .join(matrix, "token")
+        .where("group != asked OR holders > 1")
+        .groupBy("group", "asked")
+        .agg((F.count("*") >= F.min("hits")).alias("enough"))
+    )
     ordered = F.least("group", "asked").alias("left"), F.greatest("group", "asked").alias("right")
     mutual = asking.where("enough").groupBy(*ordered).count().where("count = 2 OR left = right")
-    return mutual.drop("count")
+    return store(mutual.drop("count"), "group-pairs")
 
 
 def _groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """A row per group, with its `members` and the `union` of their tokens."""
+    """A stored row per group, with its `members` and the `union` of their tokens."""
 
     def tokens_of(chunk: pa.Array) -> Columns:
         sets = list(shingle_sets(chunk, width))
         return {"tokens": list_array(sets, np.int64), "found": list(map(_digest, sets))}
 
-    chosen = annotate(texts, store(members.select("doc_id", "group", "digest", "copies"), "chosen"), "inner")
-    tokenized = with_fields(chosen, of_text(tokens_of, "tokens array<long>, found binary"))
-    rows = store(tokenized.where("found = digest").select("group", "doc_id", "copies", "tokens"), "tokens")
-    once = first_rows(rows.repartition("group"), ["group", "doc_id"], ["copies"], 1, "copy")
-    gathered = once.groupBy("group").agg(F.collect_list(F.struct("doc_id", "copies", "tokens")).alias("members"))
-    union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
-    return gathered.select("group", F.struct("members", union.alias("union")).alias("content"))
+    wanted = store(members.select("doc_id", "group", "digest", "copies"), "wanted")
+    own_set = of_text(tokens_of, "tokens array<long>, found binary")
+    tokenized = with_fields(annotate(texts, wanted, "inner"), own_set).where("found = digest")
+    rows = tokenized.select("group", "doc_id", "copies", "tokens").repartition("group")
+    without_repeats = first_rows(rows, ["group", "doc_id"], ["copies"], 1, "repeat")
+    listed = F.collect_list(F.struct("doc_id", "copies", "tokens")).alias("members")
+    union = F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union")
+    gathered = without_repeats.groupBy("group").agg(listed)
+    return store(gathered.select("group", F.struct("members", union).alias("content")), "groups")
 
 
 def _links(pairs: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
-    """For each pair of groups, a row per linked document: never a row per link."""
+    """For each pair of groups, a stored row per linked document: never a row per link."""
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,12 +203,14 @@ def _links(pairs: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFra
     def side(name: str) -> DataFrame:
         return groups.toDF(name, f"{name}_content")
 
-    pairs = store(pairs, "group-pairs")
     across = pairs.where("left != right").join(side("right"), "right")
     # A group that is held against itself is sent once.
     opened = across.unionByName(pairs.where("left = right"), allowMissingColumns=True)
     contents = opened.join(side("left"), "left").select("left_content", "right_content")
-    return contents.mapInArrow(open_groups, ", ".join(f"{name} long" for name in LINKS))
+    links = contents.mapInArrow(open_groups, ", ".join(f"{name} long" for name in LINKS))
+    # A group may take megabytes, so scans must not hold the usual thousands of rows at once.
+    with applied(groups.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": "32"}):
+        return store(links, "links")
 
 
 def _cells(tokens: np.ndarray) -> np.ndarray:
