@@ -67,8 +67,7 @@ class UploadProfileJob(StreamJob):
 
     def publish(self, batch: DataFrame, tag: str) -> None:
         added = self.keep(self._counts, _merged(batch.select(*_as_counts())), tag)
-        if self._counts.is_fragmented():
-            self._counts.replace(_merged(self._counts.read()).sortWithinPartitions("job_id"))
+        self._counts.merge_recent(lambda counts: _merged(counts).sortWithinPartitions("job_id"))
         touched = rows_of_jobs(self._counts.read(), added.select("job_id").distinct())
         self.published.upsert(_profiles(touched, self._rules), tag)
 

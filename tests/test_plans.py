@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import tallyglass as tg
+from tallyglass.operators import approximate
 from tallyglass.operators.placement import Gathered, Spread, attach, split_by_size
 from tallyglass.operators.sizes import fits_broadcast
 from tallyglass.plans.csv_tables import CsvProfile
@@ -79,6 +80,22 @@ def test_the_key_search_shuffles_no_whole_rows(large, data_dir, written):
     assert written and not any("RoundRobin" in plan_of(table) for table in written)
 
 
+def test_a_year_of_daily_sketches_is_made_without_sorting(spark, monkeypatch):
+    def tasks_that_sorted(sketches, _path):
+        sketches.collect()
+        node, counts = sketches._jdf.queryExecution().executedPlan(), []
+        while node.children().nonEmpty():
+            if node.metrics().contains("numTasksFallBacked"):
+                counts.append(node.metrics().apply("numTasksFallBacked").value())
+            node = node.children().head()
+        return counts
+
+    monkeypatch.setattr(approximate, "store_table", tasks_that_sorted)
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    rows = session.range(9000).selectExpr("id % 365 AS day", "id", "string(id) AS text")
+    assert approximate.store_sketches(rows, "unused", by=["day"]) == [0, 0]
+
+
 def test_a_broadcast_must_fit_in_bytes_too(spark):
     session = session_with(spark, {BROADCAST_BYTES.key: "1000"})
     assert fits_broadcast(session.range(10), 10) and not fits_broadcast(session.range(10), 100)

@@ -130,8 +130,8 @@ def test_charts_do_not_depend_on_partitioning(spark, data_dir):
 @pytest.mark.parametrize("guess_all", [None, False, True], ids=["sketched", "none", "all"])
 def test_near_keys_are_exact_however_wrong_the_guess(spark, monkeypatch, guess_all):
     if guess_all is not None:
-        guess = "tallyglass.operators.keys._likely_keys"
-        monkeypatch.setattr(guess, lambda _, sets, needed: set(sets) if guess_all else set())
+        guess = "tallyglass.operators.keys._estimates"
+        monkeypatch.setattr(guess, lambda _, sets: dict.fromkeys(sets, 200 if guess_all else 0))
     rng = random.Random(6)
     rows = [[rng.choice([None, *range(size)]) for size in (2, 9, 30, 150)] for _ in range(200)]
     subsets = [one for size in range(1, 5) for one in itertools.combinations(range(4), size)]
