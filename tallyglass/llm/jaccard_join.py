@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyglass.llm.arrays import list_array
 from tallyglass.llm.components import connected_components
 from tallyglass.llm.similarity import Threshold
-from tallyglass.llm.tables import annotate, identified, look_up, store
+from tallyglass.llm.tables import annotate, identified, keeps_only_its_result, look_up, store
 from tallyglass.llm.tasks import Columns, count_cells, of_text, with_fields
 from tallyglass.llm.token_groups import LINKS, Group, link_groups
 from tallyglass.llm.words import shingle_sets
@@ -39,6 +39,7 @@ _MIN_HITS = 4
 _TOKENS_PER_MEMBER = 512
 
 
+@keeps_only_its_result
 def similarity_classes(
     docs: DataFrame, min_jaccard: float = 0.8, shingle_words: int = 5, group_size: int = 256
 ) -> DataFrame:

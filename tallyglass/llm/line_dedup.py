@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.filesystem import SUCCESS_MARKER, WITH_MARKER, Folder
 from tallyglass.functions.basics import bind
-from tallyglass.llm.tables import annotate, identified, look_up, store
+from tallyglass.llm.tables import annotate, identified, keeps_only_its_result, look_up, store
 from tallyglass.llm.words import WHITE_SPACE, lower_ascii
 from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.settings import shuffle_partitions
@@ -150,23 +150,7 @@ def drop_common_lines(
 
     `lines` are the `keyed_lines` of these documents. The result is as for `dedup_lines`.
     """
-    common = store(index.lines().where(F.col("n_docs") >= min_docs).drop("n_docs"), "common-lines")
-    surplus = look_up(lines, common, ["line_hash"]).where("doc_id != owner")
-    drops = surplus.groupBy("doc_id", _TEXT_HASH).agg(F.collect_set("line_no").alias(_DROPPED))
-    hashed = docs.withColumn(_TEXT_HASH, F.xxhash64("text"))
-    marked = annotate(hashed, store(drops, "dropped-lines"), on=["doc_id", _TEXT_HASH])
-
-    def without_dropped(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), _DROPPED)
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
-
-    is_whole = F.col(_DROPPED).isNull()
-    result = {
-        "n_lines": F.size(_lines()).cast("long"),
-        "n_dropped": F.when(is_whole, 0).otherwise(F.size(_DROPPED)).cast("long"),
-        "text": F.when(is_whole, F.col("text")).otherwise(bind(_lines(), without_dropped)),
-    }
-    return marked.withColumns(result).drop(_TEXT_HASH, _DROPPED)
+    return _without(docs, store(_surplus_lines(lines, index, min_docs), "surplus-lines"))
 
 
 def dedup_lines(
@@ -182,12 +166,41 @@ def dedup_lines(
     The corpus enters a scratch index in `batches` ranges of ids, from the highest down. Their
     number changes no result.
     """
+    return _without(docs, _surplus_in_corpus(docs, min_chars, min_docs, batches))
+
+
+@keeps_only_its_result
+def _surplus_in_corpus(docs: DataFrame, min_chars: int, min_docs: int, batches: int) -> DataFrame:
     spark = docs.sparkSession
     lines = keyed_lines(docs, min_chars)
     index = LineIndex(spark, scratch_path(spark, "line-index"))
     for number, batch in enumerate(reversed(consecutive_parts(lines, "doc_id", batches))):
         index.add_batch(batch, number)
-    return drop_common_lines(docs, lines, index, min_docs)
+    return _surplus_lines(lines, index, min_docs)
+
+
+def _surplus_lines(lines: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
+    """The numbers of the lines to drop, for each text that loses any."""
+    common = store(index.lines().where(F.col("n_docs") >= min_docs).drop("n_docs"), "common-lines")
+    surplus = look_up(lines, common, ["line_hash"]).where("doc_id != owner")
+    return surplus.groupBy("doc_id", _TEXT_HASH).agg(F.collect_set("line_no").alias(_DROPPED))
+
+
+def _without(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    hashed = docs.withColumn(_TEXT_HASH, F.xxhash64("text"))
+    marked = annotate(hashed, surplus, on=["doc_id", _TEXT_HASH])
+
+    def without_dropped(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), _DROPPED)
+        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+
+    is_whole = F.col(_DROPPED).isNull()
+    result = {
+        "n_lines": F.size(_lines()).cast("long"),
+        "n_dropped": F.when(is_whole, 0).otherwise(F.size(_DROPPED)).cast("long"),
+        "text": F.when(is_whole, F.col("text")).otherwise(bind(_lines(), without_dropped)),
+    }
+    return marked.withColumns(result).drop(_TEXT_HASH, _DROPPED)
 
 
 def _lines() -> Column:

@@ -23,6 +23,7 @@ from tallyglass.llm.learning import Sigmoid, binary_labels, drawn, labelled_text
 from tallyglass.llm.tables import store
 from tallyglass.llm.tasks import Columns, count_cells, of_text, with_fields
 from tallyglass.llm.words import Words, ngrams
+from tallyglass.workspace import scratch_scope
 
 _FAMILY_BITS = 20
 _CELL_BITS = _FAMILY_BITS + 1
@@ -86,15 +87,11 @@ def train_quality_model(
     Null and contradicting labels are ignored. Unless both labels occur, all texts score alike:
     one half without any labels. A repeated row is counted as often as it occurs, and sampled once.
     """
-    labels = binary_labels(labels, label)
-
-    def cells_by_label(chunk: pa.RecordBatch) -> np.ndarray:
-        owners, cells = _indicators(chunk["text"])
-        return chunk["label"].to_numpy()[owners] * _CELLS + cells
-
-    counts = count_cells(labelled_texts(docs, labels), cells_by_label, 2 * _CELLS).reshape(2, -1)
-    sample = labelled_texts(docs, store(drawn(labels, sample_rows), "sampled-labels"))
-    indicators, targets = _collect_sample(sample, sample_cells)
+    with scratch_scope(docs.sparkSession):
+        labels = binary_labels(labels, label)
+        counts = count_cells(labelled_texts(docs, labels), _class_cells, 2 * _CELLS).reshape(2, -1)
+        sample = labelled_texts(docs, store(drawn(labels, sample_rows), "sampled-labels"))
+        indicators, targets = _collect_sample(sample, sample_cells)
 
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     examples = []
@@ -170,6 +167,12 @@ def _collect_sample(sample: DataFrame, most_cells: int) -> tuple[list[np.ndarray
     return [lists[row] for row in order], table["label"].to_numpy()[order]
 
 
+def _class_cells(chunk: pa.RecordBatch) -> np.ndarray:
+    """The cells of some labelled texts, those of good texts coming after all those of bad ones."""
+    owners, cells = _indicators(chunk["text"])
+    return chunk["label"].to_numpy()[owners] * _CELLS + cells
+
+
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a cell that one of its n-grams falls in."""
     words = Words(texts)

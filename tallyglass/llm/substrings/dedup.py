@@ -10,9 +10,10 @@ from tallyglass.llm.substrings.doubling import double_ranks
 from tallyglass.llm.substrings.first_ranks import LONGEST_REPEAT, block_of, first_ranks, lay_out
 from tallyglass.llm.substrings.screen import suspect_spans
 from tallyglass.llm.substrings.spans import SPANS, merge_spans, text_bytes
-from tallyglass.llm.tables import annotate, identified, store
+from tallyglass.llm.tables import annotate, identified, keeps_only_its_result, store
 
 
+@keeps_only_its_result
 def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """`doc_id, start, end`: the spans that strings of `min_bytes` cover if they start earlier too.
 

@@ -1,6 +1,8 @@
 """Intermediate tables, and joins with them that move the corpus as little as possible."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,10 @@ from tallyglass.functions.basics import named
 from tallyglass.operators.placement import attach
 from tallyglass.operators.sizes import fits_broadcast
 from tallyglass.settings import applied
-from tallyglass.workspace import materialize
+from tallyglass.workspace import materialize, scratch_path, scratch_scope
+
+P = ParamSpec("P")
+Operator = Callable[Concatenate[DataFrame, P], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,6 +25,20 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
         return materialize(df, purpose)
 
 
+def keeps_only_its_result(operator: Operator[P]) -> Operator[P]:
+    """Store what an operator returns, and free all the tables that it made on the way."""
+
+    @functools.wraps(operator)
+    def tidy(docs: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "result")
+        with scratch_scope(spark):
+            result = operator(docs, *args, **kwargs)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return tidy
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Just the `doc_id` and `text` of the rows that have an id."""
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
