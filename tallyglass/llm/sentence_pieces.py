@@ -4,10 +4,8 @@ The `sentencepiece` package reads the model and normalises text. Cutting it into
 streaming search of `viterbi`, for unigram and for byte-pair models alike.
 """
 
-import functools
 import os
 import re
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,9 +16,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import changes, list_array
+from tallyglass.llm.arrays import bounds_of, changes
+from tallyglass.llm.piece_cutter import PieceCutter
 from tallyglass.llm.tasks import Columns, of_text, with_fields
-from tallyglass.llm.viterbi import Cutter, MergeScorer, UnigramScorer
+from tallyglass.llm.viterbi import MergeScorer, UnigramScorer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -30,13 +29,9 @@ _UNKNOWN_TEXT = " ⁇ "
 
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
-# A worker remembers the cuts of so many words of up to so many characters.
-_REMEMBERED_WORDS = 1 << 17
-_SHORT_WORD = 48
-
 
 class _Codec:
-    """A model's tables, and what one worker remembers of the words that it has cut."""
+    """A model's tables, and what one worker remembers of its searches."""
 
     def __init__(self, serialized: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
@@ -60,17 +55,24 @@ class _Codec:
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         scorer = UnigramScorer(scores) if _is_unigram(model) else MergeScorer(scores)
         self._words_stay_apart = all(_WORD.fullmatch(piece) for piece in scores)
-        self._cutter = Cutter(scorer, self._pack)
-        self._known_word = functools.lru_cache(_REMEMBERED_WORDS)(self._cutter.word)
-
-    def encode(self, text: str) -> np.ndarray:
-        text = self._normalize(text)
-        words = _WORD.findall(text) if self._words_stay_apart else [text]
-        known, stream = self._known_word, self._cutter.stream
-        packed = [known(word) if len(word) <= _SHORT_WORD else stream(word) for word in words]
-        ids = np.frombuffer(b"".join(packed), np.int32)
+        self._cutter = PieceCutter(scorer, self._ids_of)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        normalized = [self._normalize(text) for text in texts]
+        codes = np.frombuffer("".join(normalized).encode("utf-32-le"), np.uint32)
+        text_bounds = bounds_of(np.array([len(text) for text in normalized]))
+        is_bound = np.zeros(len(codes) + 1, dtype=bool)
+        if self._words_stay_apart:
+            is_bound[1:-1] = (codes[1:] == ord(_SPACE)) & (codes[:-1] != ord(_SPACE))
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+
+        ids, id_bounds = self._cutter.cut(codes, word_bounds)
+        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)]
         # Several unknown characters in a row are one unknown piece.
-        return ids[(ids != self._unknown) | changes(ids)]
+        surplus = np.setdiff1d(np.flatnonzero((ids == self._unknown) & ~changes(ids)), bounds)
+        bounds -= np.searchsorted(surplus, bounds)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.delete(ids, surplus))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         numbers = ids.values.fill_null(-1).to_numpy()
@@ -79,14 +81,14 @@ class _Codec:
         texts = (data.decode(errors="replace") for data in pc.binary_join(spelled, b"").to_pylist())
         return [text.removeprefix(self._added_space) for text in texts]
 
-    def _pack(self, pieces: list[str]) -> bytes:
-        ids = array("i")
+    def _ids_of(self, pieces: list[str]) -> list[int]:
+        ids = []
         for piece in pieces:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
                 ids.extend(self._byte_ids.get(byte, self._unknown) for byte in piece.encode())
-        return ids.tobytes()
+        return ids
 
 
 class PieceModel:
@@ -110,7 +112,7 @@ class PieceModel:
 
         def encode_texts(chunk: pa.Array) -> Columns:
             codec, texts = codec_here(), chunk.fill_null("").to_pylist()
-            ids = list_array([codec.encode(text) for text in texts], np.int32)
+            ids = codec.encode(texts)
             same = [text == back for text, back in zip(texts, codec.decode(ids), strict=True)]
             return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": same}
 
