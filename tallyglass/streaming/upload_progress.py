@@ -44,8 +44,7 @@ class UploadProgressJob(StreamJob):
 
     def publish(self, batch: DataFrame, tag: str) -> None:
         arrived = self.keep(self._received, _merged(batch), tag)
-        if self._received.is_fragmented():
-            self._received.replace(_merged(self._received.read()).sortWithinPartitions("job_id"))
+        self._received.merge_recent(lambda recent: _merged(recent).sortWithinPartitions("job_id"))
         touched = rows_of_jobs(self._received.read(), arrived.select("job_id").distinct())
         self.published.upsert(_status(touched), tag)
 
