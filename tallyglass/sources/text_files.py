@@ -61,9 +61,7 @@ class TextFiles:
         """
         whole = self._whole_texts.where(F.col(_SIZE) <= self._split_bytes)
         texts = whole.select(self._file(), without_byte_order_mark(F.col("value")).alias("text"))
-        files, total = self._sizes["files"], self._sizes["bytes"]
-        tasks = max(busy_tasks(self.spark), total // _BYTES_PER_TASK, files // _FILES_PER_TASK)
-        cut = with_separator(texts.coalesce(tasks)).select("*", records_of(dialect))
+        cut = with_separator(texts.coalesce(self._tasks)).select("*", records_of(dialect))
         records = cut.drop("text").withColumn("record_no", F.col("record_no").cast("bigint"))
         if not self._sizes["large_files"]:
             return records
@@ -86,6 +84,14 @@ class TextFiles:
             return cut.select(F.lit(found[0]["record_text"]).alias("record_text"))
         return self.records(dialect).where("record_no = 0").orderBy("file").limit(1)
 
+    def of_first_lines(self, measure: Callable[[Column], Column], name: str) -> DataFrame:
+        """For each `file`, a number that `measure` derives from its text up to a line feed."""
+        lines = self._lines.where("_metadata.file_block_start = 0").select(
+            self._file(), F.monotonically_increasing_id().alias("line_no"), "value"
+        )
+        by_file = lines.coalesce(self._tasks).groupBy("file")
+        return by_file.agg(F.min_by(measure(F.col("value")), "line_no").alias(name))
+
     def listing(self) -> DataFrame:
         """`file` and `path` of every file, even of those without a byte, which scans skip."""
         jvm = self.spark._jvm
@@ -109,6 +115,11 @@ class TextFiles:
     def _split_bytes(self) -> int:
         return SPLIT_FILE_BYTES.get(self.spark)
 
+    @cached_property
+    def _tasks(self) -> int:
+        files, total = self._sizes["files"], self._sizes["bytes"]
+        return max(busy_tasks(self.spark), total // _BYTES_PER_TASK, files // _FILES_PER_TASK)
+
     @cached_property
     def _sizes(self) -> Row:
         """The path of the first file, and the number and bytes of all. No file is opened."""
