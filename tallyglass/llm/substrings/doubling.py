@@ -74,21 +74,25 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     leaders = unlike.withColumn("taken", taken).selectExpr(
         "gap", "cell", "origin", "mask & ~coalesce(taken, 0) AS leads"
     )
-    # A pair with a half that is new is new itself.
+    # A pair with a half that is new is new itself. As both sides of the join are stored, Spark is
+    # free to split it for a frequent pair.
     followed = (
         cells.where("first > 0 AND second > 0")
-        .join(leaders.where("leads != 0"), ["gap", "cell"])
+        .join(store(leaders.where("leads != 0"), "leaders"), ["gap", "cell"])
         .withColumn("mask", F.expr("mask & leads"))
         .where("origin < first AND mask != 0")
     )
     edges = F.arrays_zip(
-        _set_bits("mask & ~(mask << 1)").alias("low"),
-        _set_bits("mask & ~(mask >>> 1)").alias("high"),
+        _set_bits("mask & ~shiftleft(mask, 1)").alias("low"),
+        _set_bits("mask & ~shiftrightunsigned(mask, 1)").alias("high"),
     )
-    return followed.select("*", F.inline(edges)).selectExpr(
+    return followed.select("*", F.inline_outer(edges)).selectExpr(
         "64 * cell + low + first AS start", "high - low + 1L AS size", "first - origin AS shift"
     )
 
 
 def _set_bits(mask: str) -> Column:
-    return F.expr(f"filter(sequence(0, 63), bit -> bit_get({mask}, bit) = 1)")
+    """The places of a mask's bits. Nearly always there is one, which needs no search."""
+    searched = f"filter(sequence(0, 63), bit -> bit_get({mask}, bit) = 1)"
+    only = f"array(if(({mask}) < 0, 63, bit_count(({mask}) - 1)))"
+    return F.expr(f"if(bit_count({mask}) = 1, {only}, {searched})")

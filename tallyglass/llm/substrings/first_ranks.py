@@ -26,7 +26,7 @@ from tallyglass.operators.ordering import totals_before
 RUNS = "start long, size long, shift long"
 
 # Slices begin in the first half of a block's positions, which leaves room for the last to end.
-_BLOCK_BITS = 21
+_BLOCK_BITS = 20
 _BLOCK_FILL = 1 << (_BLOCK_BITS - 1)
 _SLICE_STRIDE = 1 << 14
 LONGEST_REPEAT = _BLOCK_FILL - _SLICE_STRIDE
