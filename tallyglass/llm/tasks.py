@@ -24,6 +24,9 @@ CHUNK_BYTES = 1 << 20
 # Many small records that go to the same place are shuffled as one compressed row.
 PARCELS = "address long, parcel binary"
 
+# Spark sends up to 64 MiB of rows at once by default, of which both sides keep several copies.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _RESULT = "text__result"
 _COUNTER_SLICES = 64
 
@@ -60,7 +63,7 @@ def of_text(compute: Callable[[pa.Array], Columns], fields: str) -> Column:
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
-    packed = df.withColumn(_RESULT, struct)
+    packed = _in_small_batches(df).withColumn(_RESULT, struct)
     names = packed.schema[_RESULT].dataType.names
     return packed.withColumns({name: F.col(_RESULT)[name] for name in names}).drop(_RESULT)
 
@@ -122,7 +125,7 @@ def count_cells(
         for number, part in sums.items():
             yield pa.record_batch({"address": [number], "parcel": [pack(part)]})
 
-    partial = in_few_tasks(df).mapInArrow(count, PARCELS)
+    partial = in_few_tasks(_in_small_batches(df)).mapInArrow(count, PARCELS)
     totals = np.zeros(size, dtype=np.int64)
     slices = np.array_split(totals, _COUNTER_SLICES)
     for number, parcel in partial.repartition("address").mapInArrow(add_up, PARCELS).collect():
@@ -130,5 +133,12 @@ def count_cells(
     return totals
 
 
+def _in_small_batches(df: DataFrame) -> DataFrame:
+    """Have the session send tasks a few chunks at a time, unless it has a size of its own."""
+    if df.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    return df
+
+
 def _counts_in(parcel: bytes) -> np.ndarray:
     return unpack([parcel], [np.int64])[0]
