@@ -46,7 +46,9 @@ def lay_out(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
     position = F.expr(f"total + (total div {_BLOCK_FILL}) * {_BLOCK_FILL} AS position")
     own_slices = F.collect_list(F.struct("start", "size", position)).alias("slices")
     listed = summed.groupBy("doc_id").agg(own_slices)
-    return cut_slices(annotate(docs, store(listed, "slice-lists"), "inner"), F.col("slices"))
+    cut = cut_slices(annotate(docs, store(listed, "slice-lists"), "inner"), F.col("slices"))
+    # Only a second, shorter text under the same id can fall short of a slice.
+    return cut.where("length(text) = size")
 
 
 def first_ranks(slices: DataFrame, length: int) -> DataFrame:
@@ -64,21 +66,20 @@ def first_ranks(slices: DataFrame, length: int) -> DataFrame:
     is_crowded = loads > np.median(loads) + _BLOCK_FILL // 8
     addresses = address_count(slices, int(loads.sum()), _BLOCK_FILL)
 
+    # A block's own repeats travel along, under the complement of its number.
     def ask(rows: pa.Table) -> pa.Table:
-        return pa.table(_Block(rows, length).questions(is_crowded, addresses))
+        block = _Block(rows, length)
+        return pa.Table.from_batches([block.questions(is_crowded, addresses), block.own_repeats()])
 
     def answer(parcels: pa.Table) -> pa.Table:
+        if (address := parcels["address"][0].as_py()) < 0:
+            return pa.table({"address": [~address], "parcel": parcels["parcel"]})
         return pa.table(_answers(parcels["parcel"].to_pylist(), length))
 
-    def rank(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        return _Block(rows, length).runs(parcels["parcel"].to_pylist())
-
-    def blocks() -> DataFrame:
-        return slices.select(block_of("position"), "position", "text")
-
-    questions = blocks().groupBy("block").applyInArrow(ask, PARCELS)
-    answers = store(questions.groupBy("address").applyInArrow(answer, PARCELS), "answers")
-    return blocks().groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(rank, RUNS)
+    blocks = slices.select(block_of("position"), "position", "text").groupBy("block")
+    questions = blocks.applyInArrow(ask, PARCELS)
+    answers = questions.groupBy("address").applyInArrow(answer, PARCELS)
+    return answers.groupBy("address").applyInArrow(_followed_through, RUNS)
 
 
 class _Block:
@@ -111,13 +112,22 @@ class _Block:
 
         return parcel_rows(mix(keys) % addresses, pieces)
 
-    def runs(self, answers: list[bytes]) -> pa.Table:
-        further = np.zeros(len(self._data), dtype=np.int64)
-        if answers:
-            starts, sizes, shifts = unpack(answers, [np.int64] * 3)
-            further[ranges(starts - self._base, sizes)] = np.repeat(shifts, sizes)
-        shifts = self._places - self._firsts + further[self._firsts]
-        return pa.table(_runs(self._places + self._base, shifts), ["start", "size", "shift"])
+    def own_repeats(self) -> pa.RecordBatch:
+        runs = _runs(self._places + self._base, self._places - self._firsts)
+        return parcel_rows(~(runs[0] >> _BLOCK_BITS), lambda own: [field[own] for field in runs])
+
+
+def _followed_through(parcels: pa.Table) -> pa.Table:
+    """A block's runs, in which a repeat within the block takes the rank of what it repeats."""
+    starts, sizes, shifts = unpack(parcels["parcel"].to_pylist(), [np.int64] * 3)
+    base = starts[0] >> _BLOCK_BITS << _BLOCK_BITS
+    shift_at = np.zeros((starts + sizes).max() - base, dtype=np.int64)
+    shift_at[ranges(starts - base, sizes)] = np.repeat(shifts, sizes)
+    places = np.flatnonzero(shift_at)
+    shifts = shift_at[places]
+    in_block = shifts <= places
+    shifts[in_block] += shift_at[(places - shifts)[in_block]]
+    return pa.table(list(equal_runs(places + base, shifts)), ["start", "size", "shift"])
 
 
 def _answers(questions: list[bytes], length: int) -> pa.RecordBatch:

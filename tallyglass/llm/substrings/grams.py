@@ -1,11 +1,29 @@
 """Strings of a fixed number of bytes, at every position of an array."""
 
+import functools
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyglass.llm.arrays import GOLDEN, changes, first_occurrences, stretches
 
+_OverWindows = Callable[[np.ndarray, int], np.ndarray]
+_PART = 15_000
+
+
+def _in_cache_sized_parts(over_windows: _OverWindows) -> _OverWindows:
+    """Make the many passes of a function over one short stretch after the other."""
+
+    @functools.wraps(over_windows)
+    def in_parts(values: np.ndarray, width: int) -> np.ndarray:
+        starts = range(0, len(values) - width + 1, _PART)
+        parts = (values[start : start + _PART + width - 1] for start in starts)
+        return np.concatenate([over_windows(part, width) for part in parts])
+
+    return in_parts
+
 
 def doubling_steps(length: int, goal: int) -> list[int]:
     """The offsets by which a length grows to `goal`, at most doubling each time."""
@@ -16,6 +34,7 @@ def doubling_steps(length: int, goal: int) -> list[int]:
     return steps
 
 
+@_in_cache_sized_parts
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` bytes from each position that has so many."""
     loaded = min(length, 8)
@@ -30,6 +49,7 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+@_in_cache_sized_parts
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     for step in doubling_steps(1, width):
         values = np.minimum(values[:-step], values[step:])
