@@ -4,19 +4,20 @@ import functools
 from collections.abc import Callable, Sequence
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.basics import named
 from tallyglass.operators.placement import attach
 from tallyglass.operators.sizes import fits_broadcast
-from tallyglass.settings import applied
+from tallyglass.settings import BROADCAST_BYTES, BROADCAST_ROWS, applied
 from tallyglass.workspace import materialize, scratch_path, scratch_scope
 
 P = ParamSpec("P")
 Operator = Callable[Concatenate[DataFrame, P], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOCK_ROW_BYTES = 24
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
@@ -49,15 +50,41 @@ def annotate(
 ) -> DataFrame:
     """Join documents to a stored table of findings, whose columns replace any of their names.
 
-    The documents stay where they are if the findings fit a broadcast, and are shuffled once if not.
+    The documents stay where they are if the findings fit a broadcast. If not, a filter of bounded
+    size is broadcast in their place, and only the documents that may have a finding are shuffled.
+    `how` is "left", "inner", "left_semi" or "left_anti".
     """
     docs = docs.drop(*(name for name in findings.columns if name not in on))
-    sent = F.broadcast(findings) if fits_broadcast(findings) else findings
-    joined = docs.join(sent, list(on), how)
+    if fits_broadcast(findings):
+        joined = docs.join(F.broadcast(findings), list(on), how)
+    else:
+        candidates, unmatched = split_by_keys(docs, findings.select(*on))
+        joined = candidates.join(findings, list(on), how)
+        if how in ("left", "left_anti"):
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
     added = joined.columns[len(docs.columns) :]
     return joined.select(*map(named, [*docs.columns, *added]))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of `keys` in its columns, and those that surely do not.
+
+    This is a Bloom filter with as many 64-bit blocks as the broadcast limits allow, in which a key
+    sets three bits of one block. At eight keys a block, about 4% of the other rows pass.
+    """
+    spark = rows.sparkSession
+    blocks = max(min(BROADCAST_ROWS.get(spark), BROADCAST_BYTES.get(spark) // _BLOCK_ROW_BYTES), 1)
+    hashed = F.xxhash64(*(named(field.name).try_cast(field.dataType) for field in keys.schema))
+    block = F.shiftrightunsigned(hashed, 18) % blocks
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = functools.reduce(Column.bitwiseOR, bits)
+    marks = keys.groupBy(block.alias("key__block")).agg(F.bit_or(mask).alias("key__bits"))
+    is_marked = (block == F.col("key__block")) & (F.col("key__bits").bitwiseAND(mask) == mask)
+    sent = F.broadcast(marks)
+    return rows.join(sent, is_marked, "left_semi"), rows.join(sent, is_marked, "left_anti")
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold most, to a stored table with a few rows per key."""
     if fits_broadcast(table):
