@@ -3,28 +3,34 @@
 Both are interpolated Kneser-Ney models of word pairs, and both back off to the same distribution:
 
     P_c(w | h) = (count_c(h w) - D) / count_c(h .) + rest_c(h) * P_c(w)
-    P_c(w)     = (contexts_c(w) - D) / contexts_c(.) + rest_c * P_shared(w)
+    P_c(w)     = (contexts_c(s) - D) / contexts_c(.) * P_shared(w | s) + rest_c * P_shared(w)
 
 `contexts` is the number of different words that `w` follows, and the shared distribution is made
 of these numbers for both classes together. The first terms are there only for expressions that one
 class clearly uses more than the other. All other counts go to `rest`, so that a rare expression is
 equally likely in both models, and chance does not drown the few words that matter.
 
+`s` is the word itself if that tells the classes apart. The other words are pooled by ever shorter
+stems until a pool does, so that the rare and the unseen forms of an insult are known by their like.
+
 A text's evidence is the difference of its two log-likelihoods per word.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import changes, distinct, find, list_array, owners_of
-from tallyglass.llm.learning import Sigmoid, binary_labels, drawn, labelled_texts
-from tallyglass.llm.tables import annotate, look_up, store
+from tallyglass.llm.arrays import changes, find, list_array, owners_of
+from tallyglass.llm.learning import Sigmoid, binary_labels, drawn, labelled_texts, lot
+from tallyglass.llm.tables import look_up, store
 from tallyglass.llm.tasks import Columns, of_text, with_fields
 from tallyglass.llm.words import PUNCTUATION, WHITE_SPACE, Words, shingle_sets
+from tallyglass.operators.columns import union_all
 from tallyglass.workspace import scratch_scope
 
 _CLASSES = ("ordinary", "toxic")
@@ -34,6 +40,10 @@ _WORD_BITS = 31
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _FAMILY_SHINGLE = 5
 
+# The stems of a word are so many of its leading bytes, in the order in which they are tried.
+_STEM_BYTES = (7, 6, 5, 4)
+_STEM_MASKS = [(1 << 8 * size) - 1 for size in _STEM_BYTES]
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -65,26 +75,35 @@ class _Table:
         return self.values[find(self.keys, keys)]
 
     @classmethod
-    def collect(cls, rows: DataFrame, default: float) -> "_Table":
+    def of(cls, rows: pa.Table, default: float) -> "_Table":
         """From the column `key` and the columns after it."""
-        keys, *columns = (column.to_numpy() for column in rows.toArrow().sort_by("key").columns)
+        keys, *columns = (column.to_numpy() for column in rows.sort_by("key").columns)
         return cls(keys, np.column_stack([np.append(column, default) for column in columns]))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The terms of the two models. Where they differ, there is a column for each class."""
+    """The terms of the two models. Where they differ, there is a column for each class.
+
+    `lifts` has a table for words and one for each size of stem. It gives the probabilities that
+    these have of their own, as multiples of their shared ones.
+    """
 
     own_pairs: _Table
     pair_rests: _Table
-    own_words: _Table
+    lifts: list[_Table]
+    word_rest: np.ndarray
     shared_words: _Table
 
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
+    def probabilities(self, pairs: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """For each pair and class, the probability of its second word after its first."""
         histories, words = pairs >> _WORD_BITS, pairs & _WORD_MASK
-        word_rest = 1 - self.own_words.values.sum(axis=0)
-        alone = self.own_words[words] + word_rest * self.shared_words[words]
+        lifts = self.lifts[0][words]
+        for mask, table in zip(_STEM_MASKS, self.lifts[1:], strict=True):
+            listed = np.flatnonzero(find(table.keys, stems & mask) >= 0)
+            pooled = listed[~lifts[listed].any(axis=1)]
+            lifts[pooled] = table[stems[pooled] & mask]
+        alone = (lifts + self.word_rest) * self.shared_words[words]
         return self.own_pairs[pairs] + self.pair_rests[histories] * alone
 
     def measure(self, docs: DataFrame) -> DataFrame:
@@ -92,9 +111,9 @@ class LanguageModels:
         names = [f"{name}_log_likelihood" for name in _CLASSES]
 
         def per_word(texts: pa.Array) -> Columns:
-            pairs, bounds = word_pairs(texts)
+            pairs, stems, bounds = word_pairs(texts)
             owners, lengths = owners_of(bounds), np.maximum(np.diff(bounds), 1)
-            logs = np.log(self.probabilities(pairs)).T
+            logs = np.log(self.probabilities(pairs, stems)).T
             means = (np.bincount(owners, own, len(texts)) / lengths for own in logs)
             return dict(zip(names, means, strict=True))
 
@@ -127,31 +146,38 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as toxic (1) or not (0) in the column `label`.
 
-    A quarter of them, but at most `calibration_rows`, fit the curve for scores, and all others
-    are counted. Null and contradicting labels are ignored. Unless both labels occur, all texts
-    with words score alike: one half without any labels.
+    All of them are counted. A quarter, but at most `calibration_rows`, also fit the curve for
+    scores, as seen by models without their counts. Null and contradicting labels are ignored.
+    Unless both labels occur, all texts with words score alike: one half without any labels.
     """
     with scratch_scope(docs.sparkSession):
         labels = binary_labels(labels, label)
         reserved = store(drawn(labels, min(labels.count() // 4, calibration_rows)), "reserved")
-        counted = store(annotate(labels, reserved.select("doc_id"), "left_anti"), "counted")
-        models = estimate_models(count_pairs(docs, counted), smoothing)
-        measured = models.measure(labelled_texts(docs, reserved)).groupBy("doc_id", "label")
+        last_lot = reserved.agg(F.max(lot())).first()[0]
+        counts = count_pairs(docs, labels, is_reserved=lot() <= last_lot)
+        models = estimate_models(counts, smoothing)
+        unaware = estimate_models(_without_reserved(counts), smoothing)
+        measured = unaware.measure(labelled_texts(docs, reserved)).groupBy("doc_id", "label")
         found = measured.agg(F.max(_evidence()).alias("evidence")).toArrow().sort_by("doc_id")
     sigmoid = Sigmoid.fit(found["evidence"].to_numpy(), found["label"].to_numpy(), penalty=1e-6)
     return ToxicityModel(models, sigmoid)
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word together with the one before it, and the bounds between the texts."""
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word together with the one before it, its longest stem, and the bounds of the texts."""
     words = Words(texts, lower=True, separators=WHITE_SPACE + PUNCTUATION)
     codes = np.maximum((words.hashes() >> (64 - _WORD_BITS)).view(np.int64), 1)
     histories = np.where(changes(owners_of(words.bounds)), 0, np.roll(codes, 1))
-    return histories << _WORD_BITS | codes, words.bounds
+    stems = words.leading_bytes(_STEM_BYTES[0]).view(np.int64)
+    return histories << _WORD_BITS | codes, stems, words.bounds
+
 
+def count_pairs(
+    docs: DataFrame, labels: DataFrame, is_reserved: Column | bool = False
+) -> DataFrame:
+    """In how many texts of each class a word pair occurs: a stored `pair, stem, ordinary, toxic`.
 
-def count_pairs(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """In how many texts of each class a word pair occurs: `pair, ordinary, toxic`.
+    `reserved_ordinary` and `reserved_toxic` are the parts from the ids that meet `is_reserved`.
 
     Copies and near copies of a text, known by their lowest shingle hash, share the weight of one
     text. Otherwise a much copied text would make all its words look typical of its class.
@@ -162,8 +188,15 @@ def count_pairs(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return {"family": np.array(lowest, dtype=np.uint64).view(np.int64)}
 
     def pair_sets(texts: pa.Array) -> Columns:
-        pairs, bounds = word_pairs(texts)
-        return {"pairs": list_array(list(map(distinct, np.split(pairs, bounds[1:-1]))), np.int64)}
+        pairs, stems, bounds = word_pairs(texts)
+        firsts = [
+            start + np.unique(pairs[start:end], return_index=True)[1]
+            for start, end in itertools.pairwise(bounds.tolist())
+        ]
+        return {
+            "pair": list_array([pairs[own] for own in firsts], np.int64),
+            "stem": list_array([stems[own] for own in firsts], np.int64),
+        }
 
     members = with_fields(labelled_texts(docs, labels), of_text(families, "family long"))
     members = store(members.drop("text"), "families")
@@ -172,31 +205,39 @@ def count_pairs(docs: DataFrame, labels: DataFrame) -> DataFrame:
     by_document = weighted.groupBy("doc_id", "label").agg(F.min("weight").alias("weight"))
     weights = store(by_document, "weights")
 
-    texts = with_fields(labelled_texts(docs, weights), of_text(pair_sets, "pairs array<long>"))
-    occurrences = texts.select(F.explode("pairs").alias("pair"), "label", "weight")
-    return occurrences.groupBy("pair").agg(
-        F.sum(F.expr("weight * (1 - label)")).alias("ordinary"),
-        F.sum(F.expr("weight * label")).alias("toxic"),
-    )
+    own_pairs = of_text(pair_sets, "pair array<long>, stem array<long>")
+    texts = with_fields(labelled_texts(docs, weights), own_pairs)
+    parts = {"ordinary": F.expr("weight * (1 - label)"), "toxic": F.expr("weight * label")}
+    for name in _CLASSES:
+        parts[f"reserved_{name}"] = F.when(F.lit(is_reserved), parts[name]).otherwise(0.0)
+    occurrences = texts.withColumns(parts).select(F.inline(F.arrays_zip("pair", "stem")), *parts)
+    sums = (F.sum(name).alias(name) for name in parts)
+    return store(occurrences.groupBy("pair").agg(F.min("stem").alias("stem"), *sums), "pairs")
 
 
 def estimate_models(counts: DataFrame, smoothing: Smoothing) -> LanguageModels:
     """The two models for the result of `count_pairs`."""
-    counts = store(counts, "pairs")
     word = F.col("pair").bitwiseAND(_WORD_MASK).alias("key")
     seen = (F.sum(F.least(name, F.lit(1.0))).alias(name) for name in _CLASSES)
-    contexts = store(counts.groupBy(word).agg(*seen), "contexts")
+    contexts = store(counts.groupBy(word).agg(F.min("stem").alias("stem"), *seen), "contexts")
+    shared_words, shared = _shared_words(contexts, smoothing)
     return LanguageModels(
         *_own_pairs(counts, smoothing),
-        _own_words(contexts, smoothing),
-        _shared_words(contexts, smoothing),
+        *_own_words(contexts.withColumn("shared", shared), smoothing),
+        shared_words,
     )
 
 
+def _without_reserved(counts: DataFrame) -> DataFrame:
+    lessened = {name: F.col(name) - F.col(f"reserved_{name}") for name in _CLASSES}
+    return counts.withColumns(lessened).where("ordinary + toxic > 0")
+
+
 def _own_pairs(counts: DataFrame, smoothing: Smoothing) -> tuple[_Table, _Table]:
     """The probabilities that pairs have of their own, and what they leave for each first word."""
     counts = counts.withColumn("history", F.shiftright("pair", _WORD_BITS))
-    telling = store(_telling(counts, _totals(counts), smoothing), "telling")
+    is_telling = _is_telling(_totals(counts), smoothing)
+    telling = store(_discounted(counts.where(is_telling), smoothing), "telling")
     histories = store(telling.select("history").distinct(), "histories")
     sums = (F.sum(name).alias(f"all_{name}") for name in _CLASSES)
     totals = look_up(counts, histories, ["history"]).groupBy("history").agg(*sums)
@@ -204,25 +245,49 @@ def _own_pairs(counts: DataFrame, smoothing: Smoothing) -> tuple[_Table, _Table]
     own = store(telling.join(totals, "history").selectExpr("history", "pair", *shares), "own-pairs")
     rests = (1 - F.sum(name) for name in _CLASSES)
     return (
-        _Table.collect(own.selectExpr("pair AS key", *_CLASSES), 0.0),
-        _Table.collect(own.groupBy(F.col("history").alias("key")).agg(*rests), 1.0),
+        _Table.of(own.selectExpr("pair AS key", *_CLASSES).toArrow(), 0.0),
+        _Table.of(own.groupBy(F.col("history").alias("key")).agg(*rests).toArrow(), 1.0),
     )
 
 
-def _own_words(contexts: DataFrame, smoothing: Smoothing) -> _Table:
+def _own_words(contexts: DataFrame, smoothing: Smoothing) -> tuple[list[_Table], np.ndarray]:
+    """The lifts of words and of each size of stem, and what they leave of each class.
+
+    All words with a stem show whether a class clearly prefers it. Its pool is just those of them
+    that have no lift yet, and gets one if it leans the same way.
+    """
     totals = _totals(contexts)
-    shares = (F.col(name) / totals[name] for name in _CLASSES)
-    return _Table.collect(_telling(contexts, totals, smoothing).select("key", *shares), 0.0)
+    wholes = {f"whole_{name}": F.col(name) for name in _CLASSES}
+    is_telling = _is_telling(totals, smoothing, witness="whole_")
+    sums = [F.sum(name).alias(name) for name in wholes]
+    for name in (*_CLASSES, "shared"):
+        sums.append(F.sum(F.when(is_telling, 0.0).otherwise(F.col(name))).alias(name))
+    levels = [contexts.withColumns(wholes | {"level": F.lit(0)})]
+    for mask in _STEM_MASKS:
+        pools = levels[-1].groupBy(F.col("stem").bitwiseAND(mask).alias("stem")).agg(*sums)
+        levels.append(pools.withColumns({"key": F.col("stem"), "level": F.lit(len(levels))}))
+    lifts = {name: F.col(name) / totals[name] / F.col("shared") for name in _CLASSES}
+    own = _discounted(union_all(levels).where(is_telling), smoothing).withColumns(lifts).toArrow()
+    by_level = (own.filter(pc.field("level") == level) for level in range(len(levels)))
+    return (
+        [_Table.of(rows.select(["key", *_CLASSES]), 0.0) for rows in by_level],
+        1 - np.array([own[name].to_numpy() @ own["shared"].to_numpy() for name in _CLASSES]),
+    )
+
 
+def _shared_words(contexts: DataFrame, smoothing: Smoothing) -> tuple[_Table, Column]:
+    """The shared distribution, as a table and as an expression over the rows of `contexts`.
 
-def _shared_words(contexts: DataFrame, smoothing: Smoothing) -> _Table:
-    """What is left after the listed words is split among the rarer ones and one unknown word."""
+    What is left after the listed words is split among the rarer ones and one unknown word.
+    """
     pooled = F.col("ordinary") + F.col("toxic")
     vocabulary, total = contexts.agg(F.count("*"), F.greatest(F.sum(pooled), F.lit(1.0))).first()
-    listed = contexts.where(pooled >= max(smoothing.min_share * total, 2))
-    table = _Table.collect(listed.select("key", (pooled - smoothing.discount) / total), 0.0)
-    table.values[-1] = (1 - table.values.sum()) / (max(vocabulary - len(table.keys), 1) + 1)
-    return table
+    is_listed = pooled >= max(smoothing.min_share * total, 2)
+    share = (pooled - smoothing.discount) / total
+    table = _Table.of(contexts.where(is_listed).select("key", share).toArrow(), 0.0)
+    rare = float(1 - table.values.sum()) / (max(vocabulary - len(table.keys), 1) + 1)
+    table.values[-1] = rare
+    return table, F.when(is_listed, share).otherwise(rare)
 
 
 def _totals(counts: DataFrame) -> dict[str, float]:
@@ -230,19 +295,27 @@ def _totals(counts: DataFrame) -> dict[str, float]:
     return counts.agg(*sums).first().asDict()
 
 
-def _telling(counts: DataFrame, totals: dict[str, float], smoothing: Smoothing) -> DataFrame:
-    """The expressions that one class clearly uses more, with their counts discounted."""
-    pooled = F.col("ordinary") + F.col("toxic")
+def _discounted(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    lessened = {name: F.greatest(F.col(name) - smoothing.discount, F.lit(0.0)) for name in _CLASSES}
+    return counts.withColumns(lessened)
 
-    def is_typical(name: str, other: str) -> Column:
+
+def _is_telling(totals: dict[str, float], smoothing: Smoothing, witness: str = "") -> Column:
+    """Whether one class uses an expression more, and clearly so by the counts named `witness`."""
+
+    def leans(prefix: str, name: str, other: str, deviations: float) -> Column:
+        pooled = F.col(prefix + name) + F.col(prefix + other)
         borderline = smoothing.min_ratio * totals[name]
         chance = borderline / (borderline + totals[other])
-        margin = smoothing.min_deviations * F.sqrt(pooled * chance * (1 - chance))
+        margin = deviations * F.sqrt(pooled * chance * (1 - chance))
+        return F.col(prefix + name) > pooled * chance + margin
+
+    def is_typical(name: str, other: str) -> Column:
         is_common = F.col(name) >= max(smoothing.min_share * totals[name], 3)
-        return is_common & (F.col(name) > pooled * chance + margin)
+        is_clear = leans(witness, name, other, smoothing.min_deviations)
+        return is_common & is_clear & leans("", name, other, 0.0)
 
-    lessened = {name: F.greatest(F.col(name) - smoothing.discount, F.lit(0.0)) for name in _CLASSES}
-    return counts.where(is_typical(*_CLASSES) | is_typical(*_CLASSES[::-1])).withColumns(lessened)
+    return is_typical(*_CLASSES) | is_typical(*_CLASSES[::-1])
 
 
 def _evidence() -> Column:

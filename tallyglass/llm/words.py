@@ -48,20 +48,25 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
-        if not len(self.starts):
-            return np.empty(0, np.uint64)
-        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(7), strides=1)
         sizes = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LEADING_BYTES[np.minimum(sizes, 8)])
+        hashes = mix(self.leading_bytes(8))
         if len(long := np.flatnonzero(sizes > 8)):
             parts = (sizes[long] - 1) // 8
             places = 8 * ranges(np.ones_like(parts), parts)
             left = np.minimum(np.repeat(sizes[long], parts) - places, 8)
-            values = eights[np.repeat(self.starts[long], parts) + places] & _LEADING_BYTES[left]
+            values = self._read(np.repeat(self.starts[long], parts) + places, left)
             terms = mix(values + places.view(np.uint64) * GOLDEN)
             hashes[long] += np.add.reduceat(terms, bounds_of(parts)[:-1])
         return mix(hashes + sizes.view(np.uint64))
 
+    def leading_bytes(self, count: int) -> np.ndarray:
+        """The first `count` bytes of every word, at most eight, as a little-endian number."""
+        return self._read(self.starts, np.minimum(self.ends - self.starts, count))
+
+    def _read(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        return eights[places] & _LEADING_BYTES[sizes]
+
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive hashes."""

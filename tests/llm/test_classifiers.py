@@ -1,6 +1,7 @@
 """The learned filters on held-out rows. The junk and the insults are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,19 @@ def insulting(rng, count):
     return " ".join(parts)
 
 
+def insulting_in_rare_forms(rng, count):
+    parts = words(rng, count)
+    for _ in range(count // 25 + 1):
+        ending = "".join(rng.choices(string.ascii_lowercase, k=4))
+        parts.insert(rng.randrange(len(parts)), rng.choice(["grubwit", "dölt"]) + ending)
+    return " ".join(parts)
+
+
+def chances_after(models, history, vocabulary):
+    pairs, stems, _ = word_pairs(pa.array([f"{history} {word}" for word in vocabulary]))
+    return models.probabilities(pairs[1::2], stems[1::2])
+
+
 def corpus(zero, one, ones_in_five):
     rng = random.Random(6)
     truth = {n: int(n % 5 < ones_in_five) for n in range(600)}
@@ -76,13 +90,28 @@ def test_both_language_models_are_distributions_that_share_their_rare_words(spar
     vocabulary = sorted({*" ".join(text for _, text in rows).lower().replace("!", "").split()})
     vocabulary.append("unknown")
     for history in ("you", "ba", "unknown"):
-        pairs, _ = word_pairs(pa.array([f"{history} {word}" for word in vocabulary]))
-        chances = dict(zip(vocabulary, models.probabilities(pairs[1::2]), strict=True))
+        chances = dict(zip(vocabulary, chances_after(models, history, vocabulary), strict=True))
         assert sum(chances.values()) == pytest.approx([1, 1], abs=1e-4)
         assert chances["grubwit"][1] > 3 * chances["grubwit"][0]
     assert chances["unknown"][1] == pytest.approx(chances["unknown"][0], rel=0.1)
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    truth, rows = corpus(prose, insulting_in_rare_forms, ones_in_five=1)
+    labels = labels_table(spark, "toxic", list(truth.items())[:400])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    assert held_out_errors(spark, model, truth, rows) <= 2
+
+
+def test_models_that_pool_words_by_stems_are_still_distributions(spark):
+    truth, rows = corpus(prose, insulting_in_rare_forms, ones_in_five=1)
+    labels = binary_labels(labels_table(spark, "toxic", truth.items()), "toxic")
+    models = estimate_models(count_pairs(documents(spark, rows), labels), Smoothing())
+    vocabulary = [*{*" ".join(text for _, text in rows).split()}, "unknown"]
+    assert any(len(table.keys) for table in models.lifts[1:])
+    assert chances_after(models, "ba", vocabulary).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+
+
 @pytest.mark.parametrize(
     ("train", "label"), [(train_quality_model, "quality"), (train_toxicity_model, "toxic")]
 )

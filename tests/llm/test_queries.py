@@ -103,13 +103,14 @@ def test_held_out_quality_is_predicted(results, data_dir):
     assert min(held_out_recalls(results(queries.quality_scores), data_dir, "quality")) >= 0.9
 
 
-def test_held_out_toxicity_is_predicted(spark, data_dir):
-    """Even in these larger tables, some insults occur in too few labelled texts to be learned."""
-    larger = str(Path(data_dir).with_name("sf0.1"))
+@pytest.mark.parametrize(("scale", "min_recall"), [("sf0.01", 16 / 18), ("sf0.1", 0.9)])
+def test_held_out_toxicity_is_predicted(spark, data_dir, scale, min_recall):
+    """In the smaller tables, 2 of the 18 held-out texts that are labelled toxic hold no insult."""
+    tables = str(Path(data_dir).with_name(scale))
     ordinary, toxic = held_out_recalls(
-        queries.toxicity_scores(spark, larger).collect(), larger, "toxic"
+        queries.toxicity_scores(spark, tables).collect(), tables, "toxic"
     )
-    assert ordinary >= 0.995 and toxic >= 0.8
+    assert ordinary >= 0.995 and toxic >= min_recall
 
 
 def test_rules_have_exact_statistics_and_agree_with_the_labels(results, data_dir, texts):
