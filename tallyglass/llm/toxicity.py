@@ -178,6 +178,7 @@ def count_pairs(
     """In how many texts of each class a word pair occurs: a stored `pair, stem, ordinary, toxic`.
 
     `reserved_ordinary` and `reserved_toxic` are the parts from the ids that meet `is_reserved`.
+    At least one pair that ends in a word has its stem. The others have 0, which shuffles cheaply.
 
     Copies and near copies of a text, known by their lowest shingle hash, share the weight of one
     text. Otherwise a much copied text would make all its words look typical of its class.
@@ -189,13 +190,16 @@ def count_pairs(
 
     def pair_sets(texts: pa.Array) -> Columns:
         pairs, stems, bounds = word_pairs(texts)
+        _, new_words = np.unique(stems ^ (pairs & _WORD_MASK) << 32, return_index=True)
+        sent = np.zeros_like(stems)
+        sent[new_words] = stems[new_words]
         firsts = [
             start + np.unique(pairs[start:end], return_index=True)[1]
             for start, end in itertools.pairwise(bounds.tolist())
         ]
         return {
             "pair": list_array([pairs[own] for own in firsts], np.int64),
-            "stem": list_array([stems[own] for own in firsts], np.int64),
+            "stem": list_array([sent[own] for own in firsts], np.int64),
         }
 
     members = with_fields(labelled_texts(docs, labels), of_text(families, "family long"))
@@ -212,14 +216,14 @@ def count_pairs(
         parts[f"reserved_{name}"] = F.when(F.lit(is_reserved), parts[name]).otherwise(0.0)
     occurrences = texts.withColumns(parts).select(F.inline(F.arrays_zip("pair", "stem")), *parts)
     sums = (F.sum(name).alias(name) for name in parts)
-    return store(occurrences.groupBy("pair").agg(F.min("stem").alias("stem"), *sums), "pairs")
+    return store(occurrences.groupBy("pair").agg(F.max("stem").alias("stem"), *sums), "pairs")
 
 
 def estimate_models(counts: DataFrame, smoothing: Smoothing) -> LanguageModels:
     """The two models for the result of `count_pairs`."""
     word = F.col("pair").bitwiseAND(_WORD_MASK).alias("key")
     seen = (F.sum(F.least(name, F.lit(1.0))).alias(name) for name in _CLASSES)
-    contexts = store(counts.groupBy(word).agg(F.min("stem").alias("stem"), *seen), "contexts")
+    contexts = store(counts.groupBy(word).agg(F.max("stem").alias("stem"), *seen), "contexts")
     shared_words, shared = _shared_words(contexts, smoothing)
     return LanguageModels(
         *_own_pairs(counts, smoothing),
