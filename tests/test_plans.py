@@ -17,7 +17,7 @@ from tallyglass.plans.upload_profiles import chart_uploads, leading_rows
 from tallyglass.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
 from tallyglass.sources.parquet import read_table
 from tests.comparing import assert_same_rows
-from tests.sessions import CROWDED, session_with, table
+from tests.sessions import CROWDED, records_table, session_with, table
 
 
 def plan_of(df):
@@ -135,6 +135,15 @@ def test_small_uploads_are_charted_after_one_shuffle_of_their_records(large, dat
     assert shuffles and not any("ordinal" in keys or "record_no" in keys for keys in shuffles)
 
 
+def test_column_names_are_not_broadcast_however_small_their_stored_headers_are(spark):
+    header = ",".join(f"field {n}" for n in range(40))
+    uploads = tg.Uploads(records_table(spark, {job_id: [header] for job_id in range(50)}))
+    columns = spark.range(2000).selectExpr("id DIV 40 AS job_id", "int(id % 40) AS ordinal")
+    named = uploads.with_column_names(columns)
+    assert "Broadcast" not in plan_of(named)
+    assert_same_rows(named.collect(), [(n // 40, n % 40, f"field_{n % 40}") for n in range(2000)])
+
+
 def test_a_large_upload_sends_only_a_page_per_task_for_its_preview(large, data_dir):
     large.conf.set(HOT_KEY_ROWS.key, "1000")
     uploads = tg.Uploads(read_table(large, data_dir, "upload_records"))
