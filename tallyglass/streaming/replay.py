@@ -1,6 +1,8 @@
 """Replaying stored rows into a standing job in their order of arrival, as for a backfill."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators.ordering import consecutive_parts
 from tallyglass.settings import shuffle_partitions
@@ -20,10 +22,22 @@ def replay(job: StreamJob, df: DataFrame, arrived_at: str, waves: int = WAVES) -
     spark = df.sparkSession
     inbox = scratch_path(spark, "inbox")
     rows = df.count()
-    state_partitions = min(shuffle_partitions(spark), rows // _ROWS_PER_STATE_PARTITION + 1)
+    state_partitions = _state_partitions(spark, rows)
     # A small file is read by one task, so each wave gets about a file per partition.
     rows_per_file = max(rows // state_partitions, _ROWS_PER_STATE_PARTITION) // waves
     for wave in consecutive_parts(df, arrived_at, waves):
         wave.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
         job.catch_up(spark.readStream.schema(df.schema).parquet(inbox), state_partitions)
     return job.result()
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Up to one for each core, and beyond that as many for each as the root of the rows allows.
+
+    Every task of a stateful step reports a metric for every partition, so what Spark collects
+    from a batch grows with the square of their number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = rows // _ROWS_PER_STATE_PARTITION + 1
+    per_core = max(math.isqrt(worthwhile) // cores, 1)
+    return min(shuffle_partitions(spark), worthwhile, per_core * cores)

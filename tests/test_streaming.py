@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 import tallyglass as tg
 from tallyglass.plans.upload_profiles import profile_uploads
+from tallyglass.streaming import replay
 from tallyglass.streaming.csv_ingest import CsvIngestJob
 from tallyglass.streaming.feed_histogram import HistogramJob
 from tallyglass.streaming.feed_profiles import DailyProfileJob, ProfileJob, TopValuesJob
@@ -17,7 +18,7 @@ from tallyglass.streaming.job import ClockError
 from tallyglass.streaming.upload_profiles import UploadProfileJob
 from tallyglass.streaming.upload_progress import UploadProgressJob
 from tests.comparing import assert_same_rows, rows_of
-from tests.sessions import column, table
+from tests.sessions import column, session_with, table
 
 FEED = "id bigint, town string, amount double"
 FEED_BATCHES = [
@@ -196,3 +197,20 @@ def test_a_batch_that_is_not_later_than_the_last_is_refused(spark, tmp_path):
     ):
         job.catch_up(stream)
     assert_same_rows(job.result().collect(), published)
+
+
+def test_a_replayed_feed_keeps_its_state_in_few_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_ROWS_PER_STATE_PARTITION", 12)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "200"})
+    feed = session.range(240).selectExpr("id", "string(id * id % 7) AS town")
+    shares = replay.replay(TopValuesJob(session, str(tmp_path), "id", ["town"]), feed, "id")
+    assert_same_rows(shares.collect(), tg.top_k_share(feed, ["town"]).collect())
+    partitions = list((tmp_path / "progress" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == session.sparkContext.defaultParallelism
+
+
+def test_the_square_of_the_state_partitions_grows_no_faster_than_the_feed(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "200"})
+    sizes = [0, 30_000, 300_000, 3_000_000, 30_000_000, 300_000_000, 3_000_000_000]
+    partitions = [replay._state_partitions(session, rows) for rows in sizes]
+    assert partitions == [1, 4, 8, 16, 48, 168, 200]
