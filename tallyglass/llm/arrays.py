@@ -1,5 +1,7 @@
 """NumPy helpers for the flat arrays that tasks work on."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -47,6 +49,20 @@ def stretches(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(begins))
 
 
+def groups_of(keys: np.ndarray) -> list[np.ndarray]:
+    """For each distinct integer key, from the lowest up, the indexes that have it, in order."""
+    # Keys of up to 16 bits are sorted by counting, which is several times faster.
+    places = keys - keys.min(initial=0)
+    order = np.argsort(places.astype(np.min_scalar_type(places.max(initial=0))), kind="stable")
+    firsts, sizes = stretches(changes(keys[order]))
+    return [order[first : first + size] for first, size in zip(firsts, sizes, strict=True)]
+
+
+def end_to_end(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The arrays of one or more parts, each joined with its like."""
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. For hashes, sorting is much faster than `numpy.unique`."""
     ordered = np.sort(values)

@@ -6,12 +6,15 @@ positions from `start` each have the rank that lies `shift` before them. A copie
 run however long it is, and a position in no run is its own rank.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import bounds_of, flat_bytes, mix, ranges
+from tallyglass.llm.arrays import bounds_of, end_to_end, flat_bytes, groups_of, mix, ranges
 from tallyglass.llm.substrings.grams import (
     equal_runs,
     first_equal_grams,
@@ -20,7 +23,14 @@ from tallyglass.llm.substrings.grams import (
 )
 from tallyglass.llm.substrings.spans import cut_slices, slices_of
 from tallyglass.llm.tables import annotate, store
-from tallyglass.llm.tasks import PARCELS, address_count, count_cells, parcel_rows, unpack
+from tallyglass.llm.tasks import (
+    PARCELS,
+    address_count,
+    count_cells,
+    parcel_rows,
+    record_parcels,
+    unpack,
+)
 from tallyglass.operators.ordering import totals_before
 
 RUNS = "start long, size long, shift long"
@@ -33,6 +43,10 @@ LONGEST_REPEAT = _BLOCK_FILL - _SLICE_STRIDE
 
 _LOAD_CELLS = 1 << 18
 
+# Blocks are bundled so as to send about this many parcels each, as far as a task's memory allows.
+_PARCELS_PER_BLOCK = 64
+_LARGEST_BUNDLE = 16
+
 
 def block_of(position: str) -> Column:
     return F.shiftright(position, _BLOCK_BITS).alias("block")
@@ -64,22 +78,44 @@ def first_ranks(slices: DataFrame, length: int) -> DataFrame:
 
     loads = count_cells(slices.select("text"), cells_of, _LOAD_CELLS)
     is_crowded = loads > np.median(loads) + _BLOCK_FILL // 8
-    addresses = address_count(slices, int(loads.sum()), _BLOCK_FILL)
+    total = int(loads.sum())
+    bundle = min(math.isqrt(total // _BLOCK_FILL // _PARCELS_PER_BLOCK) + 1, _LARGEST_BUNDLE)
+    routes = _Routes(bundle, address_count(slices, total, bundle * _BLOCK_FILL), _BLOCK_BITS)
 
-    # A block's own repeats travel along, under the complement of its number.
     def ask(rows: pa.Table) -> pa.Table:
-        block = _Block(rows, length)
-        return pa.Table.from_batches([block.questions(is_crowded, addresses), block.own_repeats()])
+        return _questions(rows, length, is_crowded, routes)
 
     def answer(parcels: pa.Table) -> pa.Table:
         if (address := parcels["address"][0].as_py()) < 0:
             return pa.table({"address": [~address], "parcel": parcels["parcel"]})
-        return pa.table(_answers(parcels["parcel"].to_pylist(), length))
+        return pa.table(_answers(parcels["parcel"].to_pylist(), length, routes))
 
-    blocks = slices.select(block_of("position"), "position", "text").groupBy("block")
-    questions = blocks.applyInArrow(ask, PARCELS)
+    def follow(parcels: pa.Table) -> pa.Table:
+        return _followed_through(parcels["parcel"].to_pylist(), routes)
+
+    bundles = slices.selectExpr(f"position div {routes.reach} AS bundle", "position", "text")
+    questions = bundles.groupBy("bundle").applyInArrow(ask, PARCELS)
     answers = questions.groupBy("address").applyInArrow(answer, PARCELS)
-    return answers.groupBy("address").applyInArrow(_followed_through, RUNS)
+    return answers.groupBy("address").applyInArrow(follow, RUNS)
+
+
+class _Routes(NamedTuple):
+    """How parcels travel between blocks and addresses.
+
+    Every block has strings for every address, and both grow in number with the text. So that
+    parcels do not grow with its square, `bundle` neighbouring blocks share theirs, and an address
+    has as many trays, each with about a block's worth of strings. A task ranks one block or one
+    tray at a time.
+    """
+
+    bundle: int
+    addresses: int
+    block_bits: int
+
+    @property
+    def reach(self) -> int:
+        """The positions that a bundle spans."""
+        return self.bundle << self.block_bits
 
 
 class _Block:
@@ -98,46 +134,79 @@ class _Block:
         self._places = ranges(starts, np.maximum(sizes - length + 1, 0))
         self._firsts = self._places[first_equal_grams(self._data, self._places, length)]
 
-    def questions(self, is_crowded: np.ndarray, addresses: int) -> pa.RecordBatch:
-        """Parcels of pieces of text, each with its position and its number of strings."""
+    def pieces(self, is_crowded: np.ndarray, routes: _Routes) -> list[np.ndarray]:
+        """The distinct strings as pieces of text: position, number of strings, tray and address."""
         new = self._places[self._places == self._firsts]
         keys = _least_halves(self._data, self._length)[new]
         if (alone := is_crowded[_load_cells(keys)]).any():
             keys[alone] = gram_hashes(self._data, self._length)[new[alone]]
         starts, counts, keys = equal_runs(new, keys)
-
-        def pieces(own: np.ndarray) -> list[np.ndarray]:
-            text = self._data[ranges(starts[own], counts[own] + self._length - 1)]
-            return [starts[own] + self._base, counts[own].astype(np.int32), text]
-
-        return parcel_rows(mix(keys) % addresses, pieces)
-
-    def own_repeats(self) -> pa.RecordBatch:
-        runs = _runs(self._places + self._base, self._places - self._firsts)
-        return parcel_rows(~(runs[0] >> _BLOCK_BITS), lambda own: [field[own] for field in runs])
-
-
-def _followed_through(parcels: pa.Table) -> pa.Table:
-    """A block's runs, in which a repeat within the block takes the rank of what it repeats."""
-    starts, sizes, shifts = unpack(parcels["parcel"].to_pylist(), [np.int64] * 3)
-    base = starts[0] >> _BLOCK_BITS << _BLOCK_BITS
-    shift_at = np.zeros((starts + sizes).max() - base, dtype=np.int64)
-    shift_at[ranges(starts - base, sizes)] = np.repeat(shifts, sizes)
-    places = np.flatnonzero(shift_at)
-    shifts = shift_at[places]
-    in_block = shifts <= places
-    shifts[in_block] += shift_at[(places - shifts)[in_block]]
-    return pa.table(list(equal_runs(places + base, shifts)), ["start", "size", "shift"])
-
-
-def _answers(questions: list[bytes], length: int) -> pa.RecordBatch:
-    """For each block, the runs of its strings that an earlier block has too."""
-    starts, counts, data = unpack(questions, [np.int64, np.int32, np.uint8])
-    order = np.argsort(starts)
-    positions = ranges(starts[order], counts[order])
-    in_data = ranges(bounds_of(counts + length - 1)[order], counts[order])
-    runs = _runs(positions, positions - positions[first_equal_grams(data, in_data, length)])
-    return parcel_rows(runs[0] >> _BLOCK_BITS, lambda own: [field[own] for field in runs])
+        addresses, trays = np.divmod(mix(keys) % (routes.addresses * routes.bundle), routes.bundle)
+        narrow = counts.astype(np.int32), trays.astype(np.uint8), addresses.astype(np.int32)
+        return [starts + self._base, *narrow]
+
+    def own_repeats(self) -> list[np.ndarray]:
+        return _runs(self._places + self._base, self._places - self._firsts)
+
+    def copy_into(self, data: np.ndarray, base: int) -> None:
+        """Put the text in its place in an array that begins at the position `base`."""
+        text = self._data[: -self._length]
+        data[self._base - base :][: len(text)] = text
+
+
+def _questions(rows: pa.Table, length: int, is_crowded: np.ndarray, routes: _Routes) -> pa.Table:
+    """A bundle's pieces of text. Its own repeats go along, under the complement of its number."""
+    positions = rows["position"].to_numpy()
+    base, data = positions.min(), np.zeros(routes.reach, dtype=np.uint8)
+    pieces, repeats = [], []
+    for own in groups_of(positions >> routes.block_bits):
+        block = _Block(rows.take(own), length)
+        block.copy_into(data, base)
+        pieces.append(block.pieces(is_crowded, routes))
+        repeats.append(block.own_repeats())
+    pieces, repeats = end_to_end(pieces), end_to_end(repeats)
+    starts, counts, trays, addresses = pieces
+
+    def with_text(own: np.ndarray) -> list[np.ndarray]:
+        text = data[ranges(starts[own] - base, counts[own] + length - 1)]
+        return [starts[own], counts[own], trays[own], text]
+
+    own_repeats = record_parcels(~(repeats[0] // routes.reach), repeats)
+    return pa.Table.from_batches([parcel_rows(addresses, with_text), own_repeats])
+
+
+def _followed_through(parcels: list[bytes], routes: _Routes) -> pa.Table:
+    """A bundle's runs, in which a repeat within a block takes the rank of what it repeats."""
+    runs = unpack(parcels, [np.int64] * 3)
+
+    def of_block(own: np.ndarray) -> tuple[np.ndarray, ...]:
+        starts, sizes, shifts = (field[own] for field in runs)
+        base = starts[0] >> routes.block_bits << routes.block_bits
+        shift_at = np.zeros((starts + sizes).max() - base, dtype=np.int64)
+        shift_at[ranges(starts - base, sizes)] = np.repeat(shifts, sizes)
+        places = np.flatnonzero(shift_at)
+        shifts = shift_at[places]
+        in_block = shifts <= places
+        shifts[in_block] += shift_at[(places - shifts)[in_block]]
+        return equal_runs(places + base, shifts)
+
+    followed = end_to_end(map(of_block, groups_of(runs[0] >> routes.block_bits)))
+    return pa.table(followed, ["start", "size", "shift"])
+
+
+def _answers(questions: list[bytes], length: int, routes: _Routes) -> pa.RecordBatch:
+    """For each bundle, the runs of its strings that an earlier block has too."""
+    starts, counts, trays, data = unpack(questions, [np.int64, np.int32, np.uint8, np.uint8])
+    bounds = bounds_of(counts + length - 1)
+
+    def of_tray(own: np.ndarray) -> list[np.ndarray]:
+        order = own[np.argsort(starts[own])]
+        positions = ranges(starts[order], counts[order])
+        in_data = ranges(bounds[order], counts[order])
+        return _runs(positions, positions - positions[first_equal_grams(data, in_data, length)])
+
+    runs = end_to_end(map(of_tray, groups_of(trays)))
+    return record_parcels(runs[0] // routes.reach, runs)
 
 
 def _runs(positions: np.ndarray, shifts: np.ndarray) -> list[np.ndarray]:

@@ -57,9 +57,41 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def first_equal_grams(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each of `starts`, the index of the first of them that has the same `length` bytes."""
-    grams = pa.py_buffer(sliding_window_view(data, length)[starts])
-    return first_occurrences(pa.Array.from_buffers(pa.binary(length), len(starts), [None, grams]))
+    """For each of `starts`, the index of the first of them that has the same `length` bytes.
+
+    Sorting hashes names a candidate, with which the bytes are compared. The few strings that
+    differ from theirs can only equal each other.
+    """
+    grams = np.ascontiguousarray(sliding_window_view(data, length)[starts])
+    width = 1 << min(length.bit_length() - 1, 3)
+    offsets = [*range(0, length - width, width), length - width]
+    words = [grams[:, offset : offset + width].view(f"u{width}")[:, 0] for offset in offsets]
+    firsts = _first_with_like_hash(words)
+    later = np.flatnonzero(firsts != np.arange(len(firsts)))
+    differs, candidates = np.zeros(len(later), dtype=bool), firsts[later]
+    for word in words:
+        differs |= word[later] != word[candidates]
+    if len(rest := later[differs]):
+        whole = [None, pa.py_buffer(grams[rest])]
+        strings = pa.Array.from_buffers(pa.binary(length), len(rest), whole)
+        firsts[rest] = rest[first_occurrences(strings)]
+    return firsts
+
+
+def _first_with_like_hash(words: list[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros(len(words[0]), dtype=np.uint64)
+    for word in words:
+        hashes += word
+        hashes ^= hashes >> 29
+        hashes *= GOLDEN
+    # The low bits of a hash give way to its index, so that a plain sort tells the order.
+    index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    placed = np.sort(hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64))
+    order = (placed & index_mask).view(np.int64)
+    leaders, sizes = stretches(changes(placed | index_mask))
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(order[leaders], sizes)
+    return firsts
 
 
 def equal_runs(positions: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:

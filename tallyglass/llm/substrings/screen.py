@@ -5,6 +5,7 @@ equal fingerprints, so a string whose fingerprint occurs at one place only is un
 strings mostly share theirs, which leaves one record to shuffle for some tens of bytes.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import first_occurrences, flat_bytes, is_repeated, mix, ranges
+from tallyglass.llm.arrays import (
+    end_to_end,
+    first_occurrences,
+    flat_bytes,
+    is_repeated,
+    mix,
+    ranges,
+)
 from tallyglass.llm.substrings.grams import equal_runs, gram_hashes, sliding_minimum
 from tallyglass.llm.substrings.spans import SPANS, cut_slices, merge_spans, slices_of
-from tallyglass.llm.tasks import PARCELS, address_count, chunks, parcel_rows, unpack
+from tallyglass.llm.tasks import PARCELS, address_count, chunks, record_parcels, unpack
 
 _SLICE_STRIDE = 1 << 16
 _FINGERPRINTS_PER_ADDRESS = 500_000
 
+# A task holds fingerprints back until they fill a parcel for every address, if memory allows.
+_FINGERPRINTS_PER_PARCEL = 1_000
+_MOST_HELD_BACK = 1_500_000
+
 # The low bits of a hash give way to its place in the chunk, so a minimum tells where it is.
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 
@@ -33,18 +45,31 @@ def suspect_spans(docs: DataFrame, length: int) -> DataFrame:
     docs = docs.where(size >= length)
     fingerprints = 4 * (docs.agg(F.sum(size)).first()[0] or 0) // length
     addresses = address_count(docs, fingerprints, _FINGERPRINTS_PER_ADDRESS)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield _fingerprint_parcels(chunk, length, addresses)
-
+    send = functools.partial(_fingerprint_parcels, length=length, addresses=addresses)
     slices = cut_slices(docs, slices_of(F.lit(0), size, _SLICE_STRIDE, length))
     # Sorted, a task that is run again forms the same chunks and sends the same parcels.
     parcels = slices.sortWithinPartitions("doc_id", "start").mapInArrow(send, PARCELS)
     return merge_spans(parcels.groupBy("address").applyInArrow(_repeated_spans, SPANS))
 
 
-def _fingerprint_parcels(chunk: pa.RecordBatch, length: int, addresses: int) -> pa.RecordBatch:
+def _fingerprint_parcels(
+    batches: Iterator[pa.RecordBatch], length: int, addresses: int
+) -> Iterator[pa.RecordBatch]:
+    enough = min(addresses * _FINGERPRINTS_PER_PARCEL, _MOST_HELD_BACK)
+    unread = chunks(batches)
+
+    def held_back() -> Iterator[list[np.ndarray]]:
+        held = 0
+        while held < enough and (chunk := next(unread, None)) is not None:
+            found = _fingerprints(chunk, length)
+            held += len(found[0])
+            yield found
+
+    while fields := end_to_end(held_back()):
+        yield record_parcels(mix(fields[0]) % addresses, fields)
+
+
+def _fingerprints(chunk: pa.RecordBatch, length: int) -> list[np.ndarray]:
     data, bounds = flat_bytes(chunk["text"])
     half = (length + 1) // 2
     hashes = gram_hashes(data, half)
@@ -62,8 +87,7 @@ def _fingerprint_parcels(chunk: pa.RecordBatch, length: int, addresses: int) ->
     rows = np.searchsorted(bounds, starts, "right") - 1
     offsets = chunk["start"].to_numpy()[rows] + starts - bounds[rows]
     fields = fingerprints, chunk["doc_id"].to_numpy()[rows], offsets, counts + length - 1, seen
-    typed = [field.astype(kind) for field, kind in zip(fields, _FIELDS, strict=True)]
-    return parcel_rows(mix(fingerprints) % addresses, lambda own: [field[own] for field in typed])
+    return [field.astype(kind) for field, kind in zip(fields, _FIELDS, strict=True)]
 
 
 def _repeated_spans(parcels: pa.Table) -> pa.Table:

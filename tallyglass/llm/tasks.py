@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyglass.llm.arrays import changes, stretches
+from tallyglass.llm.arrays import changes, groups_of
 from tallyglass.operators.placement import in_few_tasks
 from tallyglass.settings import shuffle_partitions
 
@@ -89,14 +89,17 @@ def parcel_rows(
     addresses: np.ndarray, contents: Callable[[np.ndarray], Sequence[np.ndarray]]
 ) -> pa.RecordBatch:
     """Rows of `PARCELS`: per address, the `contents` for the indexes of its records, in order."""
-    order = np.argsort(addresses, kind="stable")
-    firsts, sizes = stretches(changes(addresses[order]))
-    members = (order[first : first + size] for first, size in zip(firsts, sizes, strict=True))
+    members = groups_of(addresses)
     parcels = pa.array([pack(*contents(indexes)) for indexes in members], pa.binary())
-    served = addresses[order[firsts]].astype(np.int64)
+    served = addresses[[indexes[0] for indexes in members]].astype(np.int64)
     return pa.record_batch({"address": served, "parcel": parcels})
 
 
+def record_parcels(addresses: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """`parcel_rows` for records that have one value in each of `fields`."""
+    return parcel_rows(addresses, lambda own: [field[own] for field in fields])
+
+
 def address_count(df: DataFrame, total: int, per_address: int) -> int:
     """Enough addresses for each to get `per_address` of a total, and to fill the tasks evenly."""
     return max(total // per_address + 1, 2 * shuffle_partitions(df.sparkSession))

@@ -1,10 +1,14 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
-from tallyglass.llm.substrings import first_ranks, screen
+from tallyglass.llm.substrings import first_ranks, grams, screen
 from tallyglass.llm.substrings.dedup import remove_repeats, repeated_spans
+from tallyglass.llm.tasks import PARCELS, unpack
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.sessions import table
@@ -59,6 +63,68 @@ def test_a_small_alphabet_in_many_blocks_matches_brute_force(crowded, monkeypatc
     assert_same_rows(found.collect(), spans_by_brute_force(rows, length))
 
 
+def test_parcels_between_blocks_grow_with_the_text_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(first_ranks, "_SLICE_STRIDE", 300)
+    monkeypatch.setattr(first_ranks, "_BLOCK_BITS", 12)
+    monkeypatch.setattr(first_ranks, "_BLOCK_FILL", 2048)
+    apply_in_arrow = GroupedData.applyInArrow
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting_parcels(groups, work, schema):
+        def counted(rows):
+            parcels = work(rows)
+            sent.add(len(parcels))
+            return parcels
+
+        return apply_in_arrow(groups, counted if schema == PARCELS else work, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting_parcels)
+
+    def parcels_for(count):
+        rng = random.Random(count)
+        texts = [rng.randbytes(500).hex() for _ in range(count)] * 2
+        rows = list(enumerate(rng.sample(texts, len(texts))))
+        before = sent.value
+        found = repeated_spans(documents(spark, rows), 24)
+        assert_same_rows(found.collect(), spans_by_brute_force(rows, 24))
+        return sent.value - before
+
+    assert parcels_for(240) < 5 * parcels_for(60)
+
+
+def test_chunks_share_their_parcels_of_fingerprints_and_lose_none(monkeypatch):
+    rng = random.Random(2)
+    batches = [
+        pa.record_batch({"doc_id": [n], "start": [0], "text": [rng.randbytes(5_000)]})
+        for n in range(40)
+    ]
+
+    def parcels_and_records():
+        sent = pa.Table.from_batches(screen._fingerprint_parcels(iter(batches), 100, 50))
+        fields = unpack(sent["parcel"].to_pylist(), screen._FIELDS)
+        return len(sent), sorted(zip(*fields, strict=True))
+
+    shared, records = parcels_and_records()
+    monkeypatch.setattr(screen, "_MOST_HELD_BACK", 500)
+    short_of_memory, same_records = parcels_and_records()
+    assert shared == 50 < short_of_memory
+    assert records == same_records
+    assert {record[1] for record in records} == set(range(40))
+
+
+@pytest.mark.parametrize("length", [1, 3, 7, 8, 25])
+@pytest.mark.parametrize("factor", [grams.GOLDEN, np.uint64(0)], ids=["sound", "colliding"])
+def test_strings_are_told_apart_by_their_bytes_whatever_their_hashes(monkeypatch, length, factor):
+    monkeypatch.setattr(grams, "GOLDEN", factor)
+    rng = random.Random(length)
+    text = bytes(rng.choices(b"ab", weights=[12, 1], k=3_000))
+    starts, seen = rng.sample(range(len(text) - length + 1), 2_000), {}
+    expected = [seen.setdefault(text[at : at + length], n) for n, at in enumerate(starts)]
+    data = np.frombuffer(text, np.uint8)
+    assert grams.first_equal_grams(data, np.array(starts), length).tolist() == expected
+    assert grams.first_equal_grams(data, np.arange(0), length).tolist() == []
+
+
 def test_texts_lose_their_spans_and_keep_their_other_columns(spark):
     rows = [
         (1, "abcdefgé", "first"),
